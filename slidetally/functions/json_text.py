@@ -1,7 +1,8 @@
 """Strict JSON (RFC 8259) on top of ``from_json``.
 
 Left to itself, ``from_json`` accepts single quotes and NaN, ignores whatever follows the first
-value, and returns ``7`` and ``"7"`` alike. Each of these would let a damaged manifest pass.
+value, and returns ``7`` and ``"7"`` alike. Each of these would let a damaged manifest pass. To see
+that the parser reached the end of a text, a marker is put there and looked for in the result.
 """
 
 from pyspark.sql import Column
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from slidetally.functions.evaluation import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WHITE_SPACE = " \t\r\n"
 _END = "end-of-json-5c1e"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
-_STARTS_LIKE_OTHER_TYPE = r"\A(?:[-0-9{\[]|true\z|false\z)"
+_FIRST_CHARACTERS_OF_OTHER_TYPES = "-0123456789{[tf"
 
 
 def _followed_by(text: Column, marker: str, value_type: str) -> Column:
@@ -30,16 +32,7 @@ def is_json(text: Column) -> Column:
 
 def opens_with(text: Column, bracket: str) -> Column:
     """Whether ``bracket`` is the first character that is not white space."""
-    return F.regexp_extract(text, r"[^ \t\r\n]", 0) == bracket
-
-
-def object_fields(text: Column) -> Column:
-    """The top-level keys of a JSON object with their values as text; null for any other text.
-
-    Unlike a struct, the map tells an absent key from one that holds null.
-    """
-    pair = _followed_by(text, f'{{"{_END}":null}}', "map<string,string>")
-    return let(pair, lambda both: F.when(F.map_contains_key(F.get(both, 1), _END), both[0]))
+    return F.regexp_extract(text, f"[^{_WHITE_SPACE}]", 0) == bracket
 
 
 def array_elements(text: Column) -> Column:
@@ -51,47 +44,53 @@ def array_elements(text: Column) -> Column:
 def holds_only_objects(array_text: Column) -> Column:
     """Whether every element of a well-formed JSON array is an object. Never null."""
     objects = F.from_json(array_text, f"array<struct<`{_END}`:string>>", _STRICT)
-    return F.coalesce(F.forall(objects, lambda element: element.isNotNull()), F.lit(False))
+    return F.forall(objects, lambda element: element.isNotNull()).eqNullSafe(True)
+
+
+def parse_object(text: Column) -> Column:
+    """The costly step of reading a JSON object. ``object_fields`` makes sense of the result."""
+    marked = F.concat(F.lit('{"":'), text, F.lit(f',"{_END}":null}}'))
+    return F.from_json(marked, "map<string,map<string,string>>", _STRICT)
+
 
+def object_fields(parsed: Column) -> Column:
+    """A map from an object's top-level keys to their values as text; null for any other text.
 
-def _tagged_fields(text: Column) -> Column:
-    """``object_fields`` with a tag in front of every key and every string value."""
-    return object_fields(F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_TAG}$1'))
+    Unlike a struct, the map tells an absent key from one that holds null.
+    """
+    return F.when(F.get(F.map_keys(parsed), 1) == _END, parsed[""])
 
 
 def string_field(fields: Column, text: Column, key: str) -> Column:
     """The decoded string under ``key``; null if the key is absent or holds another type.
 
-    ``fields`` is ``object_fields(text)``. The text is parsed again only for the rare value that
-    could be either a string or something else.
+    ``fields`` are those of ``text``, which is parsed again only for the rare value that could be
+    either a string or something else.
     """
     value = fields[key]
-    quoted = _tagged_fields(text)[_STRING_TAG + key].startswith(_STRING_TAG)
-    return F.when(~value.rlike(_STARTS_LIKE_OTHER_TYPE), value).when(
-        value.isNotNull() & quoted, value
-    )
+    doubtful = F.contains(F.lit(_FIRST_CHARACTERS_OF_OTHER_TYPES), F.substring(value, 1, 1))
+    tagged = F.get_json_object(tag_strings(text), f"$.{_STRING_TAG}{key}")
+    return F.when(doubtful, F.when(tagged.startswith(_STRING_TAG), value)).otherwise(value)
+
 
+def tag_strings(text: Column) -> Column:
+    """The text with a tag at the start of every string, so that values reveal their type."""
+    return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_TAG}$1')
 
-def key_types(text: Column) -> Column:
-    """``(key_name, json_type)`` for each distinct top-level key of an object, else null."""
-
-    def describe(key: Column, value: Column) -> Column:
-        first = F.substring(value, 1, 1)
-        json_type = (
-            F.when(value.isNull(), "null")
-            .when(first == _STRING_TAG, "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(F.substr(key, F.lit(2)).alias("key_name"), json_type.alias("json_type"))
-
-    def describe_all(fields: Column) -> Column:
-        keys = F.array_distinct(F.map_keys(fields))
-        values = F.when(F.size(keys) == F.size(fields), F.map_values(fields)).otherwise(
-            F.transform(keys, lambda key: fields[key])
-        )
-        return F.zip_with(keys, values, describe)
-
-    return let(_tagged_fields(text), describe_all)
+
+def untagged(string: Column) -> Column:
+    """A key or string value of ``tag_strings`` as it was written."""
+    return F.substr(string, F.lit(2))
+
+
+def tagged_type(value: Column) -> Column:
+    """The JSON type of a value among the fields of ``tag_strings``."""
+    first = F.substring(value, 1, 1)
+    return (
+        F.when(first == _STRING_TAG, "string")
+        .when(first.isNull(), "null")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from slidetally.functions.imaging import PROVIDERS, cloud_provider
 from slidetally.operators.catalog import Catalog, project_candidates
 from slidetally.operators.manifest import asset_presence, last_record
-from slidetally.operators.skew import COPIES, count_copies, lookup_join, repeat_rows, with_row_hash
+from slidetally.operators.skew import COPIES, count_copies, lookup_join, repeat_rows, with_tie_breaker
 
 ALL_PROVIDERS = "all"
 PROVIDER_OPTIONS = (*PROVIDERS, ALL_PROVIDERS)
@@ -88,7 +88,7 @@ def counted_sheet(catalog: Catalog, records: DataFrame) -> DataFrame:
 
 def sort_backlog(sheet: DataFrame) -> DataFrame:
     """All rows by ``id`` descending, as text. The rows of a hot id span several partitions."""
-    return with_row_hash(sheet, "_tie").orderBy(F.desc("id"), "_tie").drop("_tie")
+    return with_tie_breaker(sheet, "_tie").orderBy(F.desc("id"), "_tie").drop("_tie")
 
 
 def build_backlog(catalog: Catalog, records: DataFrame, provider: str = ALL_PROVIDERS) -> DataFrame:

@@ -20,22 +20,14 @@ ASSETS = ("thumbnail", "minerva")
 ACCEPTED = "accepted"
 
 
-def _parsed(record: Column) -> Column:
-    def with_id(fields: Column) -> Column:
-        synid = json_text.string_field(fields, record, ID_KEY)
-        return F.struct(fields.alias("fields"), synid.alias("synid"))
-
-    return let(json_text.object_fields(record), with_id)
-
-
 def parse_records(records: DataFrame) -> DataFrame:
-    """Add ``fields`` (null unless the record is an object), ``synid`` and the ``has_`` flags."""
-    parsed = records.select("*", F.inline(F.array(_parsed(F.col("record")))))
-    return parsed.withColumns(
-        {
-            f"has_{asset}": F.coalesce(F.map_contains_key("fields", asset), F.lit(False))
-            for asset in ASSETS
-        }
+    """Add each record's ``fields``, its ``synid`` if that is a string, and the ``has_`` flags."""
+    record, fields = F.col("record"), json_text.object_fields(F.col("_parsed"))
+    return records.withColumn("_parsed", once(json_text.parse_object(record))).select(
+        *records.columns,
+        fields.alias("fields"),
+        json_text.string_field(fields, record, ID_KEY).alias("synid"),
+        *[F.map_contains_key(fields, a).eqNullSafe(True).alias(f"has_{a}") for a in ASSETS],
     )
 
 
@@ -159,24 +151,6 @@ def check_documents(documents: DataFrame) -> DataFrame:
     return checked.withColumn("body", F.when(elements.isNull(), body))
 
 
-def document_summaries(documents: DataFrame) -> DataFrame:
-    """``check_documents`` with the number of records, and of identified ones with each asset."""
-    parsed = F.transform("elements", lambda record: _parsed(record))
-    checked = check_documents(documents).withColumn("elements", once(parsed))
-
-    def count(elements: Column) -> Column:
-        return F.array_size(elements).cast("long")
-
-    def holding(asset: str) -> Column:
-        return F.filter(
-            "elements", lambda one: (one["synid"] != "") & F.map_contains_key(one["fields"], asset)
-        )
-
-    counts = {f"with_{asset}": count(holding(asset)) for asset in ASSETS}
-    counted = checked.withColumns({"records": count(F.col("elements")), **counts})
-    return counted.drop("body", "elements")
-
-
 def split_documents(documents: DataFrame) -> DataFrame:
     """One row per ``record`` of an accepted document, with its ``record_no`` from 1.
 
@@ -195,3 +169,20 @@ def accepted_records(split: DataFrame) -> DataFrame:
 def rejected_documents(split: DataFrame) -> DataFrame:
     """The rejected documents among the rows of ``split_documents``."""
     return split.where(F.col("status") != ACCEPTED).drop("record_no", "record")
+
+
+def document_summaries(documents: DataFrame, key: str) -> DataFrame:
+    """Each document's status and, if accepted, its records and identified ones with each asset."""
+
+    def count(condition: Column) -> Column:
+        return F.when(F.col("status") == ACCEPTED, F.count_if(condition))
+
+    identified = F.col("synid") != ""
+    return (
+        parse_records(split_documents(documents))
+        .groupBy(key, "status")
+        .agg(
+            count(F.isnotnull("record")).alias("records"),
+            *[count(identified & F.col(f"has_{a}")).alias(f"with_{a}") for a in ASSETS],
+        )
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slidetally.functions.imaging import cleaned_id
-from slidetally.functions.json_text import key_types
+from slidetally.functions.json_text import tag_strings, tagged_type, untagged
 from slidetally.operators.backlog import NEED_FLAGS, with_needs
 from slidetally.operators.catalog import Catalog
 from slidetally.operators.manifest import (
@@ -13,6 +13,7 @@ from slidetally.operators.manifest import (
     asset_uri,
     has_any_asset,
     identified_assets,
+    parse_records,
     per_asset,
     presence_flags,
 )
@@ -123,9 +124,13 @@ def uri_history(records: DataFrame) -> DataFrame:
 def key_profile(records: DataFrame) -> DataFrame:
     """Every top-level key by the type of its value: how often it occurs, and first and last where."""
     all_records = records.agg(F.count("*")).scalar()
+    tagged = parse_records(records.withColumn("record", tag_strings(F.col("record"))))
+    key, value = F.col("key"), F.col("value")
+    first_of_its_name = F.array_position(F.map_keys("fields"), key) == F.col("pos") + 1
     return (
-        records.select("record_pos", F.inline(key_types(F.col("record"))))
-        .groupBy("key_name", "json_type")
+        tagged.select("record_pos", "fields", F.posexplode_outer("fields"))
+        .where(first_of_its_name)
+        .groupBy(untagged(key).alias("key_name"), tagged_type(value).alias("json_type"))
         .agg(
             F.count("*").alias("records"),
             (F.count("*") / all_records).alias("share"),

@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from slidetally.operators.skew import task_count
 from slidetally.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -16,7 +17,7 @@ BLOCK = "_block"
 _AFTER_ANY_HASH = 2**31
 
 
-def earlier_blocks(keys: Sequence[str]) -> WindowSpec:
+def _earlier_blocks(keys: Sequence[str]) -> WindowSpec:
     """Over a summary with one row per group and block: the group's blocks before this one."""
     return Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -34,7 +35,7 @@ def number_in_order(
     spans = placed.groupBy(*groups, BLOCK).agg(
         F.min("_seen").alias("_first"), F.count("*").alias("_rows")
     )
-    before = F.coalesce(F.sum("_rows").over(earlier_blocks(groups)), F.lit(0))
+    before = F.coalesce(F.sum("_rows").over(_earlier_blocks(groups)), F.lit(0))
     span = F.struct(*groups, BLOCK)
     shifts = spans.select(span.alias("_span"), (before - F.col("_first") + 1).alias("_shift"))
     numbered = placed.join(shifts, span == F.col("_span"))
@@ -58,7 +59,12 @@ def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()), "blocks")
 
 
-def border_groups(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _block_per_task(blocks: DataFrame) -> DataFrame:
+    """Partition for a window over blocks. A hash would give some tasks several and others none."""
+    return blocks.repartitionById(task_count(blocks), BLOCK)
+
+
+def _border_groups(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of the groups that end some block. No other group can lie in two blocks."""
     group = F.struct(*keys)
     one_per_block = blocks.groupBy(BLOCK).agg(F.max(group).alias("_group")).select("_group")
@@ -77,10 +83,10 @@ def running_totals(
     """
     blocks = in_blocks(rows, keys, order)
     carried = (
-        border_groups(blocks, keys)
+        _border_groups(blocks, keys)
         .groupBy(*keys, BLOCK)
         .agg(*[total(name).alias(name) for name, total in totals.items()])
-        .withColumns({name: total(name).over(earlier_blocks(keys)) for name, total in totals.items()})
+        .withColumns({name: total(name).over(_earlier_blocks(keys)) for name, total in totals.items()})
     )
     # A carried row has no order, so it sorts first and starts off the totals of its block.
     so_far = (
@@ -89,7 +95,7 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        blocks.unionByName(carried, allowMissingColumns=True)
+        _block_per_task(blocks.unionByName(carried, allowMissingColumns=True))
         .withColumns({name: total(name).over(so_far) for name, total in totals.items()})
         .where(F.col(order[0]).isNotNull())
         .drop(BLOCK)
@@ -135,7 +141,8 @@ def collapse_runs(rows: DataFrame, keys: Sequence[str], position: str, value: st
         block = Window.partitionBy(*keys, BLOCK)
         in_order = block.orderBy(position)
         return (
-            blocks.withColumn("_change", differs(F.col(value), F.lag(value).over(in_order)))
+            _block_per_task(blocks)
+            .withColumn("_change", differs(F.col(value), F.lag(value).over(in_order)))
             .withColumn("_run", F.sum("_change").over(in_order))
             .groupBy(*keys, BLOCK, "_run", value)
             .agg(F.min(position).alias("first"), F.count("*").alias("length"))
@@ -148,7 +155,7 @@ def collapse_runs(rows: DataFrame, keys: Sequence[str], position: str, value: st
         F.col("_opens"), F.lag("_closes").over(by_block)
     )
     two_per_block = (
-        runs_within_blocks(border_groups(blocks, keys))
+        runs_within_blocks(_border_groups(blocks, keys))
         .groupBy(*keys, BLOCK)
         .agg(
             F.max("_run").alias("_changes"),

@@ -76,13 +76,18 @@ def repeat_rows(counted: DataFrame) -> DataFrame:
     return number_copies(counted).drop(COPY_NO)
 
 
-def with_row_hash(rows: DataFrame, name: str, seed: int = 0) -> DataFrame:
-    """Every row with a hash of its own, different also between equal rows.
+def as_counted(rows: DataFrame) -> DataFrame:
+    """Count plain rows. Counted ones are taken to be distinct, as ``count_copies`` leaves them."""
+    return rows if COPIES in rows.columns else count_copies(rows)
 
-    Unlike ``rand()``, the hash is the same under any partitioning and when a lost task runs again.
-    Counted rows are repeated; they must be distinct, as ``count_copies`` leaves them.
-    """
-    numbered = number_copies(rows if COPIES in rows.columns else count_copies(rows))
-    nulls = [F.isnull(column) for column in numbered.columns]
-    row_hash = F.xxhash64(F.lit(seed).cast("long"), *numbered.columns, *nulls)
-    return numbered.withColumn(name, row_hash).drop(COPY_NO)
+
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    """A stand-in for ``rand()`` that is the same under any partitioning and after a lost task."""
+    nulls = F.expr(f"array({', '.join(f'`{name}` IS NULL' for name in columns)})")
+    return F.xxhash64(F.lit(seed).cast("long"), *columns, nulls)
+
+
+def with_tie_breaker(rows: DataFrame, name: str) -> DataFrame:
+    """Every copy of plain or counted rows, with a hash by which a sort can part equal ones."""
+    numbered = number_copies(as_counted(rows))
+    return numbered.withColumn(name, row_hash(numbered.columns)).drop(COPY_NO)

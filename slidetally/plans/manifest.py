@@ -93,7 +93,7 @@ def _texts() -> list[Column]:
 
 def manifest_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """For each fetched document, whether a run may use it and how many records it holds."""
-    return manifest.document_summaries(Tables(spark, folder).documents.select("file_id", "body"))
+    return manifest.document_summaries(Tables(spark, folder).documents, "file_id")
 
 
 def manifest_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slidetally.operators import aliases, backlog, launches, workload
 from slidetally.operators.catalog import Catalog, project_candidates
 from slidetally.operators.sampling import stratified_sample
 from slidetally.operators.sheets import VALID, split_sheets
-from slidetally.operators.skew import with_row_hash
+from slidetally.operators.skew import with_tie_breaker
 from slidetally.sources.scratch import materialize, materialized, scratch_path
 from slidetally.sources.sheets import ROWS_PER_FILE, InvalidSheet, sheet_writer
 from slidetally.sources.tables import Tables
@@ -21,6 +21,7 @@ IDS_PER_SHEET = 500
 TRIALS_PER_KIND = 3
 
 _BATCH = ["provider", "sheet_no"]
+_BATCH_FILE = r"/provider=(\w+)/sheet_no=(\d+)/[^/]+$"
 
 
 def write_sheet_batches(
@@ -54,7 +55,7 @@ def _in_file_order(assigned: DataFrame, rows_per_file: int) -> DataFrame:
     swollen = F.col("sheet_rows") > rows_per_file
     within_swollen = [F.when(swollen, F.col("id")).desc(), F.when(swollen, F.col("_tie"))]
     return (
-        with_row_hash(assigned, "_tie")
+        with_tie_breaker(assigned, "_tie")
         .repartitionByRange(*_BATCH, *within_swollen)
         .drop("sheet_rows", "_tie")
         .sortWithinPartitions(*_BATCH, F.desc("id"))
@@ -62,8 +63,15 @@ def _in_file_order(assigned: DataFrame, rows_per_file: int) -> DataFrame:
 
 
 def _describe_batches(spark: SparkSession, path: str) -> DataFrame:
-    reader = spark.read.schema("content string, provider string, sheet_no bigint")
-    rows = split_sheets(reader.text(path, wholetext=True), ["id"]).fillna({"id": ""})
+    def folder_value(group: int) -> Column:
+        return F.regexp_extract("_metadata.file_path", _BATCH_FILE, group)
+
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        folder_value(1).alias("provider"),
+        folder_value(2).cast("long").alias("sheet_no"),
+        F.col("value").alias("content"),
+    )
+    rows = split_sheets(files, ["id"]).fillna({"id": ""})
     return rows.groupBy(*_BATCH).agg(
         F.max("id").alias("first_id"),
         F.min("id").alias("last_id"),

@@ -15,11 +15,13 @@ from slidetally.plans import (
     predictions,
     progress,
     shortlist,
+    stages,
 )
 from slidetally.streaming import backlog, intake, renderer
 
 _MODULES = (
     shortlist,
+    stages,
     launcher,
     manifest,
     planning,

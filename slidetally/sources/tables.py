@@ -5,7 +5,6 @@ from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slidetally.operators.catalog import Catalog
@@ -37,7 +36,7 @@ _FORMAT_OPTIONS = {
     "csv": {"header": "true", "multiLine": "true", "escape": '"', "mode": "FAILFAST"},
     "json": {"primitivesAsString": "true", "mode": "FAILFAST"},
 }
-_SMALL_TABLE_BYTES = 128 * 2**20
+_SMALL_TABLE_BYTES = 16 * 2**20
 
 
 def read_table(
@@ -114,22 +113,22 @@ class Tables:
 
     @cached_property
     def records(self) -> DataFrame:
-        return self._read_for_parsing("asset_records", "record_pos")
+        return self._read_for_parsing("asset_records")
 
     @cached_property
     def documents(self) -> DataFrame:
-        return self._read_for_parsing("manifest_files", "file_id")
+        return self._read_for_parsing("manifest_files")
 
     @cached_property
     def submissions(self) -> DataFrame:
-        return self._read_for_parsing("sheet_submissions", "submission_id")
+        return self._read_for_parsing("sheet_submissions")
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _read_for_parsing(self, name: str, key: str) -> DataFrame:
+    def _read_for_parsing(self, name: str) -> DataFrame:
         """Share a table that is one small file among all cores; parsing costs more than that."""
         table, location = self.read(name), Location(self.spark, self._path(name))
         if location.is_folder() or sum(location.file_sizes().values()) > _SMALL_TABLE_BYTES:
             return table
-        return table.repartition(self.spark.sparkContext.defaultParallelism, F.col(key))
+        return table.repartition(self.spark.sparkContext.defaultParallelism)

@@ -11,10 +11,12 @@ from pathlib import Path
 _SHARED_TERMS = Path(__file__).parent / "plans" / "sql" / "shared_terms.sql"
 
 
+def with_shared_terms(select: str) -> str:
+    """A complete statement from one that uses terms such as ``candidates`` and ``backlog``."""
+    return f"{_SHARED_TERMS.read_text(encoding='utf-8')}SELECT * FROM (\n{select})"
+
+
 def statement_for(query: Callable) -> str | None:
     """The complete SQL for a query function, or None where SQL cannot state the result."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
-    terms, body = (file.read_text(encoding="utf-8") for file in (_SHARED_TERMS, path))
-    return f"{terms}SELECT * FROM (\n{body})"
+    return with_shared_terms(path.read_text(encoding="utf-8")) if path.exists() else None

@@ -18,6 +18,9 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
     ``dropDuplicates`` would shuffle all copies of a row to one task. An aggregation folds them
     first, and a row is new as long as it has been seen at only one batch's timestamp.
+
+    Spark saves the state of a batch while it is read. A job must therefore read every batch of this
+    stream in full, also one that it has applied before.
     """
     stamped = stream.withColumn("_batch", F.current_timestamp())
     is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")

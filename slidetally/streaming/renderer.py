@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from slidetally.functions.times import shifted, utc_day, whole_spans
 from slidetally.operators.manifest import has_any_asset, identified_assets, parse_records
 from slidetally.sources.merge_table import MergeTable
+from slidetally.sources.scratch import materialized
 from slidetally.sources.tables import Tables
 from slidetally.streaming.job import StreamJob, first_arrivals
 
@@ -49,7 +50,8 @@ class RenderThroughput(StreamJob):
         return first_arrivals(stated)
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self.days.merge(batch, batch_no)
+        with materialized(self._add_up(batch), "days") as new_counts:
+            self.days.merge(new_counts, batch_no)
 
     def read(self) -> DataFrame:
         return self.days.read()
