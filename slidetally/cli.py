@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slidetally.operators.backlog import ALL_PROVIDERS, PROVIDER_OPTIONS
 from slidetally.operators.catalog import EXCLUDED_CENTERS, EXCLUDED_TYPES, IMAGE_COMPONENT, Catalog
-from slidetally.operators.manifest import compact_records
+from slidetally.operators.manifest import append_records, compact_records
 from slidetally.operators.sampling import SAMPLE_SIZE
 from slidetally.plans.incremental import StoredBacklog
-from slidetally.plans.launcher import DEFAULT_SHEET, launch_sheet
+from slidetally.plans.launcher import DEFAULT_SHEET, SheetRegister, launch_sheet
+from slidetally.plans.manifest import ingest_documents, merge_documents
 from slidetally.plans.planning import IDS_PER_SHEET, write_sheet_batches
 from slidetally.plans.shortlist import ShortlistOptions, dry_run, run_shortlist
 from slidetally.queries import QUERIES
 from slidetally.session import open_session
 from slidetally.sources import sheets
-from slidetally.sources.manifest import read_manifest, save_manifest
-from slidetally.sources.tables import RECORD_COLUMNS, Tables, read_catalog, read_table
+from slidetally.sources.files import read_documents
+from slidetally.sources.manifest import document_records, read_manifest, save_manifest
+from slidetally.sources.scratch import scratch_path
+from slidetally.sources.tables import RECORD_COLUMNS, SCHEMAS, Tables, read_catalog, read_table
 from slidetally.streaming.backlog import LiveBacklog, OverdueReleases, ReleaseSheets
 from slidetally.streaming.intake import LiveAssetLookup, SheetGate
 from slidetally.streaming.renderer import RenderThroughput, RunSessions
@@ -55,6 +58,19 @@ def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_table(spark, args.manifest, RECORD_COLUMNS, args.manifest_format)
 
 
+def _documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.documents_format == "json":
+        return read_documents(spark, args.documents, "body")
+    return read_table(spark, args.documents, SCHEMAS["manifest_files"], args.documents_format)
+
+
+def _fetched_records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if not args.skip_rejected:
+        return document_records(_documents(spark, args))
+    out_dir = scratch_path(spark, "dry-run") if args.dry_run else args.output_dir
+    return ingest_documents(_documents(spark, args), f"{out_dir}/documents").records
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.save(args.output, args.output_format, header=True)
@@ -72,6 +88,8 @@ def _shortlist(spark: SparkSession, args: argparse.Namespace) -> None:
         rows_per_file=args.rows_per_file,
     )
     catalog, records = _catalog(spark, args), _records(spark, args)
+    if args.documents:
+        records = append_records(records, _fetched_records(spark, args))
     if args.dry_run:
         dry_run(catalog, records, options.sample_size).show()
     else:
@@ -106,6 +124,24 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("Wrote %s", save_manifest(compact_records(_records(spark, args)), args.output_dir))
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the records of manifest documents as a table, beside the rejected documents."""
+    ingest_documents(_documents(spark, args), args.output_dir)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert fetched manifest documents into the stored lookup of asset URIs."""
+    tables = Tables(spark, args.tables)
+    _deliver(merge_documents(tables.records, tables.documents, args.store), args)
+
+
+def _register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check a table of submitted sheets and store the valid ones under their run labels."""
+    register = SheetRegister(spark, args.store)
+    register.register(Tables(spark, args.tables).submissions)
+    _deliver(register.read().drop("content"), args)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, audit, estimate or prediction on a folder of tables."""
     query = QUERIES[args.name]
@@ -150,6 +186,11 @@ def _manifest_arguments(add: Callable) -> None:
     add("--manifest-format", default="json", help="'json', 'jsonl', 'table' or a Spark data source")
 
 
+def _document_arguments(add: Callable, required: bool = True) -> None:
+    add("--documents", required=required, help="fetched manifest documents, as files or a table")
+    add("--documents-format", default="json", help="'json', 'table' or a Spark data source")
+
+
 def _result_arguments(add: Callable) -> None:
     add("--tables", required=True, help="folder with the input tables as <name>.parquet")
     add("--output", help="new folder for the whole result; without it the first rows are shown")
@@ -174,6 +215,8 @@ def _parser() -> argparse.ArgumentParser:
         return sub.add_argument
 
     add = command(_shortlist, _catalog_arguments, _manifest_arguments)
+    _document_arguments(add, required=False)
+    add("--skip-rejected", action="store_true", help="set unusable documents aside and go on")
     add("--output-dir", default=sheets.SHEET_FOLDER, help="folder for the sheets")
     add("--sample-size", type=int, default=SAMPLE_SIZE, help="rows in the sample sheet")
     add("--cloud-provider", choices=PROVIDER_OPTIONS, default=ALL_PROVIDERS, help="images to keep")
@@ -201,6 +244,15 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_compact, _manifest_arguments)
     add("--output-dir", required=True, help="folder for the compacted manifest")
 
+    add = command(_ingest, _document_arguments)
+    add("--output-dir", required=True, help="folder for the table")
+
+    add = command(_merge, _result_arguments)
+    add("--store", required=True, help="folder of the lookup")
+
+    add = command(_register, _result_arguments)
+    add("--store", required=True, help="folder of the register")
+
     add = command(_query, _result_arguments)
     add("name", choices=QUERIES, metavar="NAME", help="one of %(choices)s")
     add("--cutoff", type=_instant, help="end of a model's training, or time of the earlier run")

@@ -22,7 +22,8 @@ def alias_groups(imaging: DataFrame) -> DataFrame:
     sizes = (
         lookup_join(registrations, members, "node")
         .groupBy("component")
-        .agg(F.count_distinct("node").alias("group_ids"), F.count_distinct("hub").alias("group_paths"))
+        .agg(F.count_distinct("node"), F.count_distinct("hub"))
+        .toDF("component", "group_ids", "group_paths")
     )
     sized = lookup_join(members, sizes, "component")
     return sized.withColumnsRenamed({"node": "id", "component": "group_id"})

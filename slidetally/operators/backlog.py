@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from slidetally.functions.imaging import PROVIDERS, cloud_provider
 from slidetally.operators.catalog import Catalog, project_candidates
 from slidetally.operators.manifest import asset_presence, last_record
-from slidetally.operators.skew import COPIES, count_copies, lookup_join, repeat_rows, with_tie_breaker
+from slidetally.operators.skew import (
+    COPIES,
+    count_copies,
+    lookup_join,
+    repeat_rows,
+    with_tie_breaker,
+)
 
 ALL_PROVIDERS = "all"
 PROVIDER_OPTIONS = (*PROVIDERS, ALL_PROVIDERS)
@@ -29,7 +35,7 @@ def with_needs(files: DataFrame, presence: DataFrame) -> DataFrame:
 
 
 def flag_missing_assets(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Add ``miniature`` and ``minerva`` to rows with an ``id``. Repeated records add no row."""
+    """Add ``miniature`` and ``minerva`` to one row per ``id``. Repeated records add no row."""
     return with_needs(files, asset_presence(records)).select(*files.columns, *NEED_FLAGS.values())
 
 

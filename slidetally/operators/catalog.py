@@ -77,7 +77,8 @@ class Catalog:
         """``released_files`` that have a candidate; ``copies`` counts the candidates."""
         described = self.metadata().groupBy("id").agg(F.count("*").alias("_descriptions"))
         files = self.released_files(*aggregates).join(described, "id")
-        return files.withColumn(COPIES, F.col(COPIES) * F.col("_descriptions")).drop("_descriptions")
+        pairs = F.col(COPIES) * F.col("_descriptions")
+        return files.withColumn(COPIES, pairs).drop("_descriptions")
 
     def candidates(self) -> DataFrame:
         """The candidates as counted rows: each metadata row once, with its file's releases."""
@@ -110,7 +111,7 @@ def join_catalog(catalog: Catalog) -> DataFrame:
     )
     details = ["filename", "image", "type", "center"]
     metadata = by_id(catalog.imaging).select("id", *details)
-    # An outer join could not split a hot id on its optional side; an inner join can.
+    # A hot id cannot be salted on the optional side of an outer join, hence two joins.
     described = lookup_join(metadata, releases, "id")
     bare = releases.join(metadata.select("id").distinct(), "id", "left_anti")
     return repeat_rows(

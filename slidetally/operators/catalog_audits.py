@@ -117,6 +117,7 @@ def path_problems(catalog: Catalog, records: DataFrame) -> DataFrame:
         .when(~image.startswith(F.concat(provider, F.lit("://"))), "provider_inside")
         .when(is_ome_tiff(F.col("filename")) != is_ome_tiff(image), "suffix_mismatch")
     )
-    judged = catalog.metadata().select("id", "image", "filename", "center", problem.alias("problem"))
+    metadata = catalog.metadata().select("id", "image", "filename", "center")
+    faulty = metadata.withColumn("problem", problem).where(F.isnotnull("problem"))
     waiting = waiting_files(catalog, records).select("id", COPIES)
-    return repeat_rows(lookup_join(judged.where(F.isnotnull("problem")), waiting, "id"))
+    return repeat_rows(lookup_join(faulty, waiting, "id"))

@@ -1,24 +1,25 @@
 """Components and shortest chains among *nodes* that are linked by sharing a *hub*.
 
-The input is ``links``: distinct pairs of the strings ``node`` and ``hub``. The nodes of a hub are
-never paired with each other, so a hub costs as much as it has nodes, however many these are.
+The input is ``links``: pairs of the strings ``node`` and ``hub``. The nodes of a hub are never
+paired with each other, so a hub costs as much as it has nodes, however many these are.
 """
 
 from functools import reduce
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slidetally.operators.skew import lookup_join
+from slidetally.operators.skew import lookup_join, sampled
 from slidetally.sources.scratch import materialize
 
 _HOPS_BEFORE_SEARCH_IN_TASKS = 8
 _LINKS_PER_TASK = 500_000
 
 
-def shared_links(pairs: DataFrame) -> DataFrame:
-    """The distinct pairs whose hub has several nodes, each with that hub's least node, ``anchor``."""
+def _shared_links(pairs: DataFrame) -> DataFrame:
+    """The distinct pairs whose hub has several nodes, with the least of these as ``anchor``."""
     hubs = pairs.groupBy("hub").agg(F.min("node").alias("anchor"), F.max("node").alias("_other"))
     return lookup_join(pairs, hubs.where("anchor != _other").drop("_other"), "hub").distinct()
 
@@ -29,10 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Edges never multiply, and a chain halves in every pass.
     """
-    spokes = shared_links(links.select("node", "hub")).where("node != anchor")
+    spokes = _shared_links(links.select("node", "hub")).where("node != anchor")
     edges = materialize(spokes.select("node", "anchor").distinct().toDF("high", "low"), "edges")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = materialize(_small_star(_large_star(edges), sampled(edges)), "edges")
     roots = edges.select("low").distinct().select("low", "low")
     return edges.union(roots).toDF("node", "component")
 
@@ -42,15 +43,15 @@ def _least_below(edges: DataFrame, name: str) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach the greater neighbors of each node to its least neighbor."""
+    """Attach the greater neighbors of each node to its least neighbor. High ends stay the same."""
     moved = lookup_join(edges, _least_below(edges, "low"), "low", "left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, high_ends: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbors to the least of them."""
     follower = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    moved = lookup_join(edges, _least_below(edges, "high"), "high")
+    moved = lookup_join(edges, _least_below(edges, "high"), "high", sample=high_ends)
     return moved.select(follower, "least").toDF("high", "low").distinct()
 
 
@@ -64,14 +65,14 @@ def _are_stars(edges: DataFrame) -> bool:
 def nearest_source(
     links: DataFrame, sources: DataFrame, links_per_task: int = _LINKS_PER_TASK
 ) -> DataFrame:
-    """Each linked ``node`` that reaches one of ``sources``: fewest ``hops``, least ``source`` there.
+    """Each linked ``node`` that reaches ``sources``: fewest ``hops``, least ``source`` there.
 
     A breadth-first search from all sources at once, one pass per hop. If long chains are left after
     a few hops, components of at most ``links_per_task`` are finished inside tasks, and only larger
     ones go on hop by hop.
     """
     starts = sources.select("node", F.col("node").alias("source"), F.lit(0).alias("hops"))
-    shared = shared_links(links).drop("anchor")
+    shared = _shared_links(links).drop("anchor")
     search = materialize(lookup_join(shared, starts, "node", "left"), "search")
     set_aside = []
     for hops in count():
@@ -103,15 +104,17 @@ def _open_components(search: DataFrame, hops: int, limit: int) -> tuple[DataFram
     """What the search can still reach, as the components of up to ``limit`` links and the rest."""
     ahead = search.where(F.isnull("hops") | (F.col("hops") == hops))
     labeled = lookup_join(ahead, connected_components(ahead), "node")
-    sizes = labeled.groupBy("component").agg(F.count("*").alias("links"), F.count("hops").alias("found"))
+    sizes = labeled.groupBy("component").agg(
+        F.count("*").alias("links"), F.count("hops").alias("found")
+    )
     reachable = materialize(lookup_join(labeled, sizes.where("found > 0"), "component"), "search")
     return reachable.where(F.col("links") <= limit), reachable.where(F.col("links") > limit)
 
 
 def _search_in_tasks(components: DataFrame, hops: int) -> DataFrame:
-    def search(links):
-        import pandas as pd
+    """Finish the search from the nodes found at ``hops``, for one small component at a time."""
 
+    def search(links: pd.DataFrame) -> pd.DataFrame:
         hubs_of, nodes_of = {}, {}
         for node, hub in zip(links["node"], links["hub"]):
             hubs_of.setdefault(node, []).append(hub)

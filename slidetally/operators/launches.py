@@ -15,7 +15,7 @@ from slidetally.operators.catalog import Catalog
 from slidetally.operators.manifest import ASSETS, asset_uri, has_any_asset, identified_assets
 from slidetally.operators.ordering import totals_before
 from slidetally.operators.sheets import listed_ids, sheet_rows
-from slidetally.operators.skew import lookup_join, repeat_rows
+from slidetally.operators.skew import lookup_join, repeat_rows, sampled
 
 RESULT_WINDOW = timedelta(hours=24)
 IN_FLIGHT_WINDOW = timedelta(days=14)
@@ -137,19 +137,20 @@ def backlog_not_in_flight(
 
 def sheet_row_problems(catalog: Catalog, submissions: DataFrame) -> DataFrame:
     """The rows of valid sheets that are incomplete, repeated, or at odds with the catalog."""
-    # A group of this window is part of one sheet, which was read whole as a single value.
-    first_row = F.min("row_no").over(Window.partitionBy("submission_id", "id"))
-    rows = sheet_rows(submissions.select("submission_id", "content"))
-    rows = rows.withColumn("repeated", F.col("row_no") > first_row)
+    sheets = submissions.select("submission_id", "content")
+    rows, sample = sheet_rows(sheets), sheet_rows(sampled(sheets))
     files = catalog.candidate_files().select("id", F.lit(True).alias("known_id"))
     paths = catalog.metadata().select("id", "image", F.lit(True).alias("known_path")).distinct()
+    # A group of this window is part of one sheet, which was read whole as a single value.
+    first_row = F.min("row_no").over(Window.partitionBy("submission_id", "id"))
     problem = (
         F.when(F.isnull("id"), "no_id")
         .when(F.isnull("image"), "no_image")
-        .when(F.col("repeated"), "repeated_id")
+        .when(F.col("row_no") > first_row, "repeated_id")
         .when(F.isnull("known_id"), "not_candidate")
         .when(F.isnull("known_path"), "path_differs")
     )
-    compared = lookup_join(lookup_join(rows, paths, ["id", "image"], "left"), files, "id", "left")
-    judged = compared.select("submission_id", "row_no", "id", problem.alias("problem"))
+    rows = lookup_join(rows, files, "id", "left", sample)
+    rows = lookup_join(rows, paths, ["id", "image"], "left", sample)
+    judged = rows.select("submission_id", "row_no", "id", problem.alias("problem"))
     return judged.where(F.isnotnull("problem"))

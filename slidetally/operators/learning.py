@@ -6,6 +6,7 @@ Features are hashed, so a model's size does not depend on the data and unseen va
 from datetime import datetime
 from typing import NamedTuple
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, HashingTF
@@ -16,15 +17,19 @@ from pyspark.sql import functions as F
 
 from slidetally.functions.imaging import file_suffix, folded_spelling, is_ome_tiff, storage_bucket
 from slidetally.operators.catalog import by_id
-from slidetally.operators.launches import RESULT_WINDOW, minutes_to_first_asset
-from slidetally.operators.skew import lookup_join
+from slidetally.operators.launches import RESULT_WINDOW, attempts, minutes_to_first_asset
+from slidetally.operators.skew import lookup_join, sampled
 from slidetally.sources.scratch import materialize
 
 # Only so many of the commonest labels are suggested; the long tail consists of misspellings.
 _ASSAY_CLASSES = 128
 _ASSAY_FEATURES = 2**13
 _ATTEMPT_FEATURES = 2**12
-_ATTEMPT_CATEGORIES = ("revision", "compute_env", "type", "center", "format", "scheme", "size_class")
+_FILE_TRAITS = ("type", "center", "format", "scheme", "size_class", "size")
+_ATTEMPT_TRAITS = ("revision", "compute_env", *_FILE_TRAITS)
+# The penalty on a coefficient weighs as much as this many examples.
+_PRIOR_EXAMPLES = 3
+_SOLVER_PASSES = 25
 _SHORTEST_MINUTES = 1 / 60
 _LONGEST_MINUTES = RESULT_WINDOW.total_seconds() / 60
 
@@ -83,7 +88,8 @@ def suggest_assay_types(imaging: DataFrame, cutoff: datetime) -> Evaluated:
         confidence = F.array_max(vector_to_array(F.col("probability")))
 
     suggestion = [predicted.alias("predicted_type"), confidence.alias("confidence")]
-    predictions = materialize(held_out.select("entity_id", "filename", actual, *suggestion), "assays")
+    suggested = held_out.select("entity_id", "filename", actual, *suggestion)
+    predictions = materialize(suggested, "assays")
     guesses = [F.col("predicted_type"), F.get(names, 0)]
     accuracies = [F.avg((actual == guess).cast("int")) for guess in guesses]
     return Evaluated(predictions, *predictions.where(actual != "").agg(*accuracies).first())
@@ -92,7 +98,7 @@ def suggest_assay_types(imaging: DataFrame, cutoff: datetime) -> Evaluated:
 def _split_attempts(
     submissions: DataFrame, records: DataFrame, imaging: DataFrame, cutoff: datetime
 ) -> tuple[DataFrame, DataFrame]:
-    """The attempts before and from ``cutoff``, with their ``minutes`` and ``features``."""
+    """The attempts before and from ``cutoff``, with their outcome and ``_ATTEMPT_TRAITS``."""
     details = F.struct("updated_at", "file_size", "filename", "image", "type", "center")
     newest = by_id(imaging).groupBy("id").agg(F.max(details).alias("row")).select("id", "row.*")
     files = newest.select(
@@ -102,18 +108,39 @@ def _split_attempts(
         _format().alias("format"),
         F.regexp_extract("image", r"\A[^/]*://", 0).alias("scheme"),
         F.floor(_log_size()).cast("string").alias("size_class"),
-        (_log_size() / 4).alias("size"),
+        (F.floor(2 * _log_size()) / 8).alias("size"),
     )
     timed = minutes_to_first_asset(submissions, records, "revision", "compute_env")
-    described = lookup_join(timed, files, "id", "left").fillna("unknown").fillna({"size": 0.0})
-    hasher = FeatureHasher(
-        inputCols=[*_ATTEMPT_CATEGORIES, "size"], outputCol="features", numFeatures=_ATTEMPT_FEATURES
-    )
-    examples = hasher.transform(materialize(described, "attempts"))
+    described = lookup_join(timed, files, "id", "left", sample=attempts(sampled(submissions)))
+    described = described.fillna("unknown").fillna({"size": 0.0})
+    examples = materialize(described.withColumn("failed", F.isnull("minutes")), "attempts")
     early = F.col("submitted_at") < F.lit(cutoff)
     return examples.where(early), examples.where(~early)
 
 
+def _fit_and_apply(
+    estimator: Estimator, training: DataFrame, label: Column, examples: int, held_out: DataFrame
+) -> DataFrame:
+    """Fit a regularized linear model to the ``label`` of attempts and apply it to ``held_out``.
+
+    Attempts with equal traits and outcome become one weighted row with their mean label. That
+    leaves the optimum where it is, and the solver's passes stop growing with the history.
+    """
+    hasher = FeatureHasher(
+        inputCols=list(_ATTEMPT_TRAITS), outputCol="features", numFeatures=_ATTEMPT_FEATURES
+    )
+    kinds = training.groupBy(*_ATTEMPT_TRAITS, "failed").agg(
+        F.avg(label).alias("label"), F.count("*").alias("weight")
+    )
+    solver = estimator.setParams(
+        weightCol="weight",
+        regParam=_PRIOR_EXAMPLES / examples,
+        standardization=False,
+        maxIter=_SOLVER_PASSES,
+    )
+    return solver.fit(hasher.transform(kinds)).transform(hasher.transform(held_out))
+
+
 def predict_failures(
     submissions: DataFrame, records: DataFrame, imaging: DataFrame, cutoff: datetime
 ) -> Evaluated:
@@ -121,11 +148,8 @@ def predict_failures(
 
     The score is the area under the ROC curve, where guessing reaches one half.
     """
-    failed = F.isnull("minutes")
-    outcome = {"failed": failed, "label": failed.cast("double")}
-    training, held_out = (
-        part.withColumns(outcome) for part in _split_attempts(submissions, records, imaging, cutoff)
-    )
+    training, held_out = _split_attempts(submissions, records, imaging, cutoff)
+    label = F.col("failed").cast("double")
 
     def failures_among(part: DataFrame) -> tuple[int, int]:
         return part.agg(F.count_if("failed"), F.count("*")).first()
@@ -133,11 +157,10 @@ def predict_failures(
     failures, total = failures_among(training)
     risk = F.lit((failures + 1) / (total + 2))
     if 0 < failures < total:
-        regression = LogisticRegression(regParam=5 / total, standardization=False, tol=1e-4)
-        held_out = regression.fit(training).transform(held_out)
+        held_out = _fit_and_apply(LogisticRegression(), training, label, total, held_out)
         risk = vector_to_array(F.col("probability"))[1]
 
-    held_out = held_out.withColumn("risk", risk)
+    held_out = held_out.withColumns({"risk": risk, "label": label})
     failures, total = failures_among(held_out)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
     area = evaluator.evaluate(held_out) if 0 < failures < total else None
@@ -152,24 +175,20 @@ def predict_render_times(
     Size, assay and machine each scale the time, so a linear model of its logarithm fits, and
     predicts the median. The score is the mean absolute error, beside that of the training median.
     """
-    training, held_out = (
-        part.where(F.isnotnull("minutes"))
-        for part in _split_attempts(submissions, records, imaging, cutoff)
-    )
+    parts = _split_attempts(submissions, records, imaging, cutoff)
+    training, held_out = (part.where("NOT failed") for part in parts)
+    minutes = F.col("minutes")
 
-    def plausible(minutes: Column) -> Column:
-        return F.least(F.greatest(minutes, F.lit(_SHORTEST_MINUTES)), F.lit(_LONGEST_MINUTES))
+    def plausible(time: Column) -> Column:
+        return F.least(F.greatest(time, F.lit(_SHORTEST_MINUTES)), F.lit(_LONGEST_MINUTES))
 
-    total, median = training.agg(F.count("*"), F.percentile_approx("minutes", 0.5)).first()
+    total, median = training.agg(F.count("*"), F.percentile_approx(minutes, 0.5)).first()
     predicted = F.lit(_LONGEST_MINUTES / 2)
     if total:
-        regression = LinearRegression(
-            regParam=1 / total, standardization=False, solver="l-bfgs", tol=1e-4
-        )
-        model = regression.fit(training.withColumn("label", F.log(plausible(F.col("minutes")))))
-        held_out, predicted = model.transform(held_out), plausible(F.exp("prediction"))
-
-    predictions = held_out.select("submission_id", "id", "minutes", predicted.alias("predicted_minutes"))
-    guesses = [F.col("predicted_minutes"), F.lit(median).cast("double")]
-    errors = [F.avg(F.abs(F.col("minutes") - guess)) for guess in guesses]
-    return Evaluated(predictions, *predictions.agg(*errors).first())
+        regression, label = LinearRegression(solver="l-bfgs"), F.log(plausible(minutes))
+        held_out = _fit_and_apply(regression, training, label, total, held_out)
+        predicted = plausible(F.exp("prediction"))
+
+    errors = [F.avg(F.abs(minutes - guess)) for guess in (predicted, F.lit(median))]
+    columns = ["submission_id", "id", minutes, predicted.alias("predicted_minutes")]
+    return Evaluated(held_out.select(columns), *held_out.agg(*errors).first())

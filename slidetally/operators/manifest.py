@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slidetally.functions import json_text
-from slidetally.functions.evaluation import let, once
+from slidetally.functions.evaluation import once
 
 # Manifest keys: the id of the image file, and the two assets made from it.
 ID_KEY = "synid"
@@ -132,6 +132,14 @@ def compact_records(records: DataFrame) -> DataFrame:
     return files.select(F.to_json(F.map_from_entries(F.array_compact(entries))).alias("record"))
 
 
+def append_records(records: DataFrame, later: DataFrame) -> DataFrame:
+    """One manifest from two, whose positions need not be of the same type."""
+    both = records.select(F.col("record_pos").alias("early"), "record").unionByName(
+        later.select(F.col("record_pos").alias("late"), "record"), allowMissingColumns=True
+    )
+    return both.select(F.struct("late", "early").alias("record_pos"), "record")
+
+
 def check_documents(documents: DataFrame) -> DataFrame:
     """Add each document's ``status``, and turn an accepted ``body`` into its ``elements``.
 
@@ -162,8 +170,9 @@ def split_documents(documents: DataFrame) -> DataFrame:
 
 
 def accepted_records(split: DataFrame) -> DataFrame:
-    """The records among the rows of ``split_documents``."""
-    return split.where((F.col("status") == ACCEPTED) & F.isnotnull("record")).drop("status", "body")
+    """The records among the rows of ``split_documents``, positioned by ``uri`` and number."""
+    records = split.where((F.col("status") == ACCEPTED) & F.isnotnull("record"))
+    return records.withColumn("record_pos", F.struct("uri", "record_no")).drop("status", "body")
 
 
 def rejected_documents(split: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Faults in the manifest: assets without a file or a URI, sloppy ids, shared URIs, stray keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slidetally.functions.imaging import cleaned_id
@@ -24,16 +24,19 @@ from slidetally.sources.scratch import materialize
 
 def orphan_assets(catalog: Catalog, records: DataFrame) -> DataFrame:
     """The files that have assets but no candidate: not qualified, not released, or unknown."""
+    last_pos = F.max("record_pos").alias("last_pos")
     rendered = (
         identified_assets(records)
         .where(has_any_asset())
         .groupBy("synid")
-        .agg(F.count("*").alias("records"), *presence_flags(), F.max("record_pos").alias("last_pos"))
+        .agg(F.count("*").alias("records"), *presence_flags(), last_pos)
     )
-    synid = F.col("entity_id").alias("synid")
-    is_image = F.col("component").eqNullSafe(catalog.component)
-    released = catalog.entities.groupBy(synid).agg(F.bool_or(is_image).alias("is_image"))
-    described = catalog.imaging.groupBy(synid).agg(F.bool_or(catalog.qualifies()).alias("qualifies"))
+
+    def any_row(table: DataFrame, test: Column, name: str) -> DataFrame:
+        return table.groupBy("entity_id").agg(F.bool_or(test.eqNullSafe(True))).toDF("synid", name)
+
+    released = any_row(catalog.entities, F.col("component") == catalog.component, "is_image")
+    described = any_row(catalog.imaging, catalog.qualifies(), "qualifies")
     reason = (
         F.when(F.col("is_image") & F.col("qualifies"), None)
         .when(F.isnotnull("is_image"), "not_qualified")
@@ -122,7 +125,7 @@ def uri_history(records: DataFrame) -> DataFrame:
 
 
 def key_profile(records: DataFrame) -> DataFrame:
-    """Every top-level key by the type of its value: how often it occurs, and first and last where."""
+    """Every top-level key by the type of its value: its records and first and last position."""
     all_records = records.agg(F.count("*")).scalar()
     tagged = parse_records(records.withColumn("record", tag_strings(F.col("record"))))
     key, value = F.col("key"), F.col("value")

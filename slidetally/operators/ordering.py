@@ -32,6 +32,7 @@ def number_in_order(
     """
     placed = rows.withColumns({BLOCK: block, "_seen": F.monotonically_increasing_id()})
     placed = materialize(placed, "numbered")
+    # The window below sees this summary, one row per group and block, and never the rows.
     spans = placed.groupBy(*groups, BLOCK).agg(
         F.min("_seen").alias("_first"), F.count("*").alias("_rows")
     )
@@ -67,6 +68,7 @@ def _block_per_task(blocks: DataFrame) -> DataFrame:
 def _border_groups(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of the groups that end some block. No other group can lie in two blocks."""
     group = F.struct(*keys)
+    # There are no more blocks than shuffle partitions, which bounds the broadcast.
     one_per_block = blocks.groupBy(BLOCK).agg(F.max(group).alias("_group")).select("_group")
     return blocks.join(F.broadcast(one_per_block), group == F.col("_group"), "left_semi")
 
@@ -81,12 +83,12 @@ def running_totals(
 
     The ``order`` columns ascend and are never null.
     """
-    blocks = in_blocks(rows, keys, order)
+    blocks, earlier = in_blocks(rows, keys, order), _earlier_blocks(keys)
     carried = (
         _border_groups(blocks, keys)
         .groupBy(*keys, BLOCK)
         .agg(*[total(name).alias(name) for name, total in totals.items()])
-        .withColumns({name: total(name).over(_earlier_blocks(keys)) for name, total in totals.items()})
+        .withColumns({name: total(name).over(earlier) for name, total in totals.items()})
     )
     # A carried row has no order, so it sorts first and starts off the totals of its block.
     so_far = (
@@ -154,6 +156,7 @@ def collapse_runs(rows: DataFrame, keys: Sequence[str], position: str, value: st
     changes_since_previous_block = F.lag("_changes", 1, 0).over(by_block) + differs(
         F.col("_opens"), F.lag("_closes").over(by_block)
     )
+    # Only a block's first and last group can be border groups, which bounds the broadcast.
     two_per_block = (
         runs_within_blocks(_border_groups(blocks, keys))
         .groupBy(*keys, BLOCK)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slidetally.functions.times import known_before, shifted, utc_day
 from slidetally.operators.backlog import flagged_candidates
 from slidetally.operators.catalog import Catalog, first_release
-from slidetally.operators.manifest import ASSETS, identified_assets
+from slidetally.operators.manifest import ASSETS, asset_presence
 from slidetally.operators.skew import lookup_join
 from slidetally.sources.scratch import materialize
 
@@ -46,8 +46,8 @@ def completion_times(records: DataFrame) -> DataFrame:
     """For each ``id`` with both assets, ``complete_at``: when the later of them first appeared."""
     rendered = F.coalesce("rendered_at", F.timestamp_seconds(F.lit(_BEGINNING_OF_TIME_SECONDS)))
     firsts = [F.min(F.when(F.col(f"has_{asset}"), rendered)).alias(asset) for asset in ASSETS]
-    files = identified_assets(records).groupBy(F.col("synid").alias("id")).agg(*firsts)
-    return files.dropna().select("id", F.greatest(*ASSETS).alias("complete_at"))
+    complete = asset_presence(records, *firsts).dropna(subset=ASSETS)
+    return complete.select(F.col("synid").alias("id"), F.greatest(*ASSETS).alias("complete_at"))
 
 
 def release_completion(catalog: Catalog, records: DataFrame) -> DataFrame:
@@ -94,6 +94,7 @@ def _daily_flow(spells: DataFrame, *groups: str) -> DataFrame:
 def burndown(catalog: Catalog, records: DataFrame) -> DataFrame:
     """By day, the files that entered the backlog, those that left it, and those still in it."""
     days = _daily_flow(backlog_spells(catalog, records))
+    # One row per calendar day is few enough for a window without partitions.
     balance = F.sum(F.col("opened") - F.col("closed")).over(Window.orderBy("day"))
     return days.withColumn("still_open", balance)
 
@@ -106,14 +107,11 @@ def backlog_change(catalog: Catalog, records: DataFrame, since: datetime) -> Dat
 
     released = catalog.released_files(F.bool_or(existed("released_at")).alias("was_released"))
     was_described = F.bool_or(existed("updated_at")).alias("was_described")
-    assets = (
-        identified_assets(records)
-        .groupBy(F.col("synid").alias("id"))
-        .agg(
-            *[F.bool_or(f"has_{a}").alias(f"has_{a}") for a in ASSETS],
-            *[F.bool_or(F.col(f"has_{a}") & existed("rendered_at")).alias(f"had_{a}") for a in ASSETS],
-        )
-    )
+    earlier_flags = [
+        F.bool_or(F.col(f"has_{asset}") & existed("rendered_at")).alias(f"had_{asset}")
+        for asset in ASSETS
+    ]
+    assets = asset_presence(records, *earlier_flags).withColumnRenamed("synid", "id")
 
     def needed(tense: str) -> Column:
         thumbnail, minerva = (F.col(f"{tense}_{asset}") for asset in ASSETS)

@@ -37,6 +37,7 @@ def merge_monthly_sketches(sketches: DataFrame) -> DataFrame:
 
 def monthly_estimates(sketches: DataFrame) -> DataFrame:
     """The distinct files of each month, and of all months up to it."""
+    # One row per calendar month is few enough for a window without partitions.
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("month_start"))
     return sketches.select(
         "month_start",
@@ -61,11 +62,12 @@ def wait_quantiles(catalog: Catalog, records: DataFrame) -> DataFrame:
         .agg(F.min("rendered_at").alias("rendered_at"))
     )
     elapsed = F.unix_micros("rendered_at") - F.unix_micros("released_at")
+    seconds = F.greatest(whole_spans(elapsed, timedelta(seconds=1)), F.lit(0))
     waits = (
         catalog.released_files(first_release())
         .where(F.isnotnull("released_at"))
         .join(thumbnails, "id")
-        .select("id", F.greatest(whole_spans(elapsed, timedelta(seconds=1)), F.lit(0)).alias("wait"))
+        .select("id", seconds.alias("wait"))
     )
     quantiles = F.percentile_approx("wait", [p / 100 for p in percentiles], _QUANTILE_ACCURACY)
     columns = [F.col("waits")[i].alias(f"p{p}_seconds") for i, p in enumerate(percentiles)]
@@ -89,10 +91,8 @@ def most_rerendered(records: DataFrame, share: float = 0.001) -> DataFrame:
         F.expr(f"approx_top_k(synid, {reported}, {tracked})").alias("top"),
         F.count("*").alias("total_records"),
     )
-    return (
-        summary.select(F.inline("top").alias("synid", "records_estimate"), "total_records")
-        .where(F.col("records_estimate") >= 0.75 * share * F.col("total_records"))
-    )
+    top = summary.select(F.inline("top").alias("synid", "records_estimate"), "total_records")
+    return top.where(F.col("records_estimate") >= 0.75 * share * F.col("total_records"))
 
 
 def _block(file_id: str, blocks: int) -> Column:
@@ -131,13 +131,13 @@ def finished_filter(presence: DataFrame) -> DataFrame:
 
 
 def screen_files(files: DataFrame, finished: DataFrame) -> DataFrame:
-    """The pairs of ``id`` and ``asset`` that ``finished_filter`` shows to be missing for certain."""
+    """The pairs of ``id`` and ``asset`` that ``finished_filter`` proves to be missing."""
     blocks = finished.select("blocks").first()
 
     def may_exist(asset: str) -> list[Column]:
         masks = [_bits("id", word) for word in range(_WORDS_PER_BLOCK)]
-        all_set = F.least(*[F.col(asset)[i].bitwiseAND(mask) == mask for i, mask in enumerate(masks)])
-        return [all_set.eqNullSafe(True).alias("may_exist")]
+        is_set = [F.col(asset)[word].bitwiseAND(mask) == mask for word, mask in enumerate(masks)]
+        return [F.least(*is_set).eqNullSafe(True).alias("may_exist")]
 
     placed = files.select("id", _block("id", blocks[0] if blocks else 1))
     probed = placed.join(finished, "block", "left").select("id", per_asset(may_exist))

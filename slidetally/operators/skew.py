@@ -14,29 +14,64 @@ COPY_NO = "copy_no"
 
 _COPIES_PER_CHUNK = 4096
 
+# A key is hot from this many rows on, which a sample of this share shows reliably.
+_HOT_KEY_ROWS = 20_000
+_SAMPLED_SHARE = 0.002
+# Only the hottest keys are salted; each of the others then has under 0.05% of the rows.
+_SALTED_KEYS = 2_000
+# An input that one task reads whole is not made slower by one task joining it.
+_ONE_TASK_BYTES = 4 * 2**20
+
 
 def task_count(rows: DataFrame) -> int:
     """The number of tasks among which the session shares a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate for the size of everything that ``rows`` are computed from."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+
+
+def sampled(rows: DataFrame) -> DataFrame:
+    """The share of ``rows`` in which ``lookup_join`` looks for hot keys."""
+    return rows.sample(_SAMPLED_SHARE)
+
+
+def _hot_values(sample: DataFrame, key: Column) -> list:
+    if _input_bytes(sample) <= _ONE_TASK_BYTES:
+        return []
+    counts = sample.groupBy(key.alias("key")).count()
+    hot = counts.where(F.col("count") >= _HOT_KEY_ROWS * _SAMPLED_SHARE)
+    return [row.key for row in hot.orderBy(F.desc("count")).take(_SALTED_KEYS)]
+
+
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows``, where a key may be hot, to a ``lookup`` with one row per key (strings).
+    """Join ``rows``, where a key may be hot, to a ``lookup`` with one row per key.
+
+    The rows of a hot key are salted with the task that read them, and its lookup row is repeated
+    for every salt. ``how`` is an inner or a left kind of join.
 
-    Adaptive execution splits an oversized join partition among tasks, but only if both inputs come
-    straight from a shuffle and nothing later relies on the join's partitioning. A lookup that was
-    just aggregated by its key fails the first condition, and a later ``groupBy`` the second.
-    Comparing the keys as bytes meets both, at the price of shuffling the lookup once more.
+    Hot keys are found right away in ``sampled(rows)``, or in a cheaper ``sample`` with the same
+    keys. That sample decides only how the work is shared; every row is joined.
     """
-    keys = [keys] if isinstance(keys, str) else keys
-    partners = {key: f"_lookup_{key}" for key in keys}
-    same_bytes = [
-        F.col(key).cast("binary") == F.col(partner).cast("binary")
-        for key, partner in partners.items()
-    ]
-    return rows.join(lookup.withColumnsRenamed(partners), same_bytes, how).drop(*partners.values())
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    columns = [*rows.columns, *[name for name in lookup.columns if name not in keys]]
+    key = F.xxhash64(*keys)
+    if hot := _hot_values(sampled(rows) if sample is None else sample, key):
+        salts = F.when(key.isin(hot), task_count(rows)).otherwise(1)
+        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys.append("_salt")
+    joined = rows.join(lookup, keys, how)
+    return joined.select([name for name in columns if name in joined.columns])
 
 
 def copies_of(rows: DataFrame) -> Column:

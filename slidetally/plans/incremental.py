@@ -73,9 +73,10 @@ class StoredBacklog:
             .select("id", F.lit(1).alias(COPIES))
             .union(catalog.metadata().select("id", F.lit(0)))
         )
+        needs = needing_both(mentioned).union(needs_left_by(records))
         side_by_side(
             self.spark,
-            lambda: self.files.merge(needing_both(mentioned).union(needs_left_by(records)), load_no),
+            lambda: self.files.merge(needs, load_no),
             lambda: self.metadata.merge(catalog.metadata().withColumn(COPIES, F.lit(1)), load_no),
         )
         touched = self.files.last_written().select("id")

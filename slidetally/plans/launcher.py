@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slidetally.operators.backlog import PROVIDER_OPTIONS, counted_sheet, filter_provider
+from slidetally.operators.backlog import counted_sheet, filter_provider
 from slidetally.operators.report import stage_counts
 from slidetally.operators.sheets import NOT_FOUND, VALID, check_sheets, sheet_rows
 from slidetally.session import side_by_side
@@ -63,8 +63,8 @@ def launch_sheet(
     if not data.is_folder():
         stored = f"{launch_dir}/{DATASET_PREFIX}{run_id}.csv"
         # The text writer adds the final line break again.
-        text = spark.read.text(data.uri, wholetext=True).select(F.regexp_replace("value", r"\n\z", ""))
-        publish_file(spark, stored, text.write.text)
+        text = spark.read.text(data.uri, wholetext=True)
+        publish_file(spark, stored, text.select(F.regexp_replace("value", r"\n\z", "")).write.text)
 
     outdir = f"{output_bucket}/{OUTDIR_PREFIX}{run_id}"
     params = f"input: {json.dumps(stored)}\noutdir: {json.dumps(outdir)}\n"
@@ -169,9 +169,7 @@ def shortlist_to_launch(spark: SparkSession, folder: str) -> DataFrame:
         return provider, VALID, launch.header, launch.row_count
 
     with materialized(counted_sheet(tables.catalog, tables.records), "backlog") as waiting:
-        kept = dict(stage_counts(waiting).select("provider_option", "kept").collect())
-        outcomes = side_by_side(
-            spark, *[partial(write_and_launch, waiting, option, kept[option]) for option in PROVIDER_OPTIONS]
-        )
+        options = stage_counts(waiting).select("provider_option", "kept").collect()
+        outcomes = side_by_side(spark, *[partial(write_and_launch, waiting, *o) for o in options])
     schema = "provider_option string, status string, header string, row_count bigint"
     return local_rows(spark, outcomes, schema)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from slidetally.operators import manifest
 from slidetally.operators.manifest import ASSETS
 from slidetally.operators.ordering import number_in_order
+from slidetally.session import side_by_side
 from slidetally.sources.manifest import read_saved_manifest, save_manifest, write_manifest_snapshot
 from slidetally.sources.merge_table import MergeTable, latest_per
 from slidetally.sources.scratch import scratch_path
@@ -36,6 +37,7 @@ def ingest_documents(documents: DataFrame, out_dir: str) -> IngestedDocuments:
     spark, split = documents.sparkSession, manifest.split_documents(documents)
     with VersionedFolder(spark, out_dir).publish() as path:
         split.write.partitionBy("status").parquet(path)
+    log.info("Stored the records of the documents in %s", path)
     stored = spark.read.schema(split.schema).parquet(path)
     rejected = manifest.rejected_documents(stored)
     if examples := rejected.select("uri", "status").take(_NAMED_IN_LOG):
@@ -60,9 +62,10 @@ class AssetLookup(MergeTable):
         rank = [F.isnotnull("file_id"), "published_at", "file_id", "position"]
         super().__init__(spark, path, schema, latest_per("synid", *rank))
 
-    def merge_stored(self, records: DataFrame) -> None:
+    def merge_stored(self, records: DataFrame, batch_no: int | None = None) -> None:
         """Merge manifest records (``record_pos``, ``record``)."""
-        self._merge_records(records.select(F.col("record_pos").alias("position"), "record"))
+        position = F.col("record_pos").alias("position")
+        self._merge_records(records.select(position, "record"), batch_no)
 
     def merge_fetched(self, records: DataFrame, batch_no: int | None = None) -> None:
         """Merge the records of accepted documents."""
@@ -74,8 +77,23 @@ class AssetLookup(MergeTable):
         self.merge(identified.select("*", *manifest.lookup_values()), batch_no)
 
 
-def lookup_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The lookup after documents were merged into stored records, with each row's ``outcome``."""
+def merge_documents(records: DataFrame, documents: DataFrame, store: str) -> DataFrame:
+    """Upsert the accepted documents into the lookup in ``store``, which starts from ``records``.
+
+    Returns the merged lookup, with the ``outcome`` of this merge for each row.
+    """
+    lookup = AssetLookup(records.sparkSession, f"{store}/lookup")
+    _, ingested = side_by_side(
+        records.sparkSession,
+        lambda: lookup.merge_stored(records, batch_no=0),
+        lambda: ingest_documents(documents, f"{store}/documents"),
+    )
+    before = lookup.read()
+    lookup.merge_fetched(ingested.records)
+    return _with_outcome(before, lookup.read())
+
+
+def _with_outcome(before: DataFrame, after: DataFrame) -> DataFrame:
     earlier = before.select("synid", F.struct(*ASSETS).alias("earlier"))
     outcome = (
         F.when(F.isnull("file_id"), "untouched")
@@ -146,12 +164,8 @@ def latest_asset_uris(spark: SparkSession, folder: str) -> DataFrame:
 
 def manifest_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Store the lookup of URIs, upsert the fetched documents, and tell what that changed."""
-    tables, out_dir = Tables(spark, folder), scratch_path(spark, "merge")
-    lookup = AssetLookup(spark, f"{out_dir}/lookup")
-    lookup.merge_stored(tables.records)
-    before = lookup.read()
-    lookup.merge_fetched(ingest_documents(tables.documents, f"{out_dir}/documents").records)
-    return lookup_changes(before, lookup.read())
+    tables = Tables(spark, folder)
+    return merge_documents(tables.records, tables.documents, scratch_path(spark, "merge"))
 
 
 def manifest_compaction(spark: SparkSession, folder: str) -> DataFrame:

@@ -153,7 +153,7 @@ def part_order() -> Column:
     name = F.col("_metadata.file_name")
 
     def counter(pattern: str) -> Column:
-        return F.regexp_extract(name, pattern, 1).try_cast("long")
+        return F.nullif(F.regexp_extract(name, pattern, 1), F.lit("")).cast("long")
 
     return F.struct(
         counter(r"^part-(\d+)-").alias("task"),

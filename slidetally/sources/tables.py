@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from slidetally.operators.catalog import Catalog
-from slidetally.sources.files import Location
+from slidetally.sources.files import Location, literal_path
 
 # The columns that the shortlist needs.
 ENTITY_COLUMNS = "entity_id string, component string"
@@ -56,12 +56,10 @@ def read_table(
     table = reader.table(source) if format == BY_NAME else reader.load(str(source), format)
     table = table.withColumnsRenamed(dict(renames or {}))
     present = {name.lower() for name in table.columns}
-    fields = StructType.fromDDL(schema).fields
-    if missing := [field.name for field in fields if field.name not in present]:
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    if missing := [name for name in types if name.lower() not in present]:
         raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
-    return table.selectExpr(
-        *[f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields]
-    )
+    return table.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()])
 
 
 def read_catalog(
@@ -94,10 +92,12 @@ class Tables:
         return read_table(self.spark, self._path(name), SCHEMAS[name])
 
     def stream(self, name: str) -> DataFrame:
+        if not Location(self.spark, self._path(name)).exists():
+            raise FileNotFoundError(f"There is no table at {self._path(name)}")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The file source takes a folder or a pattern, but not the plain name of one file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{literal_path(self.folder)}/{{{name}.parquet}}")
 
     def streamed_catalog(self) -> Catalog:
         """The catalog with its releases as a stream, while the metadata stands still."""

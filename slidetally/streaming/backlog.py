@@ -40,7 +40,7 @@ class LiveBacklog(StreamJob):
 
 
 class ReleaseSheets(StreamJob):
-    """A sheet for each batch of releases with new work. An id is queued at its first release only."""
+    """A sheet for each batch of releases with new work. Only an id's first release queues it."""
 
     def follow(self, tables: Tables) -> DataFrame:
         metadata = tables.catalog.metadata()
@@ -93,7 +93,8 @@ class OverdueReleases(StreamJob):
         return rows.groupBy("id").agg(*firsts, *others)
 
     def follow(self, tables: Tables) -> DataFrame:
-        self._described = materialize(tables.catalog.metadata().select("id").distinct(), "described")
+        described = tables.catalog.metadata().select("id").distinct()
+        self._described = materialize(described, "described")
         records = parse_records(tables.stream("asset_records").where(F.isnotnull("rendered_at")))
         # A record without a thumbnail names no file here, but still moves the clock.
         renders = records.select(

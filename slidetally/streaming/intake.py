@@ -14,7 +14,7 @@ from slidetally.streaming.job import StreamJob
 
 
 class LiveAssetLookup(StreamJob):
-    """The lookup of asset URIs from published documents. A late one never overwrites a newer one."""
+    """The URI lookup from published documents, where a late one never overwrites a newer one."""
 
     def __init__(self, spark: SparkSession, job_dir: str):
         super().__init__(spark, job_dir)

@@ -30,7 +30,7 @@ class RenderThroughput(StreamJob):
         return rows.groupBy("day").agg(*[F.sum(name).alias(name) for name in _DAILY_COUNTS])
 
     def follow(self, tables: Tables) -> DataFrame:
-        """Each record states two facts about its day, a result and a file. New facts are counted."""
+        """A record states two facts about its day, a result and a file. Only new facts count."""
 
         def fact(identity: Column, **counts: Column) -> Column:
             digest = F.unhex(F.sha2(F.to_json(identity), 256)).alias("fact")

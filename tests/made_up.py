@@ -47,13 +47,16 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Tables drawn from few values, so that ties, repeats, nulls and exact boundaries all meet."""
     rng = random.Random(seed)
     pick = rng.choice
-    ids = [f"syn{n}" for n in range(1, 120)] + ["", " syn3", "SYN4", "syn5.2", "17", 'q"é,\n😀', "\uffee"]
+    ids = [f"syn{n}" for n in range(1, 120)]
+    ids += ["", " syn3", "SYN4", "syn5.2", "17", 'q"é,\n😀', "\uffee"]
     paths = [f"{pick(['s3', 'gs'])}://b{n % 3}/{n}{pick(['.ome.tif', '.svs'])}" for n in range(260)]
     paths += [None, "", "pending", "s3a://x/y", "logs://x", " s3://x", "gs://y/s3://x", "s3://"] * 2
     paths += ['s3://b/a,"b"\r\nc\\', "gs://b/line\rbreak "] * 3
-    names = [None, "", "a.ome.tif", "a.ome.tiff", "a.ome.tif\n", "a.OME.TIF", "d.x/a", "a.", "b.SVS"]
+    names = [None, "", "a.ome.tif", "a.ome.tiff", "a.ome.tif\n", "a.OME.TIF"]
+    names += ["d.x/a", "a.", "b.SVS"]
     types = ["H&E", "CODEX", "CyCIF"] * 3 + [None, "", "*", "h&e", "H & E", "MERFISH", "MER-FISH"]
-    centers = ["Alder", "Fir, North", "Érable"] * 3 + [None, "", "érable ", "Pilot Center", "pilot_center"]
+    centers = ["Alder", "Fir, North", "Érable"] * 3
+    centers += [None, "", "érable ", "Pilot Center", "pilot_center"]
     # Days around a change to daylight saving and around the cutoffs, with offsets on every limit.
     days = [at(day) for day in ("2025-03-08T23:00", "2025-07-01", "2025-09-17", "2025-10-01")]
     offsets = [timedelta(hours=hours) for hours in (-720, -168, -24, -2, -1, 0, 0, 0)]
@@ -75,14 +78,17 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
                 values = ["s3://a/1", "s3://a/1", "s3://a/é", "true", "{", "", None, 5, {"k": "v"}]
                 fields.append((asset, pick(values)))
         extras = [("Thumbnail", "x"), ("review", {"minerva": "m", "synid": "syn9"}), ("", [])]
-        fields += rng.sample([*extras, ("width", pick([512, "512", -0.5, False]))], pick([0, 0, 1, 2]))
+        extras.append(("width", pick([512, "512", -0.5, False])))
+        fields += rng.sample(extras, pick([0, 0, 1, 2]))
         rng.shuffle(fields)
         text = json.dumps(dict(fields), indent=pick([None, 2]), ensure_ascii=pick([True, False]))
-        return pick([text, text, f" {text}\r\n", text.replace("/", "\\/").replace("nid", "ni\\u0064")])
+        escaped = text.replace("/", "\\/").replace("nid", "ni\\u0064")
+        return pick([text, text, f" {text}\r\n", escaped])
 
     def document() -> str | None:
         body = f"[{','.join(record() for _ in range(pick([0, 1, 3, 6])))}]"
-        damaged = [None, "", body[:-1], body + body, f"{body}]", "{}", "null", "[null]", '["{}"]', "[[]]"]
+        damaged = [None, "", body[:-1], body + body, f"{body}]"]
+        damaged += ["{}", "null", "[null]", '["{}"]', "[[]]"]
         return pick([body, f"\n {body}\t"]) if rng.random() < 0.7 else pick(damaged)
 
     def sheet() -> str | None:
@@ -96,8 +102,9 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
             cells = {"id": pick([file_id, some_id()]), "image": path, "type": pick(types)}
             writer.writerow([cells.get(name) for name in header][: pick([1, 9, 9, 9, 9])])
         good = text.getvalue()
-        damaged = [None, "", good.upper(), f'{good}a,"b', f"{good}a,b,c,d,e", f" {good}", "id,image\n,"]
-        return pick([good, f"\ufeff{good}", good.rstrip()]) if rng.random() < 0.75 else pick(damaged)
+        damaged = [None, "", good.upper(), f'{good}a,"b', f"{good}a,b,c,d,e"]
+        damaged += [f" {good}", "id,image\n,"]
+        return pick([good, f"\ufeff{good}", good.rstrip()] if rng.random() < 0.75 else damaged)
 
     entities = [
         (maybe(pick(ids)), pick([IMAGE] * 8 + [None, "Other"]), maybe(pick("ABC")), maybe(moment()))
@@ -108,7 +115,8 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
         + (maybe(pick([0, -1, 5, 2**40])), maybe(moment()))
         for _ in range(240)
     ]
-    no_objects = ["", "null", "[]", '"x"', "{'synid': 'syn7'}", '{"synid": "syn7", "minerva": "a\nb"}']
+    no_objects = ["", "null", "[]", '"x"', "{'synid': 'syn7'}"]
+    no_objects += ['{"synid": "syn7", "minerva": "a\nb"}']
     no_objects += ['{"synid": "syn7", "minerva": 1} x', '[{"synid": "syn7", "minerva": "m"}]', "{}"]
     renders = [
         (text, maybe(pick(["aA", "Aa", "b"])), maybe(moment()))
@@ -116,9 +124,10 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
     ]
     renders += rng.sample(renders, 40)
     positions = rng.sample(range(-(10**12), 10**12), len(renders))
+    imaging += rng.sample(imaging, 30)
     return {
         "entities": entities + [("", IMAGE, "A", days[0])],
-        "imaging_level2": imaging + rng.sample(imaging, 30) + [("", None, "s3://b", "H&E", "Alder")],
+        "imaging_level2": imaging + [("", None, "s3://b", "H&E", "Alder")],
         "asset_records": [(position, *render) for position, render in zip(positions, renders)],
         "manifest_files": [(n, f"s3://m/{n % 50}", maybe(moment()), document()) for n in range(90)],
         "sheet_submissions": [

@@ -1,9 +1,7 @@
 """Approximate results against exact ones, within the bounds that they promise."""
 
-from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,7 +60,7 @@ def test_wait_quantiles_are_waits_near_their_rank(spark, folder):
     for center, n, *quantiles in found:
         assert quantiles == sorted(quantiles)
         for share, wait in zip((0.5, 0.9, 0.99), quantiles):
-            ranks = range(bisect_left(waits[center], wait) + 1, bisect_right(waits[center], wait) + 1)
+            ranks = [rank for rank, other in enumerate(waits[center], 1) if other == wait]
             assert any(abs(rank - share * n) <= 0.01 * n + 1 for rank in ranks)
 
 

@@ -6,7 +6,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from slidetally import InvalidSheet, ManifestError, Tables, launch_sheet, read_manifest
 from slidetally.operators.manifest import compact_records, latest_asset_uris
@@ -21,7 +20,8 @@ from slidetally.sources.versions import VersionedFolder
 from tests.made_up import IMAGE, write_tables
 from tests.support import ask, bag, csv_rows, rows
 
-AWKWARD = ["a,b", 'a"b', '"', " a ", "a\nb", "a\r\nb", "a\rb", "a\\", '\\"', "#a", "é😀", "NULL", None]
+AWKWARD = ["a,b", 'a"b', '"', " a ", "a\nb", "a\r\nb", "a\rb", "a\\", '\\"']
+AWKWARD += ["#a", "é😀", "NULL", None]
 
 
 def sheet_of(spark, ids: list[str], images: list[str | None]):
@@ -132,8 +132,8 @@ def test_snapshot_keeps_every_record_in_order(spark, messy, tmp_path, many_block
     write_manifest_snapshot(Tables(spark, messy).records, tmp_path)
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     saved = [row.record for row in read_manifest(spark, tmp_path).orderBy("record_pos").collect()]
-    source = [text for (text,) in ask(messy, "SELECT record FROM asset_records ORDER BY record_pos")]
-    assert [text.split() for text in saved] == [text.split() for text in source]
+    source = ask(messy, "SELECT record FROM asset_records ORDER BY record_pos")
+    assert [text.split() for text in saved] == [text.split() for (text,) in source]
 
 
 def test_compacting_twice_changes_nothing(spark, messy, tmp_path):
@@ -144,7 +144,8 @@ def test_compacting_twice_changes_nothing(spark, messy, tmp_path):
 
 def test_ingest_names_every_rejected_file_and_doubles_nothing(spark, tmp_path, caplog):
     record = {"synid": "a", "minerva": None, "other": {"k": [1]}}
-    for name, body in {"good": json.dumps([record]), "none": "[]", "cut": "[{", "blank": ""}.items():
+    bodies = {"good": json.dumps([record]), "none": "[]", "cut": "[{", "blank": ""}
+    for name, body in bodies.items():
         (tmp_path / f"{name}.json").write_text(body)
     documents = read_documents(spark, [f"{tmp_path}/*.json", tmp_path / "gone"], "body")
     for _ in range(2):
@@ -159,7 +160,8 @@ def test_ingest_names_every_rejected_file_and_doubles_nothing(spark, tmp_path, c
 def test_tables_are_read_from_any_format(spark, tmp_path, format):
     values = [(1, 'a,"b"\n', "007"), (2, None, "8")]
     table = local_rows(spark, values, "extra int, Component string, entity_id string")
-    table.write.save(f"{tmp_path}/table", format, header=True, escape='"', ignoreTrailingWhiteSpace=False)
+    writer = table.write.options(header=True, escape='"', ignoreTrailingWhiteSpace=False)
+    writer.save(f"{tmp_path}/table", format)
     read = read_table(spark, tmp_path / "table", ENTITY_COLUMNS, format)
     assert read.columns == ["entity_id", "component"]
     assert sorted(rows(read)) == [("007", 'a,"b"\n'), ("8", None)]
@@ -186,7 +188,7 @@ def test_folders_of_others_are_never_claimed_or_replaced(spark, tmp_path):
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     with scratch.materialized(spark.range(3), "test") as stored:
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
         files = [Path(uri.removeprefix("file:")) for uri in stored.inputFiles()]
         assert files and all(file.is_relative_to(shared.removeprefix("file:")) for file in files)
     assert not any(file.exists() for file in files)

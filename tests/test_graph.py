@@ -3,8 +3,6 @@
 import random
 from collections import Counter, defaultdict
 
-import pytest
-
 from slidetally.operators.graph import connected_components, nearest_source
 from slidetally.sources.files import local_rows
 from tests.support import bag

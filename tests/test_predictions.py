@@ -53,7 +53,7 @@ def test_every_other_row_gets_a_suggestion_that_its_label_cannot_sway(spark, mes
     others = ask(messy, f"{columns} WHERE ({FOR_TRAINING}) IS NOT TRUE")
     labels = {label for *_, label in ask(messy, f"{columns} WHERE {FOR_TRAINING}")}
     assert Counter(row[:3] for row in rows(suggested)) == Counter(others)
-    assert all(label in labels and 0 <= confidence <= 1 for *_, label, confidence in rows(suggested))
+    assert all(label in labels and 0 <= chance <= 1 for *_, label, chance in rows(suggested))
 
     early = F.col("updated_at") < F.lit(TRAINING_CUTOFF)
     relabeled = Tables(spark, messy).imaging.withColumn(

@@ -170,6 +170,22 @@ def test_an_unusable_manifest_fails_before_any_write(run, out, manifest_file, ca
     assert not out.exists()
 
 
+def test_a_rejected_document_fails_the_job_unless_set_aside(spark, run, out, tmp_path, caplog):
+    fetched = [{"synid": "syn2", "minerva": "m2"}]
+    (tmp_path / "fetched-good.json").write_text(json.dumps(fetched))
+    (tmp_path / "fetched-cut.json").write_text('[{"synid": "syn10", "thumbnail": 1, "minerva": 1}')
+    options = [f"--documents={tmp_path}/fetched-*.json", "--cloud-provider=gs", "--save-assets"]
+    assert run(*options) == 1
+    assert not out.exists()
+
+    caplog.clear()
+    assert run(*options, "--skip-rejected") == 0
+    assert "fetched-cut.json (bad_json)" in caplog.text
+    assert [row[0] for row in csv_rows(out / "samplesheet.csv")] == ["syn10"]
+    saved = read_manifest(spark, out / "manifest").orderBy("record_pos")
+    assert [json.loads(row.record) for row in saved.collect()] == MANIFEST + fetched
+
+
 def test_bad_options_fail_before_any_write(run, out):
     assert run("--sample-size=-1", "--save-assets") == 1
     with pytest.raises(SystemExit):
@@ -288,7 +304,8 @@ def test_operators_on_the_worked_case(tables):
         line.split(",")[0] for line in SHEET.splitlines()[1:]
     ]
     assert rows(report.backlog_totals(backlog)) == [(7, 5, 6)]
-    assert rows(report.counts_by_type(backlog)) == [("CyCIF", 3), ("H&E", 2), ("CODEX", 1), ("h&e", 1)]
+    by_type = [("CyCIF", 3), ("H&E", 2), ("CODEX", 1), ("h&e", 1)]
+    assert rows(report.counts_by_type(backlog)) == by_type
     assert rows(report.counts_by_center(backlog)) == [("Center B", 5), ("Center A", 2)]
     assert rows(manifest.manifest_counts(tables.records)) == [(12, 9, 6, 3, 5, 3)]
     lookup = bag(manifest.latest_asset_uris(tables.records).drop("record_pos"))

@@ -23,23 +23,24 @@ def skewed_key(rng: random.Random) -> str:
     return "hot" if rng.random() < 0.6 else rng.choice("abcdefgijklmnop")
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_lookup_join_splits_a_hot_key_that_a_plain_join_gathers(spark, configure, how):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("hot", ["'1'", "'unknown'", "NULL"])
+def test_lookup_join_equals_a_plain_join_and_spreads_a_hot_key(spark, configure, hot, how):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "64",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "32",
         }
     )
-    facts = spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 'hot', string(id)) AS key")
-    lookup = spark.range(5).selectExpr("if(id = 0, 'hot', string(id)) AS key").groupBy("key").count()
-    split = lookup_join(facts, lookup, "key", how).groupBy("key").sum("id")
-    plain = facts.join(lookup, "key", how).groupBy("key").sum("id")
-    assert "skew=true" in final_plan(split)
-    assert "skew=true" not in final_plan(plain)
-    assert bag(split) == bag(plain)
+    total = 900_000
+    key = f"if(id % 3 = 0, {hot}, string(id % 1000)) AS key"
+    facts = spark.range(0, total, 1, 32).selectExpr("id", key)
+    lookup = spark.range(600).selectExpr("string(id) AS key", "id AS value")
+    joined = lookup_join(facts, lookup, "key", how)
+    checksum = [F.count("*"), F.bit_xor(F.xxhash64(*joined.columns))]
+    assert rows(joined.agg(*checksum)) == rows(facts.join(lookup, "key", how).agg(*checksum))
+    assert max(n for _, n in rows(joined.groupBy(F.spark_partition_id()).count())) < total / 10
 
 
 def test_an_id_repeated_on_all_sides_is_counted_without_forming_its_pairs(spark):

@@ -17,6 +17,7 @@ def test_query_returns_what_its_statement_says(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
     if tables == "messy":
         request.getfixturevalue("many_blocks")
+        request.getfixturevalue("hot_keys")
     result = QUERIES[name](spark, folder)
     assert_as_stated(result, QUERIES[name], folder)
     plan = result._jdf.queryExecution().executedPlan().toString()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slidetally import Tables
+from slidetally.cli import main
 from slidetally.operators.manifest import accepted_records, split_documents
 from slidetally.operators.skew import count_copies
 from slidetally.plans import incremental, launcher
@@ -99,4 +100,15 @@ def test_register_keeps_the_newest_text_however_often_it_is_fed(spark, messy, tm
 
     submitted = dict(ask(messy, "SELECT submission_id, content FROM sheet_submissions"))
     for launch in register.read().collect():
-        assert register.stored_sheet(launch.input).first().content == submitted[launch.submission_id]
+        stored = register.stored_sheet(launch.input).first()
+        assert stored.content == submitted[launch.submission_id]
+
+
+@pytest.mark.parametrize("command", ["merge", "register"])
+def test_running_a_storing_command_again_changes_nothing(spark, messy, tmp_path, command):
+    def run(name: str):
+        folders = [f"--tables={messy}", f"--store={tmp_path}/store", f"--output={tmp_path}/{name}"]
+        assert main([command, *folders]) == 0
+        return bag(spark.read.parquet(f"{tmp_path}/{name}").drop("outcome"))
+
+    assert run("first") == run("second") != {}

@@ -103,17 +103,20 @@ def test_only_batches_with_new_work_get_a_sheet(tmp_path, resume):
     assert listed == [["a"], ["b", "b"]]
 
 
-def test_unusable_input_is_set_aside_with_its_reason(tmp_path, resume):
+def test_rejected_documents_are_set_aside_with_their_reason(tmp_path, resume):
     folder = write_tables(tmp_path, **messy_tables())
     rejected = resume(intake.LiveAssetLookup).rejected.read().select("file_id", "status", "body")
-    assert sorted(rows(rejected)) == sorted(
-        ask(folder, "SELECT file_id, status, body FROM checked_documents WHERE status <> 'accepted'")
-    )
+    expected = "SELECT file_id, status, body FROM checked_documents WHERE status <> 'accepted'"
+    assert sorted(rows(rejected)) == sorted(ask(folder, expected))
 
 
 def test_invalid_sheets_are_quarantined_with_the_check_they_failed(tmp_path, resume):
     folder = write_tables(tmp_path, **messy_tables())
     held = resume(intake.SheetGate).quarantine.read().select("submission_id", "status", "content")
-    assert sorted(rows(held)) == sorted(
-        ask(folder, "SELECT submission_id, status, content FROM checked_sheets WHERE status <> 'valid'")
-    )
+    expected = "SELECT submission_id, status, content FROM checked_sheets WHERE status <> 'valid'"
+    assert sorted(rows(held)) == sorted(ask(folder, expected))
+
+
+def test_a_missing_table_is_not_taken_for_a_quiet_stream(resume):
+    with pytest.raises(FileNotFoundError, match="asset_records"):
+        resume(renderer.RunSessions)

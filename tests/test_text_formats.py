@@ -22,7 +22,8 @@ OBJECTS = [
     '{"synid":12,"thumbnail":"false","minerva":false}',
     "{}",
 ]
-JSON_DEBRIS = [*"{}[],:\"'\\ \n\t0-.e", "null", "NaN", "Infinity", "/**/", "\x00", "\xa0", '"":{}', "{}"]
+JSON_DEBRIS = [*"{}[],:\"'\\ \n\t0-.e", "null", "NaN", "Infinity"]
+JSON_DEBRIS += ["/**/", "\x00", "\xa0", '"":{}', "{}"]
 
 
 def damaged_copies(texts: list[str], count: int) -> list[str]:
@@ -32,7 +33,8 @@ def damaged_copies(texts: list[str], count: int) -> list[str]:
         text = rng.choice(texts)
         for _ in range(rng.choice([1, 1, 2, 3])):
             start = rng.choice([0, len(text), rng.randint(0, len(text)), rng.randint(0, len(text))])
-            text = text[:start] + rng.choice(["", *JSON_DEBRIS]) + text[start + rng.choice([0, 0, 1]) :]
+            debris, end = rng.choice(["", *JSON_DEBRIS]), start + rng.choice([0, 0, 1])
+            text = text[:start] + debris + text[end:]
         copies.add(text)
     return sorted(copies)
 
@@ -62,7 +64,8 @@ def test_records_parse_like_strict_json(spark):
 
 
 def test_documents_are_judged_like_strict_json(spark):
-    seeds = [f"[{','.join(OBJECTS)}]", "[]", "[{},{}]", '["{}"]', '[""]', "[[]]", "{}", '"[]"', "null", "7"]
+    seeds = [f"[{','.join(OBJECTS)}]", "[]", "[{},{}]", '["{}"]', '[""]', "[[]]"]
+    seeds += ["{}", '"[]"', "null", "7"]
     texts = damaged_copies(seeds, 6000)
     checked = manifest.check_documents(texts_frame(spark, texts, "body"))
     for n, status, elements in rows(checked.select("n", "status", "elements")):
@@ -82,7 +85,8 @@ def test_a_repeated_key_counts_once(spark):
     records = local_rows(spark, [(1, text)], "record_pos long, record string")
     assert rows(manifest.asset_presence(records)) == [("a", 1, False, True)]
     profile = key_profile(records).select("key_name", "json_type", "records")
-    assert sorted(rows(profile)) == [("k", "object", 1), ("minerva", "string", 1), ("synid", "string", 1)]
+    expected = [("k", "object", 1), ("minerva", "string", 1), ("synid", "string", 1)]
+    assert sorted(rows(profile)) == expected
 
 
 def test_csv_splits_like_the_csv_module(spark):
@@ -150,7 +154,7 @@ def test_very_long_sheets_and_documents_are_read_whole(spark):
         ),
         (imaging.file_suffix, {"a.b.SVS ": "svs ", "a.b/c": "", "a.": "", "a": "", None: ""}),
         (imaging.folded_spelling, {"H & E": "he", "Center\xa0Érable_2": "centerérable2", "²": ""}),
-        (imaging.cleaned_id, {" SYN1.2.3 ": "syn1.2", "syn1.2\n": "syn1.2\n", "\tsyn1.": "\tsyn1."}),
+        (imaging.cleaned_id, {" SYN1.2.3 ": "syn1.2", "syn1.2\n": "syn1.2\n", "\ts1.": "\ts1."}),
     ],
 )
 def test_column_functions(spark, function, cases):
