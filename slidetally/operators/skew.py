@@ -36,7 +36,7 @@ def _input_bytes(rows: DataFrame) -> int:
 
 def sampled(rows: DataFrame) -> DataFrame:
     """The share of ``rows`` in which ``lookup_join`` looks for hot keys."""
-    return rows.sample(_SAMPLED_SHARE)
+    return rows.sample(_SAMPLED_SHARE, seed=0)
 
 
 def _hot_values(sample: DataFrame, key: Column) -> list:
@@ -64,7 +64,7 @@ def lookup_join(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     columns = [*rows.columns, *[name for name in lookup.columns if name not in keys]]
-    key = F.xxhash64(*keys)
+    key = F.xxhash64(*[F.col(name).cast("string") for name in keys])
     if hot := _hot_values(sampled(rows) if sample is None else sample, key):
         salts = F.when(key.isin(hot), task_count(rows)).otherwise(1)
         rows = rows.withColumn("_salt", F.spark_partition_id() % salts)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slidetally.operators import sketches
 from slidetally.operators.manifest import asset_presence
 from slidetally.sources.merge_table import MergeTable
-from slidetally.sources.scratch import materialized, scratch_path
+from slidetally.sources.scratch import materialized, scratch_path, store_table
 from slidetally.sources.tables import Tables
 from slidetally.sources.versions import VersionedFolder
 
@@ -18,12 +18,11 @@ def monthly_sketch_table(spark: SparkSession, path: str) -> MergeTable:
 
 def store_finished_filter(records: DataFrame, out_dir: str) -> DataFrame:
     """Publish the compact summary of the finished files, and return it as stored."""
-    spark = records.sparkSession
-    with materialized(asset_presence(records).drop("records"), "presence") as presence:
-        finished = sketches.finished_filter(presence)
-        with VersionedFolder(spark, out_dir).publish() as path:
-            finished.write.parquet(path)
-    return spark.read.schema(finished.schema).parquet(path)
+    with (
+        materialized(asset_presence(records).drop("records"), "presence") as presence,
+        VersionedFolder(records.sparkSession, out_dir).publish() as path,
+    ):
+        return store_table(sketches.finished_filter(presence), path)
 
 
 def approx_rendered_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from slidetally.operators.ordering import number_in_order
 from slidetally.session import side_by_side
 from slidetally.sources.manifest import read_saved_manifest, save_manifest, write_manifest_snapshot
 from slidetally.sources.merge_table import MergeTable, latest_per
-from slidetally.sources.scratch import scratch_path
+from slidetally.sources.scratch import scratch_path, store_table
 from slidetally.sources.tables import Tables
 from slidetally.sources.versions import VersionedFolder
 
@@ -34,11 +34,9 @@ def ingest_documents(documents: DataFrame, out_dir: str) -> IngestedDocuments:
     The table keeps the documents' other columns and each record's raw text. It is partitioned by
     ``status``, so that every rejected document is listed beside the records, under its reason.
     """
-    spark, split = documents.sparkSession, manifest.split_documents(documents)
-    with VersionedFolder(spark, out_dir).publish() as path:
-        split.write.partitionBy("status").parquet(path)
+    with VersionedFolder(documents.sparkSession, out_dir).publish() as path:
+        stored = store_table(manifest.split_documents(documents), path, partition_by="status")
     log.info("Stored the records of the documents in %s", path)
-    stored = spark.read.schema(split.schema).parquet(path)
     rejected = manifest.rejected_documents(stored)
     if examples := rejected.select("uri", "status").take(_NAMED_IN_LOG):
         names = ", ".join(f"{uri} ({status})" for uri, status in examples)

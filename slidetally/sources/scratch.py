@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slidetally.sources.files import OwnFolder
 
+# Small row groups let many tasks read what one task wrote, such as the records of a huge document.
+_ROW_GROUP_BYTES = 8 * 2**20
+
 _application_folders: dict[str, str] = {}
 
 
@@ -36,14 +39,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[application]}/{label}-{uuid4().hex[:12]}"
 
 
-def _stored_at(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def store_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder and return them as read from there."""
+    writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now and return them as a table that lasts as long as the application."""
-    return _stored_at(rows, scratch_path(rows.sparkSession, label))
+    return store_table(rows, scratch_path(rows.sparkSession, label))
 
 
 @contextmanager
@@ -51,4 +56,4 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """``materialize`` for the length of a ``with`` block, for jobs that never exit."""
     spark = rows.sparkSession
     with OwnFolder(spark, scratch_path(spark, label)) as folder:
-        yield _stored_at(rows, f"{folder.uri}/rows")
+        yield store_table(rows, f"{folder.uri}/rows")

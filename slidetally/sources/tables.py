@@ -1,5 +1,6 @@
 """The input tables, from a metastore or from files."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import replace
 from functools import cached_property
@@ -37,6 +38,7 @@ _FORMAT_OPTIONS = {
     "json": {"primitivesAsString": "true", "mode": "FAILFAST"},
 }
 _SMALL_TABLE_BYTES = 16 * 2**20
+_RULES_MAX_BYTES = 2**20
 
 
 def read_table(
@@ -80,6 +82,7 @@ def read_catalog(
 class Tables:
     """A folder that holds each table of ``SCHEMAS`` as ``<name>.parquet``, a file or a folder.
 
+    An optional ``rules.json`` in it replaces the default rules, under their names in ``Catalog``.
     Streams take the files of a table as they appear, at most ``files_per_batch`` at a time.
     """
 
@@ -109,7 +112,9 @@ class Tables:
 
     @cached_property
     def catalog(self) -> Catalog:
-        return Catalog(self.read("entities"), self.imaging)
+        rules_file = Location(self.spark, f"{self.folder}/rules.json")
+        rules = json.loads(rules_file.head(_RULES_MAX_BYTES)) if rules_file.exists() else {}
+        return Catalog(self.read("entities"), self.imaging, **rules)
 
     @cached_property
     def records(self) -> DataFrame:

@@ -3,7 +3,6 @@ from pathlib import Path
 
 import pytest
 
-from slidetally.operators import skew
 from slidetally.session import open_session
 from tests.made_up import messy_tables, write_tables
 
@@ -18,7 +17,6 @@ def spark():
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         }
     )
     session.sparkContext.setLogLevel("OFF")
@@ -69,10 +67,3 @@ def configure(spark):
 def many_blocks(configure):
     """Keep small shuffles in many partitions, as large ones would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-
-
-@pytest.fixture
-def hot_keys(monkeypatch):
-    """Treat every repeated key as hot, so that joins of small tables are salted."""
-    for name, value in {"_ONE_TASK_BYTES": 0, "_SAMPLED_SHARE": 1.0, "_HOT_KEY_ROWS": 2}.items():
-        monkeypatch.setattr(skew, name, value)

@@ -318,3 +318,8 @@ def test_rules_are_parameters_and_nulls_stay_out_without_exclusions(tables):
 
     assert ids(excluded_types=(), excluded_centers=()) - ids() == {"syn6", "syn7"}
     assert ids(component="ImagingLevel1") == {"syn8"}
+
+
+def test_a_folder_of_tables_may_bring_its_own_rules(tables):
+    Path(tables.folder, "rules.json").write_text('{"excluded_centers": ["Center A", "Center B"]}')
+    assert [row.id for row in list_candidates(tables.catalog).collect()] == ["syn7"]

@@ -1,7 +1,10 @@
 """Every query against its SQL statement, on supplied, messy and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from slidetally.operators import skew
 from slidetally.queries import QUERIES
 from slidetally.statements import statement_for
 from tests.support import assert_as_stated, run_statement
@@ -9,21 +12,38 @@ from tests.support import assert_as_stated, run_statement
 STATED = [name for name, query in QUERIES.items() if statement_for(query)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+EVERY_REPEAT_IS_HOT = {"_ONE_TASK_BYTES": 0, "_SAMPLED_SHARE": 1.0, "_HOT_KEY_ROWS": 2}
 
 
-@pytest.mark.parametrize("tables", ["small", "messy", "empty"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_statement_says(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    if tables == "messy":
-        request.getfixturevalue("many_blocks")
-        request.getfixturevalue("hot_keys")
+def compare(spark, name: str, folder: str) -> None:
     result = QUERIES[name](spark, folder)
     assert_as_stated(result, QUERIES[name], folder)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
+@pytest.fixture(scope="module", params=["small", "messy", "empty"])
+def comparisons(request, spark):
+    """The selected comparisons for one set of tables, a few at a time as each mostly waits.
+
+    The messy tables are treated like large ones: their joins are salted and sorts cut into blocks.
+    """
+    folder, session = request.getfixturevalue(request.param), spark.newSession()
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        if request.param == "messy":
+            session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+            for setting, value in EVERY_REPEAT_IS_HOT.items():
+                patch.setattr(skew, setting, value)
+        yield {name: pool.submit(compare, session, name, folder) for name in names}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_returns_what_its_statement_says(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_messy_tables_give_the_statement_something_to_return(messy, name):
     assert run_statement(messy, statement_for(QUERIES[name])).num_rows > 0
