@@ -17,32 +17,43 @@ from slidetally.functions.evaluation import let
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
-_LINE = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_LINE = rf'[^"\r\n]++(?=\r?\n|\z)|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+'
 _LINE_WITH_OPEN_QUOTE = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+def csv_lines(text: Column) -> Column:
+    """The document's lines, header first. Null without a line, or if a quote is left open."""
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
+    def if_closed(lines: Column) -> Column:
+        return F.when(~F.try_element_at(lines, F.lit(-1)).rlike(_LINE_WITH_OPEN_QUOTE), lines)
 
-def _fields(line: Column) -> Column:
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(line.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(line, ","))
+    return let(F.regexp_extract_all(unmarked, F.lit(_LINE), 0), if_closed)
 
 
-def csv_lines(text: Column) -> Column:
-    """The document's lines, header first, each as an array of unquoted fields.
+def _raw_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
-    Null if the text is null, has no line, or leaves a quote open.
-    """
-    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
-    def split_if_closed(lines: Column) -> Column:
-        last = F.try_element_at(lines, F.lit(-1))
-        return F.when(~last.rlike(_LINE_WITH_OPEN_QUOTE), F.transform(lines, _fields))
+def _unquoted(field: Column) -> Column:
+    bare = F.replace(field, F.lit('"'))
+    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(F.octet_length(field) - F.octet_length(bare) == 2, bare)
+        .otherwise(F.concat(inside, F.regexp_extract(field, _QUOTED_FIELD, 2)))
+    )
+
+
+def csv_fields(line: Column) -> Column:
+    """The values in one of ``csv_lines``. Text after a closing quote is appended as it is."""
+    unquoted = F.transform(_raw_fields(line), _unquoted)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+
 
-    return let(F.regexp_extract_all(unmarked, F.lit(_LINE), 0), split_if_closed)
+def is_wider(line: Column, width: Column) -> Column:
+    """Whether a line has more than ``width`` fields. Its commas alone mostly rule that out."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return (commas >= width) & (F.size(_raw_fields(line)) > width)

@@ -21,7 +21,7 @@ _FIRST_CHARACTERS_OF_OTHER_TYPES = "-0123456789{[tf"
 def _followed_by(text: Column, marker: str, value_type: str) -> Column:
     """Parse ``[text, marker]``. The marker comes second only if ``text`` is exactly one value."""
     pair = F.concat(F.lit("["), text, F.lit(f",{marker}]"))
-    return F.from_json(pair, f"array<{value_type}>", _STRICT)
+    return F.from_json(F.when(F.is_valid_utf8(text), pair), f"array<{value_type}>", _STRICT)
 
 
 def is_json(text: Column) -> Column:
@@ -35,16 +35,19 @@ def opens_with(text: Column, bracket: str) -> Column:
     return F.regexp_extract(text, f"[^{_WHITE_SPACE}]", 0) == bracket
 
 
-def array_elements(text: Column) -> Column:
-    """The elements of a JSON array, objects as JSON text; null for any other text."""
-    pair = _followed_by(text, f'["{_END}"]', "array<string>")
-    return let(pair, lambda both: F.when(F.get(both, 1) == F.array(F.lit(_END)), both[0]))
+def array_of_objects(text: Column) -> Column:
+    """The elements, as JSON text, of an array that holds only objects; null for any other text."""
+    # String elements come back decoded, so one that starts with a brace takes a second look.
+    no_lookalike = ~text.contains('"{') & ~text.contains('"\\u007')
+    as_structs = F.from_json(text, f"array<struct<`{_END}`:string>>", _STRICT)
 
+    def if_objects(pair: Column) -> Column:
+        whole = F.get(pair, 1).eqNullSafe(F.array(F.lit(_END)))
+        braced = F.forall(F.get(pair, 0), lambda element: element.startswith("{"))
+        really = no_lookalike | F.forall(as_structs, lambda element: element.isNotNull())
+        return F.when(whole & braced & really, pair[0])
 
-def holds_only_objects(array_text: Column) -> Column:
-    """Whether every element of a well-formed JSON array is an object. Never null."""
-    objects = F.from_json(array_text, f"array<struct<`{_END}`:string>>", _STRICT)
-    return F.forall(objects, lambda element: element.isNotNull()).eqNullSafe(True)
+    return let(_followed_by(text, f'["{_END}"]', "array<string>"), if_objects)
 
 
 def parse_object(text: Column) -> Column:

@@ -25,8 +25,7 @@ from slidetally.sources.scratch import materialize
 _ASSAY_CLASSES = 128
 _ASSAY_FEATURES = 2**13
 _ATTEMPT_FEATURES = 2**12
-_FILE_TRAITS = ("type", "center", "format", "scheme", "size_class", "size")
-_ATTEMPT_TRAITS = ("revision", "compute_env", *_FILE_TRAITS)
+_ATTEMPT_TRAITS = ("revision", "compute_env", "type", "center", "format", "scheme", "size")
 # The penalty on a coefficient weighs as much as this many examples.
 _PRIOR_EXAMPLES = 3
 _SOLVER_PASSES = 25
@@ -107,17 +106,24 @@ def _split_attempts(
         folded_spelling(F.col("center")).alias("center"),
         _format().alias("format"),
         F.regexp_extract("image", r"\A[^/]*://", 0).alias("scheme"),
-        F.floor(_log_size()).cast("string").alias("size_class"),
-        (F.floor(2 * _log_size()) / 8).alias("size"),
+        (F.floor(2 * _log_size()) / 2).alias("size"),
     )
     timed = minutes_to_first_asset(submissions, records, "revision", "compute_env")
     described = lookup_join(timed, files, "id", "left", sample=attempts(sampled(submissions)))
-    described = described.fillna("unknown").fillna({"size": 0.0})
     examples = materialize(described.withColumn("failed", F.isnull("minutes")), "attempts")
     early = F.col("submitted_at") < F.lit(cutoff)
     return examples.where(early), examples.where(~early)
 
 
+def _with_features(traits: DataFrame) -> DataFrame:
+    """A missing trait is a category of its own, and the size is both a slope and a category."""
+    size = F.col("size")
+    sizes = {"size_class": F.floor(size).cast("string"), "size": F.coalesce(size / 4, F.lit(0))}
+    hasher = FeatureHasher(numFeatures=_ATTEMPT_FEATURES, outputCol="features")
+    hasher.setInputCols([*_ATTEMPT_TRAITS, "size_class"])
+    return hasher.transform(traits.withColumns(sizes).fillna("unknown"))
+
+
 def _fit_and_apply(
     estimator: Estimator, training: DataFrame, label: Column, examples: int, held_out: DataFrame
 ) -> DataFrame:
@@ -126,9 +132,6 @@ def _fit_and_apply(
     Attempts with equal traits and outcome become one weighted row with their mean label. That
     leaves the optimum where it is, and the solver's passes stop growing with the history.
     """
-    hasher = FeatureHasher(
-        inputCols=list(_ATTEMPT_TRAITS), outputCol="features", numFeatures=_ATTEMPT_FEATURES
-    )
     kinds = training.groupBy(*_ATTEMPT_TRAITS, "failed").agg(
         F.avg(label).alias("label"), F.count("*").alias("weight")
     )
@@ -138,7 +141,7 @@ def _fit_and_apply(
         standardization=False,
         maxIter=_SOLVER_PASSES,
     )
-    return solver.fit(hasher.transform(kinds)).transform(hasher.transform(held_out))
+    return solver.fit(_with_features(kinds)).transform(_with_features(held_out))
 
 
 def predict_failures(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slidetally.functions import json_text
 from slidetally.functions.evaluation import once
+from slidetally.operators.skew import task_count
 
 # Manifest keys: the id of the image file, and the two assets made from it.
 ID_KEY = "synid"
@@ -19,6 +20,8 @@ ASSETS = ("thumbnail", "minerva")
 
 ACCEPTED = "accepted"
 
+_HUGE_DOCUMENT_BYTES = 4 * 2**20
+
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add each record's ``fields``, its ``synid`` if that is a string, and the ``has_`` flags."""
@@ -154,7 +157,7 @@ def check_documents(documents: DataFrame) -> DataFrame:
         .when(~json_text.opens_with(body, "["), "not_array")
         .otherwise("bad_element")
     )
-    objects = F.when(json_text.holds_only_objects(body), json_text.array_elements(body))
+    objects = json_text.array_of_objects(body)
     checked = documents.withColumn("elements", once(objects)).withColumn("status", once(status))
     return checked.withColumn("body", F.when(elements.isNull(), body))
 
@@ -186,9 +189,12 @@ def document_summaries(documents: DataFrame, key: str) -> DataFrame:
     def count(condition: Column) -> Column:
         return F.when(F.col("status") == ACCEPTED, F.count_if(condition))
 
+    # One task must split a document, but all tasks parse the records of a huge one.
+    huge = (F.octet_length("body") > _HUGE_DOCUMENT_BYTES).eqNullSafe(True)
+    shared_out = split_documents(documents.where(huge)).repartition(task_count(documents))
     identified = F.col("synid") != ""
     return (
-        parse_records(split_documents(documents))
+        parse_records(split_documents(documents.where(~huge)).union(shared_out))
         .groupBy(key, "status")
         .agg(
             count(F.isnotnull("record")).alias("records"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slidetally.functions.csv_text import csv_lines
+from slidetally.functions.csv_text import csv_fields, csv_lines, is_wider
 from slidetally.functions.evaluation import let, once
 
 # The columns without which the renderer cannot use a sheet.
@@ -16,20 +16,21 @@ NOT_FOUND = "not_found"
 
 
 def _parse(sheets: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Add ``_lines``, ``status``, ``missing`` and ``row_count``."""
+    """Add ``_lines``, ``_header``, ``status``, ``missing`` and ``row_count``."""
     content, lines, status = F.col("content"), F.col("_lines"), F.col("status")
-    header = lines[0]
+    header = F.col("_header")
     absent = F.array_except(F.lit(list(required)), header)
-    too_long = F.exists(lines, lambda line: F.size(line) > F.size(header))
+    too_long = F.exists(lines, lambda line: is_wider(line, F.size(header)))
     first_failure = (
         F.when(content.isNull(), NOT_FOUND)
-        .when(lines.isNull() | too_long, "unparsable")
+        .when(~F.is_valid_utf8(content) | lines.isNull() | too_long, "unparsable")
         .when(F.size(absent) > 0, "missing_columns")
         .when(F.size(lines) == 1, "empty")
         .otherwise(VALID)
     )
     return (
         sheets.withColumn("_lines", once(csv_lines(content)))
+        .withColumn("_header", csv_fields(lines[0]))
         .withColumn("status", once(first_failure))
         .withColumn("missing", F.when(status == "missing_columns", F.array_join(absent, ",")))
         .withColumn("row_count", F.when(status == VALID, F.size(lines) - 1).cast("long"))
@@ -39,12 +40,12 @@ def _parse(sheets: DataFrame, required: Sequence[str]) -> DataFrame:
 def check_sheets(sheets: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Add each sheet's ``status``, ``header``, ``missing`` names and, if valid, ``row_count``.
 
-    The status is the first that applies of ``not_found``, ``unparsable`` (no header, an open quote
-    or a row longer than the header), ``missing_columns``, ``empty`` and ``valid``. The check is
-    structural: short rows, empty values, repeats and extra columns pass.
+    The status is the first that applies of ``not_found``, ``unparsable`` (not UTF-8, no header, an
+    open quote or a row longer than the header), ``missing_columns``, ``empty`` and ``valid``. The
+    check is structural: short rows, empty values, repeats and extra columns pass.
     """
-    header = F.array_join(F.col("_lines")[0], ",")
-    return _parse(sheets, required).withColumn("header", header).drop("_lines")
+    header = F.array_join("_header", ",")
+    return _parse(sheets, required).withColumn("header", header).drop("_lines", "_header")
 
 
 def split_sheets(sheets: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
@@ -54,7 +55,7 @@ def split_sheets(sheets: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -
     keeps one row, with its ``status`` and ``content``.
     """
     lines, valid = F.col("_lines"), F.col("status") == VALID
-    places = F.array(*[F.array_position(lines[0], name) for name in columns]).cast("array<int>")
+    places = F.array(*[F.array_position("_header", name) for name in columns]).cast("array<int>")
     data = F.posexplode_outer(F.when(valid, F.slice(lines, 2, F.size(lines))))
 
     def field(index: int) -> Column:
@@ -63,7 +64,8 @@ def split_sheets(sheets: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -
     return (
         _parse(sheets, REQUIRED_COLUMNS)
         .withColumns({"content": F.when(~valid, F.col("content")), "_places": once(places)})
-        .select(*sheets.columns, "status", "_places", data.alias("_index", "_fields"))
+        .select(*sheets.columns, "status", "_places", data.alias("_index", "_line"))
+        .withColumn("_fields", csv_fields(F.col("_line")))
         .select(
             *sheets.columns,
             "status",
@@ -83,9 +85,10 @@ def listed_ids(sheets: DataFrame) -> DataFrame:
     lines = F.col("_lines")
 
     def column_at(place: Column) -> Column:
-        return F.transform(F.slice(lines, 2, F.size(lines)), lambda line: F.get(line, place - 1))
+        data = F.slice(lines, 2, F.size(lines))
+        return F.transform(data, lambda line: F.get(csv_fields(line), place - 1))
 
-    values = let(F.array_position(lines[0], "id").cast("int"), column_at)
-    ids = F.array_distinct(F.filter(values, lambda value: value != ""))
+    values = let(F.array_position("_header", "id").cast("int"), column_at)
+    ids = F.array_distinct(F.array_remove(F.array_compact(values), ""))
     valid = _parse(sheets, REQUIRED_COLUMNS).where(F.col("status") == VALID)
     return valid.select(*sheets.columns, ids.alias("ids")).drop("content")

@@ -82,7 +82,7 @@ class StoredBacklog:
         touched = self.files.last_written().select("id")
         waiting = needs_processing(self.files.read(touched)).where(F.col(COPIES) > 0)
         pairs = lookup_join(
-            self.metadata.read(touched), waiting.withColumnRenamed(COPIES, "releases"), "id"
+            self.metadata.uncombined(), waiting.withColumnRenamed(COPIES, "releases"), "id"
         )
         current = project_sheet(pairs, (F.col(COPIES) * F.col("releases")).alias(COPIES))
         taken_back = self.backlog.read(touched).withColumn(COPIES, -F.col(COPIES))

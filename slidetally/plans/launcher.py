@@ -60,7 +60,7 @@ def launch_sheet(
     run_id = run_id or _unused_run_id(spark, launch_dir)
     data = Location(spark, sheets.sheet_data_path(spark, sheet))
     stored = data.absolute()
-    if not data.is_folder():
+    if data.is_file():
         stored = f"{launch_dir}/{DATASET_PREFIX}{run_id}.csv"
         # The text writer adds the final line break again.
         text = spark.read.text(data.uri, wholetext=True)
@@ -118,8 +118,8 @@ class SheetRegister:
         }
         valid = check_sheets(submissions).where(F.col("status") == VALID)
         with materialized(valid.withColumns(parameters), "valid-sheets") as launches:
-            self.accepted.merge(launches)
-            self.sheets.merge(launches)
+            merges = [partial(table.merge, launches) for table in (self.accepted, self.sheets)]
+            side_by_side(submissions.sparkSession, *merges)
 
     def read(self) -> DataFrame:
         """One row per run label, with the number of valid sheets that its sheet ``replaced``."""

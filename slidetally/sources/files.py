@@ -28,6 +28,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
@@ -36,13 +39,17 @@ class Location:
         return sorted(entry.getPath().toString() for entry in self._fs.globStatus(self._path) or ())
 
     def file_sizes(self) -> dict[str, int]:
-        """The size of each data file that this path, folder or glob pattern stands for."""
-        sizes = {}
-        for match in self._fs.globStatus(self._path) or ():
-            for entry in self._fs.listStatus(match.getPath()):
-                path = entry.getPath()
-                if entry.isFile() and not path.getName().startswith(("_", ".")):
-                    sizes[path.toString()] = entry.getLen()
+        """The size of each visible file in or below this path, folder or glob pattern."""
+        sizes, entries = {}, list(self._fs.globStatus(self._path) or ())
+        while entries:
+            entry = entries.pop()
+            path = entry.getPath()
+            if path.getName().startswith(("_", ".")):
+                continue
+            if entry.isFile():
+                sizes[path.toString()] = entry.getLen()
+            else:
+                entries.extend(self._fs.listStatus(path))
         return sizes
 
     def head(self, size: int) -> str:

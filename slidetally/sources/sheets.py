@@ -118,7 +118,7 @@ def write_sample_sheet(
 def sheet_data_path(spark: SparkSession, path: str) -> str:
     """Where the rows of the sheet at ``path`` lie: there, or in the folder that its index names."""
     location = Location(spark, path)
-    if location.exists() and not location.is_folder():
+    if location.is_file():
         head = location.head(_INDEX_MAX_BYTES)
         if head.startswith(_INDEX_HEADER):
             return posixpath.join(posixpath.dirname(path), head.splitlines()[1])

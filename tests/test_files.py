@@ -98,6 +98,23 @@ def test_an_invalid_sheet_is_not_handed_on(spark, tmp_path, content, complaint):
     assert not (tmp_path / "launches").exists()
 
 
+def test_files_in_another_encoding_are_refused(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text("id,image\na,é\n", encoding="latin-1")
+    (tmp_path / "assets.json").write_text('[{"synid": "é"}]', encoding="latin-1")
+    with pytest.raises(InvalidSheet, match="unparsable"):
+        sheets.validate_samplesheet(spark, tmp_path / "sheet.csv")
+    with pytest.raises(ManifestError, match="bad_json"):
+        read_manifest(spark, tmp_path / "assets.json")
+
+
+@pytest.mark.parametrize("content, lines", [("[{}]", False), ("{}", True)])
+def test_manifest_folders_are_read_with_their_visible_subfolders(spark, tmp_path, content, lines):
+    for name in ("a.json", "2025/07/b.json", "_temporary/c.json", ".d.json"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    assert read_manifest(spark, tmp_path, lines).count() == 2
+
+
 def test_sheet_files_are_each_read_by_their_own_header(spark, tmp_path):
     contents = {"a [1].csv": "\ufeffid,image\r\n1,x\r\n", "b.csv": 'image,id\n"y\n",2', "c.csv": ""}
     for name, content in contents.items():

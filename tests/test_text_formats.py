@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slidetally.functions import imaging
-from slidetally.functions.csv_text import csv_lines
+from slidetally.functions.csv_text import csv_fields, csv_lines
 from slidetally.operators import manifest
 from slidetally.operators.manifest_audits import key_profile
 from slidetally.operators.sheets import check_sheets, listed_ids, sheet_rows
@@ -65,7 +65,7 @@ def test_records_parse_like_strict_json(spark):
 
 def test_documents_are_judged_like_strict_json(spark):
     seeds = [f"[{','.join(OBJECTS)}]", "[]", "[{},{}]", '["{}"]', '[""]', "[[]]"]
-    seeds += ["{}", '"[]"', "null", "7"]
+    seeds += ['["\\u007B}"]', '[{"a": "{"}]', "{}", '"[]"', "null", "7"]
     texts = damaged_copies(seeds, 6000)
     checked = manifest.check_documents(texts_frame(spark, texts, "body"))
     for n, status, elements in rows(checked.select("n", "status", "elements")):
@@ -93,7 +93,8 @@ def test_csv_splits_like_the_csv_module(spark):
     rng = random.Random(2)
     pieces = ["a", "é", " ", "\\", ",", ",", '"', '"', '""', "\n", "\r\n", "\u2028"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 14))) for _ in range(8000)]
-    for n, found in rows(texts_frame(spark, texts, "text").select("n", csv_lines(F.col("text")))):
+    table = F.transform(csv_lines(F.col("text")), csv_fields)
+    for n, found in rows(texts_frame(spark, texts, "text").select("n", table)):
         *lines, last = csv.reader(io.StringIO(f"{texts[n]}\nend", newline=""))
         quotes_closed = last == ["end"]
         expected = [line for line in lines if line] if quotes_closed else []
@@ -134,8 +135,12 @@ def test_very_long_sheets_and_documents_are_read_whole(spark):
     assert rows(listed_ids(sheets).select(F.size("ids"))) == [(count,)]
 
     body = json.dumps([{"synid": f"s{n}", "minerva": None} for n in range(count)])
-    summary = manifest.document_summaries(texts_frame(spark, [body], "body"), "n")
-    assert rows(summary) == [(0, "accepted", count, 0, count)]
+    summary = manifest.document_summaries(texts_frame(spark, [body, body[:-1], "[]"], "body"), "n")
+    assert sorted(rows(summary)) == [
+        (0, "accepted", count, 0, count),
+        (1, "bad_json", None, None, None),
+        (2, "accepted", 0, 0, 0),
+    ]
 
 
 @pytest.mark.parametrize(
