@@ -53,27 +53,23 @@ def orphan_assets(catalog: Catalog, records: DataFrame) -> DataFrame:
 
 def hollow_assets(catalog: Catalog, records: DataFrame) -> DataFrame:
     """The candidates' assets that count as done by their key, though no record gives a URI."""
-    mentions = per_asset(
-        lambda asset: [
-            F.col(f"has_{asset}").alias("present"),
-            F.col("fields")[asset].isNull().alias("is_null"),
-            asset_uri(asset).isNotNull().alias("has_uri"),
-        ]
-    )
+
+    def mentions(asset: str) -> Column:
+        present = F.col(f"has_{asset}")
+        return F.struct(
+            F.count_if(present).alias("records"),
+            F.count_if(present & F.col("fields")[asset].isNull()).alias("null_values"),
+            F.max(F.when(present, F.col("record_pos"))).alias("last_pos"),
+            F.count(asset_uri(asset)).alias("uris"),
+        ).alias(asset)
+
     hollow = (
-        identified_assets(records)
-        .select(F.col("synid").alias("id"), "record_pos", mentions)
-        .where("present")
-        .groupBy("id", "asset")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if("is_null").alias("null_values"),
-            F.max("record_pos").alias("last_pos"),
-            F.bool_or("has_uri").alias("has_uri"),
-        )
-        .where("NOT has_uri")
+        asset_presence(records, *map(mentions, ASSETS))
+        .select("synid", per_asset(lambda asset: [F.col(asset).alias("mentions")]))
+        .select(F.col("synid").alias("id"), "asset", "mentions.*")
+        .where("records > 0 AND uris = 0")
     )
-    return hollow.drop("has_uri").join(catalog.candidate_files(), "id", "left_semi")
+    return hollow.drop("uris").join(catalog.candidate_files(), "id", "left_semi")
 
 
 def near_miss_ids(catalog: Catalog, records: DataFrame) -> DataFrame:

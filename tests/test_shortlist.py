@@ -1,4 +1,4 @@
-"""The main job and the launcher from the command line, on a case worked out by hand."""
+"""The main job and the launcher from the command line, on a made-up case worked out by hand."""
 
 import json
 import logging
