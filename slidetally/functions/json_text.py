@@ -44,8 +44,8 @@ def array_of_objects(text: Column) -> Column:
     def if_objects(pair: Column) -> Column:
         whole = F.get(pair, 1).eqNullSafe(F.array(F.lit(_END)))
         braced = F.forall(F.get(pair, 0), lambda element: element.startswith("{"))
-        really = no_lookalike | F.forall(as_structs, lambda element: element.isNotNull())
-        return F.when(whole & braced & really, pair[0])
+        no_strings = no_lookalike | F.forall(as_structs, lambda element: element.isNotNull())
+        return F.when(whole & braced & no_strings, pair[0])
 
     return let(_followed_by(text, f'["{_END}"]', "array<string>"), if_objects)
 

@@ -29,7 +29,8 @@ def add_file(folder, name: str, rows: list[tuple]) -> None:
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     path = Path(folder, f"{name}.parquet")
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, path / f"{uuid4().hex}.parquet")
+    pq.write_table(table, path / "_unfinished")
+    (path / "_unfinished").rename(path / f"{uuid4().hex}.parquet")
 
 
 def write_tables(folder, **tables: list[tuple]) -> str:

@@ -218,6 +218,12 @@ def test_compacted_manifest_gives_the_same_sheet(run, out, manifest_file, tmp_pa
     assert json.loads(manifest_file.read_text()) == MANIFEST
 
 
+def test_ingest_command_stores_the_records_in_order(spark, manifest_file, out):
+    assert main(["ingest", f"--documents={manifest_file}", f"--output-dir={out}"]) == 0
+    stored = spark.read.parquet(VersionedFolder(spark, out).current()).orderBy("record_no")
+    assert [json.loads(row.record) for row in stored.collect()] == MANIFEST
+
+
 def test_sources_may_be_named_tables_with_other_column_names(run, out, tables):
     renamed = {"entity_id": "fileId", "center": "Site", "filename": "FileName"}
     tables.catalog.entities.withColumnsRenamed(renamed).createOrReplaceTempView("releases")

@@ -92,6 +92,22 @@ def test_a_late_row_joins_two_bursts(tmp_path, resume):
     assert rows(resume(renderer.RunSessions).read()) == [("run1", START, START + 2 * hour, 3, 1)]
 
 
+def test_a_job_that_keeps_running_takes_in_new_files_across_rewrites(spark, tmp_path):
+    job = renderer.RenderThroughput(spark, tmp_path / "job")
+    job.days.max_deltas = 1
+    query = job.start(Tables(spark, write_tables(tmp_path)), every="100 milliseconds")
+    try:
+        for n in range(1, 5):
+            so_far = [render(10 * n + k, timedelta(minutes=k), synid="a") for k in range(n)]
+            add_file(tmp_path, "asset_records", so_far)
+            # The first wait may end on a look at the folder that began before the file was there.
+            for _ in range(2):
+                query.processAllAvailable()
+            assert rows(job.read()) == [(START.date(), n, 0, 0, n, 1)]
+    finally:
+        query.stop()
+
+
 def test_only_batches_with_new_work_get_a_sheet(tmp_path, resume):
     metadata = [(file_id, "a.svs", "s3://b/a", "H&E", "Alder") for file_id in "abb"]
     write_tables(tmp_path, entities=[("a", IMAGE), ("a", IMAGE)], imaging_level2=metadata)
