@@ -11,8 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slidetally.operators.skew import lookup_join, sampled
-from slidetally.sources.scratch import materialize
+from slidetally.operators.skew import lookup_join, split_join
+from slidetally.sources.scratch import Workspace, materialize
 
 _HOPS_BEFORE_SEARCH_IN_TASKS = 8
 _LINKS_PER_TASK = 500_000
@@ -25,15 +25,23 @@ def _shared_links(pairs: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` that is linked to another, with the least node of its ``component``.
+    """Each ``node`` that is linked to another, with the least node of its ``component``."""
+    spokes = _shared_links(links.select("node", "hub")).select("node", "anchor")
+    with Workspace(links.sparkSession, "components") as work:
+        return materialize(components_of_pairs(spokes, work), "components")
+
+
+def components_of_pairs(pairs: DataFrame, work: Workspace) -> DataFrame:
+    """Each ``node`` that two columns of ``pairs`` link to another, and its ``component``.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Edges never multiply, and a chain halves in every pass.
     """
-    spokes = _shared_links(links.select("node", "hub")).where("node != anchor")
-    edges = materialize(spokes.select("node", "anchor").distinct().toDF("high", "low"), "edges")
+    ends = pairs.select(F.greatest(*pairs.columns), F.least(*pairs.columns)).toDF("high", "low")
+    edges = work.store(ends.where("high != low").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges), sampled(edges)), "edges")
+        earlier, edges = edges, work.store(_small_star(_large_star(edges)))
+        work.release(earlier)
     roots = edges.select("low").distinct().select("low", "low")
     return edges.union(roots).toDF("node", "component")
 
@@ -43,15 +51,15 @@ def _least_below(edges: DataFrame, name: str) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach the greater neighbors of each node to its least neighbor. High ends stay the same."""
-    moved = lookup_join(edges, _least_below(edges, "low"), "low", "left")
+    """Attach the greater neighbors of each node to its least neighbor."""
+    moved = split_join(edges, _least_below(edges, "low"), "low", "left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame, high_ends: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbors to the least of them."""
     follower = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    moved = lookup_join(edges, _least_below(edges, "high"), "high", sample=high_ends)
+    moved = split_join(edges, _least_below(edges, "high"), "high")
     return moved.select(follower, "least").toDF("high", "low").distinct()
 
 

@@ -8,11 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 COPIES = "copies"
 COPY_NO = "copy_no"
 
 _COPIES_PER_CHUNK = 4096
+_BROADCAST_BYTES = 32 * 2**20
 
 # A key is hot from this many rows on, which a sample of this share shows reliably.
 _HOT_KEY_ROWS = 20_000
@@ -74,6 +76,44 @@ def lookup_join(
     return joined.select([name for name in columns if name in joined.columns])
 
 
+def split_join(
+    rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join in which adaptive execution is free to split a hot key of ``rows`` among tasks.
+
+    Spark leaves a skewed partition whole if a step before or after the join relies on the same
+    partitioning, such as the aggregate that made ``other``. A hash of the keys as one more key
+    gives the join a partitioning of its own. Unlike ``lookup_join`` this computes nothing ahead,
+    so it suits intermediate results. ``how`` is an inner or a left kind of join.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    columns = [*rows.columns, *[name for name in other.columns if name not in keys]]
+    own_key = F.hash(*[F.col(name).cast(rows.schema[name].dataType) for name in keys])
+    joined = rows.withColumn("_split", own_key).join(
+        other.withColumn("_split", own_key), [*keys, "_split"], how
+    )
+    return joined.select([name for name in columns if name in joined.columns])
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = _BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored ``table`` for broadcast if its rows measure at most ``max_bytes`` in memory.
+
+    A larger one is returned as it is, and is then joined through a shuffle.
+    """
+
+    def width(field: StructField) -> Column:
+        value = F.col(field.name)
+        if not isinstance(field.dataType, AtomicType):
+            value = F.to_json(value)
+        elif not isinstance(field.dataType, (StringType, BinaryType)):
+            return F.lit(8)
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 16
+
+    row_bytes = sum((width(field) for field in table.schema), F.lit(32).cast("long"))
+    measured = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if measured <= max_bytes else table
+
+
 def copies_of(rows: DataFrame) -> Column:
     """How many rows each row stands for: its ``copies`` if the rows are counted, else one."""
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("long")

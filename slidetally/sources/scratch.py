@@ -11,22 +11,23 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slidetally.sources.files import OwnFolder
+from slidetally.sources.files import OwnFolder, literal_path
 
 # Small row groups let many tasks read what one task wrote, such as the records of a huge document.
 _ROW_GROUP_BYTES = 8 * 2**20
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[str, str] = {}
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
+    """The folder that the session names. Only a session on one machine may name none."""
     context = spark.sparkContext
     if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return shared
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="slidetally-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -43,7 +44,7 @@ def store_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     """Write ``rows`` to a new Parquet folder and return them as read from there."""
     writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
     writer.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -57,3 +58,41 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     with OwnFolder(spark, scratch_path(spark, label)) as folder:
         yield store_table(rows, f"{folder.uri}/rows")
+
+
+class Workspace:
+    """The tables of a job with many steps, for the length of a ``with`` block.
+
+    Within the block Spark drops the shuffle files of each step once it has ended, so the job needs
+    the disk space of its largest step and not that of all steps together.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label = spark, label
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        self._released_before = self._spark.conf.get(_RELEASE_SHUFFLES)
+        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
+        self._root = OwnFolder(self._spark, scratch_path(self._spark, self._label))
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._spark.conf.set(_RELEASE_SHUFFLES, self._released_before)
+        self._root.remove()
+
+    def path(self) -> str:
+        """An unused path, for output that ``store`` cannot write."""
+        return f"{self._root.uri}/{uuid4().hex[:12]}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now and return them as a table."""
+        folder = OwnFolder(self._spark, self.path())
+        table = store_table(rows, f"{folder.uri}/rows")
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables from ``store`` that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
