@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slidetally.operators.skew import task_count
+from slidetally.sources.files import part_order
 from slidetally.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -23,15 +24,15 @@ def _earlier_blocks(keys: Sequence[str]) -> WindowSpec:
 
 
 def number_in_order(
-    rows: DataFrame, block: Column, name: str, groups: Sequence[str] = ()
+    stored: DataFrame, block: Column, name: str, groups: Sequence[str] = ()
 ) -> DataFrame:
-    """Number rows that are in order already, from 1 within each of ``groups``.
+    """Number rows as they lie in sorted files, from 1 within each of ``groups``.
 
-    ``block`` must rise along that order, and each block be read whole by one task, like the files
-    of a sorted output. The rows of a group must follow each other.
+    ``block`` must rise along that order, and each block be read whole by one task, as with
+    ``part_order``. The rows of a group must follow each other. One scan counts the rows of each
+    block and a second numbers them, so ``stored`` must come straight from the files.
     """
-    placed = rows.withColumns({BLOCK: block, "_seen": F.monotonically_increasing_id()})
-    placed = materialize(placed, "numbered")
+    placed = stored.withColumns({BLOCK: block, "_seen": F.monotonically_increasing_id()})
     # The window below sees this summary, one row per group and block, and never the rows.
     spans = placed.groupBy(*groups, BLOCK).agg(
         F.min("_seen").alias("_first"), F.count("*").alias("_rows")
@@ -39,16 +40,17 @@ def number_in_order(
     before = F.coalesce(F.sum("_rows").over(_earlier_blocks(groups)), F.lit(0))
     span = F.struct(*groups, BLOCK)
     shifts = spans.select(span.alias("_span"), (before - F.col("_first") + 1).alias("_shift"))
-    numbered = placed.join(shifts, span == F.col("_span"))
-    return numbered.select(*rows.columns, (F.col("_seen") + F.col("_shift")).alias(name))
+    # Without groups there is one row for each file split of the scan, which bounds the broadcast.
+    numbered = placed.join(shifts if groups else F.broadcast(shifts), span == F.col("_span"))
+    return numbered.select(*stored.columns, (F.col("_seen") + F.col("_shift")).alias(name))
 
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, groups: Sequence[str] = ()
 ) -> DataFrame:
     """``row_number()`` by ``order`` within ``groups``, as a long."""
-    ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    return number_in_order(ordered, F.spark_partition_id(), name, groups)
+    ordered = materialize(rows.orderBy(*groups, *order), "ordered")
+    return number_in_order(ordered, part_order(), name, groups)
 
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
