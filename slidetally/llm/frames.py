@@ -18,6 +18,8 @@ from slidetally.llm.arrays import weighted_ranges
 # The text that a task works on at once. It bounds the memory, unless a single text is longer.
 CHUNK_BYTES = 2 * 2**20
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[list]]
+
 
 def named(name: str) -> Column:
     """The column of exactly this name, even if that holds dots or backticks."""
@@ -53,25 +55,43 @@ def in_chunks(batches: Iterator, column: str = "text", limit: int = CHUNK_BYTES)
         yield from (batch[part] for part in weighted_ranges(sizes, limit))
 
 
-def with_computed(
-    rows: DataFrame,
-    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[list]],
-    schema: str,
-    **inputs: Column,
-) -> DataFrame:
-    """``rows`` with the columns of ``schema``, computed in Python from ``inputs`` alone.
+def computed(compute: BatchFunction, schema: str, **inputs: Column) -> Column:
+    """A struct of ``schema`` that Python computes from ``inputs``. No other column leaves the JVM.
 
     ``compute`` takes a task's batches of the inputs and yields lists of result arrays, in pieces of
-    any size but with one value per row. The other columns never leave the JVM.
+    any size but with one value per row.
     """
     fields = StructType.fromDDL(schema)
     names = fields.names
 
-    def computed(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def compute_fields(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for columns in compute(map(pa.RecordBatch.from_struct_array, structs)):
             yield pa.StructArray.from_arrays(columns, names)
 
     # The result is deterministic. The mark stops Spark from computing it twice for a filter.
-    function = F.arrow_udf(computed, fields).asNondeterministic()
-    arguments = F.struct(*[value.alias(name) for name, value in inputs.items()])
-    return with_fields(rows, function(arguments))
+    function = F.arrow_udf(compute_fields, fields).asNondeterministic()
+    return function(F.struct(*[value.alias(name) for name, value in inputs.items()]))
+
+
+def with_computed(
+    rows: DataFrame, compute: BatchFunction, schema: str, **inputs: Column
+) -> DataFrame:
+    """``rows`` with a column for each field that ``computed`` returns."""
+    return with_fields(rows, computed(compute, schema, **inputs))
+
+
+class Carried:
+    """The columns that pass through an operator, kept meanwhile under names that cannot clash."""
+
+    def __init__(self, rows: DataFrame, *dropped: str):
+        self._rows, self._names = rows, rows.drop(*dropped).columns
+        self.aliases = [f"carried_{number}" for number in range(len(self._names))]
+
+    def beside(self, **inputs: Column) -> DataFrame:
+        """The rows, with the carried columns under their aliases and then the named ``inputs``."""
+        selected = self._rows.select(*map(named, self._names), *inputs.values())
+        return selected.toDF(*self.aliases, *inputs)
+
+    def restore(self, rows: DataFrame, *results: str) -> DataFrame:
+        """The carried columns of ``rows`` under their own names again, and then the ``results``."""
+        return rows.select(*self.aliases, *map(named, results)).toDF(*self._names, *results)

@@ -80,6 +80,24 @@ def jaccard_components(
         return documents.toDF(id_col, "n_shingles", "component_id")
 
 
+def remove_near_copies(
+    docs: DataFrame,
+    threshold: float = 0.75,
+    shingle_words: int = 5,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """One row for each of the ``jaccard_components``: a row of its least id, with all its columns.
+
+    Null and blank texts link with nothing and so all stay. Rows without an id go.
+    """
+    components = jaccard_components(docs, threshold, shingle_words, id_col, text_col)
+    least = components.where(named(id_col) == F.col("component_id")).select(named(id_col))
+    return docs.join(least, id_col, "left_semi").dropDuplicates([id_col]).select(
+        *map(named, docs.columns)
+    )
+
+
 def jaccard_links(
     docs: DataFrame,
     threshold: float = 0.75,

@@ -6,11 +6,29 @@ Long results are given as SHA-256 digests, so that two runs can be compared row
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slidetally.llm.corpus import read
+from slidetally.llm.bpe import BytePairVocabulary, encode_texts
+from slidetally.llm.corpus import in_fold, read
+from slidetally.llm.decontamination import find_contamination
 from slidetally.llm.jaccard import jaccard_components
+from slidetally.llm.language import PieceVocabulary, identify_language, train_language_model
+from slidetally.llm.neighbours import nearest_neighbours
+from slidetally.llm.perplexity import score_texts, train_text_model
+from slidetally.llm.quality import score_quality, train_quality_model
 from slidetally.llm.substrings import remove_repeats
+from slidetally.llm.templates import extract_main_text
+from slidetally.llm.urls import ALLOW, BLOCK, Rule, judge_urls, mentions
+from slidetally.llm.vocabularies import PIECE_VOCABULARY, WORD_TOKENIZER, vocabulary_file
 from slidetally.llm.words import WHITE_SPACE
 
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+# Words that label a URL as gambling, adult content or spam.
+SPAM_WORDS = "adult bets betting casino escort pills poker porn spam viagra warez xxx".split()
+
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, those in a run of 20 that starts earlier, a digest of the rest."""
@@ -23,3 +41,69 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its 5-word shingles, and its component at a similarity of 0.75 or more."""
     return jaccard_components(read(spark, folder, "documents"), threshold=0.75, shingle_words=5)
+
+
+def language_id(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's predicted language. A fifth of the documents is held out of training."""
+    docs = read(spark, folder, "documents").withColumn("held_out", in_fold(5, 0))
+    pieces = PieceVocabulary.from_sentencepiece(vocabulary_file(PIECE_VOCABULARY, tokenizer_dir))
+    model = train_language_model(docs.where("NOT held_out"), pieces)
+    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: its number of tokens, and digests of their ids and of their decoded text."""
+    vocabulary = BytePairVocabulary(vocabulary_file(WORD_TOKENIZER, tokenizer_dir))
+    encoded = encode_texts(read(spark, folder, "documents"), vocabulary, packed=True, decoded=True)
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, those inside a run of 10 from the benchmark, and the items hit."""
+    docs, benchmark = read(spark, folder, "documents"), read(spark, folder, "benchmark")
+    return find_contamination(docs, benchmark, window_words=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score. The labels of a third of the documents are held out."""
+    docs = read(spark, folder, "documents").withColumn("held_out", in_fold(3, 1))
+    labels = read(spark, folder, "labels").where(~in_fold(3, 1))
+    model = train_quality_model(docs, labels, metadata=["n_chars"])
+    return score_quality(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability. A seventh of the documents is held out of training."""
+    docs = read(spark, folder, "documents").select("doc_id", in_fold(7, 2).alias("held_out"), "text")
+    return score_texts(docs, train_text_model(docs.where("NOT held_out")))
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's verdict: by ``URL_RULES``, else by templates that they and spam words label."""
+    pages = read(spark, folder, "pages").select("page_id", "url")
+    judged = judge_urls(pages, URL_RULES, bad=mentions(F.col("url"), SPAM_WORDS))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings for every fiftieth id, searched among all rows."""
+    vectors = read(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page, and its length."""
+    extracted = extract_main_text(read(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")

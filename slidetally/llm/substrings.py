@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slidetally.llm import arrays
-from slidetally.llm.frames import named
+from slidetally.llm.frames import Carried, named
 from slidetally.llm.shards import (
     KEY_BITS,
     SHARD_BYTES,
@@ -57,6 +57,7 @@ _NO_ID = np.iinfo(np.int64).max
 def remove_repeats(
     docs: DataFrame,
     min_words: int = 20,
+    report: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
     shard_bytes: int = SHARD_BYTES,
@@ -67,9 +68,9 @@ def remove_repeats(
     ASCII white space and compared exactly, always on the input and not on what is left of it.
 
     Every row is returned with its text cut; the white space between the words that stay is
-    unchanged. ``n_words`` and ``n_removed`` count the input's words. ``repeats`` lists each longest
-    stretch with one earliest source: its ``start`` and ``length`` in words from 0, ``source_id``
-    and ``source_start``.
+    unchanged. With ``report``, ``n_words`` and ``n_removed`` count the input's words, and
+    ``repeats`` lists each longest stretch with one earliest source: its ``start`` and ``length``
+    in words from 0, ``source_id`` and ``source_start``.
 
     A null, empty or short text stays as it is, and a long one is searched whole. Null ids come
     last. Rows that tie on the id are taken in a fixed order, so of repeated rows one keeps its
@@ -78,24 +79,19 @@ def remove_repeats(
     if min_words < 1:
         raise ValueError("A repeat must be at least one word long")
     results = StructType.fromDDL(_RESULT)
-    added = results.names[1:]
-    others = docs.drop(text_col, *added).columns
-    carried = {name: f"carried_{number}" for number, name in enumerate(others)}
-    rows = docs.select(
-        named(id_col).cast("long").alias("id"),
-        named(text_col).cast("string").alias("text"),
-        *[named(name).alias(alias) for name, alias in carried.items()],
-    )
+    added = results.names[1:] if report else []
+    carried = Carried(docs, text_col, *added)
+    rows = carried.beside(id=named(id_col).cast("long"), text=named(text_col).cast("string"))
     shards = Shards(rows, F.col("text"), F.xxhash64("id", "text"), shard_bytes)
     settings = (min_words, shards.buckets)
 
     hits = in_buckets(shards.apply(partial(_probe, *settings), _PROBES), _look_up, _HITS)
     extensions = shards.resume(hits, partial(_extend, *settings), _EXTENSIONS)
     sources = in_buckets(extensions, _find_sources, _SOURCES)
-    schema = StructType([*rows.schema.toNullable().fields[2:], *results.fields])
+    schema = StructType([*rows.schema.toNullable().fields[:-2], *results.fields])
     cut = shards.resume(sources, partial(_cut, min_words), schema)
-    kept = [F.col(carried.get(name, "text")).alias(name) for name in docs.drop(*added).columns]
-    return cut.select(*kept, *added)
+    restored = carried.restore(cut.withColumnRenamed("text", text_col), text_col, *added)
+    return restored.select(*map(named, docs.drop(*added).columns), *added)
 
 
 def _block_words(min_words: int) -> int:

@@ -73,10 +73,13 @@ class Words:
         count = max(len(self) - width + 1, 0)
         return np.flatnonzero(self.text_of[:count] == self.text_of[width - 1 :])
 
+    def letters(self) -> np.ndarray:
+        """The bytes of all words, with nothing between them."""
+        return self.data[self._inside]
+
     def strings(self) -> pa.StringArray:
         """The words themselves."""
-        offsets = offsets_of(self.ends - self.starts)
-        return bytes_array(self.data[self._inside], offsets, pa.string())
+        return bytes_array(self.letters(), offsets_of(self.ends - self.starts), pa.string())
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which takes in all its bytes, eight at a time."""
