@@ -15,7 +15,6 @@ import json
 import math
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -28,7 +27,7 @@ from slidetally.llm.frames import CHUNK_BYTES, in_chunks, named, with_computed
 from slidetally.llm.pretokenizer import BYTE_OF_CHARACTER, word_splitter
 
 _ID_BYTES = 4
-_REMEMBERED = 2**18
+_REMEMBERED = 300_000
 # In the automaton a byte is the character of that number, and a word's last byte lies this higher.
 _WORD_END = 256
 
@@ -65,18 +64,18 @@ class BytePairVocabulary:
     def _add_merge(self, rank: int, first: str, second: str) -> None:
         """Take in a merge, unless earlier ones keep its two halves from ever meeting."""
         left, right, token = self._ids[first], self._ids[second], self._ids[first + second]
-        if left in self._symbols and right in self._symbols and self.compatible(left, right):
+        if left in self._symbols and right in self._symbols and self.compatible((left, right)):
             self._rank_of_pair[left, right] = rank
             self._made_by[token] = rank, left, right
             self._symbols[token] = self._symbols[left] + self._symbols[right]
 
-    def compatible(self, left: int, right: int) -> bool:
+    def compatible(self, pair: tuple[int, int]) -> bool:
         """Whether no merge crosses the border between two tokens while they are being built.
 
         Their merges are undone from the latest on. The parts that touch at the border must never
         have a merge of their own that would have come first. Of equal merges the left comes first.
         """
-        deadline = math.inf
+        (left, right), deadline = pair, math.inf
         while self._rank_of_pair.get((left, right), math.inf) >= deadline:
             left_rank, _, left_tail = self._made_by[left]
             right_rank, right_head, _ = self._made_by[right]
@@ -94,9 +93,8 @@ class BytePairVocabulary:
         for token, symbols in self._symbols.items():
             automaton.add_word(symbols, (token, len(symbols), token.to_bytes(_ID_BYTES, "little")))
         automaton.make_automaton()
-        compatible = lru_cache(_REMEMBERED)(self.compatible)
+        compatible = _Memory(self.compatible)
 
-        @lru_cache(_REMEMBERED)
         def encode_word(word: str) -> bytes:
             data = word.encode()
             symbols = data[:-1].decode("latin-1") + chr(data[-1] + self._word_end)
@@ -104,7 +102,7 @@ class BytePairVocabulary:
             for end, match in automaton.iter(symbols):
                 if end > decided:
                     token, length, _ = match
-                    if length > end or compatible(last[end - length][0], token):
+                    if length > end or compatible[last[end - length][0], token]:
                         last.append(match)
                         decided = end
             backwards = []
@@ -114,7 +112,7 @@ class BytePairVocabulary:
                 decided -= length
             return b"".join(reversed(backwards))
 
-        words_of = word_splitter(self._settings)
+        words_of, encoded = word_splitter(self._settings), _Memory(encode_word)
         longest_first = sorted(self._added, key=len, reverse=True)
         added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
@@ -124,7 +122,7 @@ class BytePairVocabulary:
                 if number % 2:
                     packed.append(self._added[part].to_bytes(_ID_BYTES, "little"))
                 else:
-                    packed.extend(map(encode_word, words_of(part)))
+                    packed.extend(map(encoded.__getitem__, words_of(part)))
             return b"".join(packed)
 
         return encode
@@ -154,6 +152,20 @@ class BytePairVocabulary:
         return token.encode()
 
 
+class _Memory(dict):
+    """The results of ``compute`` by argument. It starts afresh when full, to bound its size."""
+
+    def __init__(self, compute: Callable):
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, key):
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        self[key] = value = self._compute(key)
+        return value
+
+
 def encode_texts(
     docs: DataFrame,
     vocabulary: BytePairVocabulary,

@@ -34,7 +34,7 @@ _HELD_TOKEN_BYTES = 32
 
 _COUNTED_BYTES = 8 * 2**20
 _STEPS_PER_CHUNK = 128
-_LEARNING_RATE = 0.1
+_LEARNING_RATE = 0.2
 # Parameters are averaged as integers in this unit, so that their order cannot change the model.
 _PARAMETER_UNIT = 2**-12
 

@@ -2,13 +2,14 @@
 
 Releases of Unicode differ in what they call a letter and in what they compose. To agree with the
 ``tokenizers`` library in every case, its own normaliser and splitter take any text with a character
-whose treatment may depend on the release. All other texts take a regular expression, ten times as
-fast. The library's BPE model is never used.
+whose treatment may depend on the release. All other texts take one regular expression, which is much
+faster. The library's BPE model is never used.
 """
 
 import json
 import re
 from collections.abc import Callable
+from functools import partial
 
 import regex
 from tokenizers import Tokenizer
@@ -66,4 +67,6 @@ def _settled_splitter(settings: dict) -> Callable[[str], list[str]] | None:
             raise ValueError(f"Cannot split words by these steps: {other}")
     drops_white_space = "".join(pattern.findall("a \n1 .\n")) == "a1."
     harmless = [_LOWERCASE, _NFC, *([_ONE_SPACE] if drops_white_space else [])]
-    return pattern.findall if all(step in harmless for step in normalizers) else None
+    if not all(step in harmless for step in normalizers):
+        return None
+    return partial(pattern.findall, concurrent=False)
