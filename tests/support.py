@@ -8,7 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from slidetally.sources.tables import SCHEMAS
 from slidetally.statements import statement_for, with_shared_terms
 
 
@@ -27,9 +26,9 @@ def bag(frame: DataFrame) -> Counter:
 
 def run_statement(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).to_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
