@@ -48,7 +48,7 @@ _FURNITURE_WORDS = set(
 
 @dataclass(eq=False)
 class Element:
-    """An element. Its ``role`` is a hash of the tags and class names on the way from the root."""
+    """An element. Its ``role`` hashes the tags, classes and table columns from the root to it."""
 
     tag: str
     role: int
@@ -141,14 +141,19 @@ class PageReader:
                 self._pop()
 
         parent = self._open[-1]
-        page_header = not parent.in_article and (tag == "header" or names in ("header", "site header"))
+        is_header = tag == "header" or names in ("header", "site header")
+        seems_furniture = named_furniture or tag == "form" or (is_header and not parent.in_article)
+        if tag in ("html", "body", "main"):
+            names, seems_furniture = "", False
+        elif tag == "td":
+            names = f"{names} {len(parent.children)}"
         element = Element(
             tag,
-            _hash(tag if tag in ("html", "body") else f"{tag} {names}", parent.role),
+            _hash(f"{tag} {names}", parent.role),
             parent,
             parent.in_article or tag in ("article", "main"),
             parent.is_furniture or is_furniture,
-            (named_furniture or page_header or tag == "form") and tag not in ("html", "body", "main"),
+            seems_furniture,
         )
         parent.children.append(element)
         self._elements.append(element)

@@ -229,7 +229,10 @@ def _main_part(elements: list[Element], blocks: list[Block], template: _Template
         containers = [child for child in filled if child.tag not in _TEXT_TAGS]
         declared = [child for child in containers if child.tag in ("article", "main")]
         best = max(declared or containers, key=weight.get, default=None)
-        if best is None or (repeats(best) and (best.tag == "section" or not _has_headline(best))):
+        if best is None:
+            break
+        one_of_several = sum(child.role == best.role for child in containers) > 1
+        if one_of_several and (best.tag == "section" or not _has_headline(best)):
             break
         beside = part.tag != "body" and any(child.tag == "p" for child in filled)
         if not declared and (beside or 2 * weight[best] <= weight[part]):
