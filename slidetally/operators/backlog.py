@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 from slidetally.functions.imaging import PROVIDERS, cloud_provider
 from slidetally.operators.catalog import Catalog, project_candidates
 from slidetally.operators.manifest import asset_presence, last_record
-from slidetally.operators.skew import (
-    COPIES,
-    count_copies,
-    lookup_join,
-    repeat_rows,
-    with_tie_breaker,
-)
+from slidetally.operators.skew import COPIES, lookup_join, repeat_rows, with_tie_breaker
 
 ALL_PROVIDERS = "all"
 PROVIDER_OPTIONS = (*PROVIDERS, ALL_PROVIDERS)
@@ -88,8 +82,8 @@ def filter_provider(sheet: DataFrame, provider: str = ALL_PROVIDERS) -> DataFram
 
 
 def counted_sheet(catalog: Catalog, records: DataFrame) -> DataFrame:
-    """The backlog's distinct sheet rows with their ``copies``."""
-    return count_copies(project_sheet(counted_backlog(catalog, records), COPIES))
+    """The backlog as counted sheet rows: one for each metadata row, with its file's releases."""
+    return project_sheet(counted_backlog(catalog, records), COPIES)
 
 
 def sort_backlog(sheet: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def spelling_variants(
         alike = F.exists(values, lambda value: folded_spelling(value) == F.col("folded"))
         return (F.col("field") == field) & alike & ~F.array_contains(values, spelling)
 
-    variants = lookup_join(spellings, families.where("spellings > 1"), ["field", "folded"])
+    variants = spellings.join(families.where("spellings > 1"), ["field", "folded"])
     escapes_rule = (escapes("type") | escapes("center")).alias("escapes_rule")
     return variants.select("field", "spelling", "row_count", "usual", escapes_rule)
 

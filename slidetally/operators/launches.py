@@ -6,7 +6,7 @@ manifest records with that id and run label that were rendered within ``RESULT_W
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slidetally.functions.times import micros, shifted
@@ -15,7 +15,8 @@ from slidetally.operators.catalog import Catalog
 from slidetally.operators.manifest import ASSETS, asset_uri, has_any_asset, identified_assets
 from slidetally.operators.ordering import totals_before
 from slidetally.operators.sheets import listed_ids, sheet_rows
-from slidetally.operators.skew import lookup_join, repeat_rows, sampled
+from slidetally.operators.skew import lookup_join, repeat_rows
+from slidetally.sources.scratch import materialize
 
 RESULT_WINDOW = timedelta(hours=24)
 IN_FLIGHT_WINDOW = timedelta(days=14)
@@ -137,20 +138,20 @@ def backlog_not_in_flight(
 
 def sheet_row_problems(catalog: Catalog, submissions: DataFrame) -> DataFrame:
     """The rows of valid sheets that are incomplete, repeated, or at odds with the catalog."""
-    sheets = submissions.select("submission_id", "content")
-    rows, sample = sheet_rows(sheets), sheet_rows(sampled(sheets))
+    rows = materialize(sheet_rows(submissions.select("submission_id", "content")), "sheet-rows")
     files = catalog.candidate_files().select("id", F.lit(True).alias("known_id"))
     paths = catalog.metadata().select("id", "image", F.lit(True).alias("known_path")).distinct()
-    # A group of this window is part of one sheet, which was read whole as a single value.
-    first_row = F.min("row_no").over(Window.partitionBy("submission_id", "id"))
+    listings = rows.groupBy("submission_id", "id").agg(F.min("row_no"), F.count("*"))
+    repeats = listings.toDF("submission_id", "id", "first_row", "listed").where("listed > 1")
     problem = (
         F.when(F.isnull("id"), "no_id")
         .when(F.isnull("image"), "no_image")
-        .when(F.col("row_no") > first_row, "repeated_id")
+        .when(F.col("row_no") > F.col("first_row"), "repeated_id")
         .when(F.isnull("known_id"), "not_candidate")
         .when(F.isnull("known_path"), "path_differs")
     )
-    rows = lookup_join(rows, files, "id", "left", sample)
-    rows = lookup_join(rows, paths, ["id", "image"], "left", sample)
+    rows = lookup_join(rows, repeats, ["submission_id", "id"], "left")
+    rows = lookup_join(rows, files, "id", "left")
+    rows = lookup_join(rows, paths, ["id", "image"], "left")
     judged = rows.select("submission_id", "row_no", "id", problem.alias("problem"))
     return judged.where(F.isnotnull("problem"))

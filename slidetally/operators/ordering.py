@@ -24,15 +24,15 @@ def _earlier_blocks(keys: Sequence[str]) -> WindowSpec:
 
 
 def number_in_order(
-    stored: DataFrame, block: Column, name: str, groups: Sequence[str] = ()
+    rows: DataFrame, block: Column, position: Column, name: str, groups: Sequence[str] = ()
 ) -> DataFrame:
-    """Number rows as they lie in sorted files, from 1 within each of ``groups``.
+    """Number rows that lie in order already, from 1 within each of ``groups``.
 
-    ``block`` must rise along that order, and each block be read whole by one task, as with
-    ``part_order``. The rows of a group must follow each other. One scan counts the rows of each
-    block and a second numbers them, so ``stored`` must come straight from the files.
+    ``block`` must rise along that order, and ``position`` by one from row to row within a block.
+    The rows of a group must follow each other. One scan counts the rows of each block, and a
+    second numbers them; nothing is stored.
     """
-    placed = stored.withColumns({BLOCK: block, "_seen": F.monotonically_increasing_id()})
+    placed = rows.withColumns({BLOCK: block, "_seen": position})
     # The window below sees this summary, one row per group and block, and never the rows.
     spans = placed.groupBy(*groups, BLOCK).agg(
         F.min("_seen").alias("_first"), F.count("*").alias("_rows")
@@ -40,17 +40,21 @@ def number_in_order(
     before = F.coalesce(F.sum("_rows").over(_earlier_blocks(groups)), F.lit(0))
     span = F.struct(*groups, BLOCK)
     shifts = spans.select(span.alias("_span"), (before - F.col("_first") + 1).alias("_shift"))
-    # Without groups there is one row for each file split of the scan, which bounds the broadcast.
+    # Without groups there is one row for each file block of the scan, which bounds the broadcast.
     numbered = placed.join(shifts if groups else F.broadcast(shifts), span == F.col("_span"))
-    return numbered.select(*stored.columns, (F.col("_seen") + F.col("_shift")).alias(name))
+    return numbered.select(*rows.columns, (F.col("_seen") + F.col("_shift")).alias(name))
+
+
+def number_stored(table: DataFrame, name: str, groups: Sequence[str] = ()) -> DataFrame:
+    """``number_in_order`` for a Parquet table that was written sorted."""
+    return number_in_order(table, part_order(), F.col("_metadata.row_index"), name, groups)
 
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, groups: Sequence[str] = ()
 ) -> DataFrame:
     """``row_number()`` by ``order`` within ``groups``, as a long."""
-    ordered = materialize(rows.orderBy(*groups, *order), "ordered")
-    return number_in_order(ordered, part_order(), name, groups)
+    return number_stored(materialize(rows.orderBy(*groups, *order), "ordered"), name, groups)
 
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

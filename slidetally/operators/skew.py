@@ -21,8 +21,7 @@ _HOT_KEY_ROWS = 20_000
 _SAMPLED_SHARE = 0.002
 # Only the hottest keys are salted; each of the others then has under 0.05% of the rows.
 _SALTED_KEYS = 2_000
-# An input that one task reads whole is not made slower by one task joining it.
-_ONE_TASK_BYTES = 4 * 2**20
+_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
 def task_count(rows: DataFrame) -> int:
@@ -30,50 +29,43 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """Spark's estimate for the size of everything that ``rows`` are computed from."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
-
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, where a key may be hot, to a ``lookup`` with one row per key.
 
-def sampled(rows: DataFrame) -> DataFrame:
-    """The share of ``rows`` in which ``lookup_join`` looks for hot keys."""
-    return rows.sample(_SAMPLED_SHARE, seed=0)
+    Adaptive execution sees hot keys in the shuffle itself, at no cost. They are salted only in a
+    session without it, as inside a stateful stream. ``how`` is an inner or a left kind of join.
+    """
+    adaptive = all(rows.sparkSession.conf.get(name).lower() == "true" for name in _SKEW_SETTINGS)
+    return (split_join if adaptive else _salted_join)(rows, lookup, keys, how)
 
 
-def _hot_values(sample: DataFrame, key: Column) -> list:
-    if _input_bytes(sample) <= _ONE_TASK_BYTES:
-        return []
-    counts = sample.groupBy(key.alias("key")).count()
-    hot = counts.where(F.col("count") >= _HOT_KEY_ROWS * _SAMPLED_SHARE)
-    return [row.key for row in hot.orderBy(F.desc("count")).take(_SALTED_KEYS)]
+def _join_with(
+    rows: DataFrame, other: DataFrame, keys: list[str], how: str, left: Column, right: Column
+) -> DataFrame:
+    """Join on ``keys`` and on one more, which is ``left`` in ``rows`` and ``right`` in ``other``."""
+    columns = [*rows.columns, *[name for name in other.columns if name not in keys]]
+    rows, other = rows.withColumn("_spread", left), other.withColumn("_spread", right)
+    joined = rows.join(other, [*keys, "_spread"], how)
+    return joined.select([name for name in columns if name in joined.columns])
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: str | Sequence[str],
-    how: str = "inner",
-    sample: DataFrame | None = None,
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str
 ) -> DataFrame:
-    """Join ``rows``, where a key may be hot, to a ``lookup`` with one row per key.
-
-    The rows of a hot key are salted with the task that read them, and its lookup row is repeated
-    for every salt. ``how`` is an inner or a left kind of join.
+    """Salt the rows of hot keys with the task that read them, and repeat their lookup rows.
 
-    Hot keys are found right away in ``sampled(rows)``, or in a cheaper ``sample`` with the same
-    keys. That sample decides only how the work is shared; every row is joined.
+    A sample of the rows finds the hot keys. It decides only how the work is shared.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    columns = [*rows.columns, *[name for name in lookup.columns if name not in keys]]
     key = F.xxhash64(*[F.col(name).cast("string") for name in keys])
-    if hot := _hot_values(sampled(rows) if sample is None else sample, key):
-        salts = F.when(key.isin(hot), task_count(rows)).otherwise(1)
-        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        keys.append("_salt")
-    joined = rows.join(lookup, keys, how)
-    return joined.select([name for name in columns if name in joined.columns])
+    counts = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(key.alias("key")).count()
+    hot = counts.where(F.col("count") >= _HOT_KEY_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count"))
+    is_hot = key.isin([row.key for row in hot.take(_SALTED_KEYS)])
+    salts = F.when(is_hot, task_count(rows)).otherwise(1)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return _join_with(rows, lookup, keys, how, F.spark_partition_id() % salts, every_salt)
 
 
 def split_join(
@@ -83,16 +75,11 @@ def split_join(
 
     Spark leaves a skewed partition whole if a step before or after the join relies on the same
     partitioning, such as the aggregate that made ``other``. A hash of the keys as one more key
-    gives the join a partitioning of its own. Unlike ``lookup_join`` this computes nothing ahead,
-    so it suits intermediate results. ``how`` is an inner or a left kind of join.
+    gives the join a partitioning of its own. ``how`` is an inner or a left kind of join.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    columns = [*rows.columns, *[name for name in other.columns if name not in keys]]
     own_key = F.hash(*[F.col(name).cast(rows.schema[name].dataType) for name in keys])
-    joined = rows.withColumn("_split", own_key).join(
-        other.withColumn("_split", own_key), [*keys, "_split"], how
-    )
-    return joined.select([name for name in columns if name in joined.columns])
+    return _join_with(rows, other, keys, how, own_key, own_key)
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = _BROADCAST_BYTES) -> DataFrame:
@@ -133,17 +120,27 @@ def count_copies(rows: DataFrame) -> DataFrame:
 def number_copies(counted: DataFrame) -> DataFrame:
     """Repeat each counted row, with ``copy_no`` from 1 in place of ``copies``.
 
-    The copies are dealt out in chunks first, so a row with billions of them occupies every task.
+    The first chunk of a row's copies is made where the row lies. Only further chunks are dealt out,
+    so ordinary rows are not shuffled, and a row with billions of copies occupies every task.
     """
-    copies, first = F.col(COPIES), F.col("_first")
-    chunk_starts = F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))
-    chunk = F.sequence(first, F.least(first + (_COPIES_PER_CHUNK - 1), copies))
-    return (
-        counted.withColumn("_first", F.explode(chunk_starts))
-        .repartition(task_count(counted))
-        .withColumn(COPY_NO, F.explode(chunk))
-        .drop(COPIES, "_first")
-    )
+    crowded = counted.where(F.col(COPIES) > _COPIES_PER_CHUNK)
+    further = _chunks_from(crowded, _COPIES_PER_CHUNK + 1).repartition(task_count(counted))
+    return _fill_chunks(counted.withColumn("_first", F.lit(1).cast("long")).union(further))
+
+
+def _chunks_from(counted: DataFrame, first: int) -> DataFrame:
+    starts = F.sequence(F.lit(first), F.col(COPIES), F.lit(_COPIES_PER_CHUNK))
+    return counted.withColumn("_first", F.explode(starts))
+
+
+def _fill_chunks(chunks: DataFrame) -> DataFrame:
+    last = F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), F.col(COPIES))
+    return chunks.withColumn(COPY_NO, F.explode(F.sequence("_first", last))).drop(COPIES, "_first")
+
+
+def repeat_in_place(counted: DataFrame) -> DataFrame:
+    """``repeat_rows`` without any shuffle, for rows that are where their copies must end up."""
+    return _fill_chunks(_chunks_from(counted, 1)).drop(COPY_NO)
 
 
 def repeat_rows(counted: DataFrame) -> DataFrame:
@@ -151,11 +148,6 @@ def repeat_rows(counted: DataFrame) -> DataFrame:
     return number_copies(counted).drop(COPY_NO)
 
 
-def as_counted(rows: DataFrame) -> DataFrame:
-    """Count plain rows. Counted ones are taken to be distinct, as ``count_copies`` leaves them."""
-    return rows if COPIES in rows.columns else count_copies(rows)
-
-
 def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """A stand-in for ``rand()`` that is the same under any partitioning and after a lost task."""
     nulls = F.expr(f"array({', '.join(f'`{name}` IS NULL' for name in columns)})")
@@ -163,6 +155,10 @@ def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
 
 
 def with_tie_breaker(rows: DataFrame, name: str) -> DataFrame:
-    """Every copy of plain or counted rows, with a hash by which a sort can part equal ones."""
-    numbered = number_copies(as_counted(rows))
-    return numbered.withColumn(name, row_hash(numbered.columns)).drop(COPY_NO)
+    """Every copy of plain or counted rows, with a hash by which a sort can part equal ones.
+
+    Equal rows from different tasks get different hashes, so they stay as spread out as they came.
+    """
+    numbered = number_copies(rows) if COPIES in rows.columns else rows
+    tie = F.xxhash64(row_hash(numbered.columns), F.spark_partition_id())
+    return numbered.withColumn(name, tie).drop(COPY_NO)

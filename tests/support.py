@@ -2,11 +2,13 @@
 
 import csv
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from slidetally.statements import statement_for, with_shared_terms
 
@@ -37,11 +39,21 @@ def ask(folder: str, select: str) -> list[tuple]:
     return as_tuples(run_statement(folder, with_shared_terms(select)))
 
 
-def assert_as_stated(frame: DataFrame, query, folder: str) -> None:
-    """``frame`` has the columns and rows of the SQL statement of ``query``."""
+def assert_as_stated(frame: DataFrame, query, folder: str, has_means: bool = False) -> None:
+    """``frame`` has the columns and rows of the SQL statement of ``query``.
+
+    Means of fractions may differ in their last digits, which depend on the order of adding.
+    """
     expected = run_statement(folder, statement_for(query))
     assert frame.columns == expected.column_names
-    assert bag(frame) == Counter(as_tuples(expected))
+    if has_means:
+        assert sorted(rows(frame)) == [tuple(map(_about, row)) for row in sorted(as_tuples(expected))]
+    else:
+        assert bag(frame) == Counter(as_tuples(expected))
+
+
+def _about(value):
+    return pytest.approx(value, rel=1e-12) if isinstance(value, float) else value
 
 
 def csv_rows(path) -> list[list[str]]:
@@ -54,3 +66,19 @@ def final_plan(frame: DataFrame) -> str:
     """Run the frame and return the physical plan as adaptive execution left it."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(spark: SparkSession, action: Callable) -> int:
+    """The number of rows that Spark reads from files while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def by_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty(60_000)
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        each = [stages.apply(number) for number in range(stages.size())]
+        return {stage.stageId(): stage.inputRecords() for stage in each}
+
+    latest = max(by_stage(), default=-1)
+    action()
+    return sum(count for stage, count in by_stage().items() if stage > latest)

@@ -42,12 +42,14 @@ def test_all_rows_are_drawn_if_there_are_too_few(spark):
     assert bag(sample_exact(few, 5).drop("pick")) == bag(few)
 
 
+@pytest.mark.parametrize("seed", [3, None])
 @pytest.mark.parametrize("counted", [False, True])
-def test_every_copy_of_a_row_has_the_same_chance(spark, counted):
+def test_every_copy_of_a_row_has_the_same_chance(spark, monkeypatch, counted, seed):
+    monkeypatch.setattr("secrets.randbits", lambda bits: 3)
     frame = spark.range(9000).selectExpr("if(id < 3000, -1, id) AS n")
     if counted:
         frame = frame.groupBy("n").count().toDF("n", "copies")
-    drawn = [row.n for row in sample_exact(frame, 900, seed=3).collect()]
+    drawn = [row.n for row in sample_exact(frame, 900, seed).collect()]
     thirds = Counter(n // 3000 for n in drawn)
     assert len(thirds) == 3 and all(245 < count < 355 for count in thirds.values())
     assert len(set(drawn)) == 900 - thirds[-1] + 1

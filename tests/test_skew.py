@@ -1,6 +1,7 @@
 """Operators for hot keys: equal to their plain definitions, and spread over tasks."""
 
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -8,15 +9,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from slidetally import Catalog, Tables
+from slidetally import Catalog, Tables, build_backlog
 from slidetally.operators import ordering
 from slidetally.operators.backlog import counted_backlog
 from slidetally.operators.report import backlog_totals
+from slidetally.operators.sampling import sample_exact
 from slidetally.operators.skew import lookup_join, number_copies
 from slidetally.plans import planning, shortlist
 from slidetally.sources.files import local_rows
 from tests.made_up import IMAGE
-from tests.support import bag, final_plan, rows
+from tests.support import bag, final_plan, rows, rows_scanned
 
 
 def skewed_key(rng: random.Random) -> str:
@@ -43,6 +45,34 @@ def test_lookup_join_equals_a_plain_join_and_spreads_a_hot_key(spark, configure,
     assert max(n for _, n in rows(joined.groupBy(F.spark_partition_id()).count())) < total / 10
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_spark_may_split_a_hot_key_between_two_aggregates_on_it(spark, configure, how):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        }
+    )
+    facts = spark.range(0, 300_000, 1, 16).selectExpr("id", "if(id % 3 = 0, 1, id % 999) AS key")
+    joined = lookup_join(facts, facts.groupBy("key").count(), "key", how)
+    assert "skew=true" in final_plan(joined.groupBy("key").agg(F.expr("sum(id * count)")))
+
+
+def test_ordinary_backlog_rows_cross_one_exchange_after_the_join(spark, small, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = Tables(spark, small)
+    plan = final_plan(build_backlog(tables.catalog, tables.records))
+    assert re.findall(r"Exchange (\w+)", plan[: plan.index("Join")]) == ["rangepartitioning"]
+    inputs = sum(tables.read(name).count() for name in ("asset_records", "imaging_level2", "entities"))
+    assert rows_scanned(spark, build_backlog(tables.catalog, tables.records).collect) == inputs
+
+
+def test_an_unseeded_sample_shuffles_nothing(spark):
+    assert "Exchange" not in final_plan(sample_exact(spark.range(1000), 10))
+
+
 def test_an_id_repeated_on_all_sides_is_counted_without_forming_its_pairs(spark):
     many = spark.range(300_000)
     entities = many.selectExpr("'hot' AS entity_id", f"'{IMAGE}' AS component")

@@ -12,12 +12,12 @@ from tests.support import assert_as_stated, run_statement
 STATED = [name for name, query in QUERIES.items() if statement_for(query)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-EVERY_REPEAT_IS_HOT = {"_ONE_TASK_BYTES": 0, "_SAMPLED_SHARE": 1.0, "_HOT_KEY_ROWS": 2}
+EVERY_REPEAT_IS_HOT = {"_SAMPLED_SHARE": 1.0, "_HOT_KEY_ROWS": 2}
 
 
 def compare(spark, name: str, folder: str) -> None:
     result = QUERIES[name](spark, folder)
-    assert_as_stated(result, QUERIES[name], folder)
+    assert_as_stated(result, QUERIES[name], folder, name == "renderer_revision_comparison")
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
@@ -34,6 +34,7 @@ def comparisons(request, spark):
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         if request.param == "messy":
             session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+            session.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
             for setting, value in EVERY_REPEAT_IS_HOT.items():
                 patch.setattr(skew, setting, value)
         yield {name: pool.submit(compare, session, name, folder) for name in names}
