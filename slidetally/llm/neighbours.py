@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from slidetally.llm import arrays
 from slidetally.llm.frames import named
 from slidetally.llm.hilbert import Curves
-from slidetally.operators.ordering import number_in_order
+from slidetally.operators.ordering import number_stored
 from slidetally.operators.skew import split_join
-from slidetally.sources.files import local_rows, part_order
+from slidetally.sources.files import local_rows
 from slidetally.sources.scratch import Workspace, materialize
 
 _ENTRIES = "curve int, key binary, point bigint, asks boolean, code binary"
@@ -145,7 +145,7 @@ def _index(points: DataFrame, asks: DataFrame, curves: Curves, work: Workspace)
 
     both = points.withColumn("asks", F.lit(False)).union(asks.withColumn("asks", F.lit(True)))
     ordered = work.store(both.mapInArrow(entries, _ENTRIES).orderBy("curve", "key", "point", "asks"))
-    return number_in_order(ordered, part_order(), "place")
+    return number_stored(ordered, "place")
 
 
 def _needed_window(
