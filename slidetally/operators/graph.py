@@ -4,18 +4,11 @@ The input is ``links``: pairs of the strings ``node`` and ``hub``. The nodes of
 paired with each other, so a hub costs as much as it has nodes, however many these are.
 """
 
-from functools import reduce
-from itertools import count
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slidetally.operators.skew import lookup_join, split_join
-from slidetally.sources.scratch import Workspace, materialize
-
-_HOPS_BEFORE_SEARCH_IN_TASKS = 8
-_LINKS_PER_TASK = 500_000
+from slidetally.operators.skew import lookup_join
+from slidetally.sources.scratch import GrowingTable, Workspace, materialize
 
 
 def _shared_links(pairs: DataFrame) -> DataFrame:
@@ -52,14 +45,14 @@ def _least_below(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach the greater neighbors of each node to its least neighbor."""
-    moved = split_join(edges, _least_below(edges, "low"), "low", "left")
+    moved = lookup_join(edges, _least_below(edges, "low"), "low", "left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbors to the least of them."""
     follower = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    moved = split_join(edges, _least_below(edges, "high"), "high")
+    moved = lookup_join(edges, _least_below(edges, "high"), "high")
     return moved.select(follower, "least").toDF("high", "low").distinct()
 
 
@@ -70,73 +63,84 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
-def nearest_source(
-    links: DataFrame, sources: DataFrame, links_per_task: int = _LINKS_PER_TASK
-) -> DataFrame:
+def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each linked ``node`` that reaches ``sources``: fewest ``hops``, least ``source`` there.
 
-    A breadth-first search from all sources at once, one pass per hop. If long chains are left after
-    a few hops, components of at most ``links_per_task`` are finished inside tasks, and only larger
-    ones go on hop by hop.
+    One search spreads from all sources at once, from hub to hub. Each pass joins only the hubs
+    whose label has just improved, and writes only those that improve in turn. Chains are given
+    shortcuts of 2, 4, 8, ... steps beforehand, so a chain takes passes in the logarithm of its
+    length. A ``distance`` counts the steps between a node and a hub, two for each hop.
+    """
+    with Workspace(links.sparkSession, "search") as work:
+        own = sources.select("node", F.col("node").alias("own"))
+        shared = work.store(lookup_join(_shared_links(links).drop("anchor"), own, "node", "left"))
+        roads, labels = GrowingTable(work), GrowingTable(work)
+        _add_shortcuts(roads.append(_roads(shared)), roads, work)
+
+        beside_source = shared.where(F.isnotnull("own")).select(_hub(F.col("hub")), F.lit(1), "own")
+        frontier = labels.append(_least(beside_source))
+        while not frontier.isEmpty():
+            onwards = lookup_join(roads.read(), frontier, "at")
+            offers = work.store(_least(onwards.selectExpr("to", "distance + length", "source")))
+            frontier = labels.append(_improvements(offers, labels.read()))
+            work.release(offers)
+
+        at_hubs = shared.withColumn("at", _hub(F.col("hub")))
+        reached = lookup_join(at_hubs, _least(labels.read()), "at")
+        hops = "if(own IS NULL, int((distance + 1) div 2), 0)"
+        nearest = _least(reached.selectExpr("node", hops, "coalesce(own, source)"))
+        return materialize(nearest.selectExpr("at AS node", "source", "distance AS hops"), "nearest")
+
+
+def _hub(name: Column) -> Column:
+    return F.concat(F.lit("hub:"), name)
+
+
+def _least(labels: DataFrame) -> DataFrame:
+    """Of rows of a place, a distance and a source: the least ``distance`` and ``source`` ``at`` each."""
+    by_place = labels.toDF("at", "distance", "source").groupBy("at")
+    return by_place.agg(F.min(F.struct("distance", "source")).alias("least")).select("at", "least.*")
+
+
+def _improvements(offers: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``offers`` that are less than every label of their place."""
+    known = labels.toDF("at", "known_distance", "known_source").join(offers, "at")
+    no_better = "known_distance < distance OR known_distance = distance AND known_source <= source"
+    return offers.join(known.where(no_better).select("at"), "at", "left_anti")
+
+
+def _roads(shared: DataFrame) -> DataFrame:
+    """The ways between hubs, in both directions: ``at``, ``to`` and their ``length``.
+
+    A node with one hub leads nowhere, and one with two is a road between them. A node with more is
+    a junction with a road to each.
+    """
+    nodes = shared.groupBy("node").agg(F.count("*"), F.min("hub"), F.max("hub"))
+    nodes = nodes.toDF("node", "hubs", "low", "high")
+    direct = nodes.where("hubs = 2").select(_hub(F.col("low")), _hub(F.col("high")), F.lit(2))
+    spokes = lookup_join(shared, nodes.where("hubs > 2"), "node", "left_semi")
+    spokes = spokes.select(F.concat(F.lit("node:"), "node"), _hub(F.col("hub")), F.lit(1))
+    one_way = direct.distinct().union(spokes).toDF("a", "b", "length")
+    return one_way.selectExpr("stack(2, a, b, b, a) AS (at, to)", "length")
+
+
+def _add_shortcuts(plain: DataFrame, roads: GrowingTable, work: Workspace) -> None:
+    """Double the walks through places with exactly two roads until they end or close a ring.
+
+    A walk knows its ``first`` stop and the ``last`` before its end, so that it never turns back,
+    and the ``least`` place that it starts from or passes, which it would meet again in a ring.
     """
-    starts = sources.select("node", F.col("node").alias("source"), F.lit(0).alias("hops"))
-    shared = _shared_links(links).drop("anchor")
-    search = materialize(lookup_join(shared, starts, "node", "left"), "search")
-    set_aside = []
-    for hops in count():
-        if search.where(F.col("hops") == hops).isEmpty():
-            break
-        if hops == _HOPS_BEFORE_SEARCH_IN_TASKS:
-            set_aside.append(search)
-            small, search = _open_components(search, hops, links_per_task)
-            set_aside.append(_search_in_tasks(small, hops))
-        search = materialize(_advance(search, hops), "search")
-    found = [part.select("node", "source", "hops") for part in (*set_aside, search)]
-    return reduce(DataFrame.union, found).where(F.isnotnull("source")).distinct()
-
-
-def _advance(search: DataFrame, hops: int) -> DataFrame:
-    """Label the nodes that share a hub with those found at ``hops``."""
-    offers = search.where(F.col("hops") == hops).groupBy("hub").agg(F.min("source").alias("offer"))
-    offered = lookup_join(search.where(F.isnull("source")), offers, "hub")
-    reached = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-    return lookup_join(search, reached, "node", "left").select(
-        "node",
-        "hub",
-        F.coalesce("source", "offer").alias("source"),
-        F.when(F.isnotnull("offer"), hops + 1).otherwise(F.col("hops")).alias("hops"),
-    )
-
-
-def _open_components(search: DataFrame, hops: int, limit: int) -> tuple[DataFrame, DataFrame]:
-    """What the search can still reach, as the components of up to ``limit`` links and the rest."""
-    ahead = search.where(F.isnull("hops") | (F.col("hops") == hops))
-    labeled = lookup_join(ahead, connected_components(ahead), "node")
-    sizes = labeled.groupBy("component").agg(
-        F.count("*").alias("links"), F.count("hops").alias("found")
-    )
-    reachable = materialize(lookup_join(labeled, sizes.where("found > 0"), "component"), "search")
-    return reachable.where(F.col("links") <= limit), reachable.where(F.col("links") > limit)
-
-
-def _search_in_tasks(components: DataFrame, hops: int) -> DataFrame:
-    """Finish the search from the nodes found at ``hops``, for one small component at a time."""
-
-    def search(links: pd.DataFrame) -> pd.DataFrame:
-        hubs_of, nodes_of = {}, {}
-        for node, hub in zip(links["node"], links["hub"]):
-            hubs_of.setdefault(node, []).append(hub)
-            nodes_of.setdefault(hub, []).append(node)
-        # Starting in order of source makes the first arrival at a node the one with the least.
-        starts = links.dropna(subset="source").drop_duplicates("node").sort_values("source")
-        queue = [(node, source, hops) for node, source in zip(starts["node"], starts["source"])]
-        seen = set(starts["node"])
-        for node, source, distance in queue:
-            for hub in hubs_of[node]:
-                fresh = [other for other in nodes_of.pop(hub, ()) if other not in seen]
-                seen.update(fresh)
-                queue.extend((other, source, distance + 1) for other in fresh)
-        return pd.DataFrame(queue, columns=["node", "source", "hops"])
-
-    by_component = components.select("component", "node", "hub", "source").groupBy("component")
-    return by_component.applyInPandas(search, "node string, source string, hops int")
+    passages = plain.groupBy("at").count().where("count = 2")
+    walks = lookup_join(plain, passages, "at", "left_semi")
+    walks = work.store(walks.selectExpr("*", "to AS first", "at AS last", "at AS least"))
+    while True:
+        following = walks.select(F.col("at").alias("to"), F.struct("*").alias("next"))
+        joined = lookup_join(walks, following, "to").where("next.first != last AND next.least != least")
+        doubled = joined.selectExpr(
+            "at", "next.to", "length + next.length", "first", "next.last", "least(least, next.least)"
+        )
+        shorter, walks = walks, work.store(doubled.toDF(*walks.columns))
+        work.release(shorter)
+        if walks.isEmpty():
+            return
+        roads.append(walks.select(plain.columns))

@@ -96,3 +96,20 @@ class Workspace:
         """Remove tables from ``store`` that nothing will read again."""
         for table in tables:
             self._folders.pop(table).remove()
+
+
+class GrowingTable:
+    """A table of a ``Workspace`` to which each pass of a job adds its rows, rewriting none."""
+
+    def __init__(self, work: Workspace):
+        self._path = work.path()
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` and return just them. All rows of the table have the same columns."""
+        self._latest = store_table(rows, f"{self._path}/{uuid4().hex[:12]}")
+        return self._latest
+
+    def read(self) -> DataFrame:
+        """All rows appended so far."""
+        reader = self._latest.sparkSession.read.schema(self._latest.schema)
+        return reader.parquet(literal_path(self._path), recursiveFileLookup=True)

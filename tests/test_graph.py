@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
+from slidetally.operators import graph
 from slidetally.operators.graph import connected_components, nearest_source
 from slidetally.sources.files import local_rows
 from tests.support import bag
@@ -43,13 +45,13 @@ def distances_from_every_node(links) -> dict[str, dict[str, int]]:
     return {node: search(node) for node in neighbors if len(neighbors[node]) > 1}
 
 
-def assert_nearest(spark, links, sources: set[str], **limits) -> None:
+def assert_nearest(spark, links, sources: set[str]) -> None:
     expected = Counter()
     for node, distance in distances_from_every_node(links).items():
         if reachable := [(distance[source], source) for source in sources & distance.keys()]:
             expected[node, *reversed(min(reachable))] += 1
     starts = local_rows(spark, [(source,) for source in sources], "node string")
-    assert bag(nearest_source(local_rows(spark, links, LINKS), starts, **limits)) == expected
+    assert bag(nearest_source(local_rows(spark, links, LINKS), starts)) == expected
 
 
 def test_components_are_named_after_their_least_node(spark):
@@ -64,8 +66,25 @@ def test_nearest_source_follows_long_chains_and_breaks_ties(spark):
     assert_nearest(spark, tangle() + chain(long), sources)
 
 
-def test_components_too_large_for_a_task_are_searched_hop_by_hop(spark):
+def test_crowds_rings_ladders_and_branches_are_searched(spark):
     large, little = shuffled_names("a", 12), shuffled_names("b", 12)
     crowd = [(node, "crowd") for node in [large[-1], *shuffled_names("x", 40)]]
     links = chain(large) + crowd + chain(little)
-    assert_nearest(spark, links, {large[0], little[0]}, links_per_task=20)
+    ring, rails = shuffled_names("o", 37), [shuffled_names(side, 6) for side in "lr"]
+    links += chain([little[-1], *ring, ring[0]]) + chain([*shuffled_names("q", 9), "q0"])
+    links += [link for rung in [*rails, *zip(*rails)] for link in chain(rung)]
+    assert_nearest(spark, links, {large[0], little[0], rails[0][0]})
+
+
+def test_a_long_chain_takes_few_passes_and_leaves_no_tables(spark, monkeypatch):
+    passes, improvements = [], graph._improvements
+
+    def counting(offers, labels):
+        passes.append(offers.inputFiles())
+        return improvements(offers, labels)
+
+    monkeypatch.setattr(graph, "_improvements", counting)
+    names = shuffled_names("c", 1001)
+    assert_nearest(spark, chain(names) + [("beside", f"after {names[500]}")], {names[0]})
+    assert len(passes) <= 15
+    assert not any(Path(uri.removeprefix("file:")).exists() for files in passes for uri in files)
