@@ -1,29 +1,30 @@
 """Models of the catalog and the renderer, trained before a cutoff and judged on what came after.
 
-Features are hashed, so a model's size does not depend on the data and unseen values need no care.
+The assay model is a table of counts that is joined, and the others hash their features, so no
+model is limited by the number of labels or values in the data.
 """
 
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, HashingTF
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slidetally.functions.imaging import file_suffix, folded_spelling, is_ome_tiff, storage_bucket
 from slidetally.operators.catalog import by_id
-from slidetally.operators.launches import RESULT_WINDOW, attempts, minutes_to_first_asset
-from slidetally.operators.skew import lookup_join, sampled
+from slidetally.operators.launches import RESULT_WINDOW, minutes_to_first_asset
+from slidetally.operators.skew import lookup_join
 from slidetally.sources.scratch import materialize
 
-# Only so many of the commonest labels are suggested; the long tail consists of misspellings.
-_ASSAY_CLASSES = 128
-_ASSAY_FEATURES = 2**13
+_CLUE_SMOOTHING = 0.1
+# Sums in this type do not depend on the order of their terms, so equal inputs give equal results.
+_EXACT = "decimal(20, 12)"
 _ATTEMPT_FEATURES = 2**12
 _ATTEMPT_TRAITS = ("revision", "compute_env", "type", "center", "format", "scheme", "size")
 # The penalty on a coefficient weighs as much as this many examples.
@@ -66,34 +67,55 @@ def _assay_clues() -> Column:
 def suggest_assay_types(imaging: DataFrame, cutoff: datetime) -> Evaluated:
     """Predict the assay type of every row that is unlabeled or not known to precede ``cutoff``.
 
-    A naive Bayes model reads the words of the name, the format, the center and the size. The score
-    is its accuracy on the labeled rows among these, beside always guessing the commonest label.
+    A naive Bayes model over all training labels reads the words of the name, the format, the center
+    and the size; a row with no known clue gets the commonest label. The score is the accuracy on
+    the labeled rows among these, beside that of always guessing the commonest label.
     """
     actual = F.col("actual_type")
     rows = imaging.withColumnRenamed("imaging_assay_type", "actual_type")
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_ASSAY_FEATURES)
-    rows = hashing.transform(rows.withColumn("clues", _assay_clues()))
+    rows = rows.withColumn("clues", _assay_clues())
     for_training = ((actual != "") & (F.col("updated_at") < F.lit(cutoff))).eqNullSafe(True)
-    training, held_out = rows.where(for_training), rows.where(~for_training)
-
-    by_frequency = training.groupBy(actual).count().orderBy(F.desc("count"), actual)
-    labels = [row.actual_type for row in by_frequency.take(_ASSAY_CLASSES)]
-    names = F.lit(labels).cast("array<string>")
-    predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if labels:
-        labeled = training.withColumn("label", F.array_position(names, actual) - 1)
-        held_out = NaiveBayes(smoothing=0.1).fit(labeled.where("label >= 0")).transform(held_out)
-        predicted = F.get(names, F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-
-    suggestion = [predicted.alias("predicted_type"), confidence.alias("confidence")]
-    suggested = held_out.select("entity_id", "filename", actual, *suggestion)
+    training = rows.where(for_training).select(actual.alias("label"), "clues")
+    held_out = rows.where(~for_training)
+
+    sizes = F.count("*").alias("examples"), F.sum(F.size("clues")).alias("all_clues")
+    labels = materialize(training.groupBy("label").agg(*sizes), "labels")
+    commonest = F.min_by("label", F.struct(-F.col("examples"), "label"))
+    guess, share = labels.agg(commonest, F.max("examples") / F.sum("examples")).first()
+    guess, share = F.lit(guess).cast("string"), F.lit(share).cast("double")
+
+    best = _naive_bayes(training, labels, held_out.select("clues").distinct())
+    suggested = lookup_join(held_out, best, "clues", "left").select(
+        "entity_id",
+        "filename",
+        actual,
+        F.coalesce("label", guess).alias("predicted_type"),
+        F.coalesce("chance", share).alias("confidence"),
+    )
     predictions = materialize(suggested, "assays")
-    guesses = [F.col("predicted_type"), F.get(names, 0)]
-    accuracies = [F.avg((actual == guess).cast("int")) for guess in guesses]
+    accuracies = [F.avg((actual == each).cast("int")) for each in (F.col("predicted_type"), guess)]
     return Evaluated(predictions, *predictions.where(actual != "").agg(*accuracies).first())
 
 
+def _naive_bayes(training: DataFrame, labels: DataFrame, cases: DataFrame) -> DataFrame:
+    """For each case's ``clues``, the likeliest ``label`` seen with any of them and its ``chance``."""
+    clue = F.explode("clues").alias("clue")
+    counts = materialize(training.select("label", clue).groupBy("clue", "label").count(), "clues")
+    (known_clues,) = counts.agg(F.count_distinct("clue")).first()
+
+    # Every clue starts out as unseen with a label, and those that were seen add what they exceed it by.
+    excess = F.sum(F.log1p(F.col("count") / _CLUE_SMOOTHING).cast(_EXACT)).alias("excess")
+    seen = lookup_join(cases.select("clues", clue), counts, "clue").groupBy("clues", "label")
+    unseen = -F.log(F.col("all_clues") / _CLUE_SMOOTHING + known_clues)
+    score = F.log("examples") + F.size("clues") * unseen + F.col("excess")
+    scored = lookup_join(seen.agg(excess), labels, "label").withColumn("score", score)
+
+    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("clues"))).cast(_EXACT)
+    likeliest = F.min_by("label", F.struct(-F.col("score"), "label")).alias("label")
+    chance = (1 / F.sum("odds").cast("double")).alias("chance")
+    return scored.withColumn("odds", odds).groupBy("clues").agg(likeliest, chance)
+
+
 def _split_attempts(
     submissions: DataFrame, records: DataFrame, imaging: DataFrame, cutoff: datetime
 ) -> tuple[DataFrame, DataFrame]:
@@ -109,7 +131,7 @@ def _split_attempts(
         (F.floor(2 * _log_size()) / 2).alias("size"),
     )
     timed = minutes_to_first_asset(submissions, records, "revision", "compute_env")
-    described = lookup_join(timed, files, "id", "left", sample=attempts(sampled(submissions)))
+    described = lookup_join(timed, files, "id", "left")
     examples = materialize(described.withColumn("failed", F.isnull("minutes")), "attempts")
     early = F.col("submitted_at") < F.lit(cutoff)
     return examples.where(early), examples.where(~early)

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
+from itertools import product
 from statistics import mean, median
 
 import pytest
@@ -63,6 +64,14 @@ def test_every_other_row_gets_a_suggestion_that_its_label_cannot_sway(spark, mes
     assert bag(again.drop("actual_type")) == bag(suggested.drop("actual_type"))
 
 
+def test_every_label_can_be_suggested_however_many_there_are(spark, tmp_path):
+    names = ["".join(letters) for letters in product("abcdefg", repeat=3)]
+    days = [at("2025-01-01"), at("2025-08-01")]
+    imaging = [("a", f"{name}.svs", None, name, None, None, day) for name in names for day in days]
+    suggested = predictions.learn_assay_type(spark, write_tables(tmp_path, imaging_level2=imaging))
+    assert sorted(rows(suggested["actual_type", "predicted_type"])) == list(zip(names, names))
+
+
 def test_failure_risk_ranks_failures_first(spark, medium):
     result = learning.predict_failures(*attempt_inputs(spark, medium))
     scored = result.predictions.toPandas()
