@@ -1,5 +1,6 @@
 """A stored backlog that takes in new releases, metadata and records without a recomputation."""
 
+import posixpath
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -13,7 +14,8 @@ from slidetally.operators.catalog import Catalog
 from slidetally.operators.manifest import identified_assets
 from slidetally.operators.skew import COPIES, count_copies, lookup_join, repeat_rows
 from slidetally.session import side_by_side
-from slidetally.sources.merge_table import MergeTable
+from slidetally.sources.files import Location, literal_path
+from slidetally.sources.merge_table import MergeTable, id_part, in_parts_of
 from slidetally.sources.scratch import scratch_path
 from slidetally.sources.sheets import SHEET_SCHEMA
 from slidetally.sources.tables import Tables
@@ -45,27 +47,42 @@ class StoredBacklog:
     """The backlog of all loads so far, kept under ``path`` with what it takes to update it.
 
     A load takes back the stored rows of the ids that it mentions and inserts their current ones.
-    Rows that stay the same cancel out, so only inserts, changed flags and deletes are written.
+    It reads only those ids' parts of the tables. Rows that stay the same cancel out, so only
+    inserts, changed flags and deletes are written.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.files = MergeTable(spark, f"{path}/files", NEEDS_SCHEMA, merge_needs)
-        self.metadata = MergeTable(
-            spark,
-            f"{path}/metadata",
-            "id string, filename string, image string, type string, center string, copies bigint",
-            count_copies,
-        )
-        self.backlog = MergeTable(
-            spark, f"{path}/backlog", f"{SHEET_SCHEMA}, copies bigint", count_copies, "copies > 0"
-        )
+        self._loads = f"{path}/loads"
+        metadata = "id string, filename string, image string, type string, center string"
+
+        def table(name: str, *definition) -> MergeTable:
+            return MergeTable(spark, f"{path}/{name}", *definition, part=id_part())
+
+        self.files = table("files", NEEDS_SCHEMA, merge_needs)
+        self.metadata = table("metadata", f"{metadata}, copies bigint", count_copies)
+        self.backlog = table("backlog", f"{SHEET_SCHEMA}, copies bigint", count_copies, "copies > 0")
+
+    def _admit(self, load_no: int) -> None:
+        """Note that a load has begun, unless its rows or an unfinished load's would be lost."""
+        marker = Location(self.spark, f"{self._loads}/{load_no:012d}")
+        if marker.exists():
+            return
+        begun = Location(self.spark, f"{literal_path(self._loads)}/*").matches()
+        latest = int(posixpath.basename(begun[-1])) if begun else -1
+        if load_no <= latest or self.backlog.has_merged(load_no):
+            raise ValueError(f"Load {load_no} comes too late: number it above all earlier ones")
+        if not self.backlog.has_merged(latest):
+            raise ValueError(f"Load {latest} was interrupted and must be applied again first")
+        marker.write_text("")
 
     def apply_load(self, load_no: int, catalog: Catalog, records: DataFrame) -> None:
-        """Merge the new rows of all three inputs. Loads come with rising numbers.
+        """Merge the new rows of all three inputs. Loads come with rising numbers from 0.
 
-        A load that was applied already is skipped, and one that was interrupted is completed.
+        A load that was applied already is skipped, and one that was interrupted is completed. A
+        new one with a lower number than an earlier one is an error.
         """
+        self._admit(load_no)
         if self.backlog.has_merged(load_no):
             return
         mentioned = (
@@ -80,12 +97,17 @@ class StoredBacklog:
             lambda: self.metadata.merge(catalog.metadata().withColumn(COPIES, F.lit(1)), load_no),
         )
         touched = self.files.last_written().select("id")
-        waiting = needs_processing(self.files.read(touched)).where(F.col(COPIES) > 0)
+        parts = in_parts_of(touched)
+
+        def of_touched(table: MergeTable) -> DataFrame:
+            return lookup_join(table.uncombined(parts), touched, "id", "left_semi")
+
+        waiting = needs_processing(merge_needs(of_touched(self.files))).where(F.col(COPIES) > 0)
         pairs = lookup_join(
-            self.metadata.uncombined(), waiting.withColumnRenamed(COPIES, "releases"), "id"
+            self.metadata.uncombined(parts), waiting.withColumnRenamed(COPIES, "releases"), "id"
         )
         current = project_sheet(pairs, (F.col(COPIES) * F.col("releases")).alias(COPIES))
-        taken_back = self.backlog.read(touched).withColumn(COPIES, -F.col(COPIES))
+        taken_back = of_touched(self.backlog).withColumn(COPIES, -F.col(COPIES))
         changes = count_copies(current.unionByName(taken_back)).where(F.col(COPIES) != 0)
         self.backlog.merge(changes, load_no)
 

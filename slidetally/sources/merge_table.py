@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slidetally.operators.skew import lookup_join
-from slidetally.sources.files import local_rows
+from slidetally.sources.files import Location, literal_path, local_rows
 from slidetally.sources.versions import Version, VersionedFolder
 
 Combine = Callable[[DataFrame], DataFrame]
 
+PART = "_part"
+
+_ID_PARTS = 1024
+_PAGE_ROWS = 2048
+# Opening one more version takes about as long as reading this much.
+_OPENING_COST_BYTES = 4 * 2**20
+
 
 def keep_all(rows: DataFrame) -> DataFrame:
     """Combine by appending."""
@@ -29,6 +35,24 @@ def latest_per(key: str, *rank: Column | str) -> Combine:
     return combine
 
 
+def id_part() -> Column:
+    """The part of a table that holds a row's ``id``."""
+    return F.pmod(F.xxhash64("id"), F.lit(_ID_PARTS)).cast("int")
+
+
+def store_clustered(rows: DataFrame, path: str, part: Column) -> DataFrame:
+    """Store ``rows`` in order of ``part`` within each file, so that a read skips the other pages."""
+    ordered = rows.withColumn(PART, part).sortWithinPartitions(PART)
+    ordered.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
+    return rows.sparkSession.read.schema(ordered.schema).parquet(literal_path(path))
+
+
+def in_parts_of(keys: DataFrame) -> Column:
+    """Of a row that is clustered by ``id_part``: its part holds one of the ids in ``keys``."""
+    parts = ", ".join(str(part) for (part,) in keys.select(id_part()).distinct().collect())
+    return F.expr(f"{PART} IN ({parts or 'NULL'})")
+
+
 class MergeTable:
     """A table whose rows are merged by an aggregation.
 
@@ -36,8 +60,10 @@ class MergeTable:
     the same result however its input is split up, as sums, minima and ``latest_per`` do. Merged
     rows that fail the SQL condition ``keep`` are deleted.
 
-    A merge writes only its own changes, so its cost does not grow with the table. Reads combine the
-    changes with the stored rows, and after ``max_deltas`` merges the table is rewritten whole.
+    A merge writes only its own changes, and a read combines them with the stored rows. The table is
+    rewritten once there are ``max_deltas`` changes and they weigh as much as it does, so rewriting
+    costs no more than the changes did. One that only appends is never rewritten. With an integer
+    ``part``, such as ``id_part``, a read can ask for some parts and touches only their pages.
     """
 
     def __init__(
@@ -47,6 +73,7 @@ class MergeTable:
         schema: str,
         combine: Combine = keep_all,
         keep: str = "true",
+        part: Column | None = None,
         max_deltas: int = 16,
     ):
         self.spark = spark
@@ -54,6 +81,7 @@ class MergeTable:
         self.schema = schema
         self.combine = combine
         self.keep = keep
+        self.part = part
         self.max_deltas = max_deltas
 
     def has_merged(self, batch_no: int) -> bool:
@@ -65,32 +93,41 @@ class MergeTable:
             return
         changes = changes.to(StructType.fromDDL(self.schema))
         versions = self.folder.live()
-        rewrite = not versions or len(versions) > self.max_deltas
+        rewrite = not versions or self._is_due_for_rewrite(versions)
         if rewrite:
             rows = self.combine(self._scan(versions).unionByName(changes)).where(self.keep)
         else:
             rows = self.combine(changes)
         with self.folder.publish(batch_no, full=rewrite) as path:
-            rows.write.parquet(path)
+            if self.part is None:
+                rows.write.parquet(path)
+            else:
+                store_clustered(rows, path, self.part)
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The table as it is now; only the rows whose key is in ``among``, if that is given."""
+    def read(self, parts: Column | None = None) -> DataFrame:
+        """The table as it is now; only the ``parts`` that meet a condition, if that is given."""
         versions = self.folder.live()
-        rows = self._scan(versions)
-        if among is not None:
-            rows = lookup_join(rows, among, among.columns, "left_semi")
+        rows = self._scan(versions, parts)
         return self.combine(rows).where(self.keep) if len(versions) > 1 else rows
 
-    def uncombined(self) -> DataFrame:
+    def uncombined(self, parts: Column | None = None) -> DataFrame:
         """The stored rows and changes as they lie, to search them without a shuffle."""
-        return self._scan(self.folder.live())
+        return self._scan(self.folder.live(), parts)
 
     def last_written(self) -> DataFrame:
         """What the last merge wrote, which has a row for every key that it changed and kept."""
         return self._scan(self.folder.live()[-1:])
 
-    def _scan(self, versions: list[Version]) -> DataFrame:
+    def _is_due_for_rewrite(self, versions: list[Version]) -> bool:
+        if self.combine is keep_all or len(versions) <= self.max_deltas:
+            return False
+        stored, *deltas = (Location(self.spark, version.path).size() for version in versions)
+        return sum(size + _OPENING_COST_BYTES for size in deltas) >= stored
+
+    def _scan(self, versions: list[Version], parts: Column | None = None) -> DataFrame:
         if not versions:
             return local_rows(self.spark, [], self.schema)
-        paths = [version.path for version in versions]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        paths = [literal_path(version.path) for version in versions]
+        rows = self.spark.read.schema(f"{self.schema}, {PART} int").parquet(*paths)
+        # Rows that were stored without a part may belong to any.
+        return (rows if parts is None else rows.where(parts | F.isnull(PART))).drop(PART)

@@ -5,20 +5,29 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slidetally.functions.times import shifted
+from slidetally.functions.times import micros, shifted, utc_day
 from slidetally.operators.backlog import flag_missing_assets, needs_processing, project_sheet
 from slidetally.operators.manifest import parse_records
-from slidetally.operators.skew import count_copies, count_rows, lookup_join
+from slidetally.operators.skew import lookup_join
 from slidetally.plans.incremental import NEEDS_SCHEMA, merge_needs, needing_both, needs_left_by
-from slidetally.sources.files import Location
-from slidetally.sources.merge_table import MergeTable, latest_per
-from slidetally.sources.scratch import materialize, materialized
+from slidetally.sources.files import Location, literal_path
+from slidetally.sources.merge_table import (
+    PART,
+    MergeTable,
+    id_part,
+    in_parts_of,
+    latest_per,
+    store_clustered,
+)
+from slidetally.sources.scratch import materialized, scratch_path
 from slidetally.sources.sheets import read_samplesheet, write_sheet
 from slidetally.sources.tables import Tables
 from slidetally.streaming.job import StreamJob, first_arrivals
 
 THUMBNAIL_DEADLINE = timedelta(days=7)
 
+_BEFORE_ALL_TIMES = -(2**62)
+
 
 class LiveBacklog(StreamJob):
     """One row per waiting id, whose needs are cleared as manifest records arrive."""
@@ -46,21 +55,20 @@ class ReleaseSheets(StreamJob):
         metadata = tables.catalog.metadata()
         files = flag_missing_assets(metadata.select("id").distinct(), tables.records)
         rows = project_sheet(lookup_join(metadata, needs_processing(files), "id"))
-        self._due_on_release = materialize(count_copies(rows), "due-on-release")
+        self._due_on_release = store_clustered(rows, scratch_path(self.spark, "due"), id_part())
         return first_arrivals(tables.streamed_catalog().releases().select("id"))
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
         # Storing the ids reads the whole batch, as its state requires even if no id matches.
-        with (
-            materialized(batch, "released") as released,
-            materialized(lookup_join(self._due_on_release, released, "id"), "due") as due,
-        ):
-            if row_count := count_rows(due):
-                write_sheet(due, f"{self.job_dir}/sheets/batch-{batch_no:08d}.csv", row_count)
+        with materialized(batch, "released") as released:
+            nearby = self._due_on_release.where(in_parts_of(released)).drop(PART)
+            with materialized(lookup_join(nearby, released, "id"), "due") as due:
+                if not due.isEmpty():
+                    write_sheet(due, f"{self.job_dir}/sheets/batch-{batch_no:08d}.csv")
 
     def sheets(self) -> list[str]:
         """The paths of the sheets written so far, oldest first."""
-        return Location(self.spark, f"{self.job_dir}/sheets/batch-*.csv").matches()
+        return Location(self.spark, f"{literal_path(self.job_dir)}/sheets/batch-*.csv").matches()
 
     def read(self) -> DataFrame:
         return read_samplesheet(self.spark, self.sheets())
@@ -70,13 +78,18 @@ class OverdueReleases(StreamJob):
     """The candidate files that had no thumbnail by ``THUMBNAIL_DEADLINE`` after their release.
 
     The clock is the latest rendering time seen. A batch judges the files that it mentions and those
-    whose deadline the clock has just passed, so a late record withdraws its file again.
+    whose deadline the clock has just passed, so a late record withdraws its file again. It finds the
+    latter in a calendar of releases, and reads only those days and those files' parts of its state.
     """
 
     def __init__(self, spark: SparkSession, job_dir: str):
         super().__init__(spark, job_dir)
         times = "id string, released_at timestamp, first_thumbnail_at timestamp"
-        self.firsts = MergeTable(spark, f"{job_dir}/firsts", times, self._earliest)
+        self.firsts = MergeTable(spark, f"{job_dir}/firsts", times, self._earliest, part=id_part())
+        release_day = F.unix_date(utc_day(F.col("released_at")))
+        self.calendar = MergeTable(
+            spark, f"{job_dir}/calendar", "id string, released_at timestamp", part=release_day
+        )
         self.clock = MergeTable(spark, f"{job_dir}/clock", "now timestamp", self._latest)
         verdicts = f"{times}, overdue boolean, batch_no bigint"
         self.overdue = MergeTable(
@@ -94,7 +107,8 @@ class OverdueReleases(StreamJob):
 
     def follow(self, tables: Tables) -> DataFrame:
         described = tables.catalog.metadata().select("id").distinct()
-        self._described = materialize(described, "described")
+        path = scratch_path(self.spark, "described")
+        self._described = store_clustered(described, path, id_part())
         records = parse_records(tables.stream("asset_records").where(F.isnotnull("rendered_at")))
         # A record without a thumbnail names no file here, but still moves the clock.
         renders = records.select(
@@ -109,21 +123,32 @@ class OverdueReleases(StreamJob):
         per_file = self._earliest(batch, F.max("now").alias("now"))
         with materialized(per_file, "arrivals") as arrivals:
             self.firsts.merge(arrivals, batch_no)
-            verdicts = self._verdicts(arrivals).withColumn("batch_no", F.lit(batch_no))
-            self.overdue.merge(verdicts, batch_no)
+            self.calendar.merge(arrivals.where(F.isnotnull("released_at")), batch_no)
+            clock = self.clock.uncombined()
+            was_due, is_due = map(self._due_before, (clock, clock.union(arrivals.select("now"))))
+            mentioned = self._released_between(was_due, is_due).union(arrivals.select("id"))
+            with materialized(mentioned.distinct(), "affected") as affected:
+                verdicts = self._verdicts(affected, is_due)
+                self.overdue.merge(verdicts.withColumn("batch_no", F.lit(batch_no)), batch_no)
             # The clock moves last, so that a batch which is run again sees the same span of time.
             self.clock.merge(arrivals, batch_no)
 
-    def _verdicts(self, arrivals: DataFrame) -> DataFrame:
-        released_at, clock = F.col("released_at"), self.clock.uncombined()
-
-        def past_deadline(times: DataFrame) -> Column:
-            return released_at < times.agg(shifted(F.max("now"), -THUMBNAIL_DEADLINE)).scalar()
-
-        is_due, was_due = past_deadline(clock.union(arrivals.select("now"))), past_deadline(clock)
-        just_due = self.firsts.uncombined().where(is_due & ~was_due.eqNullSafe(True))
-        affected = just_due.select("id").union(arrivals.select("id")).distinct()
-        files = self.firsts.read(affected.join(self._described, "id", "left_semi")).where(is_due)
+    @staticmethod
+    def _due_before(times: DataFrame) -> int:
+        """In microseconds: the releases before this are past their deadline by the latest time."""
+        (now,) = times.agg(F.unix_micros(F.max("now"))).first()
+        return _BEFORE_ALL_TIMES if now is None else now - micros(THUMBNAIL_DEADLINE)
+
+    def _released_between(self, start: int, end: int) -> DataFrame:
+        days = F.col(PART).between(*[time // micros(timedelta(days=1)) for time in (start, end)])
+        releases = self.calendar.uncombined(days)
+        return releases.where(F.unix_micros("released_at").between(start, end - 1)).select("id")
+
+    def _verdicts(self, affected: DataFrame, due_before: int) -> DataFrame:
+        released_at, parts = F.col("released_at"), in_parts_of(affected)
+        candidates = affected.join(self._described.where(parts), "id", "left_semi")
+        files = self._earliest(self.firsts.uncombined(parts).join(candidates, "id", "left_semi"))
+        files = files.where(F.unix_micros(released_at) < due_before)
         in_time = F.col("first_thumbnail_at") <= shifted(released_at, THUMBNAIL_DEADLINE)
         return files.withColumn("overdue", ~in_time.eqNullSafe(True))
 

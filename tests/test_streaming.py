@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from slidetally import Tables
 from slidetally.streaming import backlog, intake, renderer
 from tests.made_up import IMAGE, add_file, at, messy_tables, write_tables
-from tests.support import ask, assert_as_stated, csv_rows, rows
+from tests.support import ask, assert_as_stated, csv_rows, rows, rows_scanned
 
 JOBS = [
     (backlog.LiveBacklog, backlog.stream_backlog, ["asset_records"]),
@@ -136,3 +136,25 @@ def test_invalid_sheets_are_quarantined_with_the_check_they_failed(tmp_path, res
 def test_a_missing_table_is_not_taken_for_a_quiet_stream(resume):
     with pytest.raises(FileNotFoundError, match="asset_records"):
         resume(renderer.RunSessions)
+
+
+def test_a_batch_with_one_id_reads_little_of_the_state(spark, tmp_path):
+    count = 100_000
+    files = spark.range(0, count, 1, 1).selectExpr(
+        "string(id) AS id", "timestamp_seconds(1000 * id) AS released_at"
+    )
+    ids = [str(n) for n in range(count)]
+    job = backlog.OverdueReleases(spark, tmp_path / "job")
+    metadata = [(file_id, "a", "s3://b/a", "H&E", "Alder") for file_id in ids]
+    job.follow(Tables(spark, write_tables(tmp_path, imaging_level2=metadata)))
+
+    def batch(releases, now: int):
+        times = "timestamp(NULL) AS first_thumbnail_at", f"timestamp_seconds({now}) AS now"
+        return releases.selectExpr("*", *times)
+
+    week = 7 * 86_400
+    job.apply_batch(batch(files, week + 1), 0)
+    one = spark.createDataFrame(files.limit(1).toArrow())
+    scanned = rows_scanned(spark, lambda: job.apply_batch(batch(one, week + 2001), 1))
+    assert sorted(row.id for row in job.read().collect()) == ["0", "1", "2"]
+    assert scanned < 0.25 * 3 * count
