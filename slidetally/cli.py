@@ -9,19 +9,33 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slidetally.operators.backlog import ALL_PROVIDERS, PROVIDER_OPTIONS
+from slidetally.operators.backlog import ALL_PROVIDERS, PROVIDER_OPTIONS, counted_sheet
 from slidetally.operators.catalog import EXCLUDED_CENTERS, EXCLUDED_TYPES, IMAGE_COMPONENT, Catalog
 from slidetally.operators.manifest import append_records, compact_records
 from slidetally.operators.sampling import SAMPLE_SIZE
+from slidetally.plans.cycle import RECALL_SHEET_NAME, Turn, launch_waiting, write_recall_sheet
 from slidetally.plans.incremental import StoredBacklog
-from slidetally.plans.launcher import DEFAULT_SHEET, SheetRegister, launch_sheet
-from slidetally.plans.manifest import ingest_documents, merge_documents
+from slidetally.plans.launcher import (
+    DEFAULT_COMPUTE_ENV,
+    DEFAULT_REVISION,
+    DEFAULT_SHEET,
+    Launch,
+    SheetRegister,
+    launch_sheet,
+)
+from slidetally.plans.manifest import (
+    MANIFEST_NAME,
+    ingest_documents,
+    merge_documents,
+    publish_manifest,
+)
 from slidetally.plans.planning import IDS_PER_SHEET, write_sheet_batches
 from slidetally.plans.shortlist import ShortlistOptions, dry_run, run_shortlist
 from slidetally.queries import QUERIES
 from slidetally.session import open_session
 from slidetally.sources import sheets
 from slidetally.sources.files import read_documents
+from slidetally.sources.launch_log import LAUNCH_FOLDER
 from slidetally.sources.manifest import document_records, read_manifest, save_manifest
 from slidetally.sources.scratch import scratch_path
 from slidetally.sources.tables import RECORD_COLUMNS, SCHEMAS, Tables, read_catalog, read_table
@@ -72,10 +86,12 @@ def _fetched_records(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
-    if args.output:
-        result.write.save(args.output, args.output_format, header=True)
-    else:
+    if not args.output:
         result.show(truncate=False)
+    elif args.output_format.lower() == "csv":
+        sheets.sheet_writer(result).save(args.output)
+    else:
+        result.write.save(args.output, args.output_format)
 
 
 def _shortlist(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,7 +101,7 @@ def _shortlist(spark: SparkSession, args: argparse.Namespace) -> None:
         sample_size=args.sample_size,
         seed=args.seed,
         snapshot_dir=f"{args.output_dir}/manifest" if args.save_assets else None,
-        rows_per_file=args.rows_per_file,
+        rows_per_part=args.rows_per_part,
     )
     catalog, records = _catalog(spark, args), _records(spark, args)
     if args.documents:
@@ -97,12 +113,38 @@ def _shortlist(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _launch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Check a sheet, keep it under a run label, and write the renderer's parameter file."""
+    """Check a sheet, keep it under a run label, write its parameter file and log the launch."""
     if args.check_only:
         log.info("Valid, %d rows", sheets.validate_samplesheet(spark, args.samplesheet).row_count)
         return
-    launch = launch_sheet(spark, args.launch_dir, args.output_bucket, args.samplesheet, args.run_id)
-    log.info("Run %s has %d rows; see %s", launch.run_id, launch.row_count, launch.params_file)
+    settings = args.samplesheet, args.run_id, args.revision, args.compute_env
+    _announce(launch_sheet(spark, args.launch_dir, args.output_bucket, *settings))
+
+
+def _cycle(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the waiting files that no logged launch lists as a sheet, and launch that."""
+    waiting = counted_sheet(_catalog(spark, args), _records(spark, args))
+    turn = Turn(args.run_id, args.cloud_provider, args.revision, args.compute_env)
+    _announce(launch_waiting(waiting, args.output_dir, args.launch_dir, args.output_bucket, turn))
+
+
+def _announce(launch: Launch | None) -> None:
+    if launch:
+        log.info("Run %s has %d rows; see %s", launch.run_id, launch.row_count, launch.params_file)
+    else:
+        log.info("There is nothing to launch")
+
+
+def _recall(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a sheet that redoes the current assets of a bad revision of the renderer."""
+    tables = Tables(spark, args.tables)
+    write_recall_sheet(tables.submissions, tables.records, args.revision, args.sheet)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the stored records and the fetched documents as one plain JSON file."""
+    tables = Tables(spark, args.tables)
+    publish_manifest(tables.records, tables.documents, args.file)
 
 
 def _batches(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -139,15 +181,16 @@ def _register(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check a table of submitted sheets and store the valid ones under their run labels."""
     register = SheetRegister(spark, args.store)
     register.register(Tables(spark, args.tables).submissions)
-    _deliver(register.read().drop("content"), args)
+    _deliver(register.read(), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, audit, estimate or prediction on a folder of tables."""
     query = QUERIES[args.name]
-    if args.cutoff and "cutoff" not in inspect.signature(query).parameters:
-        raise ValueError(f"{args.name} takes no cutoff")
-    _deliver(query(spark, args.tables, **({"cutoff": args.cutoff} if args.cutoff else {})), args)
+    given = {name: getattr(args, name) for name in ("cutoff", "store") if getattr(args, name)}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise ValueError(f"{args.name} takes no {' or '.join(sorted(unknown))}")
+    _deliver(query(spark, args.tables, **given), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -191,8 +234,20 @@ def _document_arguments(add: Callable, required: bool = True) -> None:
     add("--documents-format", default="json", help="'json', 'table' or a Spark data source")
 
 
-def _result_arguments(add: Callable) -> None:
+def _launch_arguments(add: Callable) -> None:
+    add("--launch-dir", default=LAUNCH_FOLDER, help="folder for kept sheets, parameters and the log")
+    add("--output-bucket", default="outputs", help="folder under which the renderer is to write")
+    add("--run-id", help="the run label; without it, a new random one")
+    add("--revision", default=DEFAULT_REVISION, help="version of the renderer")
+    add("--compute-env", default=DEFAULT_COMPUTE_ENV, help="machines that it is to run on")
+
+
+def _table_arguments(add: Callable) -> None:
     add("--tables", required=True, help="folder with the input tables as <name>.parquet")
+
+
+def _result_arguments(add: Callable) -> None:
+    _table_arguments(add)
     add("--output", help="new folder for the whole result; without it the first rows are shown")
     add("--output-format", default="parquet", help="a Spark data source")
 
@@ -222,16 +277,24 @@ def _parser() -> argparse.ArgumentParser:
     add("--cloud-provider", choices=PROVIDER_OPTIONS, default=ALL_PROVIDERS, help="images to keep")
     add("--save-assets", action="store_true", help="save the manifest in <output-dir>/manifest")
     add("--seed", type=int, help="makes the random draws repeatable")
-    add("--rows-per-file", type=int, default=sheets.ROWS_PER_FILE, help="larger sheets get parts")
+    add("--rows-per-part", type=int, help="write sheets of this size and their list, not one file")
     add("--dry-run", action="store_true", help="only show the row counts of each stage")
 
-    add = command(_launch)
+    add = command(_launch, _launch_arguments)
     add("--samplesheet", default=DEFAULT_SHEET, help="the sheet to hand on")
-    add("--launch-dir", default="launches", help="folder for kept sheets and parameter files")
-    add("--output-bucket", default="outputs", help="folder under which the renderer is to write")
-    add("--run-id", help="run label, replacing an earlier launch with it; else a new random one")
     add("--check-only", action="store_true", help="write nothing")
 
+    add = command(_cycle, _catalog_arguments, _manifest_arguments, _launch_arguments)
+    add("--output-dir", default=sheets.SHEET_FOLDER, help="folder for the sheet")
+    add("--cloud-provider", choices=PROVIDER_OPTIONS, default=ALL_PROVIDERS, help="images to keep")
+
+    add = command(_recall, _table_arguments)
+    add("--revision", required=True, help="the version of the renderer whose work is to be redone")
+    add("--sheet", default=RECALL_SHEET_NAME, help="the CSV file to write")
+
+    add = command(_publish, _table_arguments)
+    add("--file", default=MANIFEST_NAME, help="the JSON file to write")
+
     add = command(_batches, _catalog_arguments, _manifest_arguments)
     add("--output-dir", required=True, help="folder for the batches")
     add("--ids-per-sheet", type=int, default=IDS_PER_SHEET, help="distinct ids in each sheet")
@@ -256,6 +319,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_query, _result_arguments)
     add("name", choices=QUERIES, metavar="NAME", help="one of %(choices)s")
     add("--cutoff", type=_instant, help="end of a model's training, or time of the earlier run")
+    add("--store", help="folder in which the files that the query writes are to stay")
 
     add = command(_stream, _result_arguments)
     add("name", choices=STREAMS)

@@ -28,11 +28,16 @@ def csv_lines(text: Column) -> Column:
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
     def if_closed(lines: Column) -> Column:
-        return F.when(~F.try_element_at(lines, F.lit(-1)).rlike(_LINE_WITH_OPEN_QUOTE), lines)
+        return F.when(~leaves_quote_open(F.try_element_at(lines, F.lit(-1))), lines)
 
     return let(F.regexp_extract_all(unmarked, F.lit(_LINE), 0), if_closed)
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line ends inside a quoted field."""
+    return line.contains('"') & line.rlike(_LINE_WITH_OPEN_QUOTE)
+
+
 def _raw_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 

@@ -5,49 +5,18 @@ value, and returns ``7`` and ``"7"`` alike. Each of these would let a damaged ma
 that the parser reached the end of a text, a marker is put there and looked for in the result.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slidetally.functions.evaluation import let
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_WHITE_SPACE = " \t\r\n"
-_END = "end-of-json-5c1e"
+# Drawn anew in every process, so that no input can hold it.
+_END = secrets.token_hex(8)
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
-_FIRST_CHARACTERS_OF_OTHER_TYPES = "-0123456789{[tf"
-
-
-def _followed_by(text: Column, marker: str, value_type: str) -> Column:
-    """Parse ``[text, marker]``. The marker comes second only if ``text`` is exactly one value."""
-    pair = F.concat(F.lit("["), text, F.lit(f",{marker}]"))
-    return F.from_json(F.when(F.is_valid_utf8(text), pair), f"array<{value_type}>", _STRICT)
-
-
-def is_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value, with optional white space. Never null."""
-    pair = _followed_by(text, f'"{_END}"', "string")
-    return F.slice(pair, 2, 2).eqNullSafe(F.array(F.lit(_END)))
-
-
-def opens_with(text: Column, bracket: str) -> Column:
-    """Whether ``bracket`` is the first character that is not white space."""
-    return F.regexp_extract(text, f"[^{_WHITE_SPACE}]", 0) == bracket
-
-
-def array_of_objects(text: Column) -> Column:
-    """The elements, as JSON text, of an array that holds only objects; null for any other text."""
-    # String elements come back decoded, so one that starts with a brace takes a second look.
-    no_lookalike = ~text.contains('"{') & ~text.contains('"\\u007')
-    as_structs = F.from_json(text, f"array<struct<`{_END}`:string>>", _STRICT)
-
-    def if_objects(pair: Column) -> Column:
-        whole = F.get(pair, 1).eqNullSafe(F.array(F.lit(_END)))
-        braced = F.forall(F.get(pair, 0), lambda element: element.startswith("{"))
-        no_strings = no_lookalike | F.forall(as_structs, lambda element: element.isNotNull())
-        return F.when(whole & braced & no_strings, pair[0])
-
-    return let(_followed_by(text, f'["{_END}"]', "array<string>"), if_objects)
+# Spark spells a number that overflows as "Infinity", with the quotes.
+_FIRST_CHARACTERS_OF_OTHER_TYPES = '-0123456789{[tf"'
 
 
 def parse_object(text: Column) -> Column:
@@ -97,3 +66,15 @@ def tagged_type(value: Column) -> Column:
         .when(first.isin("t", "f"), "boolean")
         .otherwise("number")
     )
+
+
+def nesting_until_brace(piece: Column) -> tuple[Column, Column]:
+    """Of text and then a closing brace: whether that is in a string, and the change of nesting."""
+    unquoted = F.regexp_replace(piece, r'(?s)"(?:[^"\\]++|\\.)*+"', "")
+    in_string, structure = unquoted.contains('"'), F.substring_index(unquoted, '"', 1)
+
+    def count(bracket: str) -> Column:
+        return F.octet_length(structure) - F.octet_length(F.replace(structure, F.lit(bracket)))
+
+    change = count("{") + count("[") - count("]") - (~in_string).cast("int")
+    return in_string, change

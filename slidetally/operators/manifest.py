@@ -12,16 +12,13 @@ from pyspark.sql import functions as F
 
 from slidetally.functions import json_text
 from slidetally.functions.evaluation import once
+from slidetally.functions.json_source import ACCEPTED, array_of_objects
 from slidetally.operators.skew import task_count
 
 # Manifest keys: the id of the image file, and the two assets made from it.
 ID_KEY = "synid"
 ASSETS = ("thumbnail", "minerva")
 
-ACCEPTED = "accepted"
-
-_HUGE_DOCUMENT_BYTES = 4 * 2**20
-
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add each record's ``fields``, its ``synid`` if that is a string, and the ``has_`` flags."""
@@ -149,17 +146,9 @@ def check_documents(documents: DataFrame) -> DataFrame:
     Only one JSON array that holds nothing but objects is accepted. Taking anything else for an
     empty manifest would queue the whole catalog again.
     """
-    body, elements = F.col("body"), F.col("elements")
-    status = (
-        F.when(body.isNull(), "not_found")
-        .when(elements.isNotNull(), ACCEPTED)
-        .when(~json_text.is_json(body), "bad_json")
-        .when(~json_text.opens_with(body, "["), "not_array")
-        .otherwise("bad_element")
-    )
-    objects = json_text.array_of_objects(body)
-    checked = documents.withColumn("elements", once(objects)).withColumn("status", once(status))
-    return checked.withColumn("body", F.when(elements.isNull(), body))
+    split = documents.withColumn("_split", once(array_of_objects(F.col("body"))))
+    checked = split.select(*documents.columns, "_split.elements", "_split.status")
+    return checked.withColumn("body", F.when(F.isnull("elements"), F.col("body")))
 
 
 def split_documents(documents: DataFrame) -> DataFrame:
@@ -189,12 +178,11 @@ def document_summaries(documents: DataFrame, key: str) -> DataFrame:
     def count(condition: Column) -> Column:
         return F.when(F.col("status") == ACCEPTED, F.count_if(condition))
 
-    # One task must split a document, but all tasks parse the records of a huge one.
-    huge = (F.octet_length("body") > _HUGE_DOCUMENT_BYTES).eqNullSafe(True)
-    shared_out = split_documents(documents.where(huge)).repartition(task_count(documents))
+    # One task must split a document, but all tasks parse its records.
+    records = split_documents(documents).repartition(task_count(documents))
     identified = F.col("synid") != ""
     return (
-        parse_records(split_documents(documents.where(~huge)).union(shared_out))
+        parse_records(records)
         .groupBy(key, "status")
         .agg(
             count(F.isnotnull("record")).alias("records"),

@@ -137,3 +137,34 @@ def key_profile(records: DataFrame) -> DataFrame:
             F.max("record_pos").alias("last_pos"),
         )
     )
+
+
+def stale_assets(catalog: Catalog, records: DataFrame) -> DataFrame:
+    """The assets that were last rendered before their file was pointed at its current image.
+
+    Of the dated metadata rows with a proper path, the newest names the ``image``, and the newest
+    earlier one with another path the ``previous_image``; ties go to the least path. The image
+    ``changed_at`` its first row after that one.
+    """
+    located = catalog.metadata().where(F.col("image").contains("://") & F.isnotnull("updated_at"))
+    history = located.select("id", F.col("image").alias("path"), "updated_at")
+    newest_first = F.struct(-F.unix_micros("updated_at"), "path")
+
+    def newest(name: str) -> list[Column]:
+        return [F.min_by("path", newest_first).alias(name), F.max("updated_at").alias("since")]
+
+    moved = history.groupBy("id").agg(*newest("image"), F.expr("min(path) < max(path) AS moved"))
+    moved = moved.where("moved").join(catalog.released_files(), "id", "left_semi")
+    earlier = lookup_join(history, moved, "id").where("updated_at < since AND path != image")
+    moves = earlier.groupBy("id", "image").agg(*newest("previous_image"))
+    later = lookup_join(history, moves, "id").where("updated_at > since AND path = image")
+    changes = later.groupBy("id", "image", "previous_image").agg(
+        F.min("updated_at").alias("changed_at")
+    )
+
+    last_times = [F.max(F.when(F.col(f"has_{a}"), F.col("rendered_at"))).alias(a) for a in ASSETS]
+    rendered = asset_presence(records, *last_times).withColumnRenamed("synid", "id")
+    each_asset = per_asset(lambda asset: [F.col(asset).alias("last_rendered_at")])
+    assets = changes.join(rendered, "id").select(*changes.columns, each_asset)
+    stale = assets.where("last_rendered_at < changed_at")
+    return stale.select("id", "asset", "image", "previous_image", "changed_at", "last_rendered_at")

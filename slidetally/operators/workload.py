@@ -13,7 +13,7 @@ from slidetally.operators.backlog import NEED_FLAGS, counted_backlog, waiting_fi
 from slidetally.operators.catalog import Catalog, first_release
 from slidetally.operators.ordering import number_rows
 from slidetally.operators.report import rows_where
-from slidetally.operators.skew import COPIES, copies_of, lookup_join
+from slidetally.operators.skew import COPIES, lookup_join
 
 NO_PROVIDER = "none"
 
@@ -80,15 +80,12 @@ def balanced_launches(catalog: Catalog, records: DataFrame, launches: int = 16)
 def assign_sheets(sheet: DataFrame, ids_per_sheet: int) -> DataFrame:
     """Cut sheet rows into batches of so many ids, in descending order, for each provider.
 
-    Adds ``provider``, ``sheet_no`` from 1, and ``sheet_rows``, the size of the row's batch.
+    Adds ``provider`` and ``sheet_no``, from 1.
     """
     if ids_per_sheet < 1:
         raise ValueError(f"The number of ids per sheet must be positive: {ids_per_sheet}")
     rows = sheet.withColumn("provider", F.coalesce("cloud_provider", F.lit(NO_PROVIDER)))
-    files = rows.groupBy("provider", "id").agg(F.sum(copies_of(rows)).alias("id_rows"))
-    assigned = (
-        number_rows(files, [F.desc("id")], "place", groups=["provider"])
-        .withColumn("sheet_no", F.expr(f"(place - 1) div {ids_per_sheet} + 1"))
-        .withColumn("sheet_rows", F.sum("id_rows").over(Window.partitionBy("provider", "sheet_no")))
-    )
-    return lookup_join(rows, assigned.drop("place", "id_rows"), ["provider", "id"])
+    files = rows.select("provider", "id").distinct()
+    placed = number_rows(files, [F.desc("id")], "place", groups=["provider"])
+    assigned = placed.withColumn("sheet_no", F.expr(f"(place - 1) div {ids_per_sheet} + 1"))
+    return lookup_join(rows, assigned.drop("place"), ["provider", "id"])

@@ -18,7 +18,9 @@ def catalog_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Assay types and centers spelled in several ways, which split reports and escape rules."""
-    return catalog_audits.spelling_variants(Tables(spark, folder).imaging)
+    catalog = Tables(spark, folder).catalog
+    exclusions = catalog.excluded_types, catalog.excluded_centers
+    return catalog_audits.spelling_variants(catalog.imaging, *exclusions)
 
 
 def image_path_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +41,12 @@ def hollow_assets(spark: SparkSession, folder: str) -> DataFrame:
     return manifest_audits.hollow_assets(tables.catalog, tables.records)
 
 
+def stale_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Assets that show a file's previous image, yet count as done and are never queued again."""
+    tables = Tables(spark, folder)
+    return manifest_audits.stale_assets(tables.catalog, tables.records)
+
+
 def near_miss_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Waiting files whose missing asset seems to exist under a sloppily written id."""
     tables = Tables(spark, folder)

@@ -5,31 +5,33 @@ the stored sheet, and ``outdir``, the folder for its results.
 """
 
 import json
+import re
 import secrets
 import string
+from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slidetally.operators.backlog import counted_sheet, filter_provider
-from slidetally.operators.report import stage_counts
+from slidetally.operators.backlog import PROVIDER_OPTIONS, counted_sheet, filter_provider
 from slidetally.operators.sheets import NOT_FOUND, VALID, check_sheets, sheet_rows
 from slidetally.session import side_by_side
-from slidetally.sources import sheets
-from slidetally.sources.files import Location, local_rows, publish_file, publish_text
+from slidetally.sources import files, sheets
+from slidetally.sources.launch_log import DATASET_PREFIX, LaunchLog
 from slidetally.sources.merge_table import MergeTable, latest_per
 from slidetally.sources.scratch import materialized, scratch_path
 from slidetally.sources.tables import Tables
 
-# How a launch is named: a label of four letters and digits, and the prefixes that turn it into the
-# name of the stored sheet and of the output folder.
+# How a launch is named: a label of four letters and digits, and the prefix that turns it into the
+# name of the output folder.
 RUN_ID_LENGTH = 4
-DATASET_PREFIX = "samplesheet_"
 OUTDIR_PREFIX = "run_"
 
 DEFAULT_SHEET = f"{sheets.SHEET_FOLDER}/{sheets.SHEET_NAME}"
+DEFAULT_REVISION = "main"
+DEFAULT_COMPUTE_ENV = "default"
 
 
 class Launch(NamedTuple):
@@ -49,87 +51,81 @@ def launch_sheet(
     output_bucket: str,
     sheet: str = DEFAULT_SHEET,
     run_id: str | None = None,
+    revision: str = DEFAULT_REVISION,
+    compute_env: str = DEFAULT_COMPUTE_ENV,
 ) -> Launch:
-    """Check one sheet and, only if it is valid, keep it and write its parameter file.
+    """Check one sheet and, only if it is valid, keep it, write its parameters and log the launch.
 
-    The launch reads a copy in ``launch_dir``, since the next shortlist replaces the original. The
-    parts of a large sheet never change and are read where they lie.
+    The launch reads an exact copy in ``launch_dir``, since the next shortlist replaces the
+    original. Launching a ``run_id`` again, as after a stop, replaces that launch.
     """
+    if run_id is not None and not re.fullmatch(r"[\w-]+", run_id, re.ASCII):
+        raise ValueError(f"A run label may hold only letters, digits, _ and -: {run_id!r}")
     summary = sheets.validate_samplesheet(spark, sheet)
-    launch_dir = Location(spark, launch_dir).absolute()
-    run_id = run_id or _unused_run_id(spark, launch_dir)
-    data = Location(spark, sheets.sheet_data_path(spark, sheet))
-    stored = data.absolute()
-    if data.is_file():
-        stored = f"{launch_dir}/{DATASET_PREFIX}{run_id}.csv"
-        # The text writer adds the final line break again.
-        text = spark.read.text(data.uri, wholetext=True)
-        publish_file(spark, stored, text.select(F.regexp_replace("value", r"\n\z", "")).write.text)
-
-    outdir = f"{output_bucket}/{OUTDIR_PREFIX}{run_id}"
+    log = LaunchLog(spark, launch_dir)
+    run_id = run_id or _unused_run_id(log)
+    stored, outdir = log.sheet_file(run_id), f"{output_bucket}/{OUTDIR_PREFIX}{run_id}"
+    files.publish_copy(spark, stored, sheet)
     params = f"input: {json.dumps(stored)}\noutdir: {json.dumps(outdir)}\n"
-    params_file = _params_file(launch_dir, run_id)
-    publish_text(spark, params_file, params)
-    return Launch(run_id, stored, outdir, params_file, *summary)
-
-
-def _params_file(launch_dir: str, run_id: str) -> str:
-    return f"{launch_dir}/params_{run_id}.yaml"
+    files.publish_text(spark, log.params_file(run_id), params)
+    log.add(
+        run_id,
+        datetime.now(UTC),
+        sheet_path=str(sheet),
+        output_bucket=str(output_bucket),
+        revision=revision,
+        compute_env=compute_env,
+    )
+    return Launch(run_id, stored, outdir, log.params_file(run_id), *summary)
 
 
-def _unused_run_id(spark: SparkSession, launch_dir: str) -> str:
+def _unused_run_id(log: LaunchLog) -> str:
     symbols = string.ascii_letters + string.digits
     while True:
         run_id = "".join(secrets.choice(symbols) for _ in range(RUN_ID_LENGTH))
-        if not Location(spark, _params_file(launch_dir, run_id)).exists():
+        if not log.has(run_id):
             return run_id
 
 
 class SheetRegister:
-    """The launcher's work for a whole table of submissions, kept in tables under ``path``.
+    """The launcher's work for a whole table of submissions, kept under ``path``.
 
-    Each run label holds the text of its newest valid sheet, by ``submitted_at`` and then
-    ``submission_id``. Registering the same submissions again changes nothing.
+    The executors store every valid sheet as a file. The ``input`` of each run label is the file of
+    its newest one, by ``submitted_at`` and then ``submission_id``. Registering the same submissions
+    again changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.sheets = MergeTable(
+        self._files = files.Location(spark, f"{path}/files").absolute()
+        self.launches = MergeTable(
             spark,
-            f"{path}/sheets",
-            "dataset_name string, run_id string, submission_id bigint, submitted_at timestamp, "
-            "input string, outdir string, revision string, compute_env string, "
-            "row_count bigint, content string",
-            latest_per("dataset_name", "submitted_at", "submission_id"),
-        )
-        self.accepted = MergeTable(
-            spark,
-            f"{path}/accepted",
-            "run_id string, submission_id bigint",
-            lambda rows: rows.distinct(),
+            f"{path}/launches",
+            "submission_id bigint, dataset_name string, run_id string, submitted_at timestamp, "
+            "input string, outdir string, revision string, compute_env string, row_count bigint",
+            latest_per("submission_id", "submitted_at", "input"),
         )
 
     def register(self, submissions: DataFrame) -> None:
         """Store the valid submissions. Invalid ones store and replace nothing."""
         name = F.concat(F.lit(DATASET_PREFIX), "run_id")
+        # The digest keeps sheets apart whose labels collide, or differ only in case.
+        readable = F.left(F.regexp_replace(name, r"[^\w-]", "_"), F.lit(64))
+        file_name = F.concat_ws(".", readable, F.md5("content"), F.lit("csv"))
         parameters = {
             "dataset_name": name,
-            "input": F.concat(F.lit(f"{self.sheets.folder.path}#"), name),
+            "input": files.written_as_file(self._files, file_name, F.col("content")),
             "outdir": F.concat("output_bucket", F.lit(f"/{OUTDIR_PREFIX}"), "run_id"),
         }
         valid = check_sheets(submissions).where(F.col("status") == VALID)
-        with materialized(valid.withColumns(parameters), "valid-sheets") as launches:
-            merges = [partial(table.merge, launches) for table in (self.accepted, self.sheets)]
-            side_by_side(submissions.sparkSession, *merges)
+        self.launches.merge(valid.withColumns(parameters))
 
     def read(self) -> DataFrame:
         """One row per run label, with the number of valid sheets that its sheet ``replaced``."""
-        others = self.accepted.read().groupBy("run_id").agg((F.count("*") - 1).alias("replaced"))
-        return self.sheets.read().join(others, "run_id")
-
-    def stored_sheet(self, locator: str) -> DataFrame:
-        """The row, with its ``content``, that a recorded ``input`` parameter points to."""
-        name = locator.removeprefix(f"{self.sheets.folder.path}#")
-        return self.sheets.read().where(F.col("dataset_name") == name)
+        launches = self.launches.read()
+        newest = F.max_by(F.struct(*launches.columns), F.struct("submitted_at", "submission_id"))
+        replaced = (F.count("*") - 1).alias("replaced")
+        by_name = launches.groupBy("dataset_name").agg(newest.alias("newest"), replaced)
+        return by_name.select("newest.*", "replaced")
 
 
 def launch_validate_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,9 +153,9 @@ def shortlist_to_launch(spark: SparkSession, folder: str) -> DataFrame:
     """Write a sheet for each provider option and pass it through the launcher."""
     tables = Tables(spark, folder)
 
-    def write_and_launch(waiting: DataFrame, provider: str, kept: int) -> tuple:
+    def write_and_launch(waiting: DataFrame, provider: str) -> tuple:
         out_dir = scratch_path(spark, f"launch-{provider}")
-        sheets.write_samplesheet(filter_provider(waiting, provider), out_dir, kept)
+        sheets.write_samplesheet(filter_provider(waiting, provider), out_dir)
         try:
             launch = launch_sheet(
                 spark, f"{out_dir}/launches", f"{out_dir}/outputs", f"{out_dir}/{sheets.SHEET_NAME}"
@@ -169,7 +165,7 @@ def shortlist_to_launch(spark: SparkSession, folder: str) -> DataFrame:
         return provider, VALID, launch.header, launch.row_count
 
     with materialized(counted_sheet(tables.catalog, tables.records), "backlog") as waiting:
-        options = stage_counts(waiting).select("provider_option", "kept").collect()
-        outcomes = side_by_side(spark, *[partial(write_and_launch, waiting, *o) for o in options])
+        steps = [partial(write_and_launch, waiting, provider) for provider in PROVIDER_OPTIONS]
+        outcomes = side_by_side(spark, *steps)
     schema = "provider_option string, status string, header string, row_count bigint"
-    return local_rows(spark, outcomes, schema)
+    return files.local_rows(spark, outcomes, schema)

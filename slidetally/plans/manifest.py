@@ -1,4 +1,4 @@
-"""Jobs that check, ingest, save, merge and compact the manifest."""
+"""Jobs that check, ingest, save, publish, merge and compact the manifest."""
 
 import logging
 from typing import NamedTuple
@@ -10,15 +10,24 @@ from slidetally.operators import manifest
 from slidetally.operators.manifest import ASSETS
 from slidetally.operators.ordering import number_in_order
 from slidetally.session import side_by_side
-from slidetally.sources.manifest import read_saved_manifest, save_manifest, write_manifest_snapshot
+from slidetally.sources.files import with_fixed_blocks
+from slidetally.sources.manifest import (
+    read_manifest,
+    read_saved_manifest,
+    save_manifest,
+    write_manifest_file,
+    write_manifest_snapshot,
+)
 from slidetally.sources.merge_table import MergeTable, latest_per
-from slidetally.sources.scratch import scratch_path, store_table
+from slidetally.sources.scratch import materialized, scratch_path, store_table
+from slidetally.sources.sheets import write_csv_file
 from slidetally.sources.tables import Tables
 from slidetally.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
-_NAMED_IN_LOG = 5
+MANIFEST_NAME = "manifest.json"
+REJECTED_NAME = "rejected.csv"
 
 
 class IngestedDocuments(NamedTuple):
@@ -38,12 +47,41 @@ def ingest_documents(documents: DataFrame, out_dir: str) -> IngestedDocuments:
         stored = store_table(manifest.split_documents(documents), path, partition_by="status")
     log.info("Stored the records of the documents in %s", path)
     rejected = manifest.rejected_documents(stored)
-    if examples := rejected.select("uri", "status").take(_NAMED_IN_LOG):
-        names = ", ".join(f"{uri} ({status})" for uri, status in examples)
-        log.warning("Rejected documents are listed in %s, among them %s", path, names)
+    _report_rejected(rejected.drop("body"), f"{out_dir}/{REJECTED_NAME}")
     return IngestedDocuments(manifest.accepted_records(stored), rejected)
 
 
+def _report_rejected(rejected: DataFrame, path: str) -> None:
+    """Replace the list at ``path`` by all ``rejected`` rows, and log their number per reason."""
+    per_reason = rejected.groupBy("status").agg(F.count("*"), F.max("uri"))
+    _, counts = side_by_side(
+        rejected.sparkSession, lambda: write_csv_file(rejected, path), per_reason.collect
+    )
+    for status, count, example in sorted(counts):
+        log.warning("Rejected %d like %s (%s); %s lists all", count, example, status, path)
+
+
+def publish_manifest(records: DataFrame, documents: DataFrame, path: str) -> None:
+    """Replace the file ``path`` by one JSON array of the stored and then the fetched records.
+
+    Documents follow each other by ``published_at``, nulls first, and ``file_id``. Rejected ones,
+    and records that are no JSON objects, are listed with their reasons in a CSV file beside it.
+    """
+    stored = manifest.parse_records(records).select(
+        F.lit("asset_records").alias("uri"),
+        F.col("record_pos").alias("record_no"),
+        F.when(F.isnull("fields"), "not_object").otherwise(manifest.ACCEPTED).alias("status"),
+        "record",
+    )
+    fetched = manifest.split_documents(documents).drop("body")
+    with materialized(fetched.unionByName(stored, allowMissingColumns=True), "sources") as checked:
+        accepted = F.col("status") == manifest.ACCEPTED
+        _report_rejected(checked.where(~accepted).drop("record"), f"{path}.{REJECTED_NAME}")
+        rank = F.struct(F.isnotnull("file_id"), "published_at", "file_id", "record_no")
+        objects = checked.where(accepted & F.isnotnull("record"))
+        write_manifest_file(objects.select(rank.alias("record_pos"), "record"), path)
+
+
 class AssetLookup(MergeTable):
     """A stored lookup from file id to both URIs, in which the last record wins as a whole.
 
@@ -60,10 +98,10 @@ class AssetLookup(MergeTable):
         rank = [F.isnotnull("file_id"), "published_at", "file_id", "position"]
         super().__init__(spark, path, schema, latest_per("synid", *rank))
 
-    def merge_stored(self, records: DataFrame, batch_no: int | None = None) -> None:
+    def merge_stored(self, records: DataFrame) -> None:
         """Merge manifest records (``record_pos``, ``record``)."""
         position = F.col("record_pos").alias("position")
-        self._merge_records(records.select(position, "record"), batch_no)
+        self._merge_records(records.select(position, "record"))
 
     def merge_fetched(self, records: DataFrame, batch_no: int | None = None) -> None:
         """Merge the records of accepted documents."""
@@ -76,19 +114,18 @@ class AssetLookup(MergeTable):
 
 
 def merge_documents(records: DataFrame, documents: DataFrame, store: str) -> DataFrame:
-    """Upsert the accepted documents into the lookup in ``store``, which starts from ``records``.
+    """Upsert ``records`` and the accepted documents into the lookup in ``store``.
 
-    Returns the merged lookup, with the ``outcome`` of this merge for each row.
+    Returns the merged lookup. Each row's ``outcome`` compares it with what ``records`` alone give.
     """
     lookup = AssetLookup(records.sparkSession, f"{store}/lookup")
     _, ingested = side_by_side(
         records.sparkSession,
-        lambda: lookup.merge_stored(records, batch_no=0),
+        lambda: lookup.merge_stored(records),
         lambda: ingest_documents(documents, f"{store}/documents"),
     )
-    before = lookup.read()
     lookup.merge_fetched(ingested.records)
-    return _with_outcome(before, lookup.read())
+    return _with_outcome(manifest.latest_asset_uris(records), lookup.read())
 
 
 def _with_outcome(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -107,14 +144,20 @@ def _texts() -> list[Column]:
     return [manifest.asset_text(asset).alias(asset) for asset in ASSETS]
 
 
+def _key_count() -> Column:
+    keys = F.array_size(F.array_distinct(F.map_keys("fields")))
+    return F.coalesce(keys, F.lit(0)).alias("key_count")
+
+
 def manifest_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """For each fetched document, whether a run may use it and how many records it holds."""
     return manifest.document_summaries(Tables(spark, folder).documents, "file_id")
 
 
-def manifest_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def manifest_ingest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store the records of the usable documents in order, telling absent keys from null ones."""
-    ingested = ingest_documents(Tables(spark, folder).documents, scratch_path(spark, "ingest"))
+    documents = Tables(spark, folder).documents
+    ingested = ingest_documents(documents, store or scratch_path(spark, "ingest"))
     return manifest.parse_records(ingested.records).select(
         "file_id", "record_no", "synid", *_texts(), "has_thumbnail", "has_minerva"
     )
@@ -134,15 +177,21 @@ def manifest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
             .otherwise("set")
         )
 
-    key_count = F.coalesce(F.array_size(F.array_distinct(F.map_keys("fields"))), F.lit(0))
-    described = manifest.parse_records(read_saved_manifest(spark, out_dir)).select(
-        "record_pos.block",
-        "synid",
-        *[state(asset).alias(f"{asset}_state") for asset in ASSETS],
-        key_count.alias("key_count"),
+    saved = with_fixed_blocks(read_saved_manifest(spark, out_dir))
+    place = F.col("record_pos.block"), F.col("record_pos.line")
+    numbered = manifest.parse_records(number_in_order(saved, *place, "record_no"))
+    states = [state(asset).alias(f"{asset}_state") for asset in ASSETS]
+    return numbered.select("record_no", "synid", *states, _key_count())
+
+
+def manifest_publish(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Publish the stored and the fetched records as one plain JSON file, and read that back."""
+    tables = Tables(spark, folder)
+    path = f"{store or scratch_path(spark, 'published')}/{MANIFEST_NAME}"
+    publish_manifest(tables.records, tables.documents, path)
+    return manifest.parse_records(read_manifest(spark, path)).select(
+        "record_pos.record_no", "synid", *_texts(), "has_thumbnail", "has_minerva", _key_count()
     )
-    numbered = number_in_order(described, F.col("block"), "record_no")
-    return numbered.select("record_no", *described.columns[1:])
 
 
 def manifest_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,10 +209,10 @@ def latest_asset_uris(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.latest_asset_uris(Tables(spark, folder).records)
 
 
-def manifest_merge(spark: SparkSession, folder: str) -> DataFrame:
+def manifest_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store the lookup of URIs, upsert the fetched documents, and tell what that changed."""
     tables = Tables(spark, folder)
-    return merge_documents(tables.records, tables.documents, scratch_path(spark, "merge"))
+    return merge_documents(tables.records, tables.documents, store or scratch_path(spark, "merge"))
 
 
 def manifest_compaction(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,10 @@ from slidetally.operators import aliases, backlog, launches, workload
 from slidetally.operators.catalog import Catalog, project_candidates
 from slidetally.operators.sampling import stratified_sample
 from slidetally.operators.sheets import VALID, split_sheets
-from slidetally.operators.skew import with_tie_breaker
+from slidetally.operators.skew import count_copies, repeat_in_place
+from slidetally.sources.files import literal_path
 from slidetally.sources.scratch import materialize, materialized, scratch_path
-from slidetally.sources.sheets import ROWS_PER_FILE, InvalidSheet, sheet_writer
+from slidetally.sources.sheets import InvalidSheet, publish_sheet_list, sheet_writer
 from slidetally.sources.tables import Tables
 from slidetally.sources.versions import VersionedFolder
 
@@ -25,48 +26,35 @@ _BATCH_FILE = r"/provider=(\w+)/sheet_no=(\d+)/[^/]+$"
 
 
 def write_sheet_batches(
-    catalog: Catalog,
-    records: DataFrame,
-    out_dir: str,
-    ids_per_sheet: int = IDS_PER_SHEET,
-    rows_per_file: int = ROWS_PER_FILE,
+    catalog: Catalog, records: DataFrame, out_dir: str, ids_per_sheet: int = IDS_PER_SHEET
 ) -> DataFrame:
     """Publish the backlog as batches in place of earlier ones, and describe each as read back.
 
-    A batch is the sorted sheet in ``provider=<name>/sheet_no=<n>`` of the folder's current version.
-    It is one file, unless repeats swell it beyond ``rows_per_file``. Nothing is published unless
-    every file passes the launcher's check.
+    A batch is always one sorted sheet, in ``provider=<name>/sheet_no=<n>`` of the folder's current
+    version. The list ``sheets.txt`` in ``out_dir`` names exactly the current ones. Nothing is
+    published unless every sheet passes the launcher's check.
     """
     spark = records.sparkSession
     with (
-        materialized(backlog.counted_sheet(catalog, records), "backlog") as waiting,
+        materialized(count_copies(backlog.counted_sheet(catalog, records)), "backlog") as waiting,
         VersionedFolder(spark, out_dir).publish() as path,
     ):
-        rows = _in_file_order(workload.assign_sheets(waiting, ids_per_sheet), rows_per_file)
-        sheet_writer(rows).save(path, partitionBy=_BATCH, maxRecordsPerFile=rows_per_file)
+        # Repeats travel as counts, and are spelled out only as their file is being written.
+        assigned = workload.assign_sheets(waiting, ids_per_sheet).repartition(*_BATCH)
+        rows = repeat_in_place(assigned).sortWithinPartitions(*_BATCH, F.desc("id"))
+        sheet_writer(rows).save(path, partitionBy=_BATCH)
         batches = materialize(_describe_batches(spark, path), "batches")
         if failed := batches.where("NOT valid").first():
             raise InvalidSheet(f"Batch {failed.sheet_no} for {failed.provider} fails the check")
-    log.info("Wrote the batches to %s", path)
+    log.info("Wrote the batches that %s lists", publish_sheet_list(spark, out_dir, path))
     return batches.drop("valid")
 
 
-def _in_file_order(assigned: DataFrame, rows_per_file: int) -> DataFrame:
-    swollen = F.col("sheet_rows") > rows_per_file
-    within_swollen = [F.when(swollen, F.col("id")).desc(), F.when(swollen, F.col("_tie"))]
-    return (
-        with_tie_breaker(assigned, "_tie")
-        .repartitionByRange(*_BATCH, *within_swollen)
-        .drop("sheet_rows", "_tie")
-        .sortWithinPartitions(*_BATCH, F.desc("id"))
-    )
-
-
 def _describe_batches(spark: SparkSession, path: str) -> DataFrame:
     def folder_value(group: int) -> Column:
         return F.regexp_extract("_metadata.file_path", _BATCH_FILE, group)
 
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+    files = spark.read.text(literal_path(path), wholetext=True, recursiveFileLookup=True).select(
         folder_value(1).alias("provider"),
         folder_value(2).cast("long").alias("sheet_no"),
         F.col("value").alias("content"),

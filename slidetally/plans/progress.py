@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slidetally.operators import launches, progress
+from slidetally.operators import launches, progress, revisions
 from slidetally.sources.tables import Tables
 
 EARLIER_RUN = datetime(2025, 7, 1, tzinfo=UTC)
@@ -46,3 +46,9 @@ def launch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """For each launch, how many of the files on its sheet got their assets."""
     tables = Tables(spark, folder)
     return launches.launch_outcomes(tables.submissions, tables.records)
+
+
+def renderer_revision_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure rate and render time by revision and machines, beside those of like files."""
+    tables = Tables(spark, folder)
+    return revisions.compare_revisions(tables.submissions, tables.records, tables.imaging)

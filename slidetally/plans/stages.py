@@ -11,12 +11,14 @@ from slidetally.sources.tables import Tables
 
 def image_releases(spark: SparkSession, folder: str) -> DataFrame:
     """The releases of image files, as opposed to other kinds of file."""
-    return catalog.filter_component(Tables(spark, folder).read("entities"))
+    rules = Tables(spark, folder).catalog
+    return catalog.filter_component(rules.entities, rules.component)
 
 
 def qualifying_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """The metadata rows whose assay type and center are neither excluded nor missing."""
-    return catalog.exclude_imaging(Tables(spark, folder).imaging)
+    rules = Tables(spark, folder).catalog
+    return catalog.exclude_imaging(rules.imaging, rules.excluded_types, rules.excluded_centers)
 
 
 def released_image_catalog(spark: SparkSession, folder: str) -> DataFrame:

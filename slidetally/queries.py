@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from slidetally.plans import (
     audits,
+    cycle,
     estimates,
     incremental,
     launcher,
@@ -23,6 +24,7 @@ _MODULES = (
     shortlist,
     stages,
     launcher,
+    cycle,
     manifest,
     planning,
     incremental,

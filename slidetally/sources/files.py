@@ -1,15 +1,20 @@
 """Files on any storage that the session can reach: HDFS, an object store or a local disk."""
 
 import posixpath
+import re
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# In the name of a part file: the number of its task, and its number among that task's files.
+_COUNTERS = (r"^part-(\d+)-", r"[-.]c(\d+)\.[a-z0-9.]+$")
+
 
 class Location:
     """One path, for the few operations on names and markers that DataFrames do not offer."""
@@ -38,19 +43,12 @@ class Location:
         """The sorted paths that match this glob pattern."""
         return sorted(entry.getPath().toString() for entry in self._fs.globStatus(self._path) or ())
 
-    def file_sizes(self) -> dict[str, int]:
-        """The size of each visible file in or below this path, folder or glob pattern."""
-        sizes, entries = {}, list(self._fs.globStatus(self._path) or ())
-        while entries:
-            entry = entries.pop()
-            path = entry.getPath()
-            if path.getName().startswith(("_", ".")):
-                continue
-            if entry.isFile():
-                sizes[path.toString()] = entry.getLen()
-            else:
-                entries.extend(self._fs.listStatus(path))
-        return sizes
+    def has_match(self) -> bool:
+        return bool(self._fs.globStatus(self._path))
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def head(self, size: int) -> str:
         """The text in the first ``size`` bytes."""
@@ -68,6 +66,19 @@ class Location:
         finally:
             stream.close()
 
+    def write_copies(self, sources: Sequence[str]) -> None:
+        """Create this file from the bytes of ``sources``, which stream through a fixed buffer."""
+        output = self._fs.create(self._path, False)
+        try:
+            for source in (Location(self._spark, uri) for uri in sources):
+                stream = source._fs.open(source._path)
+                try:
+                    stream.transferTo(output)
+                finally:
+                    stream.close()
+        finally:
+            output.close()
+
     def publish_as(self, uri: str) -> None:
         """Give this finished file its final name, so that no reader sees it half written."""
         target = Location(self._spark, uri)
@@ -106,19 +117,93 @@ class OwnFolder(Location):
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
 
+    def join_files(self, files: Sequence[str]) -> Location:
+        """One file from ``files``, which lie together below this folder and may be used up.
 
-def publish_file(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Let ``write`` put one file in the new folder it is given, then make that file ``path``."""
-    staging = posixpath.join(posixpath.dirname(path), f"_staging-{uuid4().hex}")
-    with OwnFolder(spark, staging):
-        write(f"{staging}/out")
-        (finished,) = Location(spark, f"{staging}/out").file_sizes()
-        Location(spark, finished).publish_as(path)
+        HDFS links their blocks without moving any data. Elsewhere the bytes are copied.
+        """
+        first, *others = (Location(self._spark, uri) for uri in files)
+        if not others:
+            return first
+        if self._fs.getUri().getScheme() != "hdfs":
+            joined = Location(self._spark, f"{self.uri}/joined")
+            joined.write_copies(files)
+            return joined
+        paths = self._spark.sparkContext._gateway.new_array(self._hadoop.Path, len(others))
+        paths[:] = [other._path for other in others]
+        self._fs.concat(first._path, paths)
+        return first
+
+
+def _staging_beside(spark: SparkSession, path: str) -> OwnFolder:
+    return OwnFolder(spark, posixpath.join(posixpath.dirname(path), f"_staging-{uuid4().hex}"))
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a short text the content of the file ``path``, all at once."""
-    publish_file(spark, path, lambda folder: Location(spark, f"{folder}/text").write_text(text))
+    with _staging_beside(spark, path) as staging:
+        file = Location(spark, f"{staging.uri}/text")
+        file.write_text(text)
+        file.publish_as(path)
+
+
+def publish_copy(spark: SparkSession, path: str, source: str) -> None:
+    """Make the bytes of the file ``source`` the content of the file ``path``, all at once."""
+    with _staging_beside(spark, path) as staging:
+        file = Location(spark, f"{staging.uri}/copy")
+        file.write_copies([source])
+        file.publish_as(path)
+
+
+def publish_joined(
+    spark: SparkSession, path: str, write: Callable[[str], None], head: str = "", tail: str = ""
+) -> None:
+    """Make one file ``path``, all at once, of ``head``, what ``write`` puts in a folder, and ``tail``.
+
+    Spark computes, sorts and formats the parts in parallel, and they are joined in their order.
+    """
+    with _staging_beside(spark, path) as staging:
+        folder = f"{staging.uri}/parts"
+        write(folder)
+        files = [f"{folder}/head", *part_files(spark, folder), f"{folder}/tail"]
+        for file, text in ((files[0], head), (files[-1], tail)):
+            Location(spark, file).write_text(text)
+        filled = [file for file in files if Location(spark, file).size()]
+        staging.join_files(filled or files[:1]).publish_as(path)
+
+
+def written_as_file(folder: str, name: Column, text: Column) -> Column:
+    """Have the executors write each row's ``text`` unchanged to a file, and give that file's path.
+
+    ``folder`` is absolute, on storage that PyArrow reaches. A name must always come with the same
+    text, so that a task which is run again only repeats itself.
+    """
+    scheme, authority, root = re.fullmatch(r"(\w+):(//[^/]*)?(.*)", folder, re.DOTALL).groups("//")
+    storage = f"{'s3' if scheme == 's3a' else scheme}:{authority}/"
+
+    def write(names: pa.Array, texts: pa.Array) -> pa.Array:
+        filesystem, bucket = FileSystem.from_uri(storage)
+        inside = bucket.rstrip("/") + root
+        filesystem.create_dir(inside)
+        for file_name, content in zip(names.to_pylist(), texts):
+            unfinished = f"{inside}/_{uuid4().hex}"
+            with filesystem.open_output_stream(unfinished) as stream:
+                stream.write(content.as_buffer())
+            filesystem.move(unfinished, f"{inside}/{file_name}")
+        return names
+
+    # The mark keeps Spark from moving or repeating the call.
+    return F.concat(F.lit(f"{folder}/"), F.arrow_udf(write, "string").asNondeterministic()(name, text))
+
+
+def part_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files that one write left in ``folder``, in the order of their rows."""
+
+    def counters(uri: str) -> list[int]:
+        name = posixpath.basename(uri)
+        return [int(number) for pattern in _COUNTERS for number in re.findall(pattern, name)]
+
+    return sorted(Location(spark, f"{literal_path(folder)}/part-*").matches(), key=counters)
 
 
 def as_paths(paths: str | Sequence[str]) -> list[str]:
@@ -134,22 +219,61 @@ def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataF
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
 
 
+def find_paths(spark: SparkSession, paths: str | Sequence[str]) -> tuple[list[str], list[str]]:
+    """The ``paths`` that exist, as patterns for Spark's readers, and those that do not.
+
+    A path is taken for a glob pattern only if nothing has exactly that name.
+    """
+    found, missing = [], []
+    for path in as_paths(paths):
+        location = Location(spark, path)
+        if location.exists():
+            found.append(literal_path(path))
+        else:
+            (found if location.has_match() else missing).append(path)
+    return found, missing
+
+
+def list_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """The ``uri`` of each visible file in or below ``patterns``, as Spark's readers report it.
+
+    Spark does the listing, in parallel if there are many folders. Unlike a read, it shows empty files.
+    """
+    files = spark.read.text(list(patterns), recursiveFileLookup=True)._jdf.inputFiles()
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files)
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = spark._jsparkSession.createDataset(names, strings)
+    uri = F.regexp_replace("value", "^([^/]*):///", "$1:/").alias("uri")
+    return DataFrame(listed.toDF(), spark).select(uri)
+
+
+def plain_path(uri: Column) -> Column:
+    """The path that a ``uri`` of Spark's readers stands for, without its percent escapes."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def read_documents(spark: SparkSession, paths: str | Sequence[str], column: str) -> DataFrame:
     """One row per file, with its ``uri`` and its whole text in ``column``.
 
     Spark's readers skip an empty file and fail on a missing one. Here both get a row, with an empty
     or a null text, so that a check can report them like any other unusable document.
     """
-    sizes = {}
-    for path in as_paths(paths):
-        sizes.update(Location(spark, path).file_sizes() or {path: None})
+    found, missing = find_paths(spark, paths)
+    texts = spark.read.text(found, wholetext=True, recursiveFileLookup=True)
+    filled = spark.read.load(found, "binaryFile", recursiveFileLookup=True) if found else texts
+    names = filled.select(F.col("_metadata.file_path").alias("uri"))
+    blank = list_files(spark, found).join(names, "uri", "left_anti").withColumn(column, F.lit(""))
+    absent = local_rows(spark, [(path, None) for path in missing], f"uri string, {column} string")
+    return absent.union(blank).union(texts.select("_metadata.file_path", "value"))
 
-    blank = [(uri, None if size is None else "") for uri, size in sizes.items() if not size]
-    documents = local_rows(spark, blank, f"uri string, {column} string")
-    if filled := [literal_path(uri) for uri, size in sizes.items() if size]:
-        texts = spark.read.text(filled, wholetext=True)
-        documents = documents.union(texts.select("_metadata.file_path", "value"))
-    return documents
+
+def with_fixed_blocks(scan: DataFrame) -> DataFrame:
+    """A ``scan`` of files that cuts them into the same blocks however often it runs.
+
+    Spark otherwise chooses the block size anew for each run, from the cores that it has just then.
+    """
+    spark, plan = scan.sparkSession, scan._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(plan.javaRDD(), plan.schema()), spark)
 
 
 def part_order() -> Column:
@@ -157,18 +281,11 @@ def part_order() -> Column:
 
     Their names alone sort wrongly once a counter outgrows its leading zeros.
     """
-    name = F.col("_metadata.file_name")
-
-    def counter(pattern: str) -> Column:
-        return F.nullif(F.regexp_extract(name, pattern, 1), F.lit("")).cast("long")
-
-    return F.struct(
-        counter(r"^part-(\d+)-").alias("task"),
-        counter(r"[-.]c(\d+)\.[a-z.]+$").alias("file"),
-        "_metadata.file_block_start",
-    )
+    found = [F.regexp_extract("_metadata.file_name", pattern, 1) for pattern in _COUNTERS]
+    task, file = (F.nullif(number, F.lit("")).cast("long") for number in found)
+    return F.struct(task.alias("task"), file.alias("file"))
 
 
 def literal_path(uri: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
-    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in uri)
+    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in str(uri))

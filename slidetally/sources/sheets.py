@@ -1,32 +1,28 @@
 """Samplesheets in files: the CSV lists of images that are handed to the renderer.
 
-A sheet of up to ``ROWS_PER_FILE`` rows is one plain file. A larger one is written in parallel as
-parts, each a valid sheet, whose names follow the sort order. The file under the sheet's name is
-then an index that names the folder of parts. Either way one rename replaces the previous sheet.
+A sheet is one plain, named CSV file at every size. Spark sorts, formats, checks and reads it in
+parallel; only the joining of the written parts is sequential, and one rename then replaces the
+previous sheet. A caller who wants to spare even that asks for ``write_sheet_parts`` instead.
 """
 
 import posixpath
 from collections.abc import Sequence
 from typing import NamedTuple
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from slidetally.functions.csv_text import csv_fields, leaves_quote_open
+from slidetally.functions.evaluation import once
 from slidetally.operators.backlog import sort_backlog
-from slidetally.operators.ordering import number_in_order
 from slidetally.operators.sampling import SAMPLE_SIZE, check_sample_size, sample_exact
-from slidetally.operators.sheets import NOT_FOUND, REQUIRED_COLUMNS, VALID, check_sheets
-from slidetally.operators.skew import COPIES, count_rows, repeat_rows
-from slidetally.sources.files import (
-    Location,
-    as_paths,
-    local_rows,
-    part_order,
-    publish_file,
-    publish_text,
-    read_documents,
-)
+from slidetally.operators.sheets import REQUIRED_COLUMNS
+from slidetally.operators.skew import lookup_join
+from slidetally.sources import files
+from slidetally.sources.files import Location, as_paths, literal_path, local_rows
+from slidetally.sources.split_text import split_records
+from slidetally.sources.versions import VersionedFolder
 
 # The layout and file names that the renderer expects.
 SHEET_SCHEMA = (
@@ -36,12 +32,10 @@ SHEET_SCHEMA = (
 SHEET_FOLDER = "samplesheet"
 SHEET_NAME = "samplesheet.csv"
 SAMPLE_SHEET_NAME = "samplesheet-sample{size}.csv"
-
-ROWS_PER_FILE = 100_000
+PARTS_FOLDER = "parts"
+SHEET_LIST_NAME = "sheets.txt"
 
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
-_INDEX_HEADER = "samplesheet_parts\n"
-_INDEX_MAX_BYTES = 4096
 
 
 class InvalidSheet(ValueError):
@@ -67,104 +61,148 @@ def sheet_writer(rows: DataFrame) -> DataFrameWriter:
     )
 
 
-def write_sheet(
-    sheet: DataFrame, path: str, row_count: int, rows_per_file: int = ROWS_PER_FILE
-) -> None:
-    """Replace the sheet at ``path`` by ``row_count`` plain or counted rows, by id descending."""
+def write_csv_file(rows: DataFrame, path: str) -> None:
+    """Replace the file ``path`` by ``rows``, in their order and in the dialect of sheets."""
+    write = sheet_writer(rows).option("header", False).save
+    files.publish_joined(rows.sparkSession, path, write, head=",".join(rows.columns) + "\n")
+
+
+def write_sheet(sheet: DataFrame, path: str) -> None:
+    """Replace the file ``path`` by a sheet of plain or counted rows, by id descending."""
+    write_csv_file(sort_backlog(sheet), path)
+
+
+def write_sheet_parts(sheet: DataFrame, out_dir: str, rows_per_part: int) -> str:
+    """Write the sorted rows as parts that are each a valid sheet, and return the list of them."""
     spark = sheet.sparkSession
-    if row_count <= rows_per_file:
-        rows = repeat_rows(sheet) if COPIES in sheet.columns else sheet
-        ordered = rows.repartition(1).sortWithinPartitions(F.desc("id"), *rows.columns)
-        publish_file(spark, path, sheet_writer(ordered).save)
-        return
-    version = uuid4().hex
-    writer = sheet_writer(sort_backlog(sheet)).option("maxRecordsPerFile", rows_per_file)
-    writer.save(f"{path}.parts/{version}")
-    publish_text(spark, path, f"{_INDEX_HEADER}{posixpath.basename(path)}.parts/{version}\n")
-
-
-def write_samplesheet(
-    sheet: DataFrame, out_dir: str, row_count: int | None = None, rows_per_file: int = ROWS_PER_FILE
-) -> str | None:
-    """Write the full sheet and return its path. Without rows, an earlier sheet stays as it is.
+    with VersionedFolder(spark, posixpath.join(out_dir, PARTS_FOLDER)).publish() as folder:
+        sheet_writer(sort_backlog(sheet)).save(folder, maxRecordsPerFile=rows_per_part)
+    return publish_sheet_list(spark, out_dir, folder)
+
+
+def publish_sheet_list(spark: SparkSession, out_dir: str, folder: str) -> str:
+    """Replace the list in ``out_dir`` by the paths of the sheets below ``folder``, in their order.
 
-    The rows are counted first unless ``row_count`` is given.
+    That list is how other tools tell the current sheets from those of earlier runs.
     """
-    row_count = count_rows(sheet) if row_count is None else row_count
-    if row_count == 0:
+    path = posixpath.join(out_dir, SHEET_LIST_NAME)
+    listed = files.list_files(spark, [literal_path(folder)])
+    numbers_padded = F.regexp_replace(
+        F.regexp_replace("uri", r"(\d+)", "0" * 12 + "$1"), r"\d*(\d{12})", "$1"
+    )
+    paths = listed.orderBy(numbers_padded).select(files.plain_path(F.col("uri")))
+    files.publish_joined(spark, path, paths.write.text)
+    return path
+
+
+def write_samplesheet(sheet: DataFrame, out_dir: str) -> str | None:
+    """Write the full sheet and return its path. Without rows, an earlier sheet stays as it is."""
+    if sheet.isEmpty():
         return None
     path = posixpath.join(out_dir, SHEET_NAME)
-    write_sheet(sheet, path, row_count, rows_per_file)
+    write_sheet(sheet, path)
     return path
 
 
 def write_sample_sheet(
-    sheet: DataFrame,
-    out_dir: str,
-    size: int = SAMPLE_SIZE,
-    seed: int | None = None,
-    row_count: int | None = None,
+    sheet: DataFrame, out_dir: str, size: int = SAMPLE_SIZE, seed: int | None = None
 ) -> str | None:
-    """Write a trial sheet of ``size`` random rows and return its path, if there are more rows."""
+    """Write a trial sheet of ``size`` random rows and return its path, if there are more rows.
+
+    One row more is drawn, so that the same pass tells whether there are.
+    """
     check_sample_size(size)
-    if (count_rows(sheet) if row_count is None else row_count) <= size:
+    drawn = sample_exact(sheet, size + 1, seed).drop("pick").toArrow()
+    if len(drawn) <= size:
         return None
     path = posixpath.join(out_dir, SAMPLE_SHEET_NAME.format(size=size))
-    drawn = sample_exact(sheet, size, seed).drop("pick").coalesce(1)
-    publish_file(sheet.sparkSession, path, sheet_writer(drawn).save)
+    write_csv_file(sheet.sparkSession.createDataFrame(drawn).limit(size).coalesce(1), path)
     return path
 
 
-def sheet_data_path(spark: SparkSession, path: str) -> str:
-    """Where the rows of the sheet at ``path`` lie: there, or in the folder that its index names."""
-    location = Location(spark, path)
-    if location.is_file():
-        head = location.head(_INDEX_MAX_BYTES)
-        if head.startswith(_INDEX_HEADER):
-            return posixpath.join(posixpath.dirname(path), head.splitlines()[1])
-    return str(path)
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``text`` and ``fields`` of every line that is not blank, with its ``uri`` and number."""
 
+    def effect(piece: Column) -> tuple[Column, Column]:
+        return leaves_quote_open(piece), F.lit(0)
 
-def read_samplesheet(spark: SparkSession, paths: str | Sequence[str] | None) -> DataFrame:
-    """The typed rows of sheets written here; no rows for no paths. Empty fields read as null.
+    lines, text = split_records(spark, map(literal_path, paths), "\n", effect), F.col("text")
+    unended = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    filled = lines.withColumn("text", unended).where(text != "")
+    return filled.withColumn("fields", once(csv_fields(text)))
 
-    For sheets from elsewhere, whose columns vary, see ``read_sheet_files``.
-    """
-    if not paths:
-        return local_rows(spark, [], SHEET_SCHEMA)
-    reader = spark.read.schema(SHEET_SCHEMA).options(**_DIALECT, multiLine=True)
-    reader = reader.options(mode="FAILFAST", enforceSchema=False)
-    return reader.csv([sheet_data_path(spark, path) for path in as_paths(paths)])
 
+def read_numbered_sheets(
+    spark: SparkSession, paths: str | Sequence[str] | None, schema: str = SHEET_SCHEMA
+) -> DataFrame:
+    """The typed rows of sheets written here, each with its file's ``uri`` and ``row_no`` from 1.
 
-def read_numbered_sheet(spark: SparkSession, path: str | None) -> DataFrame:
-    """``read_samplesheet`` with the ``row_no`` at which each row stands in the sheet, from 1."""
-    if path is None:
-        return local_rows(spark, [], f"{SHEET_SCHEMA}, row_no bigint")
-    return number_in_order(read_samplesheet(spark, path), part_order(), "row_no")
+    There are no rows for no paths, and empty fields read as null. A sheet with other columns than
+    ``schema`` is an error; for sheets from elsewhere see ``read_sheet_columns``.
+    """
+    if not paths:
+        return local_rows(spark, [], f"{schema}, uri string, row_no bigint")
+    columns = StructType.fromDDL(schema)
+    complaint = F.concat("uri", F.lit(f" lacks the header {','.join(columns.names)}"))
+    fits = F.assert_true(F.col("fields") == F.lit(columns.names), complaint).isNull()
+    rows = _read_lines(spark, as_paths(paths)).where((F.col("record_no") > 1) | ~fits)
+    values = [
+        f"CAST(nullif(get(fields, {place}), '') AS {column.dataType.simpleString()}) {column.name}"
+        for place, column in enumerate(columns)
+    ]
+    return rows.selectExpr(*values, "uri", "record_no - 1 AS row_no")
+
+
+def read_samplesheet(
+    spark: SparkSession, paths: str | Sequence[str] | None, schema: str = SHEET_SCHEMA
+) -> DataFrame:
+    """``read_numbered_sheets`` with only the columns of the sheet."""
+    return read_numbered_sheets(spark, paths, schema).drop("uri", "row_no")
+
+
+def read_sheet_columns(
+    spark: SparkSession, paths: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """The ``uri`` and the named ``columns``, as text, of the rows of valid sheets of any layout.
+
+    A value is null if it is empty, the row is short or the sheet lacks the column.
+    """
+    lines = _read_lines(spark, paths)
+    headers = lines.groupBy("uri").agg(
+        F.min("record_no").alias("header_no"), F.min_by("fields", "record_no").alias("header")
+    )
+    values = [
+        f"nullif(get(fields, int(array_position(header, '{name}')) - 1), '') AS {name}"
+        for name in columns
+    ]
+    rows = lookup_join(lines, headers, "uri").where("record_no > header_no")
+    return rows.selectExpr("uri", *values)
 
 
 def read_sheet_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row per file (``uri``, ``content``), for the operators that check and read sheets."""
-    data_paths = [sheet_data_path(spark, path) for path in as_paths(paths)]
-    return read_documents(spark, data_paths, "content")
+    """One row per file (``uri``, ``content``), for the operators on tables of submitted sheets."""
+    return files.read_documents(spark, paths, "content")
 
 
 def validate_samplesheet(
     spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_COLUMNS
 ) -> SheetSummary:
-    """Check that a sheet exists, parses, has the required columns and has rows, in all its parts.
+    """Check that the file of exactly this name exists, parses, has the columns and has rows.
 
-    Raises ``FileNotFoundError`` for a missing sheet and ``InvalidSheet`` for any other failure.
+    These are the checks of ``check_sheets``, for a file of any size. Raises ``FileNotFoundError``
+    for a missing sheet and ``InvalidSheet`` for any other failure.
     """
-    failure = F.when(F.col("status") != VALID, F.struct("uri", "status", "missing"))
-    checked = check_sheets(read_sheet_files(spark, path), required)
-    failed, header, row_count = checked.agg(
-        F.min(failure), F.min("header"), F.sum("row_count")
-    ).first()
-    if failed is None:
-        return SheetSummary(header, row_count)
-    if failed.status == NOT_FOUND:
+    if not Location(spark, path).is_file():
         raise FileNotFoundError(f"There is no sheet at {path}")
-    detail = f" ({failed.missing})" if failed.missing else ""
-    raise InvalidSheet(f"{failed.uri} is not a usable sheet: {failed.status}{detail}")
+    damaged = ~F.is_valid_utf8("text") | leaves_quote_open(F.col("text"))
+    findings = [F.min_by("fields", "record_no"), F.max(F.size("fields")), F.bool_or(damaged)]
+    header, widest, unreadable, lines = _read_lines(spark, [path]).agg(*findings, F.count("*")).first()
+    if not lines or unreadable or widest > len(header):
+        failure = "unparsable"
+    elif missing := [name for name in required if name not in header]:
+        failure = f"missing_columns ({','.join(missing)})"
+    elif lines == 1:
+        failure = "empty"
+    else:
+        return SheetSummary(",".join(header), lines - 1)
+    raise InvalidSheet(f"{path} is not a usable sheet: {failure}")

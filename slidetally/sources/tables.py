@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from slidetally.operators.catalog import Catalog
 from slidetally.sources.files import Location, literal_path
+from slidetally.sources.launch_log import LAUNCH_FOLDER, LaunchLog
 
 # The columns that the shortlist needs.
 ENTITY_COLUMNS = "entity_id string, component string"
@@ -37,7 +38,6 @@ _FORMAT_OPTIONS = {
     "csv": {"header": "true", "multiLine": "true", "escape": '"', "mode": "FAILFAST"},
     "json": {"primitivesAsString": "true", "mode": "FAILFAST"},
 }
-_SMALL_TABLE_BYTES = 16 * 2**20
 _RULES_MAX_BYTES = 2**20
 
 
@@ -61,7 +61,10 @@ def read_table(
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     if missing := [name for name in types if name.lower() not in present]:
         raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
-    return table.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()])
+    # A needless cast leaves an alias in the plan, which can keep Spark from reusing a shuffle.
+    fitting = set(table.dtypes) & set(types.items())
+    casts = {name: f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items() - fitting}
+    return table.selectExpr(*[casts.get(name, name) for name in types])
 
 
 def read_catalog(
@@ -89,10 +92,11 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str, files_per_batch: int = 4096):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.launch_dir = f"{self.folder}/{LAUNCH_FOLDER}"
         self.files_per_batch = files_per_batch
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self._path(name), SCHEMAS[name])
+        return read_table(self.spark, literal_path(self._path(name)), SCHEMAS[name])
 
     def stream(self, name: str) -> DataFrame:
         if not Location(self.spark, self._path(name)).exists():
@@ -118,22 +122,17 @@ class Tables:
 
     @cached_property
     def records(self) -> DataFrame:
-        return self._read_for_parsing("asset_records")
+        return self.read("asset_records")
 
     @cached_property
     def documents(self) -> DataFrame:
-        return self._read_for_parsing("manifest_files")
+        return self.read("manifest_files")
 
     @cached_property
     def submissions(self) -> DataFrame:
-        return self._read_for_parsing("sheet_submissions")
+        """The submitted sheets, and the launches that were logged in the folder ``launches``."""
+        submitted, log = self.read("sheet_submissions"), LaunchLog(self.spark, self.launch_dir)
+        return submitted.unionByName(log.submissions()) if log.exists() else submitted
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
-
-    def _read_for_parsing(self, name: str) -> DataFrame:
-        """Share a table that is one small file among all cores; parsing costs more than that."""
-        table, location = self.read(name), Location(self.spark, self._path(name))
-        if location.is_folder() or sum(location.file_sizes().values()) > _SMALL_TABLE_BYTES:
-            return table
-        return table.repartition(self.spark.sparkContext.defaultParallelism)

@@ -41,7 +41,8 @@ def write_tables(folder, **tables: list[tuple]) -> str:
 
 
 def submission(number: int, run_id: str, time: datetime, content: str | None) -> tuple:
-    return number, run_id, time, "desk/sheet.csv", "s3://out", "main", "spot", content
+    settings = ("main", "next", "next")[number % 3], ("spot", "reserved")[number % 5 == 4]
+    return number, run_id, time, "desk/sheet.csv", "s3://out", *settings, content
 
 
 def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:

@@ -1,21 +1,25 @@
 """Sheets, manifests and tables in files. All contents, the damaged ones too, are made up."""
 
+import csv
+import gzip
 import json
-from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from slidetally import InvalidSheet, ManifestError, Tables, launch_sheet, read_manifest
+from slidetally.cli import main
 from slidetally.operators.manifest import compact_records, latest_asset_uris
 from slidetally.operators.sheets import check_sheets, sheet_rows
-from slidetally.plans.manifest import ingest_documents
+from slidetally.operators.skew import count_copies
+from slidetally.plans.manifest import ingest_documents, publish_manifest
 from slidetally.plans.planning import write_sheet_batches
 from slidetally.sources import scratch, sheets
 from slidetally.sources.files import OwnFolder, local_rows, publish_text, read_documents
 from slidetally.sources.manifest import read_saved_manifest, save_manifest, write_manifest_snapshot
-from slidetally.sources.tables import ENTITY_COLUMNS, read_table
+from slidetally.sources.tables import ENTITY_COLUMNS, RECORD_COLUMNS, read_table
 from slidetally.sources.versions import VersionedFolder
 from tests.made_up import IMAGE, write_tables
 from tests.support import ask, bag, csv_rows, rows
@@ -37,42 +41,75 @@ def test_awkward_values_survive_writing_and_reading(spark, tmp_path):
     assert sheets.validate_samplesheet(spark, path) == (",".join(sheet.columns), len(AWKWARD))
 
 
-def test_a_large_sheet_is_written_as_sorted_parts(spark, tmp_path, many_blocks):
+@pytest.mark.parametrize("count", [10, 100_001])
+def test_a_sheet_is_one_plain_file_at_every_size(spark, tmp_path, many_blocks, count):
+    template = sheet_of(spark, ["a"], ["a\nb"])
+    sheet = template.withColumn("id", F.explode(F.expr(f"sequence(1, {count})").cast("array<string>")))
+    path = sheets.write_samplesheet(sheet, tmp_path / "out[1]")
+    assert [each.name for each in Path(path).parent.iterdir()] == ["samplesheet.csv"]
+    with open(path, newline="") as file:
+        written = [(row["id"], row["image"]) for row in csv.DictReader(file)]
+    ids = sorted(map(str, range(1, count + 1)), reverse=True)
+    assert written == [(file_id, "a\nb") for file_id in ids]
+
+    numbered = sheets.read_numbered_sheets(spark, path).select("row_no", "id")
+    assert sorted(rows(numbered)) == list(enumerate(ids, 1))
+    launch = launch_sheet(spark, tmp_path / "launches", "s3://out", path)
+    assert launch.row_count == count
+    assert Path(launch.input.removeprefix("file:")).read_bytes() == Path(path).read_bytes()
+
+
+def test_parts_are_sorted_sheets_and_their_list_names_the_current_ones(spark, tmp_path, many_blocks):
     ids = [f"syn{n}" for n in range(200)] + ["syn5"] * 100
-    sheet = sheet_of(spark, ids, ["a\nb"] * len(ids))
-    path = sheets.write_samplesheet(sheet, tmp_path, rows_per_file=20)
-    parts = sorted(Path(sheets.sheet_data_path(spark, path)).glob("*.csv"))
+    sheet = count_copies(sheet_of(spark, ids, ["a\nb"] * len(ids)))
+
+    def write(rows) -> list[Path]:
+        listing = Path(sheets.write_sheet_parts(rows, tmp_path / "a b+c", rows_per_part=20))
+        return [Path(line.removeprefix("file:")) for line in listing.read_text().splitlines()]
+
+    parts = write(sheet)
     assert max(len(csv_rows(part)) for part in parts) <= 20
     assert [row[0] for part in parts for row in csv_rows(part)] == sorted(ids, reverse=True)
     tasks_with_hot_id = {part.name[:10] for part in parts if "syn5," in part.read_text()}
     assert len(tasks_with_hot_id) > 1
 
-    numbered = sheets.read_numbered_sheet(spark, path).select("row_no", "id")
-    assert sorted(rows(numbered)) == list(enumerate(sorted(ids, reverse=True), 1))
-    launch = launch_sheet(spark, tmp_path / "launches", "s3://out", path)
-    assert (launch.row_count, launch.input) == (300, f"file:{parts[0].parent}")
-
-    assert sheets.write_samplesheet(sheet.limit(3), tmp_path, rows_per_file=20) == path
-    assert len(csv_rows(path)) == sheets.read_samplesheet(spark, path).count() == 3
+    (only,) = write(sheet.where("id = 'syn7'"))
+    assert launch_sheet(spark, tmp_path / "launches", "s3://out", only).row_count == 1
 
 
-def test_a_batch_swollen_by_repeats_is_split_in_order(spark, tmp_path, many_blocks):
+def test_a_batch_swollen_by_repeats_is_still_one_sheet(spark, tmp_path, many_blocks):
     ids = [f"syn{n}" for n in range(10, 40)]
     folder = write_tables(
         tmp_path / "tables",
-        entities=[(file_id, IMAGE) for file_id in ids + ["syn25"] * 90],
+        entities=[(file_id, IMAGE) for file_id in ids + ["syn25"] * 100_000],
         imaging_level2=[(file_id, "a", "s3://b/a", "H&E", "Alder") for file_id in ids],
     )
     tables, out_dir = Tables(spark, folder), tmp_path / "batches"
-    batches = write_sheet_batches(tables.catalog, tables.records, out_dir, 10, rows_per_file=25)
-    assert sorted(rows(batches.select("sheet_no", "row_count"))) == [(1, 10), (2, 100), (3, 10)]
-    files = sorted(Path(VersionedFolder(spark, out_dir).current()).glob("*/*/*.csv"))
-    per_sheet = Counter(path.parent.name for path in files)
-    assert per_sheet["sheet_no=1"] == per_sheet["sheet_no=3"] == 1 < per_sheet["sheet_no=2"]
-    written = [row[0] for path in files for row in csv_rows(path)]
+    batches = write_sheet_batches(tables.catalog, tables.records, out_dir, 10)
+    assert sorted(rows(batches["sheet_no", "row_count"])) == [(1, 10), (2, 100_010), (3, 10)]
+    listed = (out_dir / "sheets.txt").read_text().splitlines()
+    files = [csv_rows(path.removeprefix("file:")) for path in listed]
+    assert list(map(len, files)) == [10, 100_010, 10]
+    written = [row[0] for file in files for row in file]
     assert written == sorted(written, reverse=True)
 
 
+def test_a_single_path_is_never_a_pattern(spark, tmp_path):
+    (tmp_path / "sheet1.csv").write_text("id,image\nother,x\n")
+    with pytest.raises(FileNotFoundError):
+        sheets.validate_samplesheet(spark, tmp_path / "sheet[1].csv")
+    content = "\ufeffimage,id\r\nx,a\r\n\r\ny,b".encode()
+    (tmp_path / "sheet[1].csv").write_bytes(content)
+    launch = launch_sheet(spark, tmp_path / "launches[1]", "out", tmp_path / "sheet[1].csv")
+    assert (launch.row_count, Path(launch.input.removeprefix("file:")).read_bytes()) == (2, content)
+
+
+def test_a_sheet_with_other_columns_is_not_read_as_one_written_here(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text("image,id\nx,a\n")
+    with pytest.raises(Exception, match="lacks the header"):
+        sheets.read_samplesheet(spark, tmp_path / "sheet.csv").collect()
+
+
 def test_a_written_sheet_may_be_edited_by_hand(spark, tmp_path):
     path = sheets.write_samplesheet(sheet_of(spark, ["a"], ["x"]), tmp_path)
     Path(path).write_text("id,image\nb,y\nc,z\n")
@@ -138,11 +175,70 @@ def test_manifest_files_rank_by_path_and_position(spark, tmp_path, configure):
         assert latest_asset_uris(records).first().thumbnail == "2-11"
 
 
-@pytest.mark.parametrize("content", ["", '{"synid": "a"}\n{"synid": "b', '[{"synid": "a"}]'])
-def test_damaged_json_lines_are_refused(spark, tmp_path, content):
+@pytest.mark.parametrize("content", ["", "\n", '{"synid": "a"}\n{"synid": "b', '[{"synid": "a"}]'])
+def test_damaged_json_lines_are_refused_even_beside_good_ones(spark, tmp_path, content):
     (tmp_path / "records.jsonl").write_text(content)
-    with pytest.raises(ManifestError, match="records.jsonl"):
-        read_manifest(spark, tmp_path / "records.jsonl", lines=True)
+    (tmp_path / "good.jsonl").write_text("{}")
+    for path in (tmp_path / "records.jsonl", tmp_path):
+        with pytest.raises(ManifestError, match="records.jsonl"):
+            read_manifest(spark, path, lines=True)
+
+
+def test_a_folder_without_files_is_no_manifest_but_a_compressed_file_is(spark, tmp_path):
+    with pytest.raises(ManifestError, match="no file"):
+        read_manifest(spark, tmp_path)
+    (tmp_path / "assets.json.gz").write_bytes(gzip.compress(b'[{"synid": "a"}, {}]'))
+    assert read_manifest(spark, tmp_path).count() == 2
+
+
+@pytest.mark.parametrize("kept_bytes", [0, 20, 16])
+def test_a_snapshot_that_was_cut_off_is_refused(spark, tmp_path, kept_bytes):
+    records = local_rows(spark, [('{"synid": "a1"}',), ("kept though no JSON",)], "record string")
+    (part,) = Path(save_manifest(records.coalesce(1), tmp_path)).glob("part-*")
+    assert read_manifest(spark, tmp_path).count() == 2
+    part.write_bytes(part.read_bytes()[:kept_bytes])
+    part.with_name(f".{part.name}.crc").unlink()
+    with pytest.raises(ManifestError, match="was saved with"):
+        read_manifest(spark, tmp_path)
+
+
+def test_records_keep_their_source_text_from_a_file_to_a_snapshot(spark, tmp_path):
+    texts = ['{"synid":1e999}', '{"n": 0.12345678901234567890123, "s": "\\u00e9\\/"}']
+    (tmp_path / "assets.json").write_text(f"[{' , '.join(texts)}]")
+    write_manifest_snapshot(read_manifest(spark, tmp_path / "assets.json"), tmp_path / "saved")
+    saved = read_manifest(spark, tmp_path / "saved")
+    assert [row.record for row in saved.orderBy("record_pos").collect()] == texts
+    assert latest_asset_uris(saved).isEmpty()
+
+
+def test_the_published_manifest_is_one_plain_file_that_is_replaced(spark, tmp_path, many_blocks):
+    nested = {"synid": "a", "minerva": None, "k": [{}, [], {"x": '}], "é'}]}
+    folder = write_tables(
+        tmp_path / "tables",
+        asset_records=[(2, json.dumps(nested)), (1, "{ }"), (3, "[]")],
+        manifest_files=[(1, "s3://m/1", None, '[{"n": 1.5}]'), (2, "s3://m/2", None, "[")],
+    )
+    tables, path = Tables(spark, folder), tmp_path / "new" / "assets[1].json"
+    publish_manifest(tables.records, tables.documents, path)
+    assert path.read_text() == json.dumps([{}, nested, {"n": 1.5}], indent=2) + "\n"
+    assert read_manifest(spark, path).count() == 3
+    with open(f"{path}.rejected.csv", newline="") as file:
+        rejected = {(row["uri"], row["record_no"], row["status"]) for row in csv.DictReader(file)}
+    assert rejected == {("s3://m/2", "", "bad_json"), ("asset_records", "3", "not_object")}
+
+    exact = local_rows(spark, [(1, '{"n":1.000000000000000000001}')], RECORD_COLUMNS)
+    publish_manifest(exact, tables.documents.limit(0), path)
+    assert json.loads(path.read_text(), parse_float=str) == [{"n": "1.000000000000000000001"}]
+    publish_manifest(exact.limit(0), tables.documents.limit(0), path)
+    assert json.loads(path.read_text()) == csv_rows(f"{path}.rejected.csv") == []
+    assert len(list(path.parent.iterdir())) == 2
+
+
+def test_all_rejected_documents_stay_listed_after_the_job(spark, tmp_path):
+    damaged = [(n, f"s3://m/{n}", None, "[{" if n % 2 else None) for n in range(50)]
+    tables = f"--tables={write_tables(tmp_path / 'tables', manifest_files=damaged)}"
+    assert main(["query", "manifest_ingest", tables, f"--store={tmp_path}/kept"]) == 0
+    assert {row[1] for row in csv_rows(tmp_path / "kept/rejected.csv")} == {row[1] for row in damaged}
 
 
 def test_snapshot_keeps_every_record_in_order(spark, messy, tmp_path, many_blocks, configure):

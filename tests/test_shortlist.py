@@ -13,9 +13,10 @@ from slidetally import ShortlistOptions, Tables, build_backlog, read_manifest, r
 from slidetally.cli import main
 from slidetally.operators import manifest, report
 from slidetally.operators.catalog import list_candidates
+from slidetally.plans import audits, stages
 from slidetally.sources.files import Location
 from slidetally.sources.versions import VersionedFolder
-from tests.made_up import IMAGE, write_tables
+from tests.made_up import IMAGE, add_file, write_tables
 from tests.support import bag, csv_rows, rows
 
 ENTITIES = [(f"syn{n}", IMAGE) for n in (*range(1, 8), *range(9, 14), 100, 100)]
@@ -253,9 +254,11 @@ def test_refresh_command_writes_the_sheet_of_all_loads(run, out, tmp_path):
 def test_rerun_of_batches_publishes_none_of_the_earlier_ones(spark, run, out):
     def published() -> dict[str, list[str]]:
         current = Path(VersionedFolder(spark, out).current())
+        listed = [Path(line[5:]) for line in (out / "sheets.txt").read_text().splitlines()]
+        assert set(listed) == set(current.glob("*/*/*.csv"))
         return {
             str(path.parent.relative_to(current)): [row[0] for row in csv_rows(path)]
-            for path in current.glob("*/*/*.csv")
+            for path in listed
         }
 
     assert run("--ids-per-sheet=1", name="batches") == 0
@@ -329,3 +332,31 @@ def test_rules_are_parameters_and_nulls_stay_out_without_exclusions(tables):
 def test_a_folder_of_tables_may_bring_its_own_rules(tables):
     Path(tables.folder, "rules.json").write_text('{"excluded_centers": ["Center A", "Center B"]}')
     assert [row.id for row in list_candidates(tables.catalog).collect()] == ["syn7"]
+
+
+def test_the_stages_and_the_spelling_audit_follow_the_folders_rules(spark, tables):
+    rules = {"component": "ImagingLevel1", "excluded_types": ["CyCIF"], "excluded_centers": []}
+    Path(tables.folder, "rules.json").write_text(json.dumps(rules))
+    add_file(tables.folder, "imaging_level2", [("syn1", "a", "s3://b/a", "cycif", "Center A")])
+    released, described = (
+        {row.entity_id for row in stage(spark, tables.folder).collect()}
+        for stage in (stages.image_releases, stages.qualifying_metadata)
+    )
+    assert released & described == {row.id for row in list_candidates(tables.catalog).collect()}
+    assert released == {"syn8"} and {"syn6", "syn7"} <= described and "syn2" not in described
+    escaping = audits.category_spelling_variants(spark, tables.folder).where("escapes_rule")
+    assert {row.spelling for row in escaping.collect()} == {"cycif", "h&e"}
+
+
+def test_results_in_csv_have_the_dialect_of_sheets(tables, tmp_path):
+    options = [f"--tables={tables.folder}", f"--output={tmp_path}/out", "--output-format=csv"]
+    assert main(["query", "sorted_backlog", *options]) == 0
+    (written,) = (tmp_path / "out").glob("*.csv")
+    assert written.read_text() == SHEET
+
+
+def test_the_caller_may_ask_for_parts(run, out):
+    assert run("--rows-per-part=3") == 0
+    parts = [csv_rows(line[5:]) for line in (out / "sheets.txt").read_text().splitlines()]
+    assert [",".join(row) for part in parts for row in part] == SHEET.splitlines()[1:]
+    assert list(map(len, parts)) == [3, 3, 1] and not (out / "samplesheet.csv").exists()

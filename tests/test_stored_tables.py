@@ -5,16 +5,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from slidetally import Tables
+from slidetally import Tables, validate_samplesheet
 from slidetally.cli import main
 from slidetally.operators.manifest import accepted_records, split_documents
 from slidetally.operators.skew import count_copies
 from slidetally.plans import incremental, launcher
-from slidetally.plans.manifest import AssetLookup
+from slidetally.plans.manifest import AssetLookup, manifest_merge
+from slidetally.sources import merge_table
 from slidetally.sources.files import Location, local_rows
-from slidetally.sources.merge_table import MergeTable
-from tests.made_up import messy_tables, write_tables
-from tests.support import ask, assert_as_stated, bag, rows
+from slidetally.sources.merge_table import MergeTable, id_part, in_parts_of
+from tests.made_up import add_file, messy_tables, write_tables
+from tests.support import ask, assert_as_stated, bag, rows, rows_scanned
 
 COUNTS = "key string, copies bigint"
 
@@ -100,8 +101,9 @@ def test_register_keeps_the_newest_text_however_often_it_is_fed(spark, messy, tm
 
     submitted = dict(ask(messy, "SELECT submission_id, content FROM sheet_submissions"))
     for launch in register.read().collect():
-        stored = register.stored_sheet(launch.input).first()
-        assert stored.content == submitted[launch.submission_id]
+        stored = Path(launch.input.removeprefix("file:")).read_bytes().decode()
+        assert stored == submitted[launch.submission_id]
+        assert validate_samplesheet(spark, launch.input).row_count == launch.row_count
 
 
 @pytest.mark.parametrize("command", ["merge", "register"])
@@ -109,6 +111,47 @@ def test_running_a_storing_command_again_changes_nothing(spark, messy, tmp_path,
     def run(name: str):
         folders = [f"--tables={messy}", f"--store={tmp_path}/store", f"--output={tmp_path}/{name}"]
         assert main([command, *folders]) == 0
-        return bag(spark.read.parquet(f"{tmp_path}/{name}").drop("outcome"))
+        return bag(spark.read.parquet(f"{tmp_path}/{name}"))
 
     assert run("first") == run("second") != {}
+
+
+def test_merging_into_an_existing_store_equals_a_fresh_merge(spark, tmp_path):
+    everything = messy_tables()
+    records = everything.pop("asset_records")
+    folder = write_tables(tmp_path / "tables", **everything)
+    for part in (records[::2], records[1::2]):
+        add_file(folder, "asset_records", part)
+        assert_as_stated(manifest_merge(spark, folder, tmp_path / "store"), manifest_merge, folder)
+
+
+def test_a_load_that_would_lose_rows_is_refused(spark, empty, tmp_path):
+    tables, stored = Tables(spark, empty), incremental.StoredBacklog(spark, tmp_path)
+    for load_no in (2, 5, 2):
+        stored.apply_load(load_no, tables.catalog, tables.records)
+    with pytest.raises(ValueError, match="Load 3 comes too late"):
+        stored.apply_load(3, tables.catalog, tables.records)
+    stored.backlog.merge = lambda *_: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        stored.apply_load(6, tables.catalog, tables.records)
+    with pytest.raises(ValueError, match="Load 6 was interrupted"):
+        stored.apply_load(7, tables.catalog, tables.records)
+
+
+def test_a_read_for_one_id_touches_only_the_pages_of_its_part(spark, tmp_path):
+    table = MergeTable(spark, tmp_path, "id string, copies bigint", count_copies, part=id_part())
+    for _ in range(2):
+        table.merge(spark.range(300_000).selectExpr("string(id) AS id", "1 AS copies").coalesce(1))
+    nearby = table.read(in_parts_of(local_rows(spark, [("77",)], "id string")))
+    assert rows_scanned(spark, nearby.collect) < 0.15 * 600_000
+    assert ("77", 2) in rows(nearby)
+
+
+def test_a_table_is_rewritten_only_when_its_changes_outweigh_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge_table, "_OPENING_COST_BYTES", 0)
+    large, log = counter_table(spark, tmp_path / "a"), MergeTable(spark, tmp_path / "b", COUNTS)
+    log.max_deltas = 1
+    large.merge(spark.range(50_000).selectExpr("string(id) AS key", "1 AS copies"))
+    for table in [large, log] * 4:
+        table.merge(local_rows(spark, [("total", 1)], COUNTS))
+    assert (len(large.folder.live()), len(log.folder.live())) == (5, 4)

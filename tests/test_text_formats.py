@@ -4,16 +4,19 @@ import csv
 import io
 import json
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from slidetally import InvalidSheet, ManifestError, read_manifest, validate_samplesheet
 from slidetally.functions import imaging
 from slidetally.functions.csv_text import csv_fields, csv_lines
 from slidetally.operators import manifest
 from slidetally.operators.manifest_audits import key_profile
 from slidetally.operators.sheets import check_sheets, listed_ids, sheet_rows
 from slidetally.sources.files import local_rows
+from slidetally.sources.sheets import read_numbered_sheets
 from tests.support import rows
 
 OBJECTS = [
@@ -80,6 +83,45 @@ def test_documents_are_judged_like_strict_json(spark):
             assert (status, [json.loads(element) for element in elements]) == ("accepted", value)
 
 
+def test_elements_keep_their_text_and_nothing_may_follow_the_array(spark):
+    kept = ['{"synid":1e999}', '{ "n": 0.12345678901234567890123 }', '{"k":' * 1100 + "1" + "}" * 1100]
+    texts = [f"[{','.join(kept)}]", '[{"synid":"a"}],["end-of-json-5c1e"]] junk']
+    checked = manifest.check_documents(texts_frame(spark, texts, "body")).orderBy("n")
+    assert rows(checked.select("status", "elements")) == [("accepted", kept), ("bad_json", None)]
+
+
+@pytest.mark.parametrize("block_bytes", [20, 700, 2**20])
+def test_large_files_are_read_alike_in_blocks_of_any_size(spark, tmp_path, configure, block_bytes):
+    settings = {"files.maxPartitionBytes": block_bytes, "execution.arrow.maxRecordsPerBatch": 3}
+    configure({f"spark.sql.{name}": str(value) for name, value in settings.items()})
+    rng = random.Random(block_bytes)
+    pieces = ["a", "é", ",", '"', "\\", "\n", "\n\n", "{", "}", "}}", "]"]
+    values = ["".join(rng.choices(pieces, k=rng.randint(1, 14))) for _ in range(min(block_bytes // 6, 60))]
+    with open(tmp_path / "sheet.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "image"), *enumerate(values)])
+    sheet = read_numbered_sheets(spark, tmp_path / "sheet.csv", "id int, image string")
+    assert sorted(rows(sheet["row_no", "image"])) == list(enumerate(values, 1))
+
+    records = [{"synid": value, value: [{"k": {}}, value]} for value in values]
+    (tmp_path / "assets.json").write_text(json.dumps(records))
+    read = read_manifest(spark, tmp_path / "assets.json").orderBy("record_pos")
+    assert [json.loads(row.record) for row in read.collect()] == records
+
+
+def test_manifest_files_are_judged_like_strict_json(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("slidetally.sources.manifest._NAMED_IN_ERROR", 1000)
+    seeds = [f"[{','.join(OBJECTS)}]", "[]", " [{} ,{}]\n", '["{}"]', '[{"a": "}"}]', "[{}]}", "{}"]
+    damaged = set()
+    for n, text in enumerate(damaged_copies(seeds, 600)):
+        (tmp_path / f"{n}.json").write_bytes(text.encode())
+        value = strict_json(text)
+        if not isinstance(value, list) or not all(isinstance(each, dict) for each in value):
+            damaged.add(str(n))
+    with pytest.raises(ManifestError) as refusal:
+        read_manifest(spark, tmp_path)
+    assert set(re.findall(r"(\d+)\.json", str(refusal.value))) == damaged
+
+
 def test_a_repeated_key_counts_once(spark):
     text = '{"synid": "a", "minerva": "x", "minerva": "y", "k": {"z": 1, "z": 2}}'
     records = local_rows(spark, [(1, text)], "record_pos long, record string")
@@ -126,6 +168,17 @@ def test_sheet_checks_apply_in_order(spark):
     assert {content: tuple(verdict) for content, *verdict in rows(checked)} == SHEET_VERDICTS
 
 
+@pytest.mark.parametrize("content", [text for text in SHEET_VERDICTS if text is not None])
+def test_a_sheet_in_a_file_is_judged_like_one_in_a_table(spark, tmp_path, content):
+    status, missing, row_count = SHEET_VERDICTS[content]
+    (path := tmp_path / "sheet.csv").write_bytes(content.encode())
+    if status == "valid":
+        assert validate_samplesheet(spark, path).row_count == row_count
+    else:
+        with pytest.raises(InvalidSheet, match=f"{status} .{missing}.$" if missing else f"{status}$"):
+            validate_samplesheet(spark, path)
+
+
 def test_very_long_sheets_and_documents_are_read_whole(spark):
     count, long_field = 200_000, '"' + 'a""\n,' * 200_000 + '"'
     content = f"id,image\nfirst,{long_field}\n" + "".join(f"s{n},x\n" for n in range(1, count))
