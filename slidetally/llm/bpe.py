@@ -137,8 +137,9 @@ class BytePairVocabulary:
         def decode(lists: pa.ListArray) -> pa.StringArray:
             given = pc.list_flatten(lists).fill_null(-1).to_numpy()
             places = place_of[np.clip(given, -1, len(place_of) - 1)]
-            counts = arrays.segment_sums(places >= 0, arrays.offsets_of(arrays.list_lengths(lists)))
-            tokens = arrays.list_array(spellings.take(places[places >= 0]), arrays.offsets_of(counts))
+            known = np.flatnonzero(places >= 0)
+            offsets = np.searchsorted(known, arrays.offsets_of(arrays.list_lengths(lists)))
+            tokens = arrays.list_array(spellings.take(places[known]), offsets)
             if not self._decoder:
                 return pc.binary_join(tokens, b" ").cast(pa.string())
             joined = pc.binary_join(tokens, b"").to_pylist()

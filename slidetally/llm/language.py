@@ -11,7 +11,7 @@ each distinct word of a batch once.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
 
@@ -53,7 +53,8 @@ class PieceVocabulary:
     """A byte trie of pieces, in which a space starts a word. Every single byte is a piece too."""
 
     def __init__(self, pieces: Iterable[str]):
-        self.pieces = sorted({*(piece.encode() for piece in pieces), *(bytes([n]) for n in range(256))})
+        single_bytes = {bytes([byte]) for byte in range(256)}
+        self.pieces = sorted(single_bytes.union(piece.encode() for piece in pieces))
         node_after, piece_at = {}, {}
         for number, piece in enumerate(self.pieces):
             node = 0
@@ -180,7 +181,8 @@ def train_language_model(
         texts = dict(sorted(counts.where("word IS NULL").select("lang", "count").collect()))
         shape = len(vocabulary.pieces), len(texts)
         log_priors = np.log(np.array(list(texts.values())) / sum(texts.values()))
-        model = LanguageModel(vocabulary, list(texts), log_priors, np.full(shape, -np.log(shape[0])))
+        uniform = np.full(shape, -np.log(len(vocabulary.pieces)))
+        model = LanguageModel(vocabulary, list(texts), log_priors, uniform)
 
         for _ in range(iterations):
             expect = partial(_expect, model)
@@ -188,7 +190,7 @@ def train_language_model(
             sums = shares.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
             uses = np.full(shape, _PSEUDO_COUNT)
             uses.ravel()[sums["cell"].to_numpy()] += sums["uses"].to_numpy() * _COUNT_UNIT
-            model = LanguageModel(vocabulary, list(texts), log_priors, np.log(uses / uses.sum(0)))
+            model = replace(model, log_probs=np.log(uses / uses.sum(axis=0)))
     return model
 
 
@@ -221,7 +223,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each chunk's words by language. The null word counts the texts."""
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
-            for chunk in in_chunks([batch.filter(pc.equal(batch["lang"], lang))], limit=_TEXT_BYTES):
+            in_language = batch.filter(pc.equal(batch["lang"], lang))
+            for chunk in in_chunks([in_language], limit=_TEXT_BYTES):
                 words, counts = pc.value_counts(_LetterWords(chunk["text"]).strings()).flatten()
                 for part in ((words, counts), (pa.nulls(1, pa.string()), [len(chunk)])):
                     columns = [pa.repeat(lang, len(part[0])), *part]

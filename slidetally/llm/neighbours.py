@@ -11,7 +11,6 @@ as the least that finds the wanted share of the true neighbours of a sample of t
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -79,11 +78,12 @@ def nearest_neighbours(
 
         sample = points.orderBy("point").limit(sample_rows).toArrow()
         index = _index(points, asks, Curves.fit(_units(sample["vector"]), curves, axes), work)
-        measured = _needed_window(index, points, asks.orderBy("point").limit(sample_queries), k, recall)
-        found = _search(index, max(measured, _SHORTLIST * k), k + 1)
+        trials = asks.orderBy("point").limit(sample_queries).toArrow()
+        window = max(_needed_window(index, points, trials, k, recall), _SHORTLIST * k)
+        found = _search(index, window, k + 1)
         merged = found.groupBy("ask", "point").agg(F.max("score").alias("score"))
         shortlist = _top(merged, "ask", [F.desc("score"), "point"], _SHORTLIST * k + 1)
-        nearest = materialize(_rerank(shortlist.select("ask", "point"), rows, queries, k), "nearest")
+        nearest = materialize(_rerank(shortlist["ask", "point"], rows, queries, k), "nearest")
         return nearest.withColumnRenamed("id", id_col)
 
 
@@ -100,7 +100,7 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def _top(rows: DataFrame, group: str, order: list, count: int) -> DataFrame:
-    """The first ``count`` rows of each group, with their ``rank``. Spark cuts before it shuffles."""
+    """The first ``count`` rows of each group, with their ``rank``; cut before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
@@ -144,15 +144,14 @@ def _index(points: DataFrame, asks: DataFrame, curves: Curves, work: Workspace)
                 yield pa.record_batch({"curve": numbers, "key": as_binary(keys), **shared})
 
     both = points.withColumn("asks", F.lit(False)).union(asks.withColumn("asks", F.lit(True)))
-    ordered = work.store(both.mapInArrow(entries, _ENTRIES).orderBy("curve", "key", "point", "asks"))
-    return number_stored(ordered, "place")
+    ordered = both.mapInArrow(entries, _ENTRIES).orderBy("curve", "key", "point", "asks")
+    return number_stored(work.store(ordered), "place")
 
 
 def _needed_window(
-    index: DataFrame, points: DataFrame, sample: DataFrame, k: int, recall: float
+    index: DataFrame, points: DataFrame, sample: pa.Table, k: int, recall: float
 ) -> int:
     """The distance along the best curve within which ``recall`` of the true neighbours lie."""
-    sample = sample.toArrow()
     if not len(sample):
         return 0
     asks, units = sample["point"].to_numpy(), _units(sample["vector"])
@@ -176,9 +175,10 @@ def _search(index: DataFrame, window: int, count: int) -> DataFrame:
 
     def search_block(asks: pa.Table, points: pa.Table) -> pa.Table:
         if not len(asks) or not len(points):
-            return pa.table({"ask": asks["point"][:0], "point": asks["point"][:0], "score": np.empty(0)})
-        others, places, units = points["point"].to_numpy(), points["place"].to_numpy(), _decoded(points["code"])
-        found = []
+            none = np.empty(0, np.int64)
+            return pa.table({"ask": none, "point": none, "score": np.empty(0)})
+        others, places = points["point"].to_numpy(), points["place"].to_numpy()
+        units, found = _decoded(points["code"]), []
         for batch in asks.to_batches(_QUERIES_AT_ONCE):
             in_window = np.abs(batch["place"].to_numpy()[:, None] - places) <= window
             scores = np.where(in_window, _decoded(batch["code"]) @ units.T, -np.inf)
@@ -192,7 +192,8 @@ def _search(index: DataFrame, window: int, count: int) -> DataFrame:
         columns = [F.col(name).alias(name) for name in ("curve", "point", "place", "code")]
         return entries.select(*columns, block.alias("block")).groupBy("curve", "block")
 
-    asks = in_blocks(index.where("asks"), F.explode(F.sequence(block_at(-window), block_at(window))))
+    within_reach = F.explode(F.sequence(block_at(-window), block_at(window)))
+    asks = in_blocks(index.where("asks"), within_reach)
     points = in_blocks(index.where("NOT asks"), block_at(0))
     return asks.cogroup(points).applyInArrow(search_block, _FOUND)
 
@@ -205,6 +206,7 @@ def _rerank(shortlist: DataFrame, rows: DataFrame, queries: DataFrame, k: int) -
     cosine = _dot("asked", "vector") / (F.col("asked_norm") * F.col("norm"))
     scored = pairs.groupBy("ask", "id").agg(F.max(cosine).alias("score"))
     nearest_first = [F.desc("score"), "id"]
-    offered = split_join(queries["ask", "query_id"], _top(scored, "ask", nearest_first, k + 1), "ask")
+    with_own = _top(scored, "ask", nearest_first, k + 1)
+    offered = split_join(queries["ask", "query_id"], with_own, "ask")
     nearest = _top(offered.where("id != query_id"), "query_id", nearest_first, k)
     return nearest.select("query_id", "rank", "id", "score")

@@ -107,7 +107,7 @@ def train_text_model(
     """Count every token of ``docs``, and train the network on every one of them.
 
     The texts are dealt into ``stages``. In each, every task trains a copy of the network on its
-    share, and Spark averages the copies, weighted by their tokens, for the next stage to start from.
+    share, and Spark averages the copies, weighted by their tokens, to start the next stage.
 
     A null text is an empty one, which is just an end. Repeated rows count as often as they occur.
     Without rows the model is uniform over its symbols.
@@ -173,7 +173,8 @@ def score_texts(docs: DataFrame, model: TextModel, text_col: str = "text") -> Da
         rows = work.store(rows.withColumn("row", F.monotonically_increasing_id()))
         others = rows.select("row", F.explode("others").alias("token"))
         joined = split_join(others, model.counts, "token").groupBy("row")
-        more = joined.agg(F.count("*").alias("more_known"), F.expr("sum(log10(count + 1)) more_logs"))
+        more = joined.agg(F.count("*"), F.sum(F.log10(F.col("count") + 1)))
+        more = more.toDF("row", "more_known", "more_logs")
         log_counts = F.col("log_counts") + F.zeroifnull("more_logs")
         log_total = F.log10(F.lit(model.n_tokens + model.n_distinct + 1))
         scored = rows.join(more, "row", "left").select(
@@ -235,5 +236,6 @@ def _normalise(spark: SparkSession, network: LogBilinear) -> np.ndarray:
             parts = np.array_split(contexts, len(contexts) // 64 + 1)
             yield [pa.array(np.concatenate([network.log_normalisers(part) for part in parts]))]
 
-    sums = with_computed(spark.range(network.n_contexts), compute, "log double", context=F.col("id"))
+    every = spark.range(network.n_contexts)
+    sums = with_computed(every, compute, "log double", context=F.col("id"))
     return sums.toArrow().sort_by("id")["log"].to_numpy()

@@ -60,7 +60,8 @@ def find_phrases(index: DataFrame, phrases: DataFrame, work: Workspace, slop: in
     """
     plan = work.store(_rarest_first(index, phrases, work))
     rarest = broadcast_if_small(plan.where("rarity = 1").select("term", "phrase", "offset"))
-    starts = split_join(index, rarest, "term").selectExpr("phrase", "doc", "position - offset start")
+    anchors = split_join(index, rarest, "term")
+    starts = anchors.selectExpr("phrase", "doc", "position - offset AS start")
 
     second = plan.where("rarity = least(2, length)")
     starts = _intersect(starts, second, index, slop, work).select("phrase", "doc", "start")
@@ -92,7 +93,8 @@ def _rarest_first(index: DataFrame, phrases: DataFrame, work: Workspace) -> Data
     slots = phrases.select(
         "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
     )
-    counted = split_join(slots, _lists_of(index, slots, work).groupBy("term").count(), "term", "left")
+    list_lengths = _lists_of(index, slots, work).groupBy("term").count()
+    counted = split_join(slots, list_lengths, "term", "left")
     by_rarity = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
     return counted.withColumn("rarity", F.row_number().over(by_rarity)).drop("count")
 

@@ -2,8 +2,8 @@
 
 Releases of Unicode differ in what they call a letter and in what they compose. To agree with the
 ``tokenizers`` library in every case, its own normaliser and splitter take any text with a character
-whose treatment may depend on the release. All other texts take one regular expression, which is much
-faster. The library's BPE model is never used.
+whose treatment may depend on the release. All other texts take one regular expression, which is
+much faster. The library's BPE model is never used.
 """
 
 import json

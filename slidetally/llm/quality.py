@@ -53,7 +53,7 @@ class SparseRows:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """``parameters`` has a row per feature, its weight and then its vector, and one for the bias."""
+    """``parameters`` has a row per feature, its weight and its vector, and one for the bias."""
 
     parameters: np.ndarray
     means: np.ndarray
@@ -64,7 +64,8 @@ class QualityModel:
         """Described documents as features. A document's words together have the length 1."""
         n_rows, n_words = len(described), arrays.list_lengths(described["words"])
         statistics = arrays.flat_values(described["statistics"]).reshape(n_rows, _STATISTICS)
-        scaled = ((statistics - self.means) / self.deviations).clip(-_LARGEST_DEVIATION, _LARGEST_DEVIATION)
+        scaled = (statistics - self.means) / self.deviations
+        scaled = scaled.clip(-_LARGEST_DEVIATION, _LARGEST_DEVIATION)
         tags = arrays.flat_values(described["tags"]).reshape(n_rows, len(self.metadata))
         own_places = np.tile(np.arange(_FEATURES - _STATISTICS, _FEATURES), (n_rows, 1))
 
@@ -84,7 +85,8 @@ class QualityModel:
         terms = self.parameters.take(rows.features, axis=0) * rows.values[:, None]
         sums = arrays.segment_sums(terms, rows.offsets)
         squares = np.einsum("ij,ij->i", terms[:, 1:], terms[:, 1:])
-        pairs = (np.square(sums[:, 1:]).sum(axis=1) - arrays.segment_sums(squares, rows.offsets)) / 2
+        sum_of_squares = arrays.segment_sums(squares, rows.offsets)
+        pairs = (np.square(sums[:, 1:]).sum(axis=1) - sum_of_squares) / 2
         return self.parameters[-1, 0] + sums[:, 0] + pairs, sums[:, 1:]
 
     def gradient(self, rows: SparseRows, labels: np.ndarray) -> np.ndarray:
@@ -239,7 +241,8 @@ def _fit(sample: pa.Table, metadata: tuple[str, ...], rank: int) -> QualityModel
     penalty[-1 - _STATISTICS :] = _STATISTIC_PENALTY
     steps = max(_LEAST_STEPS, _EPOCHS * len(sample) // _BATCH_ROWS)
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step, rows in enumerate(np.resize(random.permutation(len(sample)), (steps, _BATCH_ROWS)), 1):
+    minibatches = np.resize(random.permutation(len(sample)), (steps, _BATCH_ROWS))
+    for step, rows in enumerate(minibatches, 1):
         gradient = model.gradient(model.design(sample.take(rows)), labels[rows])
         gradient += penalty * parameters
         momentum += 0.1 * (gradient - momentum)

@@ -86,7 +86,8 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability. A seventh of the documents is held out of training."""
-    docs = read(spark, folder, "documents").select("doc_id", in_fold(7, 2).alias("held_out"), "text")
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    docs = docs.withColumn("held_out", in_fold(7, 2))
     return score_texts(docs, train_text_model(docs.where("NOT held_out")))
 
 

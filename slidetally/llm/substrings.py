@@ -40,7 +40,7 @@ from slidetally.llm.words import Words, window_hashes
 
 _PROBES = "to int, sender int, probe array<int>"
 _HITS = "to int, sender int, key array<int>"
-# A ``word`` counts from the start of its shard, and ``shift`` turns that into a place in text ``id``.
+# A ``word`` counts from the start of its shard; ``shift`` makes that a place in the text ``id``.
 _PLACES = "word array<int>, id array<bigint>, shift array<int>"
 _EXTENSIONS = f"to int, sender int, fingerprint array<bigint>, {_PLACES}"
 _SOURCES = f"to int, sender int, {_PLACES}"

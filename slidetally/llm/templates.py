@@ -161,9 +161,9 @@ def _template_of(tokens: list[dict]) -> _Template:
         nested.extend(below.pop(token["token"], ()))
     markup = [token for token in nested if not token["is_text"]]
     return _Template(
-        frozenset(token["token"] for token in nested if token["is_text"]),
-        {token["token"]: varying[token["token"]] / token["pages"] for token in markup},
-        frozenset(token["token"] for token in markup if token["occurrences"] > 1.5 * token["pages"]),
+        frozenset(each["token"] for each in nested if each["is_text"]),
+        {each["token"]: varying[each["token"]] / each["pages"] for each in markup},
+        frozenset(each["token"] for each in markup if each["occurrences"] > 1.5 * each["pages"]),
     )
 
 
@@ -171,15 +171,21 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     reader = PageReader()
     for chunk in in_chunks(batches, "html"):
         templates, texts = {}, []
-        for row, (host, page) in enumerate(zip(chunk["host"].to_pylist(), chunk["html"].to_pylist())):
+        for row, host in enumerate(chunk["host"].to_pylist()):
             if host not in templates:
-                parts = (chunk[name][row].as_py() or () for name in ("fixed", "roles", "prose", "repeated"))
-                fixed, roles, prose, repeated = parts
-                templates[host] = _Template(frozenset(fixed), dict(zip(roles, prose)), frozenset(repeated))
-            texts.append("\n".join(_main_blocks(*reader.read(page), templates[host])))
+                templates[host] = _stored_template(chunk, row)
+            elements, blocks = reader.read(chunk["html"][row].as_py())
+            texts.append("\n".join(_main_blocks(elements, blocks, templates[host])))
         yield [pa.array(texts, pa.string())]
 
 
+def _stored_template(pages: pa.RecordBatch, row: int) -> _Template:
+    """The template that was joined to a page; an empty one if its host has none."""
+    columns = ("fixed", "roles", "prose", "repeated")
+    fixed, roles, prose, repeated = (pages[name][row].as_py() or () for name in columns)
+    return _Template(frozenset(fixed), dict(zip(roles, prose)), frozenset(repeated))
+
+
 def _main_blocks(elements: list[Element], blocks: list[Block], template: _Template) -> list[str]:
     """The texts in the slots of a page's main part, and the headline if it stands just before."""
     filled = [block for block in blocks if block.token not in template.fixed]
@@ -218,7 +224,8 @@ def _main_part(elements: list[Element], blocks: list[Block], template: _Template
         weight[block.element] += usual / per_role[block.element.role] if usual else block.prose
     for element in reversed(elements):
         if weight[element]:
-            is_record = element.tag != "section" and len({each.role for each in element.children}) > 1
+            fields = {child.role for child in element.children}
+            is_record = element.tag != "section" and len(fields) > 1
             if is_record and repeats(element) and not _has_headline(element):
                 weight[element] *= _RECORD_WEIGHT
             weight[element.parent] += weight[element]

@@ -119,7 +119,7 @@ def _best_rule(rules: Sequence[Rule]) -> Column:
 def path_templates(leaves: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The ``template`` and its ``purity`` for each ``host`` and path ``shape`` of ``leaves``.
 
-    ``leaves`` count the ``urls`` of each shape, those that are ``labelled`` and those marked ``bad``.
+    ``leaves`` count the ``urls`` of each shape, the ``labelled`` ones and the ``bad`` ones.
     """
     segments = F.split(F.substr("shape", F.lit(2)), "/", settings.levels + 1)
     descending = leaves.withColumns({"template": F.lit(""), "segments": segments})
@@ -142,7 +142,8 @@ def _descend(leaves: DataFrame, level: int, settings: TemplateSettings) -> DataF
     parent = ["host", "template"]
     leaves = leaves.withColumn("segment", F.get("segments", level))
     sums = [F.sum(name).alias(name) for name in _COUNTS]
-    branches = leaves.where("segment IS NOT NULL").groupBy(*parent, "segment").agg(*sums)
+    deeper = leaves.where("segment IS NOT NULL")
+    branches = deeper.groupBy(*parent, "segment").agg(*sums)
 
     is_rare = F.col("urls") < settings.min_support
     parents = branches.groupBy(*parent).agg(
@@ -151,14 +152,15 @@ def _descend(leaves: DataFrame, level: int, settings: TemplateSettings) -> DataF
     )
     share, labelled = F.col("share"), F.col("labelled")
     tolerance = settings.max_z * F.sqrt(labelled * share * (1 - share))
-    is_alike = (labelled >= settings.min_support) & (F.abs(F.col("bad") - labelled * share) <= tolerance)
+    surprise = F.abs(F.col("bad") - labelled * share)
+    is_alike = (labelled >= settings.min_support) & (surprise <= tolerance)
     is_variable = is_rare & (F.col("rare_branches") >= settings.min_variants)
     mergeable = split_join(branches, parents, parent).where(is_variable | is_alike)
     with_several = mergeable.groupBy(*parent).count().where("count > 1")
     merged = split_join(mergeable, with_several, parent, "left_semi")
 
     wildcards = merged.select(*parent, "segment", F.lit(WILDCARD).alias("wildcard"))
-    placed = split_join(leaves.where("segment IS NOT NULL"), wildcards, [*parent, "segment"], "left")
+    placed = split_join(deeper, wildcards, [*parent, "segment"], "left")
     longer = F.concat("template", F.lit("/"), F.coalesce("wildcard", "segment"))
     extended = placed.withColumn("template", longer).drop("wildcard")
     return extended.unionByName(leaves.where("segment IS NULL")).drop("segment")

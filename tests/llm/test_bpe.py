@@ -96,5 +96,7 @@ def test_the_query_gives_the_digests_of_the_library(spark, small):
     for doc_id, text in rows(read(spark, small, "documents").select("doc_id", "text")):
         ids = library_ids(library, text)
         decoded = library.decode(ids, skip_special_tokens=False).encode()
-        expected.append((doc_id, len(ids), sha256(packed(ids)).hexdigest(), sha256(decoded).hexdigest()))
+        expected.append(
+            (doc_id, len(ids), sha256(packed(ids)).hexdigest(), sha256(decoded).hexdigest())
+        )
     assert sorted(rows(queries.bpe_round_trip(spark, small))) == sorted(expected)

@@ -34,13 +34,17 @@ def brute_force(doc_id: int | None, text: str | None, items: list[tuple], width:
 
 def test_hits_equal_brute_force(spark):
     rng = random.Random(3)
-    passages = [random_words(rng, rng.choice([1, 3, 4, 5, 20]), rng.choice([6, 300])) for _ in range(25)]
+    passages = [
+        random_words(rng, rng.choice([1, 3, 4, 5, 20]), rng.choice([6, 300])) for _ in range(25)
+    ]
     items = [(n, " ".join(words)) for n, words in enumerate(passages)]
-    items += [items[4], (99, items[4][1]), (None, "one"), (50, None), (51, "?!"), (52, "é É"), (53, "a a a a")]
+    items += [items[4], (99, items[4][1]), (None, "one")]
+    items += enumerate([None, "?!", "é É", "a a a a"], 50)
     texts = [*ODD_TEXTS, "É é", "é-É", "a A a_a a, a", "a a a"]
     for _ in range(120):
         borrowed = rng.choice(passages)[rng.randrange(3) :][: rng.randrange(2, 12)]
-        words = [*random_words(rng, rng.randrange(30), 8), *borrowed, *random_words(rng, rng.randrange(2))]
+        words = random_words(rng, rng.randrange(30), 8) + borrowed
+        words += random_words(rng, rng.randrange(2))
         texts.append(rng.choice([" ", ", ", "\n"]).join(words).title())
     docs = [*enumerate(texts), (3, texts[3]), (3, texts[20]), (None, texts[21])]
     docs.append((-1, " ".join(["long"] * 30_000 + passages[0])))
@@ -62,7 +66,9 @@ def test_proximity_matches_allow_words_out_of_place(spark):
 
 
 def test_only_contaminated_rows_go_whatever_their_ids_and_columns(spark):
-    docs = [(1, "the Secret answer"), (1, "clean"), (None, "secret answer!"), (None, None), (1, "clean")]
+    docs = [
+        (1, "the Secret answer"), (1, "clean"), (None, "secret answer!"), (None, None), (1, "clean")
+    ]
     items = corpora.with_clashing_columns(frame(spark, [(1, "secret answer")], ITEMS))
     kept = remove_contaminated(corpora.with_clashing_columns(frame(spark, docs), "digest"), items)
     assert Counter(rows(kept.select("doc_id", "text"))) == {(1, "clean"): 2, (None, None): 1}

@@ -26,7 +26,9 @@ def shingle_sets(docs: list[tuple], width: int) -> dict[int, set]:
 def all_links(sets: dict[int, set], threshold: float) -> dict[tuple, float]:
     pairs = ((a, b) for a, b in combinations(sets, 2) if sets[a] & sets[b])
     similar = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs}
-    return {pair: float(value) for pair, value in similar.items() if value >= Fraction(str(threshold))}
+    return {
+        pair: float(value) for pair, value in similar.items() if value >= Fraction(str(threshold))
+    }
 
 
 def components(sets: dict[int, set], threshold: float) -> list[tuple]:
@@ -40,7 +42,9 @@ def components(sets: dict[int, set], threshold: float) -> list[tuple]:
 def drifting_copies(seed: int) -> list[tuple]:
     """Families of edited copies of copies, so that many pairs lie near the threshold."""
     rng = random.Random(seed)
-    texts = [random_words(rng, rng.choice([3, 8, 30, 90, 90]), rng.choice([12, 5000])) for _ in range(25)]
+    texts = [
+        random_words(rng, rng.choice([3, 8, 30, 90, 90]), rng.choice([12, 5000])) for _ in range(25)
+    ]
     for _ in range(260):
         words = list(rng.choice(texts))
         for _ in range(rng.randrange(4)):
@@ -63,7 +67,9 @@ def test_components_equal_brute_force(spark, monkeypatch, threshold, width):
 def test_no_link_between_different_sets_is_lost(spark):
     docs = drifting_copies(9)
     sets = shingle_sets(docs, 5)
-    first = {own: next(n for n in sets if n == own or sets[n] == sets[own] != set()) for own in sets}
+    first = {
+        own: next(n for n in sets if n == own or sets[n] == sets[own] != set()) for own in sets
+    }
     links, members = jaccard_links(frame(spark, docs))
     assert {doc_id: least for doc_id, _, least in rows(members)} == first
     expected = all_links({doc_id: sets[doc_id] for doc_id in sets if first[doc_id] == doc_id}, 0.75)

@@ -34,7 +34,7 @@ def test_the_curve_steps_from_each_cell_to_an_adjacent_one(axes, side):
 
 
 @pytest.mark.parametrize("noise, widest", [(0.1, 20), (100, 400)])
-def test_unmeasured_queries_reach_the_recall_with_a_fitting_window(spark, monkeypatch, noise, widest):
+def test_the_window_fits_the_data_and_reaches_the_recall(spark, monkeypatch, noise, widest):
     rng, windows, search = np.random.default_rng(1), [], neighbours._search
 
     def recording(index, window, count):

@@ -55,7 +55,9 @@ def assert_extracted(spark, pages: list[tuple]) -> None:
 
 def test_the_article_is_found_in_every_layout(spark):
     rng = random.Random(1)
-    assert_extracted(spark, [made_up_page(rng, host, 1 + n % 6) for host in LAYOUTS for n in range(18)])
+    assert_extracted(
+        spark, [made_up_page(rng, host, 1 + n % 6) for host in LAYOUTS for n in range(18)]
+    )
 
 
 def test_copied_articles_and_common_lines_are_not_taken_for_template(spark):
@@ -64,7 +66,10 @@ def test_copied_articles_and_common_lines_are_not_taken_for_template(spark):
         return f"a://{host}/", f"<article>{''.join(blocks)}</article>", text
 
     copied = ["<h1>Copied</h1>", "<h2>Only here</h2>", "<p>Same text</p>"]
-    pages = [page("mixed", f"<h1>T{n}</h1>", f"<p>Own {n}</p>", f"<p>Line {n % 2}</p>") for n in range(20)]
+    pages = [
+        page("mixed", f"<h1>T{n}</h1>", f"<p>Own {n}</p>", f"<p>Line {n % 2}</p>")
+        for n in range(20)
+    ]
     assert_extracted(spark, pages + [page("mixed", *copied)] * 10 + [page("copies", *copied)] * 10)
 
 
@@ -75,7 +80,8 @@ def test_odd_pages(spark):
         "plain  text": "plain text",
         "<p>a &amp;lt; &#x1F600;&eacute;\n\t<b>b</b>c<p>1 < 2<br>d": "a &lt; 😀é bc\n1 < 2\nd",
         "<TITLE>t</TITLE><script>'</p>'</script><p title='a>b'>x<!-- <p>y -->z<style>cut": "xz",
-        "<article><p>a <a href=/>link</a><button>Buy</button> b<p hidden>c<ul><li>d<li>e": "a link b\nd\ne",
+        "<article><p>a <a href=/>link</a><button>Buy</button> b<p hidden>c": "a link b",
+        "<article><ul><li>d<li><a href=/>e</a>": "d\ne",
         "<nav>only a menu</nav></div></p><form>Name <input></form>": "",
         "<div class=a>tie</div><div class=b>tie</div>": "tie\ntie",
         "<div>" * 5000 + "deep": "deep",

@@ -31,8 +31,9 @@ def test_rules_on_odd_urls(spark):
     urls = [
         *(None, "", "example.net/en/", "://", "a://", "http://example.net", "http://net/"),
         *("HTTP://WWW.Example.NET/en/A?b=/c#d", "http://example.net/EN/", "http://example.net/en"),
-        *("http://badexample.net/en/", "http://planet/", "http://example.com?x/de/", "x://É.org/fr/"),
-        *("http://example.com:80/de/", "x://a.org#/fr/", "a?u=http://b.net/c://d", "x://a\n.net/\nb"),
+        *("http://badexample.net/en/", "http://planet/", "http://example.com?x/de/"),
+        *("http://example.com:80/de/", "x://a.org#/fr/", "a?u=http://b.net/c://d"),
+        *("x://É.org/fr/", "x://a\n.net/\nb"),
         "http://example.com/de/" + "deep/" * 20_000,
     ] * 2
     pages = corpora.with_clashing_columns(frame(spark, zip(urls), "url string"), "HOST", "shape")
@@ -46,7 +47,9 @@ def test_templates_generalise_merge_and_reject(spark):
     labelled = [(f"/user/{name}/ads", True) for name in names]
     labelled += [(f"/user/{name}/posts", False) for name in names]
     labelled += [(f"/shop/{kind}/{n}", n > 0) for kind in ("hats", "shoes") for n in range(20)]
-    labelled += [(f"/news/{kind}/{n}", kind == "paid") for kind in ("paid", "own") for n in range(6)]
+    labelled += [
+        (f"/news/{kind}/{n}", kind == "paid") for kind in ("paid", "own") for n in range(6)
+    ]
     labelled += [(f"/news/own/{n}", False) for n in range(90)]
     labelled += [("/once/1", True), ("/tie/1", True), ("/tie/2", True), ("/tie/3", True)]
     expected = {
@@ -64,7 +67,9 @@ def test_templates_generalise_merge_and_reject(spark):
     urls = [(f"a://{path.split('/')[1]}{path}", bad) for path, bad in labelled]
     pages = frame(spark, urls + [(url, None) for url in expected], "url string, bad boolean")
     judged = judge_urls(pages, bad=F.col("bad")).where("bad IS NULL")
-    found = {url: tuple(rest) for url, *rest in rows(judged["url", "template", "purity", "verdict"])}
+    found = {
+        url: tuple(rest) for url, *rest in rows(judged["url", "template", "purity", "verdict"])
+    }
     assert found == expected
 
     rules = [Rule("allow", "shop", "/shop/shoes/5"), Rule("block", "shop", "/shop/shoes/5")]

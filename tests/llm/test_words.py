@@ -23,7 +23,8 @@ def test_words_and_their_hashes_agree_with_a_regular_expression(texts):
 
 
 def test_every_byte_and_the_order_of_parts_change_a_hash():
-    variants = ["a" * n + "b" + "a" * (40 - n) for n in range(41)] + ["a\x00" + "\x00" * n for n in range(20)]
+    variants = ["a" * n + "b" + "a" * (40 - n) for n in range(41)]
+    variants += ["a\x00" + "\x00" * n for n in range(20)]
     assert len(set(Words(pa.array([" ".join(variants)])).hashes())) == len(variants)
 
 
