@@ -235,7 +235,7 @@ def _document_arguments(add: Callable, required: bool = True) -> None:
 
 
 def _launch_arguments(add: Callable) -> None:
-    add("--launch-dir", default=LAUNCH_FOLDER, help="folder for kept sheets, parameters and the log")
+    add("--launch-dir", default=LAUNCH_FOLDER, help="folder for sheets, parameters and the log")
     add("--output-bucket", default="outputs", help="folder under which the renderer is to write")
     add("--run-id", help="the run label; without it, a new random one")
     add("--revision", default=DEFAULT_REVISION, help="version of the renderer")

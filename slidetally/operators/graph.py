@@ -89,7 +89,7 @@ def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
         reached = lookup_join(at_hubs, _least(labels.read()), "at")
         hops = "if(own IS NULL, int((distance + 1) div 2), 0)"
         nearest = _least(reached.selectExpr("node", hops, "coalesce(own, source)"))
-        return materialize(nearest.selectExpr("at AS node", "source", "distance AS hops"), "nearest")
+        return materialize(nearest.selectExpr("at node", "source", "distance hops"), "nearest")
 
 
 def _hub(name: Column) -> Column:
@@ -97,9 +97,9 @@ def _hub(name: Column) -> Column:
 
 
 def _least(labels: DataFrame) -> DataFrame:
-    """Of rows of a place, a distance and a source: the least ``distance`` and ``source`` ``at`` each."""
+    """From rows of a place, a distance and a source: the least label ``at`` each place."""
     by_place = labels.toDF("at", "distance", "source").groupBy("at")
-    return by_place.agg(F.min(F.struct("distance", "source")).alias("least")).select("at", "least.*")
+    return by_place.agg(F.min(F.struct("distance", "source")).alias("min")).select("at", "min.*")
 
 
 def _improvements(offers: DataFrame, labels: DataFrame) -> DataFrame:
@@ -135,9 +135,14 @@ def _add_shortcuts(plain: DataFrame, roads: GrowingTable, work: Workspace) -> No
     walks = work.store(walks.selectExpr("*", "to AS first", "at AS last", "at AS least"))
     while True:
         following = walks.select(F.col("at").alias("to"), F.struct("*").alias("next"))
-        joined = lookup_join(walks, following, "to").where("next.first != last AND next.least != least")
-        doubled = joined.selectExpr(
-            "at", "next.to", "length + next.length", "first", "next.last", "least(least, next.least)"
+        joined = lookup_join(walks, following, "to")
+        doubled = joined.where("next.first != last AND next.least != least").selectExpr(
+            "at",
+            "next.to",
+            "length + next.length",
+            "first",
+            "next.last",
+            "least(least, next.least)",
         )
         shorter, walks = walks, work.store(doubled.toDF(*walks.columns))
         work.release(shorter)

@@ -98,12 +98,12 @@ def suggest_assay_types(imaging: DataFrame, cutoff: datetime) -> Evaluated:
 
 
 def _naive_bayes(training: DataFrame, labels: DataFrame, cases: DataFrame) -> DataFrame:
-    """For each case's ``clues``, the likeliest ``label`` seen with any of them and its ``chance``."""
+    """For each case, the likeliest ``label`` seen with any of its ``clues``, and its ``chance``."""
     clue = F.explode("clues").alias("clue")
     counts = materialize(training.select("label", clue).groupBy("clue", "label").count(), "clues")
     (known_clues,) = counts.agg(F.count_distinct("clue")).first()
 
-    # Every clue starts out as unseen with a label, and those that were seen add what they exceed it by.
+    # Every clue first counts as unseen with a label. Those that were seen then add their excess.
     excess = F.sum(F.log1p(F.col("count") / _CLUE_SMOOTHING).cast(_EXACT)).alias("excess")
     seen = lookup_join(cases.select("clues", clue), counts, "clue").groupBy("clues", "label")
     unseen = -F.log(F.col("all_clues") / _CLUE_SMOOTHING + known_clues)

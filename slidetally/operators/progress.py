@@ -150,6 +150,7 @@ def clearance_forecast(
 
     ``clears_on`` allows for further releases and is null unless the backlog shrinks.
     ``clears_on_without_releases`` is the day by which the files now waiting could be done.
+    Either is also null if it would lie more than 100 years ahead.
     """
     waited = backlog_spells(catalog, records).where(~F.col("closed").eqNullSafe(F.col("opened")))
     spells = lookup_join(catalog.metadata().select("center", "id"), waited, "id").distinct()

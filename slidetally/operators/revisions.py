@@ -59,7 +59,8 @@ def asset_makers(submissions: DataFrame, records: DataFrame) -> DataFrame:
     """Each current ``asset`` of an ``id`` that a launch made, with that launch as its ``maker``.
 
     The current asset is the last record with a URI. Its maker is the newest valid submission with
-    the record's run label that listed the id less than ``RESULT_WINDOW`` before, as of its last row.
+    the record's run label that listed the id less than ``RESULT_WINDOW`` before; of several rows
+    with the id, the last counts.
     """
     uris = per_asset(lambda asset: [asset_uri(asset).alias("uri")])
     claims = identified_assets(records).select("*", uris).where(F.isnotnull("uri"))
@@ -69,8 +70,8 @@ def asset_makers(submissions: DataFrame, records: DataFrame) -> DataFrame:
     probes = current.select("id", "asset", "last.*").dropna().withColumn("at", just_after)
 
     listing = F.struct("submitted_at", "submission_id", "row_no", "revision", "image")
-    listings = sheet_rows(submissions).where(F.isnotnull("id"))
-    listings = listings.select("run_id", "id", F.col("submitted_at").alias("at"), listing.alias("maker"))
+    listed = sheet_rows(submissions).where(F.isnotnull("id")).withColumn("maker", listing)
+    listings = listed.selectExpr("run_id", "id", "submitted_at AS at", "maker")
     traced = totals_before(probes, listings, ["run_id", "id"], "at", {"maker": F.max})
     in_window = F.col("rendered_at") < shifted(F.col("maker.submitted_at"), RESULT_WINDOW)
     return traced.where(in_window).select("id", "asset", "maker")

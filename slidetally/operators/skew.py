@@ -44,7 +44,7 @@ def lookup_join(
 def _join_with(
     rows: DataFrame, other: DataFrame, keys: list[str], how: str, left: Column, right: Column
 ) -> DataFrame:
-    """Join on ``keys`` and on one more, which is ``left`` in ``rows`` and ``right`` in ``other``."""
+    """Join on ``keys`` and on one more: ``left`` in ``rows`` and ``right`` in ``other``."""
     columns = [*rows.columns, *[name for name in other.columns if name not in keys]]
     rows, other = rows.withColumn("_spread", left), other.withColumn("_spread", right)
     joined = rows.join(other, [*keys, "_spread"], how)
@@ -106,11 +106,6 @@ def copies_of(rows: DataFrame) -> Column:
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("long")
 
 
-def count_rows(rows: DataFrame) -> int:
-    """The number of rows that plain or counted rows stand for."""
-    return rows.agg(F.sum(copies_of(rows))).first()[0] or 0
-
-
 def count_copies(rows: DataFrame) -> DataFrame:
     """One counted row for each distinct row."""
     values = [name for name in rows.columns if name != COPIES]

@@ -77,7 +77,10 @@ def write_recall_sheet(
 
 
 def launch_cycle_job(
-    spark: SparkSession, folder: str, store: str | None = None, turns: Sequence[Turn] = STAGED_ROLLOUT
+    spark: SparkSession,
+    folder: str,
+    store: str | None = None,
+    turns: Sequence[Turn] = STAGED_ROLLOUT,
 ) -> DataFrame:
     """Launch the backlog in ``turns``, each skipping what the earlier ones took; return the log."""
     tables, store = Tables(spark, folder), store or scratch_path(spark, "cycle")

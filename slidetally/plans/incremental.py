@@ -61,7 +61,8 @@ class StoredBacklog:
 
         self.files = table("files", NEEDS_SCHEMA, merge_needs)
         self.metadata = table("metadata", f"{metadata}, copies bigint", count_copies)
-        self.backlog = table("backlog", f"{SHEET_SCHEMA}, copies bigint", count_copies, "copies > 0")
+        counted_sheet = f"{SHEET_SCHEMA}, copies bigint"
+        self.backlog = table("backlog", counted_sheet, count_copies, "copies > 0")
 
     def _admit(self, load_no: int) -> None:
         """Note that a load has begun, unless its rows or an unfinished load's would be lost."""

@@ -158,7 +158,7 @@ def publish_copy(spark: SparkSession, path: str, source: str) -> None:
 def publish_joined(
     spark: SparkSession, path: str, write: Callable[[str], None], head: str = "", tail: str = ""
 ) -> None:
-    """Make one file ``path``, all at once, of ``head``, what ``write`` puts in a folder, and ``tail``.
+    """Make ``head``, the parts that ``write`` puts in a folder, and ``tail`` the one file ``path``.
 
     Spark computes, sorts and formats the parts in parallel, and they are joined in their order.
     """
@@ -193,7 +193,8 @@ def written_as_file(folder: str, name: Column, text: Column) -> Column:
         return names
 
     # The mark keeps Spark from moving or repeating the call.
-    return F.concat(F.lit(f"{folder}/"), F.arrow_udf(write, "string").asNondeterministic()(name, text))
+    written = F.arrow_udf(write, "string").asNondeterministic()
+    return F.concat(F.lit(f"{folder}/"), written(name, text))
 
 
 def part_files(spark: SparkSession, folder: str) -> list[str]:
@@ -237,7 +238,7 @@ def find_paths(spark: SparkSession, paths: str | Sequence[str]) -> tuple[list[st
 def list_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     """The ``uri`` of each visible file in or below ``patterns``, as Spark's readers report it.
 
-    Spark does the listing, in parallel if there are many folders. Unlike a read, it shows empty files.
+    Spark does the listing, in parallel for many folders. Unlike a read, it shows empty files.
     """
     files = spark.read.text(list(patterns), recursiveFileLookup=True)._jdf.inputFiles()
     names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files)

@@ -61,7 +61,7 @@ class LaunchLog:
         return self._with_entries(rows, F.col("uri"), *columns)
 
     def submissions(self) -> DataFrame:
-        """The launches as rows of ``sheet_submissions``, each with its whole sheet as ``content``."""
+        """The launches as rows of ``sheet_submissions``, with each whole sheet as ``content``."""
         texts = self.spark.read.text(list(map(literal_path, self._sheet_files())), wholetext=True)
         content = F.col("value").alias("content")
         return self._with_entries(texts, F.col("_metadata.file_path"), content).drop("input")

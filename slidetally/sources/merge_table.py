@@ -41,7 +41,7 @@ def id_part() -> Column:
 
 
 def store_clustered(rows: DataFrame, path: str, part: Column) -> DataFrame:
-    """Store ``rows`` in order of ``part`` within each file, so that a read skips the other pages."""
+    """Store ``rows`` in order of ``part`` within each file, so that reads skip other pages."""
     ordered = rows.withColumn(PART, part).sortWithinPartitions(PART)
     ordered.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
     return rows.sparkSession.read.schema(ordered.schema).parquet(literal_path(path))

@@ -196,7 +196,8 @@ def validate_samplesheet(
         raise FileNotFoundError(f"There is no sheet at {path}")
     damaged = ~F.is_valid_utf8("text") | leaves_quote_open(F.col("text"))
     findings = [F.min_by("fields", "record_no"), F.max(F.size("fields")), F.bool_or(damaged)]
-    header, widest, unreadable, lines = _read_lines(spark, [path]).agg(*findings, F.count("*")).first()
+    summary = _read_lines(spark, [path]).agg(*findings, F.count("*"))
+    header, widest, unreadable, lines = summary.first()
     if not lines or unreadable or widest > len(header):
         failure = "unparsable"
     elif missing := [name for name in required if name not in header]:

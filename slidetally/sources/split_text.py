@@ -118,7 +118,7 @@ def _block_starts(pieces: DataFrame, first: _Cursor) -> dict[_Block, _Cursor]:
             for part in parts:
                 for cursor in both:
                     cursor.skip(part)
-            after = {"quoted": [each.quoted for each in both], "step": [each.depth for each in both]}
+            after = {"quoted": [one.quoted for one in both], "step": [one.depth for one in both]}
             yield pa.RecordBatch.from_pylist([{"uri": uri, "start": start, **after}])
 
     def remainders(batches: _Batches) -> _Batches:

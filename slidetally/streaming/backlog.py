@@ -78,8 +78,8 @@ class OverdueReleases(StreamJob):
     """The candidate files that had no thumbnail by ``THUMBNAIL_DEADLINE`` after their release.
 
     The clock is the latest rendering time seen. A batch judges the files that it mentions and those
-    whose deadline the clock has just passed, so a late record withdraws its file again. It finds the
-    latter in a calendar of releases, and reads only those days and those files' parts of its state.
+    whose deadline the clock has just passed, so a late record withdraws its file again. It finds
+    the latter in a calendar of releases, and reads only the days and parts of state that it needs.
     """
 
     def __init__(self, spark: SparkSession, job_dir: str):

@@ -47,7 +47,9 @@ def assert_as_stated(frame: DataFrame, query, folder: str, has_means: bool = Fal
     expected = run_statement(folder, statement_for(query))
     assert frame.columns == expected.column_names
     if has_means:
-        assert sorted(rows(frame)) == [tuple(map(_about, row)) for row in sorted(as_tuples(expected))]
+        assert sorted(rows(frame)) == [
+            tuple(map(_about, row)) for row in sorted(as_tuples(expected))
+        ]
     else:
         assert bag(frame) == Counter(as_tuples(expected))
 

@@ -22,7 +22,7 @@ def folder(tmp_path) -> str:
     return write_tables(
         tmp_path / "my tables",
         entities=[(file_id, IMAGE) for file_id in "abc"],
-        imaging_level2=[(file_id, "a.svs", f"s3://b/{file_id}", "H&E", "Alder") for file_id in "abc"],
+        imaging_level2=[(name, "a.svs", f"s3://b/{name}", "H&E", "Alder") for name in "abc"],
     )
 
 
@@ -35,10 +35,14 @@ def test_a_launch_is_logged_as_a_submission_that_other_jobs_see(spark, folder, t
     assert {row.id for row in planning.backlog_not_in_flight(spark, folder).collect()} == {"b", "c"}
 
     sources = [f"--{name}={folder}/{table}.parquet" for name, table in SOURCES.items()]
-    command = ["cycle", *sources, "--manifest-format=parquet", places[1], f"--output-dir={tmp_path}"]
+    command = [
+        "cycle", *sources, "--manifest-format=parquet", places[1], f"--output-dir={tmp_path}"
+    ]
     assert main(command) == main(command) == 0
     assert [row[0] for row in csv_rows(tmp_path / "samplesheet.csv")] == ["c", "b"]
-    assert sorted(rows(Tables(spark, folder).submissions.select("revision"))) == [("main",), ("next",)]
+    assert sorted(rows(Tables(spark, folder).submissions.select("revision"))) == [
+        ("main",), ("next",)
+    ]
 
 
 def test_a_cycle_that_was_stopped_logs_each_launch_once(spark, messy, tmp_path, monkeypatch):
@@ -79,7 +83,8 @@ def test_a_recall_replaces_its_sheet_and_writes_none_without_rows(spark, tmp_pat
 
     def recall(revision: str) -> Path:
         sheet = tmp_path / "recall.csv"
-        assert main(["recall", f"--tables={folder}", f"--revision={revision}", f"--sheet={sheet}"]) == 0
+        options = [f"--tables={folder}", f"--revision={revision}", f"--sheet={sheet}"]
+        assert main(["recall", *options]) == 0
         return sheet
 
     assert not recall("unknown").exists()

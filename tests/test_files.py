@@ -20,7 +20,6 @@ from slidetally.sources import scratch, sheets
 from slidetally.sources.files import OwnFolder, local_rows, publish_text, read_documents
 from slidetally.sources.manifest import read_saved_manifest, save_manifest, write_manifest_snapshot
 from slidetally.sources.tables import ENTITY_COLUMNS, RECORD_COLUMNS, read_table
-from slidetally.sources.versions import VersionedFolder
 from tests.made_up import IMAGE, write_tables
 from tests.support import ask, bag, csv_rows, rows
 
@@ -44,7 +43,9 @@ def test_awkward_values_survive_writing_and_reading(spark, tmp_path):
 @pytest.mark.parametrize("count", [10, 100_001])
 def test_a_sheet_is_one_plain_file_at_every_size(spark, tmp_path, many_blocks, count):
     template = sheet_of(spark, ["a"], ["a\nb"])
-    sheet = template.withColumn("id", F.explode(F.expr(f"sequence(1, {count})").cast("array<string>")))
+    sheet = template.withColumn(
+        "id", F.explode(F.expr(f"sequence(1, {count})").cast("array<string>"))
+    )
     path = sheets.write_samplesheet(sheet, tmp_path / "out[1]")
     assert [each.name for each in Path(path).parent.iterdir()] == ["samplesheet.csv"]
     with open(path, newline="") as file:
@@ -59,7 +60,7 @@ def test_a_sheet_is_one_plain_file_at_every_size(spark, tmp_path, many_blocks, c
     assert Path(launch.input.removeprefix("file:")).read_bytes() == Path(path).read_bytes()
 
 
-def test_parts_are_sorted_sheets_and_their_list_names_the_current_ones(spark, tmp_path, many_blocks):
+def test_parts_are_sorted_sheets_and_only_current_ones_are_listed(spark, tmp_path, many_blocks):
     ids = [f"syn{n}" for n in range(200)] + ["syn5"] * 100
     sheet = count_copies(sheet_of(spark, ids, ["a\nb"] * len(ids)))
 
@@ -238,7 +239,9 @@ def test_all_rejected_documents_stay_listed_after_the_job(spark, tmp_path):
     damaged = [(n, f"s3://m/{n}", None, "[{" if n % 2 else None) for n in range(50)]
     tables = f"--tables={write_tables(tmp_path / 'tables', manifest_files=damaged)}"
     assert main(["query", "manifest_ingest", tables, f"--store={tmp_path}/kept"]) == 0
-    assert {row[1] for row in csv_rows(tmp_path / "kept/rejected.csv")} == {row[1] for row in damaged}
+    assert {row[1] for row in csv_rows(tmp_path / "kept/rejected.csv")} == {
+        row[1] for row in damaged
+    }
 
 
 def test_snapshot_keeps_every_record_in_order(spark, messy, tmp_path, many_blocks, configure):

@@ -65,7 +65,9 @@ def test_ordinary_backlog_rows_cross_one_exchange_after_the_join(spark, small, c
     tables = Tables(spark, small)
     plan = final_plan(build_backlog(tables.catalog, tables.records))
     assert re.findall(r"Exchange (\w+)", plan[: plan.index("Join")]) == ["rangepartitioning"]
-    inputs = sum(tables.read(name).count() for name in ("asset_records", "imaging_level2", "entities"))
+    inputs = sum(
+        tables.read(name).count() for name in ("asset_records", "imaging_level2", "entities")
+    )
     assert rows_scanned(spark, build_backlog(tables.catalog, tables.records).collect) == inputs
 
 

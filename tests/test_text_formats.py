@@ -84,7 +84,9 @@ def test_documents_are_judged_like_strict_json(spark):
 
 
 def test_elements_keep_their_text_and_nothing_may_follow_the_array(spark):
-    kept = ['{"synid":1e999}', '{ "n": 0.12345678901234567890123 }', '{"k":' * 1100 + "1" + "}" * 1100]
+    kept = [
+        '{"synid":1e999}', '{ "n": 0.12345678901234567890123 }', '{"k":' * 1100 + "1" + "}" * 1100
+    ]
     texts = [f"[{','.join(kept)}]", '[{"synid":"a"}],["end-of-json-5c1e"]] junk']
     checked = manifest.check_documents(texts_frame(spark, texts, "body")).orderBy("n")
     assert rows(checked.select("status", "elements")) == [("accepted", kept), ("bad_json", None)]
@@ -96,7 +98,9 @@ def test_large_files_are_read_alike_in_blocks_of_any_size(spark, tmp_path, confi
     configure({f"spark.sql.{name}": str(value) for name, value in settings.items()})
     rng = random.Random(block_bytes)
     pieces = ["a", "é", ",", '"', "\\", "\n", "\n\n", "{", "}", "}}", "]"]
-    values = ["".join(rng.choices(pieces, k=rng.randint(1, 14))) for _ in range(min(block_bytes // 6, 60))]
+    values = [
+        "".join(rng.choices(pieces, k=rng.randint(1, 14))) for _ in range(min(block_bytes // 6, 60))
+    ]
     with open(tmp_path / "sheet.csv", "w", newline="") as file:
         csv.writer(file).writerows([("id", "image"), *enumerate(values)])
     sheet = read_numbered_sheets(spark, tmp_path / "sheet.csv", "id int, image string")
@@ -175,7 +179,9 @@ def test_a_sheet_in_a_file_is_judged_like_one_in_a_table(spark, tmp_path, conten
     if status == "valid":
         assert validate_samplesheet(spark, path).row_count == row_count
     else:
-        with pytest.raises(InvalidSheet, match=f"{status} .{missing}.$" if missing else f"{status}$"):
+        with pytest.raises(
+            InvalidSheet, match=f"{status} .{missing}.$" if missing else f"{status}$"
+        ):
             validate_samplesheet(spark, path)
 
 
