@@ -39,11 +39,14 @@ _ENDED_BY = {
 # What a page itself declares to be furniture: by tag, and by a word in a class, id or role.
 _FURNITURE_TAGS = set("aside button dialog footer label menu nav select svg template".split())
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related search share sidebar social "
-    "sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog footer login "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies search share sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
+# Classes such as "has-sidebar" or "tag-cookies" describe an element without saying what it is.
+_DESCRIBING_CLASS = re.compile(r"(?<!\S)(\S*[-_])?(category|has|no|tag|with|without)[-_]\S*")
+_PAGE_HEADER = re.compile(r"(global |main |page |site |top )?header")
 
 
 @dataclass(eq=False)
@@ -81,6 +84,7 @@ def _read_attributes(source: str) -> tuple[str, bool, bool]:
     """The class and id without digits, whether they name furniture, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    names = _DESCRIBING_CLASS.sub("", names)
     words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)]
     style = values.get("style", "").replace(" ", "").lower()
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
@@ -141,7 +145,7 @@ class PageReader:
                 self._pop()
 
         parent = self._open[-1]
-        is_header = tag == "header" or names in ("header", "site header")
+        is_header = tag == "header" or bool(_PAGE_HEADER.fullmatch(names))
         seems_furniture = named_furniture or tag == "form" or (is_header and not parent.in_article)
         if tag in ("html", "body", "main"):
             names, seems_furniture = "", False
@@ -178,7 +182,7 @@ class PageReader:
 def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """Leave out what seems furniture, except wrappers around the headline and most of the prose.
 
-    Such a wrapper may be a form around the whole page, or be named like "with-sidebar".
+    Such a wrapper may be a form around the whole page, or be named like "sidebar-left".
     """
     prose, headed = Counter(), set()
     for block in blocks:

@@ -77,8 +77,12 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality score. The labels of a third of the documents are held out."""
-    docs = read(spark, folder, "documents").withColumn("held_out", in_fold(3, 1))
+    """Each document's quality score. The labels of a third of the documents are held out.
+
+    The only metadata is the length. It is measured anew, so that equal texts always score alike.
+    """
+    columns = {"held_out": in_fold(3, 1), "n_chars": F.zeroifnull(F.length("text"))}
+    docs = read(spark, folder, "documents").withColumns(columns)
     labels = read(spark, folder, "labels").where(~in_fold(3, 1))
     model = train_quality_model(docs, labels, metadata=["n_chars"])
     return score_quality(docs, model).select("doc_id", "held_out", "score", "predicted")

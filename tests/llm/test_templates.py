@@ -23,7 +23,7 @@ LAYOUTS = {
         <div class="c"><div class="d"><h1>{title}</h1>{body}<p>Tell a friend.</p>
         <div class="e">Read on below</div></div><div class="f">{short}</div>
         <div class="g">{comments}</div></div>""",
-    "apart": """<form><div class="has-sidebar"><h1>{title}</h1><div class="t">{body}</div>
+    "apart": """<form><div class="sidebar-left"><h1>{title}</h1><div class="t">{body}</div>
         <div class="u">{notice}</div><div class="v">{short}</div></div></form>""",
     "table": """<table><tr><td>{notice}<tr><td><a href="/">Home</a><br>{short}
         <td><h1>{title}</h1>{body}</table>""",
@@ -83,6 +83,7 @@ def test_odd_pages(spark):
         "<article><p>a <a href=/>link</a><button>Buy</button> b<p hidden>c": "a link b",
         "<article><ul><li>d<li><a href=/>e</a>": "d\ne",
         "<nav>only a menu</nav></div></p><form>Name <input></form>": "",
+        "<div id=site-header>Logo</div><div class='post tag-cookies has-ads'><p>Bake": "Bake",
         "<div class=a>tie</div><div class=b>tie</div>": "tie\ntie",
         "<div>" * 5000 + "deep": "deep",
         "<p>long</p>" * 20_000 + "<p>end": "long\n" * 20_000 + "end",
