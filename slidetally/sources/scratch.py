@@ -72,13 +72,14 @@ class Workspace:
         self._folders: dict[DataFrame, OwnFolder] = {}
 
     def __enter__(self) -> "Workspace":
-        self._released_before = self._spark.conf.get(_RELEASE_SHUFFLES)
-        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
         self._root = OwnFolder(self._spark, scratch_path(self._spark, self._label))
+        self._changed_setting = self._spark.conf.get(_RELEASE_SHUFFLES).lower() == "false"
+        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
         return self
 
     def __exit__(self, *error) -> None:
-        self._spark.conf.set(_RELEASE_SHUFFLES, self._released_before)
+        if self._changed_setting:
+            self._spark.conf.set(_RELEASE_SHUFFLES, "false")
         self._root.remove()
 
     def path(self) -> str:
