@@ -81,3 +81,13 @@ def flat_values(lists) -> np.ndarray:
 def list_lengths(lists) -> np.ndarray:
     """The number of elements in each of ``lists``; zero for a null."""
     return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A Python worker outlives its task and would otherwise hold on to its peak while it idles beside
+    a stage that needs all of the JVM's heap.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slidetally.llm.arrays import weighted_ranges
+from slidetally.llm.arrays import release_memory, weighted_ranges
 
 # The text that a task works on at once. It bounds the memory, unless a single text is longer.
 CHUNK_BYTES = 2 * 2**20
@@ -67,6 +67,8 @@ def computed(compute: BatchFunction, schema: str, **inputs: Column) -> Column:
     def compute_fields(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for columns in compute(map(pa.RecordBatch.from_struct_array, structs)):
             yield pa.StructArray.from_arrays(columns, names)
+            del columns
+        release_memory()
 
     # The result is deterministic. The mark stops Spark from computing it twice for a filter.
     function = F.arrow_udf(compute_fields, fields).asNondeterministic()

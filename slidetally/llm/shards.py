@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slidetally.llm.arrays import flat_values, list_array, list_lengths, run_offsets
+from slidetally.llm.arrays import flat_values, list_array, list_lengths, release_memory, run_offsets
 
 SHARD_BYTES = 4 * 2**20
 KEY_BITS = 30
@@ -56,6 +56,12 @@ def join_slots(buckets: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return buckets.astype(np.int64) << KEY_BITS | keys
 
 
+def _run(work: Callable[..., pa.Table], key: tuple, *tables: pa.Table) -> pa.Table:
+    result = work(key[0].as_py(), *tables)
+    release_memory()
+    return result
+
+
 class Shards:
     """``rows`` grouped by a hash, ``spread``, into shards of about ``shard_bytes`` of ``text``.
 
@@ -73,18 +79,18 @@ class Shards:
     def apply(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """What ``work`` makes of each shard's number and rows."""
         groups = self._rows.groupBy("shard")
-        return groups.applyInArrow(lambda key, rows: work(key[0].as_py(), rows), schema)
+        return groups.applyInArrow(lambda key, rows: _run(work, key, rows), schema)
 
     def resume(
         self, answers: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """What ``work`` makes of each shard's number, its rows and the ``answers`` sent to it."""
         groups = self._rows.groupBy("shard").cogroup(answers.groupBy("to"))
-        return groups.applyInArrow(lambda key, rows, got: work(key[0].as_py(), rows, got), schema)
+        return groups.applyInArrow(lambda key, rows, got: _run(work, key, rows, got), schema)
 
 
 def in_buckets(
     bundles: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """What ``work`` makes of each bucket's number and the ``bundles`` sent to it."""
-    return bundles.groupBy("to").applyInArrow(lambda key, got: work(key[0].as_py(), got), schema)
+    return bundles.groupBy("to").applyInArrow(lambda key, got: _run(work, key, got), schema)
