@@ -260,12 +260,14 @@ def read_documents(spark: SparkSession, paths: str | Sequence[str], column: str)
     or a null text, so that a check can report them like any other unusable document.
     """
     found, missing = find_paths(spark, paths)
-    texts = spark.read.text(found, wholetext=True, recursiveFileLookup=True)
-    filled = spark.read.load(found, "binaryFile", recursiveFileLookup=True) if found else texts
-    names = filled.select(F.col("_metadata.file_path").alias("uri"))
-    blank = list_files(spark, found).join(names, "uri", "left_anti").withColumn(column, F.lit(""))
     absent = local_rows(spark, [(path, None) for path in missing], f"uri string, {column} string")
-    return absent.union(blank).union(texts.select("_metadata.file_path", "value"))
+    if not found:
+        return absent
+    uri = F.col("_metadata.file_path").alias("uri")
+    texts = spark.read.text(found, wholetext=True, recursiveFileLookup=True).select(uri, "value")
+    filled = spark.read.load(found, "binaryFile", recursiveFileLookup=True).select(uri)
+    blank = list_files(spark, found).join(filled, "uri", "left_anti").withColumn(column, F.lit(""))
+    return absent.union(blank).union(texts)
 
 
 def with_fixed_blocks(scan: DataFrame) -> DataFrame:
