@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Without this, Spark averages block sizes in shuffles of over 2,000 partitions and misses skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Streams and iterative jobs repeat their plans; with the default of 100 they compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

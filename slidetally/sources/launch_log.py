@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slidetally.operators.skew import lookup_join
-from slidetally.sources.files import Location, literal_path, plain_path, publish_text
+from slidetally.sources.files import Location, literal_path, local_rows, plain_path, publish_text
 from slidetally.sources.sheets import read_sheet_columns
 
 LAUNCH_FOLDER = "launches"
 DATASET_PREFIX = "samplesheet_"
 
+_ENTRY_FILES = "launch_*.json"
 _ENTRY = (
     "run_id string, submitted_at timestamp, sheet_path string, output_bucket string, "
     "revision string, compute_env string, input string"
@@ -25,7 +26,6 @@ class LaunchLog:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, folder).absolute()
-        self._entries = f"{literal_path(self.folder)}/launch_*.json"
 
     def sheet_file(self, run_id: str) -> str:
         return f"{self.folder}/{DATASET_PREFIX}{run_id}.csv"
@@ -38,7 +38,7 @@ class LaunchLog:
 
     def exists(self) -> bool:
         """Whether any launch is logged."""
-        return Location(self.spark, self._entries).has_match()
+        return Location(self.spark, f"{literal_path(self.folder)}/{_ENTRY_FILES}").has_match()
 
     def has(self, run_id: str) -> bool:
         return Location(self.spark, self._entry_file(run_id)).exists()
@@ -51,8 +51,10 @@ class LaunchLog:
 
     def entries(self) -> DataFrame:
         """One row per launch. Its ``submission_id`` is its time in microseconds."""
-        reader = self.spark.read.schema(_ENTRY).option("mode", "FAILFAST")
-        logged = reader.json([self._entries] if self.exists() else [])
+        logged = local_rows(self.spark, [], _ENTRY)
+        if self.exists():
+            reader = self.spark.read.options(mode="FAILFAST", pathGlobFilter=_ENTRY_FILES)
+            logged = reader.json(literal_path(self.folder), _ENTRY)
         return logged.select(F.unix_micros("submitted_at").alias("submission_id"), "*")
 
     def rows(self, *columns: str) -> DataFrame:

@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
         }
     )
