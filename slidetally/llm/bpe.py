@@ -27,7 +27,9 @@ from slidetally.llm.frames import CHUNK_BYTES, in_chunks, named, with_computed
 from slidetally.llm.pretokenizer import BYTE_OF_CHARACTER, word_splitter
 
 _ID_BYTES = 4
-_REMEMBERED = 300_000
+_REMEMBERED = 170_000
+# Ids and decoded text are several times the size of the text that they come from.
+_TEXT_BYTES = CHUNK_BYTES // 4
 # In the automaton a byte is the character of that number, and a word's last byte lies this higher.
 _WORD_END = 256
 
@@ -186,7 +188,7 @@ def encode_texts(
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         encode, decode = vocabulary.encoder(), vocabulary.decoder()
-        for chunk in in_chunks(batches):
+        for chunk in in_chunks(batches, limit=_TEXT_BYTES):
             data = pa.array([encode(text or "") for text in chunk["text"].to_pylist()], pa.binary())
             ids = _unpacked(data)
             columns = [data if packed else ids, pc.list_value_length(ids).cast(pa.int64())]
