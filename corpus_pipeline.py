@@ -10,15 +10,28 @@ from pyspark.sql import functions as F
 from slidetally.llm.bpe import BytePairVocabulary, encode_texts
 from slidetally.llm.corpus import read
 from slidetally.llm.decontamination import remove_contaminated
+from slidetally.llm.frames import CHUNK_BYTES
 from slidetally.llm.jaccard import remove_near_copies
 from slidetally.llm.quality import remove_low_quality, train_quality_model
 from slidetally.llm.substrings import remove_repeats
 from slidetally.llm.vocabularies import WORD_TOKENIZER, vocabulary_file
 from slidetally.sources.scratch import Workspace, materialize
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python no more text at once than it works on, unless the session sets a size.
+
+    Both the JVM and the worker hold several copies of a batch, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, CHUNK_BYTES)
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the labelled ones, rejects."""
+    _use_small_batches(spark)
     model = train_quality_model(docs, read(spark, sf_dir, "labels"), metadata=["n_chars"])
     return remove_low_quality(docs, model)
 
@@ -41,6 +54,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``token_ids``, their number and the text that they decode to."""
+    _use_small_batches(spark)
     return encode_texts(docs, BytePairVocabulary(vocabulary_file(WORD_TOKENIZER)), decoded=True)
 
 
