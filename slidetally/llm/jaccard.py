@@ -2,8 +2,9 @@
 
 The method follows Bouros, Ge and Mamoulis, "Spatio-Textual Similarity Joins" (2012). With all
 shingles ordered from the rarest on, two similar sets must share one in their short *prefixes*.
-Sets of the same size and prefix form a *group*. Pairs of groups are filtered by size and position,
-and only the pairs that pass are expanded to their *members* and verified on the whole sets.
+Sets of the same size and prefix form a *group*. Pairs of groups are filtered by size, by position
+and by a bitmap (Sandes, Teodoro and Melo, "Bitmap Filter", 2020), and only the pairs that pass are
+expanded to their *members* and verified on the whole sets.
 
 Shingles that occur in one document can match nothing. They use up their places in the prefix, but
 are never stored, so most documents are done after one pass. Equal sets are one member.
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from hashlib import blake2b
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +42,16 @@ from slidetally.sources.scratch import Workspace, materialize
 
 _COUNTS = "to int, sender int, key array<int>, documents array<int>"
 _SETS = (
-    "id bigint, size bigint, n_shared bigint, set_key binary, prefix array<bigint>, shared binary"
+    "id bigint, size bigint, n_shared bigint, "
+    "set_key binary, prefix array<bigint>, bitmap array<bigint>, shared binary"
 )
 _LINKS = "a bigint, b bigint, similarity double"
 
 # A long posting list is joined in tiles of about this many groups, each in a task of its own.
 _TILE_GROUPS = 256
+_REACH_GROWTH = 32
+# Each shared shingle flips one bit, so two sets differ in at least as many shingles as bits.
+_BITMAP_WORDS = 8
 
 
 def jaccard_components(
@@ -62,9 +68,9 @@ def jaccard_components(
     included. A set holds the distinct runs of ``shingle_words`` of the whole text, however long,
     with A to Z in lower case; a shorter text is one shingle.
 
-    The result is exact, but a crowd of near copies costs no more than its size: each member is
-    first compared with the most central set of its posting lists, and after that only candidates
-    that still lie in different components are verified.
+    The result is exact without forming all pairs of a crowd of near copies: each member is first
+    compared with the most central set of its posting lists. After that only candidates that still
+    lie in different components are verified, in ever larger stretches of their lists.
 
     A null or blank text has no shingles and links with nothing. Rows that share an id are one
     document with the union of their sets, and rows without an id are left out. No rows give no
@@ -73,9 +79,14 @@ def jaccard_components(
     with Workspace(docs.sparkSession, "jaccard") as work:
         join = _PrefixJoin(work, docs, threshold, shingle_words, id_col, text_col, shard_bytes)
         members = _labelled(join.members, join.verify(join.pivot_pairs())["a", "b"], work)
-        missed = work.store(join.verify(join.pairs_across(members))["a", "b"])
-        if not missed.isEmpty():
-            members = _labelled(join.members, members["member", "component"].union(missed), work)
+        for reach in (_REACH_GROWTH**step for step in count()):
+            pairs, are_all = join.pairs_across(members, reach)
+            missed = work.store(join.verify(pairs)["a", "b"])
+            if not missed.isEmpty():
+                links = members["member", "component"].union(missed)
+                members = _labelled(join.members, links, work)
+            if are_all:
+                break
         documents = materialize(join.documents(members, "component"), "components")
         return documents.toDF(id_col, "n_shingles", "component_id")
 
@@ -93,9 +104,8 @@ def remove_near_copies(
     """
     components = jaccard_components(docs, threshold, shingle_words, id_col, text_col)
     least = components.where(named(id_col) == F.col("component_id")).select(named(id_col))
-    return docs.join(least, id_col, "left_semi").dropDuplicates([id_col]).select(
-        *map(named, docs.columns)
-    )
+    kept = docs.join(least, id_col, "left_semi").dropDuplicates([id_col])
+    return kept.select(*map(named, docs.columns))
 
 
 def jaccard_links(
@@ -116,7 +126,7 @@ def jaccard_links(
     with Workspace(docs.sparkSession, "jaccard") as work:
         join = _PrefixJoin(work, docs, threshold, shingle_words, id_col, text_col, shard_bytes)
         each_alone = join.members.withColumn("component", F.col("member"))
-        links = join.verify(join.pairs_across(each_alone))
+        links = join.verify(join.pairs_across(each_alone)[0])
         links = links.select(F.least("a", "b"), F.greatest("a", "b"), "similarity")
         documents = materialize(join.documents(join.members, "member"), "members")
         return (
@@ -172,8 +182,8 @@ class _PrefixJoin:
         self._candidates = self._sets.where("set_key IS NOT NULL")
         self._blocks = 4 * shards.buckets + task_count(docs)
 
-        members = self._candidates.groupBy("set_key", "group").agg(F.min("id").alias("member"))
-        self.members = work.store(members)
+        equal_sets = self._candidates.groupBy("set_key", "group", "bitmap")
+        self.members = work.store(equal_sets.agg(F.min("id").alias("member")))
         self._postings = work.store(self._posting_lists())
 
     def _posting_lists(self) -> DataFrame:
@@ -197,13 +207,22 @@ class _PrefixJoin:
         needed = distinct_lists.agg(F.max_by("shingle", "most_rest").alias("shingle"))
         can_link = _suffices(self._threshold, F.col("rest"), F.col("size"), F.col("least_size"))
         kept = split_join(postings, needed, "shingle").where(can_link)
-        return kept.select("shingle", "group", "leader", "size", "rest")
+        return kept.select("shingle", "group", "leader", "size", "n_shared", "rest")
 
     def _may_link(self) -> Column:
         """The filter for two postings of one list. It holds for the first shingle of any link."""
         overlap = F.least("rest", "other_rest")
         return _suffices(self._threshold, overlap, F.col("size"), F.col("other_size"))
 
+    def _bitmaps_may_link(self) -> Column:
+        """The filter for two groups, by the bits that are ``ones`` or ``zeros`` in all members."""
+        opposed = " + ".join(
+            f"bit_count((ones[{n}] & other_zeros[{n}]) | (zeros[{n}] & other_ones[{n}]))"
+            for n in range(_BITMAP_WORDS)
+        )
+        overlap = F.expr(f"(n_shared + other_n_shared - ({opposed})) div 2")
+        return _suffices(self._threshold, overlap, F.col("size"), F.col("other_size"))
+
     def pivot_pairs(self) -> DataFrame:
         """Each member ``b`` with the pivot ``a`` of each of its lists: the set that shares most."""
         centrality = F.struct(F.col("rest") / F.col("size"), F.bitwise_not("leader"))
@@ -214,14 +233,19 @@ class _PrefixJoin:
         pairs = split_join(self.members, group_pairs, "group").select("other_leader", "member")
         return self._work.store(pairs.toDF("a", "b").where("a != b"))
 
-    def pairs_across(self, members: DataFrame) -> DataFrame:
-        """All candidates ``a``, ``b`` whose ``component`` in ``members`` differs.
+    def pairs_across(self, members: DataFrame, reach: int | None = None) -> tuple[DataFrame, bool]:
+        """Candidates ``a``, ``b`` whose ``component`` differs, and whether these are all of them.
 
-        Within a list, the groups of the largest component are never set against each other.
+        A group meets those in ``reach`` tiles of each of its lists, by default in all. The groups
+        of a list's largest component are never set against each other.
         """
         cell = ["group", "component"]
-        entries = split_join(members.select(cell).distinct(), self._postings, "group")
-        entries = self._work.store(entries.drop("leader"))
+        words = [F.col("bitmap")[word] for word in range(_BITMAP_WORDS)]
+        cells = members.groupBy(cell).agg(
+            F.array(*map(F.bit_and, words)).alias("ones"),
+            F.array(*[F.bitwise_not(F.bit_or(word)) for word in words]).alias("zeros"),
+        )
+        entries = self._work.store(split_join(cells, self._postings.drop("leader"), "group"))
         weights = entries.groupBy("shingle", "component").count()
         lists = weights.groupBy("shingle").agg(
             F.max_by("component", F.struct("count", "component")).alias("largest"),
@@ -230,20 +254,23 @@ class _PrefixJoin:
         )
         mixed = self._work.store(split_join(entries, lists.where("mixed"), "shingle"))
 
-        every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-        few = mixed.where("component != largest").withColumn("tile", every_tile)
+        most_tiles = mixed.agg(F.max("tiles")).first()[0] or 1
+        reach = min(reach or most_tiles, most_tiles)
         many = mixed.withColumn("tile", F.pmod(F.hash(*cell), "tiles"))
+        reached = F.expr(f"transform(sequence(1, least(tiles, {reach})), n -> (tile + n) % tiles)")
+        few = many.where("component != largest").withColumn("tile", F.explode(reached))
         group_pairs = (
             split_join(few, _other(many, "shingle", "tile"), ["shingle", "tile"])
             .where("other_component = largest OR component < other_component")
-            .where(self._may_link())
+            .where(self._may_link() & self._bitmaps_may_link())
             .select(*cell, "other_group", "other_component")
             .distinct()
         )
         members = members.select(*cell, "member")
         halves = split_join(group_pairs, members, cell)
         pairs = split_join(_other(members), halves, ["other_group", "other_component"])
-        return self._work.store(pairs.select("member", "other_member").toDF("a", "b"))
+        pairs = self._work.store(pairs.select("member", "other_member").toDF("a", "b"))
+        return pairs, reach == most_tiles
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The ``pairs`` that link, with their ``similarity``.
@@ -319,7 +346,8 @@ def _describe_sets(
     least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
     shared_in_prefix = np.minimum(n_shared - least_overlap + 1, n_shared)
 
-    set_keys, prefixes, contents = ([None] * len(ids) for _ in range(3))
+    set_keys, prefixes, bitmaps, contents = ([None] * len(ids) for _ in range(4))
+    bits = 64 * _BITMAP_WORDS
     for document in np.flatnonzero(shared_in_prefix > 0):
         own = slice(offsets[document], offsets[document + 1])
         is_shared = total[own] >= 0
@@ -327,6 +355,8 @@ def _describe_sets(
         rarest_first = np.argsort(documents[total[own][is_shared]], kind="stable")
         prefixes[document] = shared[rarest_first[: shared_in_prefix[document]]].view(np.int64)
         set_keys[document] = blake2b(shingles[own], digest_size=16).digest()
+        flips = np.bincount(shared.view(np.int64) % bits, minlength=bits)
+        bitmaps[document] = np.packbits(flips % 2).view(np.int64)
         contents[document] = shared.tobytes()
     return pa.table(
         {
@@ -335,6 +365,7 @@ def _describe_sets(
             "n_shared": n_shared,
             "set_key": pa.array(set_keys, pa.binary()),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
+            "bitmap": pa.array(bitmaps, pa.list_(pa.int64())),
             "shared": pa.array(contents, pa.binary()),
         }
     )

@@ -76,21 +76,38 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert sorted(rows(links)) == [(*pair, similarity) for pair, similarity in expected.items()]
 
 
-def test_a_crowd_of_near_copies_takes_few_comparisons(spark, monkeypatch):
-    rng, compared, verify = random.Random(2), [], jaccard._PrefixJoin.verify
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of pairs in each verification so far."""
+    counts, verify = [], jaccard._PrefixJoin.verify
 
     def counting(join, pairs):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verify(join, pairs)
 
     monkeypatch.setattr(jaccard._PrefixJoin, "verify", counting)
-    base = random_words(rng, 150)
+    return counts
+
+
+def test_a_crowd_of_near_copies_takes_few_comparisons(spark, compared):
+    base = random_words(random.Random(2), 150)
     edited = [(n, " ".join([*base[: n % 150], f"own{n}", *base[n % 150 :]])) for n in range(3000)]
     found = jaccard_components(frame(spark, edited))
     assert rows(found.groupBy("component_id").count()) == [(0, 3000)]
     assert sum(compared) < 20 * 3000
 
 
+def test_a_crowd_that_links_only_here_and_there_is_not_compared_in_full(spark, compared):
+    rng = random.Random(3)
+    base, edited = random_words(rng, 100), []
+    for n in range(2000):
+        places = rng.sample(range(5, 95), 2)
+        edited.append((n, " ".join(f"own{n}" if at in places else w for at, w in enumerate(base))))
+    found = jaccard_components(frame(spark, edited))
+    assert rows(found.groupBy("component_id").count()) == [(0, 2000)]
+    assert sum(compared) < 0.1 * 2000**2 / 2
+
+
 def test_a_tie_at_the_threshold_links_and_one_row_of_each_group_stays(spark):
     docs = [(1, "a b c d e f g h"), (2, "A B C D E F G"), (3, "c d e f g h"), (4, None), (5, "")]
     kept = remove_near_copies(corpora.with_clashing_columns(frame(spark, docs * 2), "component_id"))
