@@ -3,14 +3,16 @@
 Every vector gets a key on each of several Hilbert curves (Liao, Lopez and Leutenegger, "High
 Dimensional Similarity Search with Space Filling Curves", 2001). Spark range-partitions and sorts
 the keys, with the queries among them. A query's candidates are the vectors within a window around
-its place on each curve. They are scored on 8-bit copies, merged, and reranked on the originals.
+its place on each curve. They are scored on compact *codes*, merged, and reranked on the originals.
 
 How wide a window must be depends on the data: narrow where neighbours are much nearer than other
 vectors, and a large share of the table where all are about equally far. So the width is measured,
 as the least that finds the wanted share of the true neighbours of a sample of the queries.
+The same sample tells whether 8-bit codes will do; they cannot order a crowd of near copies.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +32,20 @@ _FOUND = "ask bigint, point bigint, score double"
 _RESULT = "query_id bigint, rank int, id bigint, score double"
 
 _BLOCK_PLACES = 1024
-_QUERIES_AT_ONCE = 1024
+_VECTORS_AT_ONCE = 1024
 # This many times the wanted number of neighbours are reranked, and lie in the narrowest window.
 _SHORTLIST = 4
+# Scores in single precision that differ by less than this may be equal.
+_SCORE_ROUNDING = 1e-6
+
+
+@dataclass(frozen=True)
+class _Effort:
+    """The places to each side of a query, the candidates kept per block, and the type of codes."""
+
+    window: int
+    depth: int
+    code_type: type
 
 
 def nearest_neighbours(
@@ -52,9 +65,9 @@ def nearest_neighbours(
     The result has ``query_id``, ``rank`` from 1, the neighbour's id and ``score``, the cosine of
     the original vectors in double precision. Ties go to the smaller id.
 
-    The curves are scaled to ``sample_rows`` vectors, and the window is set to reach ``recall`` on
-    ``sample_queries`` queries against brute force. Every vector is indexed and every query
-    answered. Equal vectors are one entry of the index, so a very common one costs no more.
+    The curves are scaled to ``sample_rows`` vectors. The window and the codes are set to reach
+    ``recall`` on ``sample_queries`` queries against brute force. Every vector is indexed and every
+    query answered. Equal vectors are one entry of the index, so a very common one costs no more.
 
     A row takes no part if its id is null, or if its vector is null, zero, holds a null or
     non-finite value, or differs in length from most vectors. Repeated rows count once. Without
@@ -75,12 +88,13 @@ def nearest_neighbours(
         queries = work.store(queries.where(fitting).distinct())
         points = rows.where("rank = 1").select("point", "vector")
         asks = queries.select("point", "vector").distinct()
+        both = points.withColumn("asks", F.lit(False)).union(asks.withColumn("asks", F.lit(True)))
 
         sample = points.orderBy("point").limit(sample_rows).toArrow()
-        index = _index(points, asks, Curves.fit(_units(sample["vector"]), curves, axes), work)
-        trials = asks.orderBy("point").limit(sample_queries).toArrow()
-        window = max(_needed_window(index, points, trials, k, recall), _SHORTLIST * k)
-        found = _search(index, window, k + 1)
+        fitted = Curves.fit(_units(sample["vector"]), curves, axes)
+        truth = _true_neighbours(points, asks.orderBy("point").limit(sample_queries).toArrow(), k)
+        effort = _needed_effort(both, truth, fitted, k, recall)
+        found = _search(_index(both, fitted, range(curves), effort.code_type, work), effort)
         merged = found.groupBy("ask", "point").agg(F.max("score").alias("score"))
         shortlist = _top(merged, "ask", [F.desc("score"), "point"], _SHORTLIST * k + 1)
         nearest = materialize(_rerank(shortlist["ask", "point"], rows, queries, k), "nearest")
@@ -113,9 +127,19 @@ def _units(vectors) -> np.ndarray:
     return _normalised(arrays.flat_values(vectors).reshape(len(vectors), -1))
 
 
-def _decoded(codes) -> np.ndarray:
-    flat = np.frombuffer(b"".join(codes.to_pylist()), np.int8)
-    return _normalised(flat.reshape(len(codes), -1).astype(np.float32))
+def _encoded(units: np.ndarray, code_type: type) -> np.ndarray:
+    if code_type is np.int8:
+        units = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True))
+    return units.astype(code_type)
+
+
+def _decoded(codes: np.ndarray) -> np.ndarray:
+    return _normalised(codes.astype(np.promote_types(codes.dtype, np.float32)))
+
+
+def _as_binary(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
+    return arrays.bytes_array(matrix.ravel(), offsets, pa.binary())
 
 
 def _best(asks: np.ndarray, points: np.ndarray, scores: np.ndarray, count: int) -> pa.RecordBatch:
@@ -127,33 +151,10 @@ def _best(asks: np.ndarray, points: np.ndarray, scores: np.ndarray, count: int)
     return pa.record_batch(found)
 
 
-def _index(points: DataFrame, asks: DataFrame, curves: Curves, work: Workspace) -> DataFrame:
-    """An entry for every point and ask on every ``curve``, with its ``place`` in key order."""
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def as_binary(matrix: np.ndarray) -> pa.Array:
-            offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
-            return arrays.bytes_array(matrix.ravel(), offsets, pa.binary())
-
-        for batch in batches:
-            units = _units(batch["vector"])
-            codes = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
-            shared = {"point": batch["point"], "asks": batch["asks"], "code": as_binary(codes)}
-            for curve in range(len(curves.projections)):
-                numbers, keys = np.full(len(batch), curve, np.int32), curves.keys(units, curve)
-                yield pa.record_batch({"curve": numbers, "key": as_binary(keys), **shared})
-
-    both = points.withColumn("asks", F.lit(False)).union(asks.withColumn("asks", F.lit(True)))
-    ordered = both.mapInArrow(entries, _ENTRIES).orderBy("curve", "key", "point", "asks")
-    return number_stored(work.store(ordered), "place")
-
-
-def _needed_window(
-    index: DataFrame, points: DataFrame, sample: pa.Table, k: int, recall: float
-) -> int:
-    """The distance along the best curve within which ``recall`` of the true neighbours lie."""
+def _true_neighbours(points: DataFrame, sample: pa.Table, k: int) -> pa.Table:
+    """Each ``ask`` of a sample and its ``asked`` vector, beside its ``k`` nearest of all points."""
     if not len(sample):
-        return 0
+        return sample
     asks, units = sample["point"].to_numpy(), _units(sample["vector"])
 
     def compare_with_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,27 +163,111 @@ def _needed_window(
             yield _best(asks, others, np.where(asks[:, None] == others, -np.inf, scores), k)
 
     exact = _top(points.mapInArrow(compare_with_all, _FOUND), "ask", [F.desc("score"), "point"], k)
-    # The sample bounds this to two rows for each of its true neighbours.
-    ends = exact.selectExpr("ask", "rank", "stack(2, ask, true, point, false) AS (point, asks)")
-    placed = index.join(F.broadcast(ends), ["point", "asks"]).groupBy("ask", "rank", "curve")
-    gaps = placed.agg((F.max("place") - F.min("place")).alias("gap"))
-    least = gaps.groupBy("ask", "rank").agg(F.min("gap").alias("gap")).toArrow()["gap"]
-    return int(np.quantile(least, recall, method="higher")) if len(least) else 0
+    # The sample bounds this to k rows for each of its queries.
+    pairs = points.join(F.broadcast(exact), "point").toArrow()
+    return pairs.append_column("asked", sample["vector"].take(arrays.index_in(pairs["ask"], asks)))
+
+
+def _needed_effort(
+    both: DataFrame, truth: pa.Table, curves: Curves, k: int, recall: float
+) -> _Effort:
+    """The least effort that finds ``recall`` of the pairs in ``truth``.
+
+    Small codes may cause a third of the misses that the recall allows. The window has the rest.
+    """
+    narrowest = _SHORTLIST * k
+    if not len(truth):
+        return _Effort(narrowest, k + 1, np.int8)
+    gaps, ranks = _gaps_and_ranks(both, truth, curves)
+    depth = max(int(np.quantile(ranks, 1 - (1 - recall) / 3, method="higher")), k + 1)
+    if depth <= narrowest:
+        code_type, gaps = np.int8, np.where(ranks <= depth, gaps, gaps.max())
+    else:
+        code_type, depth = np.float64, k + 1
+    window = int(np.quantile(gaps, recall, method="higher"))
+    return _Effort(max(window, narrowest), depth, code_type)
+
+
+def _gaps_and_ranks(
+    both: DataFrame, pairs: pa.Table, curves: Curves
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of each pair: its distance along its best curve, and the neighbour's rank by 8-bit codes.
+
+    Both are counts of vectors, so one scan gives them and no index is needed.
+    """
+    asked, near = _units(pairs["asked"]), _units(pairs["vector"])
+    numbers = range(len(curves.projections))
+
+    def sort_keys(units: np.ndarray, points: pa.Array, curve: int) -> np.ndarray:
+        unsigned = (points.to_numpy().view(np.uint64) ^ np.uint64(2**63)).astype(">u8")
+        keys = np.hstack([curves.keys(units, curve), unsigned[:, None].view(np.uint8)])
+        return np.ascontiguousarray(keys).view(f"S{keys.shape[1]}").ravel()
+
+    def rounded(units: np.ndarray) -> np.ndarray:
+        return _decoded(_encoded(units, np.int8))
+
+    ends = [
+        np.sort([sort_keys(asked, pairs["ask"], n), sort_keys(near, pairs["point"], n)], axis=0)
+        for n in numbers
+    ]
+    probes = rounded(asked)
+    least_scores = (probes * rounded(near)).sum(axis=1, keepdims=True) - _SCORE_ROUNDING
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(ends) + 1, len(probes)), np.int64)
+        for batch in batches:
+            units = _units(batch["vector"])
+            for curve in numbers:
+                keys = np.sort(sort_keys(units, batch["point"], curve))
+                first, last = keys.searchsorted(ends[curve])
+                counts[curve] += last - first
+            others = rounded(units[~batch["asks"].to_numpy(zero_copy_only=False)])
+            for part in np.array_split(others, len(others) // _VECTORS_AT_ONCE + 1):
+                counts[-1] += np.count_nonzero(probes @ part.T >= least_scores, axis=1)
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    partial_counts = both.mapInArrow(count, "cell bigint, count bigint")
+    sums = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    totals = np.zeros((len(ends) + 1, len(pairs)), np.int64)
+    totals.ravel()[sums["cell"].to_numpy()] = sums["count"].to_numpy()
+    return totals[:-1].min(axis=0) + 1, totals[-1]
+
+
+def _index(
+    both: DataFrame, curves: Curves, numbers: range, code_type: type, work: Workspace
+) -> DataFrame:
+    """An entry for every point and ask on each ``curve`` of ``numbers``, with its ``place``."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = _units(batch["vector"])
+            codes = _as_binary(_encoded(units, code_type))
+            shared = {"point": batch["point"], "asks": batch["asks"], "code": codes}
+            for number in numbers:
+                curve, keys = np.full(len(batch), number, np.int32), curves.keys(units, number)
+                yield pa.record_batch({"curve": curve, "key": _as_binary(keys), **shared})
+
+    ordered = both.mapInArrow(entries, _ENTRIES).orderBy("curve", "key", "point", "asks")
+    return number_stored(work.store(ordered), "place")
+
 
+def _search(index: DataFrame, effort: _Effort) -> DataFrame:
+    """Each ask's best points in every block of places that its windows reach."""
 
-def _search(index: DataFrame, window: int, count: int) -> DataFrame:
-    """Each ask's best ``count`` points in every block of places that its windows reach."""
+    def units_of(entries: pa.Table | pa.RecordBatch) -> np.ndarray:
+        flat = np.frombuffer(b"".join(entries["code"].to_pylist()), effort.code_type)
+        return _decoded(flat.reshape(len(entries), -1))
 
     def search_block(asks: pa.Table, points: pa.Table) -> pa.Table:
         if not len(asks) or not len(points):
             none = np.empty(0, np.int64)
             return pa.table({"ask": none, "point": none, "score": np.empty(0)})
         others, places = points["point"].to_numpy(), points["place"].to_numpy()
-        units, found = _decoded(points["code"]), []
-        for batch in asks.to_batches(_QUERIES_AT_ONCE):
-            in_window = np.abs(batch["place"].to_numpy()[:, None] - places) <= window
-            scores = np.where(in_window, _decoded(batch["code"]) @ units.T, -np.inf)
-            found.append(_best(batch["point"].to_numpy(), others, scores, count))
+        units, found = units_of(points), []
+        for batch in asks.to_batches(_VECTORS_AT_ONCE):
+            in_window = np.abs(batch["place"].to_numpy()[:, None] - places) <= effort.window
+            scores = np.where(in_window, units_of(batch) @ units.T, -np.inf)
+            found.append(_best(batch["point"].to_numpy(), others, scores, effort.depth))
         return pa.Table.from_batches(found)
 
     def block_at(offset: int) -> Column:
@@ -192,7 +277,7 @@ def _search(index: DataFrame, window: int, count: int) -> DataFrame:
         columns = [F.col(name).alias(name) for name in ("curve", "point", "place", "code")]
         return entries.select(*columns, block.alias("block")).groupBy("curve", "block")
 
-    within_reach = F.explode(F.sequence(block_at(-window), block_at(window)))
+    within_reach = F.explode(F.sequence(block_at(-effort.window), block_at(effort.window)))
     asks = in_blocks(index.where("asks"), within_reach)
     points = in_blocks(index.where("NOT asks"), block_at(0))
     return asks.cogroup(points).applyInArrow(search_block, _FOUND)

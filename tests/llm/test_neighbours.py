@@ -37,9 +37,9 @@ def test_the_curve_steps_from_each_cell_to_an_adjacent_one(axes, side):
 def test_the_window_fits_the_data_and_reaches_the_recall(spark, monkeypatch, noise, widest):
     rng, windows, search = np.random.default_rng(1), [], neighbours._search
 
-    def recording(index, window, count):
-        windows.append(window)
-        return search(index, window, count)
+    def recording(index, effort):
+        windows.append(effort.window)
+        return search(index, effort)
 
     monkeypatch.setattr(neighbours, "_search", recording)
     vectors = np.tile(rng.normal(size=(500, 48)), (8, 1)) + noise * rng.normal(size=(4000, 48))
@@ -48,6 +48,15 @@ def test_the_window_fits_the_data_and_reaches_the_recall(spark, monkeypatch, noi
     assert recall_of(rows(found), vectors, range(0, 4000, 7)) > 0.92 and windows[0] <= widest
 
 
+def test_a_crowd_of_near_copies_is_told_apart(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(1500, 32))
+    vectors[:500] = vectors[0] + 1e-3 * rng.normal(size=(500, 32))
+    table = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    found = nearest_neighbours(table, table.where("vec_id % 5 = 0"), curves=6, sample_queries=60)
+    assert recall_of(rows(found), vectors, range(0, 1500, 5)) > 0.92
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
     vectors = [*enumerate(odd), *[(n, [1.0, 0.0]) for n in range(100, 400)]]
