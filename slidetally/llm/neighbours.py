@@ -57,6 +57,7 @@ def nearest_neighbours(
     axes: int = 16,
     sample_rows: int = 4096,
     sample_queries: int = 256,
+    curves_at_once: int = 8,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -68,13 +69,14 @@ def nearest_neighbours(
     The curves are scaled to ``sample_rows`` vectors. The window and the codes are set to reach
     ``recall`` on ``sample_queries`` queries against brute force. Every vector is indexed and every
     query answered. Equal vectors are one entry of the index, so a very common one costs no more.
+    Only ``curves_at_once`` curves are stored at a time, which bounds the disk space.
 
     A row takes no part if its id is null, or if its vector is null, zero, holds a null or
     non-finite value, or differs in length from most vectors. Repeated rows count once. Without
     vectors or queries there are no rows. Other columns are ignored.
     """
-    if k < 1 or not 0 < recall <= 1:
-        raise ValueError("k must be positive, and the recall lie in (0, 1]")
+    if min(k, curves, curves_at_once) < 1 or not 0 < recall <= 1:
+        raise ValueError("k and the numbers of curves must be positive, and the recall in (0, 1]")
     spark = vectors.sparkSession
     rows, queries = _usable(vectors, id_col, vector_col), _usable(queries, id_col, vector_col)
     dimensions = rows.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
@@ -87,16 +89,23 @@ def nearest_neighbours(
         rows = work.store(_top(rows.where(fitting).distinct(), "point", ["id"], k + 1))
         queries = work.store(queries.where(fitting).distinct())
         points = rows.where("rank = 1").select("point", "vector")
-        asks = queries.select("point", "vector").distinct()
+        asks = work.store(queries.select("point", "vector").distinct())
         both = points.withColumn("asks", F.lit(False)).union(asks.withColumn("asks", F.lit(True)))
 
         sample = points.orderBy("point").limit(sample_rows).toArrow()
         fitted = Curves.fit(_units(sample["vector"]), curves, axes)
         truth = _true_neighbours(points, asks.orderBy("point").limit(sample_queries).toArrow(), k)
         effort = _needed_effort(both, truth, fitted, k, recall)
-        found = _search(_index(both, fitted, range(curves), effort.code_type, work), effort)
-        merged = found.groupBy("ask", "point").agg(F.max("score").alias("score"))
-        shortlist = _top(merged, "ask", [F.desc("score"), "point"], _SHORTLIST * k + 1)
+
+        shortlist = work.store(local_rows(spark, [], _FOUND))
+        for first in range(0, curves, curves_at_once):
+            numbers = range(first, min(first + curves_at_once, curves))
+            index = work.store(_sorted_entries(both, fitted, numbers, effort.code_type))
+            found = _search(number_stored(index, "place"), effort).union(shortlist)
+            merged = found.groupBy("ask", "point").agg(F.max("score").alias("score"))
+            best = _top(merged, "ask", [F.desc("score"), "point"], _SHORTLIST * k + 1).drop("rank")
+            earlier, shortlist = shortlist, work.store(best)
+            work.release(index, earlier)
         nearest = materialize(_rerank(shortlist["ask", "point"], rows, queries, k), "nearest")
         return nearest.withColumnRenamed("id", id_col)
 
@@ -233,10 +242,8 @@ def _gaps_and_ranks(
     return totals[:-1].min(axis=0) + 1, totals[-1]
 
 
-def _index(
-    both: DataFrame, curves: Curves, numbers: range, code_type: type, work: Workspace
-) -> DataFrame:
-    """An entry for every point and ask on each ``curve`` of ``numbers``, with its ``place``."""
+def _sorted_entries(both: DataFrame, curves: Curves, numbers: range, code_type: type) -> DataFrame:
+    """An entry for every point and ask on each ``curve`` of ``numbers``, in ranges of its keys."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,8 +254,9 @@ def _index(
                 curve, keys = np.full(len(batch), number, np.int32), curves.keys(units, number)
                 yield pa.record_batch({"curve": curve, "key": _as_binary(keys), **shared})
 
-    ordered = both.mapInArrow(entries, _ENTRIES).orderBy("curve", "key", "point", "asks")
-    return number_stored(work.store(ordered), "place")
+    order = ["curve", "key", "point", "asks"]
+    ranges = both.mapInArrow(entries, _ENTRIES).repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order).drop("key")
 
 
 def _search(index: DataFrame, effort: _Effort) -> DataFrame:
