@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streams and iterative jobs repeat their plans; with the default of 100 they compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Compressed JSON and CSV are slow to parse: opening a file costs less than the default 4 MB.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
