@@ -57,6 +57,16 @@ def test_a_crowd_of_near_copies_is_told_apart(spark):
     assert recall_of(rows(found), vectors, range(0, 1500, 5)) > 0.92
 
 
+def test_passes_over_the_curves_lose_no_neighbour(spark):
+    vectors = np.random.default_rng(3).normal(size=(1500, 16))
+    table = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    asked = table.where("vec_id % 9 = 0")
+    at_once, in_passes = (
+        sorted(rows(nearest_neighbours(table, asked, curves=5, curves_at_once=n))) for n in (5, 2)
+    )
+    assert at_once == in_passes and len(at_once) == 5 * asked.count()
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
     vectors = [*enumerate(odd), *[(n, [1.0, 0.0]) for n in range(100, 400)]]
