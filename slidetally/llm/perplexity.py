@@ -35,8 +35,8 @@ _HELD_TOKEN_BYTES = 32
 _COUNTED_BYTES = 8 * 2**20
 _STEPS_PER_CHUNK = 128
 _LEARNING_RATE = 0.2
-# Parameters are averaged as integers in this unit, so that their order cannot change the model.
-_PARAMETER_UNIT = 2**-12
+# Parameters and weights are integers in these units, so that their order cannot change the model.
+_PARAMETER_UNIT, _WEIGHT_UNIT = 2**-12, 2**-8
 
 
 class _Lexicon:
@@ -107,7 +107,8 @@ def train_text_model(
     """Count every token of ``docs``, and train the network on every one of them.
 
     The texts are dealt into ``stages``. In each, every task trains a copy of the network on its
-    share, and Spark averages the copies, weighted by their tokens, to start the next stage.
+    share, and Spark averages the copies to start the next stage. A copy counts for each parameter
+    by the size of the gradients it saw, so tasks that never met a word do not dilute the others.
 
     A null text is an empty one, which is just an end. Repeated rows count as often as they occur.
     Without rows the model is uniform over its symbols.
@@ -133,8 +134,8 @@ def train_text_model(
     for stage in range(stages):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(stages)) == stage)
         learn = partial(_learn, lexicon, network, _LEARNING_RATE / (1 + stage))
-        copies = share.mapInArrow(learn, "place bigint, weighted bigint, tokens bigint")
-        mean = (F.sum("weighted") / F.sum("tokens") * _PARAMETER_UNIT).alias("mean")
+        copies = share.mapInArrow(learn, "place bigint, weighted bigint, weight bigint")
+        mean = (F.sum("weighted") / F.sum("weight") * _PARAMETER_UNIT).alias("mean")
         means = copies.groupBy("place").agg(mean).toArrow()
         network.parameters[means["place"].to_numpy()] = means["mean"].to_numpy()
     normalisers = _normalise(docs.sparkSession, network)
@@ -215,16 +216,15 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _learn(
     lexicon: _Lexicon, start: LogBilinear, rate: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Train a copy of the network on one task's texts, and return it weighted by their tokens."""
-    network, energy, tokens = copy.deepcopy(start), np.ones_like(start.parameters), 0
+    """Train a copy of the network on one task's texts, and return the parameters that it moved."""
+    network, energy = copy.deepcopy(start), np.ones_like(start.parameters)
     for chunk in in_chunks(batches):
         stream = lexicon.read(chunk["text"])
         network.learn(stream.contexts(network), stream.symbols, _STEPS_PER_CHUNK, rate, energy)
-        tokens += len(stream.symbols)
-    if tokens:
-        units = np.rint(network.parameters / _PARAMETER_UNIT).astype(np.int64)
-        places, weights = np.arange(len(units)), np.full(len(units), tokens)
-        yield pa.record_batch({"place": places, "weighted": units * tokens, "tokens": weights})
+    weights = np.rint(np.sqrt(energy - 1) / _WEIGHT_UNIT).astype(np.int64)
+    weighted = np.rint(network.parameters / _PARAMETER_UNIT).astype(np.int64) * weights
+    moved = np.flatnonzero(weights)
+    yield pa.record_batch({"place": moved, "weighted": weighted[moved], "weight": weights[moved]})
 
 
 def _normalise(spark: SparkSession, network: LogBilinear) -> np.ndarray:
