@@ -7,13 +7,14 @@ hold markup and nest in each other are the template, and the places where text v
 *slots*. The main text is what fills the slots of the part of the template with most prose.
 
 An occurrence vector is reduced to a sum of hashes, so classes come from a plain aggregate over all
-pages. Only the tokens on a fixed share of a host's pages meet in one task, and their number is
-bounded by the size of a page and not by that of the host.
+pages. The template stays a table with a row per token, and each page is joined to the rows of its
+own tokens. No task gathers a host, which may therefore have any number of layouts, however rare.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,12 +27,10 @@ from slidetally.llm.urls import split_url
 from slidetally.operators.skew import broadcast_if_small, split_join
 from slidetally.sources.scratch import Workspace, materialize
 
-_KEYS = ("host", "token", "parent", "is_text")
-_SUMS = ("pages", "occurrences", "vector", "prose")
-_TOKENS = "host long, token long, parent long, is_text boolean, " + " long, ".join(_SUMS) + " long"
-_TEMPLATE = "fixed array<long>, roles array<long>, prose array<double>, repeated array<long>"
+_TOKENS = "tokens array<struct<token long, parent long, is_text boolean, count long, prose long>>"
+_TOKEN_FIELDS = ("token", "parent", "is_text", "count", "prose")
+_CLASS = ("host", "pages", "occurrences", "vector")
 
-_ROOT = 0
 _PRIME = 2**31 - 1
 # Text that shares its slot with varying text needs this many pages to count as template.
 _PAGES_FOR_SHARED_SLOT = 8
@@ -41,6 +40,15 @@ _TEXT_TAGS = {"blockquote", "dl", "figure", "ol", "p", "pre", "ul", *HEADINGS}
 _RECORD_WEIGHT = 0.1
 
 
+class _Known(NamedTuple):
+    """A token's class, its ``pages``, its ``varying`` prose per page, and whether it repeats."""
+
+    class_id: int
+    pages: int
+    varying: float
+    repeated: bool
+
+
 @dataclass(frozen=True)
 class _Template:
     """The ``fixed`` text tokens, each role's varying ``prose`` per page, and roles that repeat."""
@@ -53,15 +61,14 @@ class _Template:
 def extract_main_text(
     pages: DataFrame,
     min_pages: int = 3,
-    min_share: float = 0.02,
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
     """``pages`` with the ``text`` of their article and its length in code points, ``n_chars``.
 
     Character references are decoded, white space within a block becomes one space, and the blocks
-    are joined by line feeds. A token belongs to a template only if it is on ``min_pages`` and on
-    ``min_share`` of its host's pages. Scripts, styles and what the markup itself names as
+    are joined by line feeds. A token belongs to a template only if it is on ``min_pages`` of its
+    host's pages, whatever the size of the host. Scripts, styles and what the markup itself names as
     furniture (menus, footers, adverts, forms, comments) go in any case, so a page without a host,
     or with too few others beside it, is still extracted by its own structure.
 
@@ -73,37 +80,44 @@ def extract_main_text(
     carried, (host, _) = Carried(pages, "text", "n_chars"), split_url(named(url_col))
     host_hash = F.when(host != "", F.xxhash64(host))
     rows = carried.beside(host=host_hash, html=named(html_col).cast("string"))
+    rows = rows.withColumn("page", F.xxhash64("host", "html"))
 
-    templates = deduce_templates(rows.select("host", "html").dropna(), min_pages, min_share)
-    inputs = {name: F.col(name) for name in (*templates.columns, "html")}
-    rows = split_join(rows, broadcast_if_small(templates), "host", "left")
+    templates = deduce_templates(rows.select("host", "page", "html").dropna(), min_pages)
+    inputs = {name: F.col(name) for name in ("known", "html")}
+    rows = split_join(rows, broadcast_if_small(templates), ["host", "page"], "left")
     extracted = with_computed(rows, _extract, "text string", **inputs)
     measured = extracted.withColumn("n_chars", F.length("text").cast("long"))
     return carried.restore(measured, "text", "n_chars")
 
 
-def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """One stored template for each ``host`` that has enough pages of ``html``."""
-    partial_sums = pages.mapInArrow(_count_tokens, _TOKENS)
-    tokens = partial_sums.groupBy(*_KEYS).agg(*[F.sum(name).alias(name) for name in _SUMS])
+def deduce_templates(pages: DataFrame, min_pages: int) -> DataFrame:
+    """For each ``host`` and ``page`` key, what is ``known`` of the tokens in its ``html``.
+
+    Pages that share a key share a row, in which each looks up only its own tokens.
+    """
     with Workspace(pages.sparkSession, "page-templates") as work:
-        tokens = work.store(tokens.where(F.col("pages") >= min_pages))
-        hosts = tokens.where(F.col("token") == _ROOT).selectExpr("host", "pages AS host_pages")
-        frequent = split_join(tokens, hosts, "host").where(
-            F.col("pages") >= F.col("host_pages") * min_share
+        read = with_computed(pages, _read_tokens, _TOKENS, html=F.col("html")).drop("html")
+        on_pages = work.store(read).select("host", "page", F.inline("tokens"))
+        tokens = on_pages.groupBy("host", "token", "parent", "is_text").agg(
+            F.count("*").alias("pages"),
+            F.sum("count").alias("occurrences"),
+            F.sum(F.col("count") * F.pmod("page", F.lit(_PRIME)) % _PRIME).alias("vector"),
+            F.sum("prose").alias("prose"),
         )
-        described = F.struct("token", "parent", "is_text", *_SUMS)
-        by_host = frequent.groupBy("host").agg(F.collect_list(described).alias("tokens"))
-        templates = with_computed(by_host, _deduce, _TEMPLATE, tokens=F.col("tokens"))
-        return materialize(templates.drop("tokens"), "page-templates")
+        known = work.store(_classify(work.store(tokens.where(F.col("pages") >= min_pages))))
+        found = split_join(
+            on_pages.select("host", "page", "token"), broadcast_if_small(known), ["host", "token"]
+        )
+        described = F.collect_set(F.struct("token", *_Known._fields)).alias("known")
+        return materialize(found.groupBy("host", "page").agg(described), "page-templates")
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each token's sums over a chunk of pages. Its ``vector`` weighs every page by a hash."""
+def _read_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Each page's distinct tokens, with their number and their prose on that page."""
     reader = PageReader()
     for chunk in in_chunks(batches, "html"):
-        sums = defaultdict(lambda: [0, 0, 0, 0])
-        for host, page in zip(chunk["host"].to_pylist(), chunk["html"].to_pylist()):
+        counted, offsets = [], [0]
+        for page in chunk["html"].to_pylist():
             elements, blocks = reader.read(page)
             tokens = [(each.role, (each.parent or each).role, False) for each in elements]
             prose = Counter()
@@ -111,79 +125,86 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 tokens.append((token := block.token, block.element.role, True))
                 prose[token] += block.prose
                 prose[block.element.role] += block.prose
-            page_hash = xxh3_64_intdigest(page.encode())
-            for token, count in Counter(tokens).items():
-                entry = sums[host, *token]
-                entry[0] += 1
-                entry[1] += count
-                entry[2] += count * page_hash % _PRIME
-                entry[3] += prose[token[0]]
-        columns = [*zip(*sums), *zip(*sums.values())]
-        yield pa.record_batch(list(map(pa.array, columns)), names=[*_KEYS, *_SUMS])
-
-
-def _deduce(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """Each host's template, from its frequent tokens."""
-    kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64())
-    for batch in batches:
-        templates = [_template_of(tokens.as_py()) for tokens in batch["tokens"]]
-        parts = [(each.fixed, each.prose, each.prose.values(), each.repeated) for each in templates]
-        yield [pa.array(map(list, part), pa.list_(kind)) for part, kind in zip(zip(*parts), kinds)]
-
-
-def _template_of(tokens: list[dict]) -> _Template:
-    """Group tokens into equivalence classes, and nest the valid ones from the root down."""
-    classes = defaultdict(list)
-    for token in tokens:
-        classes[token["pages"], token["occurrences"], token["vector"]].append(token)
+            counted += [(*key, count, prose[key[0]]) for key, count in Counter(tokens).items()]
+            offsets.append(len(counted))
+        fields = pa.StructArray.from_arrays(list(map(pa.array, zip(*counted))), _TOKEN_FIELDS)
+        yield [pa.ListArray.from_arrays(offsets, fields)]
+
+
+def _classify(tokens: DataFrame) -> DataFrame:
+    """The ``host``, ``token`` and fields of ``_Known`` for the classes that hold markup."""
     # Text that always comes with the same markup is written by the template. Without any, it is
     # content that several pages happen to share.
-    classes = [group for group in classes.values() if not all(each["is_text"] for each in group)]
-    host_pages = max(token["pages"] for token in tokens)
-
-    varying = {token["token"]: token["prose"] for token in tokens if not token["is_text"]}
-    for token in (token for group in classes for token in group if token["is_text"]):
-        varying[token["parent"]] -= token["prose"]
-
-    below = defaultdict(list)
-    for group in classes:
-        pages = group[0]["pages"]
-        strays = {each["token"] for each in group if each["is_text"] and varying[each["parent"]]}
-        if strays and 2 * pages <= host_pages:
-            # A minority class that cuts across a slot is a copied article with markup of its own.
-            continue
-        for token in group:
-            if pages >= _PAGES_FOR_SHARED_SLOT or token["token"] not in strays:
-                below[token["parent"]].append(token)
-
-    nested = [token for token in below.pop(_ROOT, ()) if token["token"] != _ROOT]
-    for token in nested:
-        nested.extend(below.pop(token["token"], ()))
-    markup = [token for token in nested if not token["is_text"]]
-    return _Template(
-        frozenset(each["token"] for each in nested if each["is_text"]),
-        {each["token"]: varying[each["token"]] / each["pages"] for each in markup},
-        frozenset(each["token"] for each in markup if each["occurrences"] > 1.5 * each["pages"]),
+    with_markup = tokens.where("NOT is_text").select(*_CLASS).distinct()
+    members = split_join(tokens, with_markup, _CLASS, "left_semi")
+    by_slot = members.where("is_text").groupBy("host", F.col("parent").alias("token"))
+    fixed = by_slot.agg(F.sum("prose").alias("fixed_prose"))
+    varying = F.when(F.col("is_text"), 0).otherwise(F.col("prose") - F.zeroifnull("fixed_prose"))
+    return split_join(members, fixed, ["host", "token"], "left").select(
+        "host",
+        "token",
+        F.xxhash64(*_CLASS).alias("class_id"),
+        "pages",
+        (varying / F.col("pages")).alias("varying"),
+        (F.col("occurrences") > 1.5 * F.col("pages")).alias("repeated"),
     )
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     reader = PageReader()
     for chunk in in_chunks(batches, "html"):
-        templates, texts = {}, []
-        for row, host in enumerate(chunk["host"].to_pylist()):
-            if host not in templates:
-                templates[host] = _stored_template(chunk, row)
-            elements, blocks = reader.read(chunk["html"][row].as_py())
-            texts.append("\n".join(_main_blocks(elements, blocks, templates[host])))
+        texts = []
+        for page, joined in zip(chunk["html"].to_pylist(), chunk["known"]):
+            elements, blocks = reader.read(page)
+            template = _template_of(elements, blocks, _by_token(joined))
+            texts.append("\n".join(_main_blocks(elements, blocks, template)))
         yield [pa.array(texts, pa.string())]
 
 
-def _stored_template(pages: pa.RecordBatch, row: int) -> _Template:
-    """The template that was joined to a page; an empty one if its host has none."""
-    columns = ("fixed", "roles", "prose", "repeated")
-    fixed, roles, prose, repeated = (pages[name][row].as_py() or () for name in columns)
-    return _Template(frozenset(fixed), dict(zip(roles, prose)), frozenset(repeated))
+def _by_token(joined: pa.ListScalar) -> dict[int, _Known]:
+    """What was joined to a page; nothing if its host has no template."""
+    if not joined.is_valid:
+        return {}
+    tokens, *fields = (field.to_numpy(False).tolist() for field in joined.values.flatten())
+    return dict(zip(tokens, map(_Known, *fields)))
+
+
+def _template_of(elements: list[Element], blocks: list[Block], known: dict) -> _Template:
+    """Nest a page's valid classes from the root down. A page holds each of its classes whole."""
+    slots = {token: block.element.role for block in blocks if (token := block.token) in known}
+    strays = {token for token, role in slots.items() if known[role].varying}
+    # A class that cuts across a slot, on a minority of the pages with that slot, is a copied
+    # article with markup of its own, unless it is a layout in its own right.
+    minority = (token for token in strays if 2 * known[token].pages <= known[slots[token]].pages)
+    copied = {known[token].class_id for token in minority} - _layouts(elements, known)
+
+    root = elements[0].role
+    nested = {root}
+    for each in elements[1:]:
+        if each.parent.role in nested and each.role in known:
+            if known[each.role].class_id not in copied:
+                nested.add(each.role)
+    fixed = frozenset(
+        token
+        for token, role in slots.items()
+        if role in nested and known[token].class_id not in copied
+        if token not in strays or known[token].pages >= _PAGES_FOR_SHARED_SLOT
+    )
+    prose = {role: known[role].varying for role in nested - {root}}
+    return _Template(fixed, prose, frozenset(role for role in prose if known[role].repeated))
+
+
+def _layouts(elements: list[Element], known: dict) -> set[int]:
+    """The classes that begin with a container of their own, around text that varies."""
+    around_slot, layouts = set(), set()
+    for element in reversed(elements[1:]):
+        own = known.get(element.role)
+        if own and (own.varying or element in around_slot):
+            around_slot.add(element.parent)
+            begins = own.class_id != known[element.parent.role].class_id
+            if begins and element.tag not in _TEXT_TAGS and element.parent.tag != "article":
+                layouts.add(own.class_id)
+    return layouts
 
 
 def _main_blocks(elements: list[Element], blocks: list[Block], template: _Template) -> list[str]:

@@ -60,6 +60,20 @@ def test_the_article_is_found_in_every_layout(spark):
     )
 
 
+def test_rare_layouts_of_a_large_host_have_their_templates(spark):
+    rng = random.Random(2)
+    layouts = ["semantic"] * 1000 + ["apart"] * 18 + ["opaque"] * 18 + ["table"] * 18
+    pages = [made_up_page(rng, layout, 1 + n % 6) for n, layout in enumerate(layouts)]
+    assert_extracted(spark, [(f"a://large/{n}", *page[1:]) for n, page in enumerate(pages)])
+
+
+def test_a_rare_layout_may_have_fixed_text_where_a_common_one_has_a_slot(spark):
+    common = [(f"<p>Own {n}</p>", f"Own {n}") for n in range(600)]
+    notice = "<p>A fixed line that is much longer than the story.</p>"
+    rare = [(f"{notice}<div class=t><p>Story {n}</p></div>", f"Story {n}") for n in range(10)]
+    assert_extracted(spark, [("a://large/", *page) for page in common + rare])
+
+
 def test_copied_articles_and_common_lines_are_not_taken_for_template(spark):
     def page(host: str, *blocks: str) -> tuple:
         text = "\n".join(re.sub("<.*?>", "", block) for block in blocks)
