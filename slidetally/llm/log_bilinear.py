@@ -3,8 +3,8 @@
 The vectors of the two symbols before a place, each through a matrix for its distance, add up to a
 predicted vector. A symbol scores its product with that, a bias and its log unigram probability
 (Mnih and Teh, "A Fast and Simple Algorithm for Training Neural Probabilistic Language Models",
-2012). Symbols are numbered from the commonest on. At the greater distance only the first few are
-told apart, which keeps the contexts few enough to normalise every one of them exactly, once.
+2012). All symbols are told apart at both distances. The odds of a symbol are a product of one
+factor per distance, so the exact normalisers of all contexts are a product of two matrices.
 """
 
 import numpy as np
@@ -13,18 +13,19 @@ from slidetally.llm.arrays import offsets_of
 
 # The examples of a group serve each other as noise, which so follows the unigram distribution.
 _GROUP = 16
+# The symbols whose factors are in memory at once while normalising.
+_BLOCK = 512
 
 
 class LogBilinear:
     """The network. All its parts are views of the one array ``parameters``."""
 
-    def __init__(self, log_unigram: np.ndarray, dimensions: int, distant_symbols: int):
+    def __init__(self, log_unigram: np.ndarray, dimensions: int):
         self.log_unigram = log_unigram.astype(np.float32)
         self.n_symbols, self.dimensions = len(log_unigram), dimensions
-        self._distant_symbols = min(distant_symbols, self.n_symbols)
-        self.n_contexts = self.n_symbols * (self._distant_symbols + 1)
+        self.n_contexts = self.n_symbols**2
         self._shapes = [
-            (self.n_symbols + 1, dimensions),
+            (self.n_symbols, dimensions),
             (self.n_symbols, dimensions),
             (2, dimensions, dimensions),
             (self.n_symbols,),
@@ -35,19 +36,18 @@ class LogBilinear:
         by_distance[:], biases[:] = np.eye(dimensions), 0
 
     def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
-        """Context vectors (the last for any other symbol), target vectors, matrices, biases."""
+        """Context vectors, target vectors, matrices, biases."""
         pieces = np.split(flat, offsets_of(list(map(np.prod, self._shapes)))[1:-1])
         return [piece.reshape(shape) for piece, shape in zip(pieces, self._shapes)]
 
     def context_of(self, previous: np.ndarray, distant: np.ndarray) -> np.ndarray:
         """The number of the context that the symbols one and two places back form."""
-        return np.minimum(distant, self._distant_symbols) * self.n_symbols + previous
+        return distant * self.n_symbols + previous
 
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The predicted vectors, and for each distance the context rows and their vectors."""
         context_vectors, _, by_distance, _ = self._parts(self.parameters)
         distant, previous = np.divmod(contexts, self.n_symbols)
-        distant[distant == self._distant_symbols] = self.n_symbols
         rows = np.stack([previous, distant])
         vectors = context_vectors.take(rows, axis=0)
         return vectors[0] @ by_distance[0] + vectors[1] @ by_distance[1], rows, vectors
@@ -58,13 +58,25 @@ class LogBilinear:
         fit = np.einsum("ij,ij->i", self._predict(contexts)[0], targets.take(symbols, axis=0))
         return fit + (biases + self.log_unigram)[symbols]
 
-    def log_normalisers(self, contexts: np.ndarray) -> np.ndarray:
-        """The log of each context's sum over all symbols, from one matrix product."""
-        _, targets, _, biases = self._parts(self.parameters)
-        scores = self._predict(contexts)[0] @ targets.T + (biases + self.log_unigram)
-        largest = scores.max(axis=1)
-        scores -= largest[:, None]
-        return largest + np.log(np.exp(scores, out=scores).sum(axis=1, dtype=np.float64))
+    def log_normalisers(self) -> np.ndarray:
+        """The log of every context's sum over all symbols, by the number of the context."""
+        context_vectors, targets, by_distance, biases = self._parts(self.parameters)
+
+        def factors(block: slice, distance: int, offset: np.ndarray | float) -> tuple:
+            scores = (context_vectors[block] @ by_distance[distance]).astype(np.float64) @ targets.T
+            scores += offset
+            largest = scores.max(axis=1, keepdims=True)
+            scores -= largest
+            return np.exp(scores, out=scores), largest
+
+        logs = np.empty((self.n_symbols, self.n_symbols), np.float32)
+        blocks = [slice(start, start + _BLOCK) for start in range(0, self.n_symbols, _BLOCK)]
+        for distant in blocks:
+            far, far_scale = factors(distant, 1, biases + self.log_unigram)
+            for previous in blocks:
+                near, near_scale = factors(previous, 0, 0.0)
+                logs[distant, previous] = np.log(far @ near.T) + far_scale + near_scale.T
+        return logs.ravel()
 
     def gradient(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Of the loss of telling each example's symbol from the others in its group."""

@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slidetally.llm import arrays
@@ -100,7 +100,6 @@ def train_text_model(
     docs: DataFrame,
     symbols: int = 4096,
     dimensions: int = 16,
-    distant_symbols: int = 31,
     stages: int = 4,
     text_col: str = "text",
 ) -> TextModel:
@@ -109,6 +108,7 @@ def train_text_model(
     The texts are dealt into ``stages``. In each, every task trains a copy of the network on its
     share, and Spark averages the copies to start the next stage. A copy counts for each parameter
     by the size of the gradients it saw, so tasks that never met a word do not dilute the others.
+    The model holds a normaliser of four bytes for each pair of ``symbols``, whatever the corpus.
 
     A null text is an empty one, which is just an end. Repeated rows count as often as they occur.
     Without rows the model is uniform over its symbols.
@@ -130,7 +130,7 @@ def train_text_model(
     held = held.sort_by([("count", "descending"), ("token", "ascending")])
     lexicon = _Lexicon(held, totals.sum(axis=1), symbols)
 
-    network = LogBilinear(lexicon.log_unigram, dimensions, distant_symbols)
+    network = LogBilinear(lexicon.log_unigram, dimensions)
     for stage in range(stages):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(stages)) == stage)
         learn = partial(_learn, lexicon, network, _LEARNING_RATE / (1 + stage))
@@ -138,8 +138,7 @@ def train_text_model(
         mean = (F.sum("weighted") / F.sum("weight") * _PARAMETER_UNIT).alias("mean")
         means = copies.groupBy("place").agg(mean).toArrow()
         network.parameters[means["place"].to_numpy()] = means["mean"].to_numpy()
-    normalisers = _normalise(docs.sparkSession, network)
-    return TextModel(counts, n_tokens, n_distinct, lexicon, network, normalisers)
+    return TextModel(counts, n_tokens, n_distinct, lexicon, network, network.log_normalisers())
 
 
 def score_texts(docs: DataFrame, model: TextModel, text_col: str = "text") -> DataFrame:
@@ -152,13 +151,14 @@ def score_texts(docs: DataFrame, model: TextModel, text_col: str = "text") -> Da
     A null or empty text is one end. Rows are independent, so repeated ones give repeated results
     and no rows give no rows. Other columns pass through, unless a result has their name.
     """
-    lexicon, network, log_normalisers = model.lexicon, model.network, model.log_normalisers
+    lexicon, network = model.lexicon, model.network
+    log_normalisers = docs.sparkSession.sparkContext.broadcast(model.log_normalisers)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for chunk in in_chunks(batches):
             stream = lexicon.read(chunk["text"])
             contexts = stream.contexts(network)
-            log_probs = network.scores(contexts, stream.symbols) - log_normalisers[contexts]
+            log_probs = network.scores(contexts, stream.symbols) - log_normalisers.value[contexts]
             per_count = (log_probs - lexicon.log_masses[stream.symbols]) / np.log(10)
             terms = (stream.counts > 0, np.log10(stream.counts + 1), per_count)
             sums = [pa.array(arrays.segment_sums(values, stream.offsets)) for values in terms]
@@ -172,6 +172,7 @@ def score_texts(docs: DataFrame, model: TextModel, text_col: str = "text") -> Da
 
     with Workspace(docs.sparkSession, "text-scores") as work:
         rows = work.store(rows.withColumn("row", F.monotonically_increasing_id()))
+        log_normalisers.destroy()
         others = rows.select("row", F.explode("others").alias("token"))
         joined = split_join(others, model.counts, "token").groupBy("row")
         more = joined.agg(F.count("*"), F.sum(F.log10(F.col("count") + 1)))
@@ -225,17 +226,3 @@ def _learn(
     weighted = np.rint(network.parameters / _PARAMETER_UNIT).astype(np.int64) * weights
     moved = np.flatnonzero(weights)
     yield pa.record_batch({"place": moved, "weighted": weighted[moved], "weight": weights[moved]})
-
-
-def _normalise(spark: SparkSession, network: LogBilinear) -> np.ndarray:
-    """The log normaliser of every context, a fixed number that the network's shape sets."""
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            contexts = batch["context"].to_numpy()
-            parts = np.array_split(contexts, len(contexts) // 64 + 1)
-            yield [pa.array(np.concatenate([network.log_normalisers(part) for part in parts]))]
-
-    every = spark.range(network.n_contexts)
-    sums = with_computed(every, compute, "log double", context=F.col("id"))
-    return sums.toArrow().sort_by("id")["log"].to_numpy()

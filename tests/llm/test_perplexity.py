@@ -72,8 +72,27 @@ def test_word_order_matters(spark, model):
     assert forwards.score > forwards.base_score + 20 and backwards.score < backwards.base_score
 
 
+def test_rare_words_two_places_back_are_told_apart(spark):
+    texts = [f"a{n} and b{n}" for n in range(60)] * 40 + COUNTING * 2
+    trained = train_text_model(frame(spark, enumerate(texts)).coalesce(1), stages=1)
+    probes = ["a58 and b58", "a59 and b59", "a58 and b59", "a59 and b58"]
+    scores = dict(rows(score_texts(frame(spark, enumerate(probes)), trained)["doc_id", "score"]))
+    assert scores[0] + scores[1] > scores[2] + scores[3] + 1
+
+
+def test_every_pair_of_symbols_is_normalised():
+    rng, every = np.random.default_rng(3), np.arange(700)
+    network = LogBilinear(np.log(rng.dirichlet(np.ones(700))), 4)
+    network.parameters = rng.normal(size=network.parameters.size)
+    normalisers = network.log_normalisers()
+    assert len(normalisers) == 700**2
+    for context in rng.integers(700**2, size=200):
+        expected = np.logaddexp.reduce(network.scores(np.full(700, context), every))
+        assert normalisers[context] == pytest.approx(expected, abs=1e-4)
+
+
 def test_the_gradient_is_that_of_the_noise_contrastive_loss():
-    rng, network = np.random.default_rng(2), LogBilinear(np.log(np.full(5, 0.2)), 3, 2)
+    rng, network = np.random.default_rng(2), LogBilinear(np.log(np.full(5, 0.2)), 3)
     network.parameters = start = rng.normal(size=network.parameters.size)
     contexts, symbols = rng.integers(network.n_contexts, size=16), rng.integers(5, size=16)
     gradient = network.gradient(contexts, symbols)
