@@ -120,15 +120,20 @@ def write_sample_sheet(
     return path
 
 
-def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``text`` and ``fields`` of every line that is not blank, with its ``uri`` and number."""
+def _read_lines(spark: SparkSession, paths: Sequence[str], strict: bool = True) -> DataFrame:
+    """The ``text`` and ``fields`` of every line that is not blank, with its ``uri`` and number.
+
+    A quote that is never closed is an error if ``strict``, and otherwise a line with a null text.
+    """
 
     def effect(piece: Column) -> tuple[Column, Column]:
         return leaves_quote_open(piece), F.lit(0)
 
     lines, text = split_records(spark, map(literal_path, paths), "\n", effect), F.col("text")
     unended = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    filled = lines.withColumn("text", unended).where(text != "")
+    if strict:
+        unended = F.coalesce(unended, F.raise_error(F.concat("uri", F.lit(" leaves a quote open"))))
+    filled = lines.withColumn("text", unended).where(~text.eqNullSafe(""))
     return filled.withColumn("fields", once(csv_fields(text)))
 
 
@@ -194,9 +199,9 @@ def validate_samplesheet(
     """
     if not Location(spark, path).is_file():
         raise FileNotFoundError(f"There is no sheet at {path}")
-    damaged = ~F.is_valid_utf8("text") | leaves_quote_open(F.col("text"))
+    damaged = F.isnull("text") | ~F.is_valid_utf8("text")
     findings = [F.min_by("fields", "record_no"), F.max(F.size("fields")), F.bool_or(damaged)]
-    summary = _read_lines(spark, [path]).agg(*findings, F.count("*"))
+    summary = _read_lines(spark, [path], strict=False).agg(*findings, F.count("*"))
     header, widest, unreadable, lines = summary.first()
     if not lines or unreadable or widest > len(header):
         failure = "unparsable"

@@ -6,8 +6,9 @@ blocks and these into *pieces* at every separator. Column expressions say how ea
 the quoting and the nesting, and a task joins pieces up to the next one that leaves both closed.
 
 A task must know the state at the start of its block. Two scans of the files with several blocks
-settle that: the first finds each block's effect, the second its unfinished record. Only those
-summaries, one per block, are collected, and nothing is shuffled.
+settle that: the first finds each block's effect, the second counts its records. Only those numbers
+are collected. A third finds the fragments of records that cross a border, and only they are
+shuffled. The numbers alone show that a file ends open, so its unfinished record is never joined.
 """
 
 import sys
@@ -33,6 +34,7 @@ Effect = Callable[[Column], tuple[Column, Column]]
 
 _Batches = Iterator[pa.RecordBatch]
 _Block = tuple[str, int]
+_TEXTS = "uri string, file_size long, start long, record_no long, text binary"
 
 
 @dataclass
@@ -45,6 +47,12 @@ class _Cursor:
     records: int = 0
     rest: bytes | None = None
     in_last_block: bool = True
+    records_in_file: int = 0
+
+    @property
+    def open_record(self) -> int:
+        """The number of the record that this place lies in, or 0 between two records."""
+        return self.records + 1 if self.quoted or self.depth > 0 else 0
 
     def skip(self, pieces: pa.RecordBatch) -> np.ndarray:
         """Take on the state after ``pieces``, and return the offsets at which records end."""
@@ -78,7 +86,7 @@ def split_records(
     """The ``text`` between the separators that lie outside quotes and at most ``depth`` deep.
 
     Each has the ``uri`` and ``file_size`` of its file and its ``record_no`` there, from 1. What is
-    still open at the end of a file is its last record. An empty file has none.
+    still open at the end of a file is its last record, with a null text. An empty file has none.
     """
     scan = spark.read.text(list(paths), lineSep=separator, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS uri",
@@ -92,9 +100,19 @@ def split_records(
         ends_quoted, step = effect(F.concat(F.lit(opening), F.col("piece").cast("string")))
         pieces = pieces.withColumns({state: ends_quoted, f"{state}_step": step})
     first = _Cursor(separator.encode(), -depth)
-    read = partial(_read_blocks, first, _block_starts(pieces.where("is_split"), first))
-    records = pieces.mapInArrow(read, "uri string, file_size long, record_no long, text binary")
-    return records.withColumn("text", F.col("text").cast("string"))
+    split = pieces.where("is_split")
+    starts = _block_starts(split, first)
+
+    def texts(rows: DataFrame, read: Callable) -> DataFrame:
+        found = rows.mapInArrow(partial(read, first, starts), _TEXTS)
+        return found.withColumn("text", F.col("text").cast("string"))
+
+    records = texts(pieces, _whole_records).drop("start")
+    if not any(0 < cursor.open_record <= cursor.records_in_file for cursor in starts.values()):
+        return records
+    in_order = F.sort_array(F.collect_list(F.struct("start", "text")))["text"]
+    crossing = texts(split, _fragments).groupBy("uri", "file_size", "record_no")
+    return records.unionByName(crossing.agg(F.array_join(in_order, separator).alias("text")))
 
 
 def _blocks(batches: _Batches) -> Iterator[tuple[_Block, _Batches]]:
@@ -121,13 +139,12 @@ def _block_starts(pieces: DataFrame, first: _Cursor) -> dict[_Block, _Cursor]:
             after = {"quoted": [one.quoted for one in both], "step": [one.depth for one in both]}
             yield pa.RecordBatch.from_pylist([{"uri": uri, "start": start, **after}])
 
-    def remainders(batches: _Batches) -> _Batches:
+    def counts(batches: _Batches) -> _Batches:
         for (uri, start), parts in _blocks(batches):
             cursor = replace(starts[uri, start])
             for part in parts:
-                cursor.read(part)
-            left = {"records": [cursor.records], "rest": pa.array([cursor.rest], pa.binary())}
-            yield pa.record_batch({"uri": [uri], "start": [start], **left})
+                cursor.records += len(cursor.skip(part))
+            yield pa.record_batch({"uri": [uri], "start": [start], "records": [cursor.records]})
 
     def in_order(summarise: Callable, schema: str) -> list:
         return sorted(pieces.mapInArrow(summarise, f"uri string, start long, {schema}").collect())
@@ -143,23 +160,40 @@ def _block_starts(pieces: DataFrame, first: _Cursor) -> dict[_Block, _Cursor]:
         before.in_last_block = False
         after.quoted = block.quoted[before.quoted]
         after.depth = before.depth + block.step[before.quoted]
-    if starts:
-        for block, before, after in borders(in_order(remainders, "records long, rest binary")):
-            after.records = before.records + block.records
-            goes_on = not block.records and before.rest is not None
-            after.rest = before.rest + first.separator + block.rest if goes_on else block.rest
+    counted = in_order(counts, "records long") if starts else []
+    for block, before, after in borders(counted):
+        after.records = before.records + block.records
+    totals = {block.uri: starts[block[:2]].records + block.records for block in counted}
+    for (uri, _), cursor in starts.items():
+        cursor.records_in_file = totals[uri]
     return starts
 
 
-def _read_blocks(first: _Cursor, starts: dict[_Block, _Cursor], batches: _Batches) -> _Batches:
-    def numbered(texts: pa.Array, last: int, part: pa.RecordBatch) -> pa.RecordBatch:
-        file = {name: pa.repeat(part[name][0], len(texts)) for name in ("uri", "file_size")}
-        numbers = np.arange(last - len(texts), last) + 1
-        return pa.record_batch({**file, "record_no": numbers, "text": texts})
+def _numbered(texts: pa.Array, last: int, part: pa.RecordBatch) -> pa.RecordBatch:
+    block = {name: pa.repeat(part[name][0], len(texts)) for name in ("uri", "file_size", "start")}
+    numbers = np.arange(last - len(texts), last) + 1
+    return pa.record_batch({**block, "record_no": numbers, "text": texts})
+
+
+def _whole_records(first: _Cursor, starts: dict[_Block, _Cursor], batches: _Batches) -> _Batches:
+    """The records that lie within one block, and a null for one that never ends."""
+    for block, parts in _blocks(batches):
+        cursor = replace(starts.get(block, first))
+        begun_earlier = cursor.open_record
+        for part in parts:
+            ended = _numbered(cursor.read(part), cursor.records, part)
+            yield ended.filter(pc.not_equal(ended["record_no"], begun_earlier))
+        if cursor.in_last_block and cursor.open_record:
+            yield _numbered(pa.nulls(1, pa.binary()), cursor.open_record, part)
+
 
+def _fragments(first: _Cursor, starts: dict[_Block, _Cursor], batches: _Batches) -> _Batches:
+    """Each block's share of the records that cross one of its borders and end within the file."""
     for block, parts in _blocks(batches):
         cursor = replace(starts.get(block, first))
+        begun_earlier = cursor.open_record
         for part in parts:
-            yield numbered(cursor.read(part), cursor.records, part)
-        if cursor.in_last_block and cursor.rest is not None:
-            yield numbered(pa.array([cursor.rest], pa.binary()), cursor.records + 1, part)
+            ended = _numbered(cursor.read(part), cursor.records, part)
+            yield ended.filter(pc.equal(ended["record_no"], begun_earlier))
+        if 0 < cursor.open_record <= cursor.records_in_file:
+            yield _numbered(pa.array([cursor.rest], pa.binary()), cursor.open_record, part)

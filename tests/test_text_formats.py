@@ -135,6 +135,30 @@ def test_a_repeated_key_counts_once(spark):
     assert sorted(rows(profile)) == expected
 
 
+def test_a_file_that_ends_open_is_refused_without_collecting_it(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure({"spark.sql.files.maxPartitionBytes": "50000"})
+    kind, sizes = type(spark.range(0)), []
+
+    def measured(table, collect=kind.collect) -> list:
+        found = collect(table)
+        sizes.append(len(repr(found)))
+        return found
+
+    monkeypatch.setattr(kind, "collect", measured)
+    # The damage in both files is made up for the test.
+    (tmp_path / "sheet.csv").write_text('id,image\na,x\nb,"open\n' + "c,some/image\n" * 15_000)
+    (tmp_path / "assets.json").write_text('[{"k": ' + '{"synid": "a"},' * 15_000 + "{}")
+    with pytest.raises(InvalidSheet, match="unparsable"):
+        validate_samplesheet(spark, tmp_path / "sheet.csv")
+    with pytest.raises(ManifestError, match="bad_json"):
+        read_manifest(spark, tmp_path / "assets.json")
+    assert max(sizes) < 5000
+    with pytest.raises(Exception, match="leaves a quote open"):
+        read_numbered_sheets(spark, tmp_path / "sheet.csv", "id string, image string").collect()
+
+
 def test_csv_splits_like_the_csv_module(spark):
     rng = random.Random(2)
     pieces = ["a", "é", " ", "\\", ",", ",", '"', '"', '""', "\n", "\r\n", "\u2028"]
