@@ -96,9 +96,13 @@ def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's verdict: by ``URL_RULES``, else by templates that they and spam words label."""
+    """Each page's verdict: by ``URL_RULES``, else by templates that they and spam words label.
+
+    A URL without a rule or a spam word counts as good, so purity is a share of the whole template.
+    """
     pages = read(spark, folder, "pages").select("page_id", "url")
-    judged = judge_urls(pages, URL_RULES, bad=mentions(F.col("url"), SPAM_WORDS))
+    is_spam = F.coalesce(mentions(F.col("url"), SPAM_WORDS), F.lit(False))
+    judged = judge_urls(pages, URL_RULES, bad=is_spam)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 

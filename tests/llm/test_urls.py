@@ -83,6 +83,18 @@ def test_words_are_mentioned_only_as_a_whole(spark):
     assert rows(urls.select(mentions(F.col("url"), ["casino"]))) == [(True,), (None,), (None,)]
 
 
+def test_stray_spam_words_do_not_block_a_clean_template(spark, tmp_path):
+    urls = [f"a://large.test/en/{n}{'?q=casino' * (n < 3)}" for n in range(1000)]
+    urls += [f"a://casino.test/en/{n}" for n in range(10)]
+    pages = [(n, url, "") for n, url in enumerate(urls)]
+    table = frame(spark, pages, "page_id bigint, url string, html string")
+    table.write.parquet(f"{tmp_path}/pages.parquet")
+    assert bag(queries.url_filter(spark, tmp_path)["host", "purity", "verdict"]) == {
+        ("large.test", 4 / 1002, "allow"): 1000,
+        ("casino.test", 11 / 12, "block"): 10,
+    }
+
+
 def test_no_rows_and_bad_rules(spark):
     assert rows(judge_urls(frame(spark, [], "url string"))) == []
     with pytest.raises(ValueError):
