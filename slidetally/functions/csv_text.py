@@ -58,7 +58,15 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
+def _commas(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+
+
+def csv_width(line: Column) -> Column:
+    """The number of a line's ``csv_fields``, without making them."""
+    return F.when(line.contains('"'), F.size(_raw_fields(line))).otherwise(_commas(line) + 1)
+
+
 def is_wider(line: Column, width: Column) -> Column:
     """Whether a line has more than ``width`` fields. Its commas alone mostly rule that out."""
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return (commas >= width) & (F.size(_raw_fields(line)) > width)
+    return (_commas(line) >= width) & (F.size(_raw_fields(line)) > width)

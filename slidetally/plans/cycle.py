@@ -40,15 +40,20 @@ STAGED_ROLLOUT = (
 
 
 def launch_waiting(
-    waiting: DataFrame, out_dir: str, launch_dir: str, output_bucket: str, turn: Turn = Turn()
+    waiting: DataFrame,
+    out_dir: str,
+    launch_dir: str | LaunchLog,
+    output_bucket: str,
+    turn: Turn = Turn(),
 ) -> Launch | None:
     """Write the ``waiting`` sheet rows that no logged launch lists as a sheet, and launch that.
 
     Rows without an id are left out. Nothing is written or logged if no row is left, or if the
-    turn's label is logged already, so a cycle that was stopped can simply be run again.
+    turn's label is logged already, so a cycle that was stopped can simply be run again. Turns that
+    are given one ``LaunchLog`` in place of its folder parse each logged sheet only once.
     """
     spark = waiting.sparkSession
-    launches = LaunchLog(spark, launch_dir)
+    launches = launch_dir if isinstance(launch_dir, LaunchLog) else LaunchLog(spark, launch_dir)
     if turn.run_id and launches.has(turn.run_id):
         return None
     named = filter_provider(waiting, turn.provider).where(F.col("id") != "")
@@ -56,7 +61,7 @@ def launch_waiting(
     with materialized(lookup_join(named, launched, "id", "left_anti"), "unlaunched") as unlaunched:
         sheet = sheets.write_samplesheet(unlaunched, out_dir)
     settings = turn.run_id, turn.revision, turn.compute_env
-    return launch_sheet(spark, launch_dir, output_bucket, sheet, *settings) if sheet else None
+    return launch_sheet(spark, launches.folder, output_bucket, sheet, *settings) if sheet else None
 
 
 def write_recall_sheet(
@@ -84,12 +89,12 @@ def launch_cycle_job(
 ) -> DataFrame:
     """Launch the backlog in ``turns``, each skipping what the earlier ones took; return the log."""
     tables, store = Tables(spark, folder), store or scratch_path(spark, "cycle")
-    launch_dir = f"{store}/{LAUNCH_FOLDER}"
+    launches = LaunchLog(spark, f"{store}/{LAUNCH_FOLDER}")
     with materialized(counted_sheet(tables.catalog, tables.records), "backlog") as waiting:
         for turn in turns:
-            launch_waiting(waiting, store, launch_dir, f"{store}/outputs", turn)
+            launch_waiting(waiting, store, launches, f"{store}/outputs", turn)
     flags = [F.col(flag).cast("boolean") for flag in NEED_FLAGS.values()]
-    logged = LaunchLog(spark, launch_dir).rows("id", "image", *NEED_FLAGS.values())
+    logged = launches.rows("id", "image", *NEED_FLAGS.values())
     return logged.select("run_id", "revision", "compute_env", "id", "image", *flags)
 
 

@@ -43,6 +43,13 @@ class Location:
         """The sorted paths that match this glob pattern."""
         return sorted(entry.getPath().toString() for entry in self._fs.globStatus(self._path) or ())
 
+    def versions(self) -> set[tuple[str, int, int]]:
+        """The path, size and time of last change of each file that matches this glob pattern."""
+        return {
+            (entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
+            for entry in self._fs.globStatus(self._path) or ()
+        }
+
     def has_match(self) -> bool:
         return bool(self._fs.globStatus(self._path))
 

@@ -1,14 +1,23 @@
 """The folder in which the launcher keeps every launch: its sheet, parameters and log entry."""
 
 import json
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from slidetally.operators.skew import lookup_join
-from slidetally.sources.files import Location, literal_path, local_rows, plain_path, publish_text
-from slidetally.sources.sheets import read_sheet_columns
+from pyspark.sql.types import StructType
+
+from slidetally.sources.files import (
+    Location,
+    list_files,
+    literal_path,
+    local_rows,
+    plain_path,
+    publish_text,
+)
+from slidetally.sources.sheets import SHEET_SCHEMA, read_sheet_columns
 
 LAUNCH_FOLDER = "launches"
 DATASET_PREFIX = "samplesheet_"
@@ -26,6 +35,7 @@ class LaunchLog:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, folder).absolute()
+        self._parsed: dict[frozenset, DataFrame] = {}
 
     def sheet_file(self, run_id: str) -> str:
         return f"{self.folder}/{DATASET_PREFIX}{run_id}.csv"
@@ -58,19 +68,44 @@ class LaunchLog:
         return logged.select(F.unix_micros("submitted_at").alias("submission_id"), "*")
 
     def rows(self, *columns: str) -> DataFrame:
-        """Each entry with the ``columns`` of every row of its sheet, however large that is."""
-        rows = read_sheet_columns(self.spark, self._sheet_files(), columns)
-        return self._with_entries(rows, F.col("uri"), *columns)
+        """Each entry with the ``columns`` of every row of its sheet, however large that is.
+
+        Later calls on the same object parse only what was stored or replaced since.
+        """
+        names = ["uri", *columns]
+        no_rows = local_rows(self.spark, [], ", ".join(f"{name} string" for name in names))
+        tables = [table.select(names) for table in self._parsed_sheets(columns)]
+        return self._with_entries(reduce(lambda rows, more: rows.union(more), tables, no_rows))
 
     def submissions(self) -> DataFrame:
         """The launches as rows of ``sheet_submissions``, with each whole sheet as ``content``."""
-        texts = self.spark.read.text(list(map(literal_path, self._sheet_files())), wholetext=True)
-        content = F.col("value").alias("content")
-        return self._with_entries(texts, F.col("_metadata.file_path"), content).drop("input")
-
-    def _sheet_files(self) -> list[str]:
-        return Location(self.spark, f"{literal_path(self.folder)}/{DATASET_PREFIX}*.csv").matches()
-
-    def _with_entries(self, rows: DataFrame, uri: Column, *columns: Column | str) -> DataFrame:
-        located = rows.select(plain_path(uri).alias("input"), *columns)
-        return lookup_join(located, self.entries(), "input")
+        texts = self.spark.read.text(self._sheet_patterns(), wholetext=True)
+        contents = texts.selectExpr("_metadata.file_path AS uri", "value AS content")
+        return self._with_entries(contents).drop("input")
+
+    def _sheets(self) -> Location:
+        return Location(self.spark, f"{literal_path(self.folder)}/{DATASET_PREFIX}*.csv")
+
+    def _sheet_patterns(self) -> list[str]:
+        return [literal_path(path) for path in self._sheets().matches()]
+
+    def _parsed_sheets(self, columns: Sequence[str]) -> list[DataFrame]:
+        """Tables that together hold each stored sheet once, with at least these ``columns``."""
+        stored = self._sheets().versions()
+        self._parsed = {
+            versions: table
+            for versions, table in self._parsed.items()
+            if versions <= stored and set(columns) <= set(table.columns)
+        }
+        if new := frozenset(stored.difference(*self._parsed)):
+            usual = set(StructType.fromDDL(SHEET_SCHEMA).names) - set(map(str.lower, columns))
+            paths = sorted(path for path, _, _ in new)
+            self._parsed[new] = read_sheet_columns(self.spark, paths, [*columns, *sorted(usual)])
+        return list(self._parsed.values())
+
+    def _with_entries(self, rows: DataFrame) -> DataFrame:
+        """Replace the ``uri`` of each row's sheet by its entry, leaving the row where it lies."""
+        sheets, entries = list_files(self.spark, self._sheet_patterns()), self.entries()
+        one_per_launch = sheets.withColumn("input", plain_path(F.col("uri"))).join(entries, "input")
+        names = ["input", *rows.drop("uri").columns, *entries.drop("input").columns]
+        return rows.join(F.broadcast(one_per_launch), "uri").select(names)

@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slidetally.functions.csv_text import csv_fields, leaves_quote_open
+from slidetally.functions.csv_text import csv_fields, csv_width, leaves_quote_open
 from slidetally.functions.evaluation import once
 from slidetally.operators.backlog import sort_backlog
 from slidetally.operators.sampling import SAMPLE_SIZE, check_sample_size, sample_exact
 from slidetally.operators.sheets import REQUIRED_COLUMNS
-from slidetally.operators.skew import lookup_join
 from slidetally.sources import files
 from slidetally.sources.files import Location, as_paths, literal_path, local_rows
+from slidetally.sources.scratch import materialize
 from slidetally.sources.split_text import split_records
 from slidetally.sources.versions import VersionedFolder
 
@@ -120,8 +120,8 @@ def write_sample_sheet(
     return path
 
 
-def _read_lines(spark: SparkSession, paths: Sequence[str], strict: bool = True) -> DataFrame:
-    """The ``text`` and ``fields`` of every line that is not blank, with its ``uri`` and number.
+def _read_texts(spark: SparkSession, paths: Sequence[str], strict: bool = True) -> DataFrame:
+    """The ``text`` of every line that is not blank, with its ``uri`` and number.
 
     A quote that is never closed is an error if ``strict``, and otherwise a line with a null text.
     """
@@ -133,8 +133,12 @@ def _read_lines(spark: SparkSession, paths: Sequence[str], strict: bool = True)
     unended = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     if strict:
         unended = F.coalesce(unended, F.raise_error(F.concat("uri", F.lit(" leaves a quote open"))))
-    filled = lines.withColumn("text", unended).where(~text.eqNullSafe(""))
-    return filled.withColumn("fields", once(csv_fields(text)))
+    return lines.withColumn("text", unended).where(~text.eqNullSafe(""))
+
+
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``_read_texts`` with the ``fields`` of each line."""
+    return _read_texts(spark, paths).withColumn("fields", once(csv_fields(F.col("text"))))
 
 
 def read_numbered_sheets(
@@ -170,18 +174,20 @@ def read_sheet_columns(
 ) -> DataFrame:
     """The ``uri`` and the named ``columns``, as text, of the rows of valid sheets of any layout.
 
-    A value is null if it is empty, the row is short or the sheet lacks the column.
+    A value is null if it is empty, the row is short or the sheet lacks the column. The sheets are
+    parsed now and only once, however often the result is used.
     """
-    lines = _read_lines(spark, paths)
-    headers = lines.groupBy("uri").agg(
-        F.min("record_no").alias("header_no"), F.min_by("fields", "record_no").alias("header")
-    )
-    values = [
-        f"nullif(get(fields, int(array_position(header, '{name}')) - 1), '') AS {name}"
-        for name in columns
-    ]
-    rows = lookup_join(lines, headers, "uri").where("record_no > header_no")
-    return rows.selectExpr("uri", *values)
+    lines = materialize(_read_lines(spark, paths).drop("text"), "sheets")
+    header_no = F.min("record_no").alias("header_no")
+    # Blank lines may precede a header. This bound lets a scan skip the rows behind all headers.
+    latest = lines.groupBy("uri").agg(header_no).agg(F.max("header_no")).first()[0] or 0
+    tops = lines.where(F.col("record_no") <= latest).groupBy("uri")
+    headers = tops.agg(header_no, F.min_by("fields", "record_no").alias("header"))
+    places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in columns])
+    # There is one layout per sheet. A shuffle by sheet would put all of its rows in one task.
+    layouts = F.broadcast(headers.select("uri", "header_no", places.alias("places")))
+    values = [f"nullif(get(fields, places[{n}]), '') AS {name}" for n, name in enumerate(columns)]
+    return lines.join(layouts, "uri").where("record_no > header_no").selectExpr("uri", *values)
 
 
 def read_sheet_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -200,8 +206,13 @@ def validate_samplesheet(
     if not Location(spark, path).is_file():
         raise FileNotFoundError(f"There is no sheet at {path}")
     damaged = F.isnull("text") | ~F.is_valid_utf8("text")
-    findings = [F.min_by("fields", "record_no"), F.max(F.size("fields")), F.bool_or(damaged)]
-    summary = _read_lines(spark, [path], strict=False).agg(*findings, F.count("*"))
+    summary = _read_texts(spark, [path], strict=False).agg(
+        F.min_by("text", "record_no").alias("header"),
+        F.max(csv_width(F.col("text"))).alias("widest"),
+        F.bool_or(damaged).alias("unreadable"),
+        F.count("*").alias("lines"),
+    )
+    summary = summary.withColumn("header", csv_fields(F.col("header")))
     header, widest, unreadable, lines = summary.first()
     if not lines or unreadable or widest > len(header):
         failure = "unparsable"

@@ -5,13 +5,15 @@ objects. Spark therefore gives such a file to a single task. Here its text reade
 blocks and these into *pieces* at every separator. Column expressions say how each piece changes
 the quoting and the nesting, and a task joins pieces up to the next one that leaves both closed.
 
-A task must know the state at the start of its block. Two scans of the files with several blocks
-settle that: the first finds each block's effect, the second counts its records. Only those numbers
-are collected. A third finds the fragments of records that cross a border, and only they are
-shuffled. The numbers alone show that a file ends open, so its unfinished record is never joined.
+A task must know the state at the start of its block. One scan of the files with several blocks
+finds each block's effect and counts its records; it is repeated only if a block begins within a
+nested value. Only those numbers are collected. If records cross a border, another scan finds their
+fragments, and only they are shuffled. The numbers alone show that a file ends open, so its
+unfinished record is never joined.
 """
 
 import sys
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -35,6 +37,11 @@ Effect = Callable[[Column], tuple[Column, Column]]
 _Batches = Iterator[pa.RecordBatch]
 _Block = tuple[str, int]
 _TEXTS = "uri string, file_size long, start long, record_no long, text binary"
+# A block as read from ``depth``. The arrays are for a start outside and inside quotes.
+_SUMMARIES = (
+    "uri string, start long, depth long, "
+    "quoted array<boolean>, step array<long>, records array<long>"
+)
 
 
 @dataclass
@@ -95,13 +102,14 @@ def split_records(
         "_metadata.file_block_length < _metadata.file_size AS is_split",
         "CAST(value AS binary) AS piece",
     )
-    pieces = with_fixed_blocks(scan)
+    pieces, piece = with_fixed_blocks(scan), F.col("piece").cast("string")
     for state, opening in (("plain", ""), ("quoted", '"')):
-        ends_quoted, step = effect(F.concat(F.lit(opening), F.col("piece").cast("string")))
+        ends_quoted, step = effect(F.concat(F.lit(opening), piece))
+        ends_quoted = F.when(piece.contains('"'), ends_quoted).otherwise(bool(opening))
         pieces = pieces.withColumns({state: ends_quoted, f"{state}_step": step})
     first = _Cursor(separator.encode(), -depth)
     split = pieces.where("is_split")
-    starts = _block_starts(split, first)
+    starts = _block_starts(split.drop("piece", "file_size", "is_split"), first)
 
     def texts(rows: DataFrame, read: Callable) -> DataFrame:
         found = rows.mapInArrow(partial(read, first, starts), _TEXTS)
@@ -130,26 +138,24 @@ def _blocks(batches: _Batches) -> Iterator[tuple[_Block, _Batches]]:
 def _block_starts(pieces: DataFrame, first: _Cursor) -> dict[_Block, _Cursor]:
     """The cursor at the start of each block of ``pieces``."""
 
-    def effects(batches: _Batches) -> _Batches:
+    def summarise(depths: dict[_Block, int], batches: _Batches) -> _Batches:
         for (uri, start), parts in _blocks(batches):
-            both = [replace(first, depth=0, quoted=quoted) for quoted in (False, True)]
+            depth = depths.get((uri, start), 0 if start else first.depth)
+            both = [replace(first, depth=depth, quoted=quoted) for quoted in (False, True)]
             for part in parts:
                 for cursor in both:
-                    cursor.skip(part)
-            after = {"quoted": [one.quoted for one in both], "step": [one.depth for one in both]}
-            yield pa.RecordBatch.from_pylist([{"uri": uri, "start": start, **after}])
-
-    def counts(batches: _Batches) -> _Batches:
-        for (uri, start), parts in _blocks(batches):
-            cursor = replace(starts[uri, start])
-            for part in parts:
-                cursor.records += len(cursor.skip(part))
-            yield pa.record_batch({"uri": [uri], "start": [start], "records": [cursor.records]})
-
-    def in_order(summarise: Callable, schema: str) -> list:
-        return sorted(pieces.mapInArrow(summarise, f"uri string, start long, {schema}").collect())
-
-    blocks = in_order(effects, "quoted array<boolean>, step array<long>")
+                    cursor.records += len(cursor.skip(part))
+            after = {
+                "quoted": [one.quoted for one in both],
+                "step": [one.depth - depth for one in both],
+                "records": [one.records for one in both],
+            }
+            yield pa.RecordBatch.from_pylist([dict(uri=uri, start=start, depth=depth, **after)])
+
+    def in_order(depths: dict[_Block, int]) -> list:
+        return sorted(pieces.mapInArrow(partial(summarise, depths), _SUMMARIES).collect())
+
+    blocks = in_order({})
     starts = {block[:2]: replace(first) for block in blocks}
 
     def borders(summaries: list) -> Iterator[tuple]:
@@ -160,10 +166,13 @@ def _block_starts(pieces: DataFrame, first: _Cursor) -> dict[_Block, _Cursor]:
         before.in_last_block = False
         after.quoted = block.quoted[before.quoted]
         after.depth = before.depth + block.step[before.quoted]
-    counted = in_order(counts, "records long") if starts else []
-    for block, before, after in borders(counted):
-        after.records = before.records + block.records
-    totals = {block.uri: starts[block[:2]].records + block.records for block in counted}
+    if any(block.depth != starts[block[:2]].depth for block in blocks):
+        blocks = in_order({block: cursor.depth for block, cursor in starts.items()})
+    totals = Counter()
+    for block in blocks:
+        cursor = starts[block[:2]]
+        cursor.records = totals[block.uri]
+        totals[block.uri] += block.records[cursor.quoted]
     for (uri, _), cursor in starts.items():
         cursor.records_in_file = totals[uri]
     return starts

@@ -5,13 +5,15 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from slidetally import Tables, launch_sheet, validate_samplesheet
 from slidetally.cli import main
 from slidetally.plans import cycle, planning
+from slidetally.sources import sheets
 from slidetally.sources.launch_log import LaunchLog
 from tests.made_up import IMAGE, at, submission, write_tables
-from tests.support import assert_as_stated, csv_rows, rows
+from tests.support import assert_as_stated, csv_rows, rows, rows_scanned
 
 START = at("2025-03-05")
 SOURCES = {"entities": "entities", "imaging": "imaging_level2", "manifest": "asset_records"}
@@ -58,6 +60,48 @@ def test_a_cycle_that_was_stopped_logs_each_launch_once(spark, messy, tmp_path,
     assert len(list((tmp_path / "launches").iterdir())) == 6
 
 
+def test_a_cycle_parses_each_stored_sheet_once(spark, messy, tmp_path, monkeypatch):
+    split, read = sheets.split_records, []
+
+    def noted(session, paths, *how):
+        paths = list(paths)
+        read.extend(Path(path).name for path in paths)
+        return split(session, paths, *how)
+
+    monkeypatch.setattr(sheets, "split_records", noted)
+    assert_as_stated(cycle.launch_cycle_job(spark, messy, tmp_path), cycle.launch_cycle_job, messy)
+    checked = "samplesheet.csv"
+    assert read == [checked, "samplesheet_Aa01.csv", checked, "samplesheet_Aa02.csv"]
+
+
+def test_a_large_sheet_is_checked_in_two_scans_and_stays_spread_out(spark, tmp_path, configure):
+    configure(
+        {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    )
+    sheet, launches = tmp_path / "sheet.csv", tmp_path / "launches"
+    sheet.write_text("id,image\n" + "".join(f"{n},s3://b/{n}\n" for n in range(9999)))
+    assert rows_scanned(spark, lambda: launch_sheet(spark, launches, "s3://o", sheet)) == 20_000
+    logged = LaunchLog(spark, launches).rows("id")
+    per_task = [count for _, count in rows(logged.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 9999
+    assert max(per_task) < 2500
+
+
+def test_the_log_follows_added_and_replaced_sheets_of_any_layout(spark, tmp_path):
+    log = LaunchLog(spark, tmp_path / "a+b [50%] é")
+
+    def launch(run_id: str, text: str, *columns: str) -> list[tuple]:
+        (sheet := tmp_path / "sheet.csv").write_text(text)
+        launch_sheet(spark, log.folder, "s3://o", sheet, run_id)
+        return sorted(rows(log.rows(*columns).select("run_id", *columns)))
+
+    assert rows(log.rows("id")) == []
+    assert launch("A", "id,image\na,x\n", "id") == [("A", "a")]
+    assert launch("B", '\n\nnote,image,id\n"1\n2",y,b\n', "id") == [("A", "a"), ("B", "b")]
+    assert launch("A", "id,image\nc,x\n", "id") == [("A", "c"), ("B", "b")]
+    assert sorted(rows(log.rows("note")["run_id", "note"])) == [("A", None), ("B", "1\n2")]
+
+
 def test_a_label_cannot_name_another_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="run label"):
         launch_sheet(spark, tmp_path, "s3://o", run_id="../x")
