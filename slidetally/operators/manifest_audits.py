@@ -18,7 +18,7 @@ from slidetally.operators.manifest import (
     presence_flags,
 )
 from slidetally.operators.ordering import collapse_runs
-from slidetally.operators.skew import lookup_join, task_count
+from slidetally.operators.skew import lookup_join
 from slidetally.sources.scratch import materialize
 
 
@@ -113,8 +113,7 @@ def uri_conflicts(records: DataFrame) -> DataFrame:
 
 def uri_history(records: DataFrame) -> DataFrame:
     """The successive URIs of each asset, with the manifest positions between which each held."""
-    # Sorting samples its input first. The shuffle keeps that from parsing every record twice.
-    claims = _claims(_uris(records).repartition(task_count(records), "record_pos"))
+    claims = _claims(_uris(records))
     return collapse_runs(claims, ["synid", "asset"], "record_pos", "uri").withColumnsRenamed(
         {"run_no": "version_no", "first": "from_pos", "next": "until_pos", "length": "records"}
     )

@@ -5,17 +5,19 @@ similar size, work on every block in parallel, and pass on only a summary across
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slidetally.operators.skew import task_count
 from slidetally.sources.files import part_order
-from slidetally.sources.scratch import materialize
+from slidetally.sources.scratch import materialize, materialized
 
 BLOCK = "_block"
 
 _AFTER_ANY_HASH = 2**31
+_ROWS_PER_BLOCK = 500_000
 
 
 def _earlier_blocks(keys: Sequence[str]) -> WindowSpec:
@@ -57,24 +59,31 @@ def number_rows(
     return number_stored(materialize(rows.orderBy(*groups, *order), "ordered"), name, groups)
 
 
+def _block_count(table: DataFrame) -> int:
+    """The blocks for a stored ``table``: one per task, or as many more as keep them small."""
+    return max(task_count(table), ceil(table.count() / _ROWS_PER_BLOCK))
+
+
 def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """``rows`` with a ``BLOCK`` that rises with ``keys`` and ``order``.
 
+    The rows are computed once and counted, so that more rows make more blocks and not larger ones.
     Block borders come from a sample, so the rows are stored to give every reader the same ones.
     """
-    ranges = rows.repartitionByRange(*keys, *order)
-    return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()), "blocks")
+    with materialized(rows, "unsorted") as table:
+        ranges = table.repartitionByRange(_block_count(table), *keys, *order)
+        return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()), "blocks")
 
 
-def _block_per_task(blocks: DataFrame) -> DataFrame:
+def _block_per_task(blocks: DataFrame, count: int) -> DataFrame:
     """Partition for a window over blocks. A hash would give some tasks several and others none."""
-    return blocks.repartitionById(task_count(blocks), BLOCK)
+    return blocks.repartitionById(count, BLOCK)
 
 
 def _border_groups(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of the groups that end some block. No other group can lie in two blocks."""
     group = F.struct(*keys)
-    # There are no more blocks than shuffle partitions, which bounds the broadcast.
+    # One key stands for a whole block, which keeps the broadcast small.
     one_per_block = blocks.groupBy(BLOCK).agg(F.max(group).alias("_group")).select("_group")
     return blocks.join(F.broadcast(one_per_block), group == F.col("_group"), "left_semi")
 
@@ -103,7 +112,7 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        _block_per_task(blocks.unionByName(carried, allowMissingColumns=True))
+        _block_per_task(blocks.unionByName(carried, allowMissingColumns=True), _block_count(blocks))
         .withColumns({name: total(name).over(so_far) for name, total in totals.items()})
         .where(F.col(order[0]).isNotNull())
         .drop(BLOCK)
@@ -128,9 +137,8 @@ def totals_before(
         .agg(*[total(name).alias(name) for name, total in totals.items()])
         .withColumn("_turn", F.lit(_AFTER_ANY_HASH))
     )
-    # Probes go before the events of their moment. Their hash lets a crowded moment span blocks, and
-    # the shuffle keeps the sample that places the block borders from computing them twice.
-    turns = probes.withColumn("_turn", F.hash(*probes.columns)).repartition("_turn")
+    # Probes go before the events of their moment. Their hash lets a crowded moment span blocks.
+    turns = probes.withColumn("_turn", F.hash(*probes.columns))
     timeline = turns.unionByName(moments, allowMissingColumns=True)
     answered = running_totals(timeline, keys, [at, "_turn"], totals)
     return answered.where(F.col("_turn") < _AFTER_ANY_HASH).drop("_turn")
@@ -141,53 +149,63 @@ def collapse_runs(rows: DataFrame, keys: Sequence[str], position: str, value: st
 
     A run has its ``run_no`` from 1, its ``length``, its ``first`` position and the ``next`` run's.
     """
+    blocks = in_blocks(rows, keys, [position])
+    block_count = _block_count(blocks)
 
-    def differs(current: Column, previous: Column) -> Column:
-        return F.coalesce((current != previous).cast("long"), F.lit(0))
+    def repeats_previous(in_order: WindowSpec) -> Column:
+        previous = F.lag(value).over(in_order)
+        return (F.row_number().over(in_order) > 1) & F.col(value).eqNullSafe(previous)
 
     def runs_within_blocks(blocks: DataFrame) -> DataFrame:
-        block = Window.partitionBy(*keys, BLOCK)
-        in_order = block.orderBy(position)
-        return (
-            _block_per_task(blocks)
-            .withColumn("_change", differs(F.col(value), F.lag(value).over(in_order)))
-            .withColumn("_run", F.sum("_change").over(in_order))
-            .groupBy(*keys, BLOCK, "_run", value)
-            .agg(F.min(position).alias("first"), F.count("*").alias("length"))
-            .withColumn("next", F.lead("first").over(block.orderBy("_run")))
+        """Each run is told from its first row and the next run's, so one sort serves throughout."""
+        in_order = Window.partitionBy(*keys, BLOCK).orderBy(position)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        marks = {
+            "_row": F.row_number().over(in_order),
+            "_end": F.count("*").over(whole) + 1,
+            "_repeats": repeats_previous(in_order),
+        }
+        openers = _block_per_task(blocks, block_count).withColumns(marks).where("NOT _repeats")
+        return openers.select(
+            *[*keys, BLOCK, value],
+            F.row_number().over(in_order).cast("long").alias("_run"),
+            F.col(position).alias("first"),
+            F.lead(position).over(in_order).alias("next"),
+            (F.coalesce(F.lead("_row").over(in_order), "_end") - F.col("_row")).alias("length"),
         )
 
-    blocks = in_blocks(rows, keys, [position])
-    by_block = Window.partitionBy(*keys).orderBy(BLOCK)
-    changes_since_previous_block = F.lag("_changes", 1, 0).over(by_block) + differs(
-        F.col("_opens"), F.lag("_closes").over(by_block)
-    )
+    opens_block, closes_block = F.col("_run") == 1, F.isnull("next")
+    along = Window.partitionBy(*keys).orderBy(BLOCK, "_run")
+    whole_run = Window.partitionBy(*keys, "run_no")
+    step = F.when(opens_block, (~F.col("_continues")).cast("long")).otherwise(F.col("_run") - 1)
     # Only a block's first and last group can be border groups, which bounds the broadcast.
     two_per_block = (
         runs_within_blocks(_border_groups(blocks, keys))
+        .where(opens_block | closes_block)
+        .withColumn("_continues", opens_block & repeats_previous(along))
+        .withColumn("_next", F.coalesce("next", F.lead("first").over(along)))
+        .withColumn("run_no", F.sum(step).over(along))
+        .withColumn("_next", F.max_by("_next", BLOCK).over(whole_run))
+        .withColumn("_length", F.sum("length").over(whole_run))
         .groupBy(*keys, BLOCK)
         .agg(
-            F.max("_run").alias("_changes"),
-            F.min_by(value, "_run").alias("_opens"),
-            F.max_by(value, "_run").alias("_closes"),
-            F.min("first").alias("_starts"),
-        )
-        .withColumn("_step", changes_since_previous_block)
-        .select(
-            *keys,
-            BLOCK,
-            F.sum("_step").over(by_block).alias("_earlier_runs"),
-            F.lead("_starts").over(by_block).alias("_next_block"),
+            (F.min("run_no") - 1).alias("_earlier_runs"),
+            F.bool_or("_continues").alias("_continues"),
+            F.max_by("_next", "_run").alias("_next"),
+            F.max_by("_length", "_run").alias("_length"),
         )
     )
-    run_no = F.coalesce("_earlier_runs", F.lit(0)) + F.col("_run") + 1
+    # A run that crosses borders is given, in full, by the block in which it begins.
     return (
         runs_within_blocks(blocks)
         .join(F.broadcast(two_per_block), [*keys, BLOCK], "left")
-        .groupBy(*keys, run_no.alias("run_no"), value)
-        .agg(
-            F.min("first").alias("first"),
-            F.max_by(F.coalesce("next", "_next_block"), "first").alias("next"),
-            F.sum("length").alias("length"),
+        .where(~(opens_block & F.col("_continues").eqNullSafe(True)))
+        .select(
+            *keys,
+            (F.coalesce("_earlier_runs", F.lit(0)) + F.col("_run")).alias("run_no"),
+            value,
+            "first",
+            F.coalesce("next", "_next").alias("next"),
+            F.coalesce(F.when(closes_block, F.col("_length")), "length").alias("length"),
         )
     )

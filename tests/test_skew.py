@@ -109,6 +109,26 @@ def test_a_hot_group_is_cut_into_blocks_of_similar_size(spark, many_blocks):
     assert max(size for _, size in sizes) < 1.5 * 24_000 / 8
 
 
+def test_more_rows_make_more_blocks_and_not_larger_ones(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    frame = spark.range(1_200_000).selectExpr("'hot' AS key", "id", "id div 2 AS value")
+    runs = ordering.collapse_runs(frame, ["key"], "id", "value")
+    right = F.expr("run_no = value + 1 AND length = 2 AND coalesce(next, 1200000) = first + 2")
+    per_task = rows(runs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.bool_and(right)))
+    _, sizes, all_right = zip(*per_task)
+    assert sum(sizes) == 600_000 and all(all_right)
+    assert max(sizes) < 300_000
+
+
+def test_a_run_that_fills_many_blocks_is_one_row(spark, many_blocks):
+    frame = spark.range(4000).selectExpr("'hot' AS key", "id", "id BETWEEN 10 AND 2999 AS value")
+    assert sorted(rows(ordering.collapse_runs(frame, ["key"], "id", "value"))) == [
+        ("hot", 1, False, 0, 10, 10),
+        ("hot", 2, True, 10, 3000, 2990),
+        ("hot", 3, False, 3000, None, 1000),
+    ]
+
+
 @pytest.mark.parametrize("moments", [2, 300])
 def test_totals_before_equals_a_loop(spark, many_blocks, moments):
     rng = random.Random(4)
