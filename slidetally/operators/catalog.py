@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slidetally.functions.imaging import is_he, needs_conversion
 from slidetally.operators.skew import COPIES, lookup_join, repeat_rows
+from slidetally.sources.scratch import materialize
 
 # Default rules: the component of image files, and the assay types and centers not to render.
 IMAGE_COMPONENT = "ImagingLevel2"
@@ -104,18 +105,22 @@ def list_candidates(catalog: Catalog) -> DataFrame:
 
 def join_catalog(catalog: Catalog) -> DataFrame:
     """Every image release with each of its metadata rows, or with none, before any exclusion."""
-    releases = (
-        filter_component(catalog.entities, catalog.component)
-        .groupBy(F.col("entity_id").alias("id"))
-        .agg(F.count("*").alias(COPIES))
-    )
     details = ["filename", "image", "type", "center"]
     metadata = by_id(catalog.imaging).select("id", *details)
-    # A hot id cannot be salted on the optional side of an outer join, hence two joins.
-    described = lookup_join(metadata, releases, "id")
-    bare = releases.join(metadata.select("id").distinct(), "id", "left_anti")
+    releases = filter_component(catalog.entities, catalog.component)
+    mentions = releases.selectExpr("entity_id AS id", "true AS is_release").union(
+        metadata.selectExpr("id", "false AS is_release")
+    )
+    by_file = mentions.groupBy("id").agg(
+        F.bool_or(~F.col("is_release")).alias("has_metadata"),
+        F.count_if("is_release").alias(COPIES),
+    )
+    # Stored, since beside the wide rows of the join Spark would leave all ids to very few tasks.
+    files = materialize(by_file.where(F.col(COPIES) > 0), "released")
+    # A hot id cannot be split on the optional side of an outer join, hence an inner join.
+    described = lookup_join(metadata, files.where("has_metadata"), "id")
     return repeat_rows(
-        described.select("id", F.lit(True).alias("has_metadata"), *details, COPIES).unionByName(
-            bare.withColumn("has_metadata", F.lit(False)), allowMissingColumns=True
+        described.select("id", "has_metadata", *details, COPIES).unionByName(
+            files.where("NOT has_metadata"), allowMissingColumns=True
         )
     )
