op7_decontamination: write the index without sorting it

Symptom: Building the word index spilled to disk, the more the larger a task's share of the documents.
Evidence: On 0.51 GB all 801 MB of spill came from the stage that sorted 133.6 million postings by term hash, with up to 369 MB in one task. No join uses that order; it only helped compression and kept the end-of-document rows together.
Fix: Postings stream straight into zstd Parquet files, and the end-of-document rows go to a partition of their own, so listing the documents still reads no words. The index keeps every word and is searched as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 641 -> 453 s, shuffle 0.24 -> 0.24 GB, spill 1.17 -> 0.00 GB, read 2.65 -> 2.85 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 738 -> 152 MB; at 6 GB of input CPU 4019 -> 3560 s, shuffle 2.62 -> 2.66 GB, spill 13.97 -> 0.00 GB, read 26.31 -> 28.87 GB, longest task 69 -> 40 s, peak JVM execution memory of a task 822 -> 822 MB; with hot keys, at 0.6 GB of input CPU 321 -> 353 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.75 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 570 -> 148 MB.

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slidetally.llm.frames import Carried, ascii_lower, named
-from slidetally.llm.postings import build_index, find_phrases, indexed_documents, split_terms
+from slidetally.llm.postings import (
+    ENDS_DOC,
+    build_index,
+    find_phrases,
+    indexed_documents,
+    split_terms,
+)
 from slidetally.operators.skew import broadcast_if_small, split_join
 from slidetally.sources.scratch import Workspace, materialize
 
@@ -36,7 +42,8 @@ def find_contamination(
     if window_words < 1 or slop < 0:
         raise ValueError("A window needs a word, and the slop cannot be negative")
     with Workspace(docs.sparkSession, "decontamination") as work:
-        index = work.store(build_index(docs, id_col, text_col))
+        # Terms in reading order compress poorly with the default codec.
+        index = work.store(build_index(docs, id_col, text_col), apart=ENDS_DOC, compression="zstd")
         windows = work.store(_windows(benchmark, window_words, item_col, text_col))
         phrases = windows.select("phrase", "terms").distinct()
         matches = work.store(find_phrases(index, phrases, work, slop))

@@ -1,8 +1,8 @@
 """A positional inverted index and phrase search on it, in DataFrame operations alone.
 
 The index is a table with one posting for every word: its ``term``, the number of its ``doc`` and
-its ``position``. It is partitioned by document and clustered by term within each file, so building
-it needs no shuffle and even the commonest term's list is spread over all files.
+its ``position``. It is partitioned by document and a term's list is found by a join, so building it
+needs no shuffle and no sort, and even the commonest term's list is spread over all files.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,8 @@ from slidetally.llm.frames import ascii_lower, named
 from slidetally.operators.skew import broadcast_if_small, split_join
 from slidetally.sources.scratch import Workspace
 
+ENDS_DOC = "ends_doc"
+
 # Terms are split at every ASCII character that is neither a letter nor a digit.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -26,24 +28,25 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     Each row of ``docs`` is a document of its own, whatever its id. It ends with a posting without
     a term, whose ``position`` is the number of words and which alone carries the row's ``id``.
+    ``ENDS_DOC`` marks these. If they are stored apart, listing the documents reads no words.
     """
     terms = F.array_append(split_terms(named(text_col)), F.lit(None).cast("string"))
     numbered = docs.select(F.monotonically_increasing_id(), named(id_col), terms)
     placed = numbered.toDF("doc", "id", "terms").select(
         "doc", "id", F.posexplode_outer("terms").alias("position", "term")
     )
-    postings = placed.select(
+    return placed.select(
         ascii_lower(F.col("term")).alias("term"),
         "doc",
         "position",
         F.when(F.isnull("term"), F.col("id")).alias("id"),
+        F.isnull("term").alias(ENDS_DOC),
     )
-    return postings.sortWithinPartitions(F.hash("term"))
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
     """Each ``doc`` of a stored index, with its ``id`` and ``n_words``."""
-    ends = index.where("term IS NULL")
+    ends = index.where(ENDS_DOC)
     return ends.select("doc", "id", F.col("position").cast("long").alias("n_words"))
 
 
@@ -58,6 +61,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, work: Workspace, slop: in
     rarest list thins them out. The lists of common terms are then joined only for the few
     documents that are left.
     """
+    index = index.where(~F.col(ENDS_DOC))
     plan = work.store(_rarest_first(index, phrases, work))
     rarest = broadcast_if_small(plan.where("rarity = 1").select("term", "phrase", "offset"))
     anchors = split_join(index, rarest, "term")

@@ -16,6 +16,7 @@ from slidetally.sources.files import OwnFolder, literal_path
 # Small row groups let many tasks read what one task wrote, such as the records of a huge document.
 _ROW_GROUP_BYTES = 8 * 2**20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 _application_folders: dict[str, str] = {}
 
@@ -40,13 +41,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[application]}/{label}-{uuid4().hex[:12]}"
 
 
-def store_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def store_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as read from there."""
     writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer.parquet(path, partitionBy=partition_by)
+    writer.parquet(path, partitionBy=partition_by, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
+def _store_apart(rows: DataFrame, path: str, flag: str, compression: str | None) -> DataFrame:
+    """``store_table`` partitioned by a boolean column, without sorting a task's rows by it."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_OPEN_FILES)
+    # Spark sorts once a task has this many files open. True, false and null stay below that.
+    settings.set(_OPEN_FILES, 4)
+    try:
+        return store_table(rows, path, flag, compression)
+    finally:
+        settings.set(_OPEN_FILES, before)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now and return them as a table that lasts as long as the application."""
     return store_table(rows, scratch_path(rows.sparkSession, label))
@@ -86,10 +101,16 @@ class Workspace:
         """An unused path, for output that ``store`` cannot write."""
         return f"{self._root.uri}/{uuid4().hex[:12]}"
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now and return them as a table."""
+    def store(
+        self, rows: DataFrame, apart: str | None = None, compression: str | None = None
+    ) -> DataFrame:
+        """Compute ``rows`` now and return them as a table.
+
+        Rows that the boolean column ``apart`` marks get their own files, for filters to pick.
+        """
         folder = OwnFolder(self._spark, self.path())
-        table = store_table(rows, f"{folder.uri}/rows")
+        write = _store_apart if apart else store_table
+        table = write(rows, f"{folder.uri}/rows", apart, compression)
         self._folders[table] = folder
         return table
 

@@ -10,7 +10,7 @@ from slidetally.llm.postings import build_index, find_phrases
 from slidetally.sources.scratch import Workspace
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, frame, random_words
-from tests.support import assert_as_stated, final_plan, rows
+from tests.support import assert_as_stated, final_plan, rows, stages_of
 
 ITEMS = "item_id bigint, text string"
 
@@ -75,6 +75,27 @@ def test_only_contaminated_rows_go_whatever_their_ids_and_columns(spark):
     corpora.assert_clashing_columns_kept(kept)
 
 
+def test_no_task_holds_its_postings_and_listing_documents_reads_none(spark):
+    docs = frame(spark, [(n, " ".join(f"w{n + k}" for k in range(999))) for n in range(20)])
+    items = frame(spark, [(1, "w0 w1 w2")], ITEMS)
+    postings = 20 * (999 + 1)
+    stages = stages_of(spark, lambda: find_contamination(docs, items))
+    (indexing,) = [stage for stage in stages if stage.outputRecords() == postings]
+    assert indexing.peakExecutionMemory() == indexing.shuffleReadRecords() == 0
+    # The search reads the index for the lengths of the lists, the two rarest ones and the rest.
+    assert sum(stage.inputRecords() for stage in stages) < 4.1 * postings
+
+
+def test_documents_without_words_keep_their_rows_and_the_session_its_settings(spark, configure):
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    configure({open_files: "1"})
+    docs = frame(spark, [(1, None), (1, None), (None, ""), (2, "?!")])
+    report = find_contamination(docs, frame(spark, [(1, "a b")], ITEMS)).drop("items")
+    expected = {(1, 0, 0, False): 2, (None, 0, 0, False): 1, (2, 0, 0, False): 1}
+    assert Counter(rows(report)) == expected
+    assert spark.conf.get(open_files) == "1"
+
+
 def test_empty_tables(spark):
     docs, items = frame(spark, [(1, "a b")]), frame(spark, [(1, "a b")], ITEMS)
     assert rows(find_contamination(docs, items.limit(0))) == [(1, 2, 0, [], False)]

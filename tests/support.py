@@ -70,17 +70,22 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def rows_scanned(spark: SparkSession, action: Callable) -> int:
-    """The number of rows that Spark reads from files while ``action`` runs."""
+def stages_of(spark: SparkSession, action: Callable) -> list:
+    """Spark's figures for each stage that it starts while ``action`` runs."""
     context = spark.sparkContext._jsc.sc()
 
-    def by_stage() -> dict[int, int]:
+    def by_stage() -> dict:
         context.listenerBus().waitUntilEmpty(60_000)
         no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
         stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
         each = [stages.apply(number) for number in range(stages.size())]
-        return {stage.stageId(): stage.inputRecords() for stage in each}
+        return {stage.stageId(): stage for stage in each}
 
     latest = max(by_stage(), default=-1)
     action()
-    return sum(count for stage, count in by_stage().items() if stage > latest)
+    return [stage for number, stage in by_stage().items() if number > latest]
+
+
+def rows_scanned(spark: SparkSession, action: Callable) -> int:
+    """The number of rows that Spark reads from files while ``action`` runs."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
