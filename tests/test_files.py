@@ -14,14 +14,14 @@ from slidetally.cli import main
 from slidetally.operators.manifest import compact_records, latest_asset_uris
 from slidetally.operators.sheets import check_sheets, sheet_rows
 from slidetally.operators.skew import count_copies
-from slidetally.plans.manifest import ingest_documents, publish_manifest
+from slidetally.plans.manifest import ingest_documents, manifest_publish, publish_manifest
 from slidetally.plans.planning import write_sheet_batches
 from slidetally.sources import scratch, sheets
 from slidetally.sources.files import OwnFolder, local_rows, publish_text, read_documents
 from slidetally.sources.manifest import read_saved_manifest, save_manifest, write_manifest_snapshot
 from slidetally.sources.tables import ENTITY_COLUMNS, RECORD_COLUMNS, read_table
 from tests.made_up import IMAGE, write_tables
-from tests.support import ask, bag, csv_rows, rows
+from tests.support import ask, bag, csv_rows, rows, rows_scanned
 
 AWKWARD = ["a,b", 'a"b', '"', " a ", "a\nb", "a\r\nb", "a\rb", "a\\", '\\"']
 AWKWARD += ["#a", "é😀", "NULL", None]
@@ -235,6 +235,41 @@ def test_the_published_manifest_is_one_plain_file_that_is_replaced(spark, tmp_pa
     assert len(list(path.parent.iterdir())) == 2
 
 
+def test_publishing_needs_no_pass_for_the_last_record_or_the_verdict(spark, tmp_path):
+    count = 1000
+    folder = write_tables(tmp_path, asset_records=[(n, '{"synid": "a"}') for n in range(count)])
+    # The source, the sort's sample and shuffle, the file's borders and records, and the result.
+    assert rows_scanned(spark, lambda: manifest_publish(spark, folder).collect()) < 6.5 * count
+
+
+@pytest.mark.parametrize("count", [0, 1, 3, 200])
+def test_commas_stand_only_between_records_however_the_parts_fall(
+    spark, empty, tmp_path, many_blocks, configure, count
+):
+    configure({"spark.sql.files.maxRecordsPerFile": "7"})
+    kinds = [{}, {"synid": None, "k": {"é": {}}}, {"synid": "},"}, {"synid": "},"}]
+    objects = [kinds[n % len(kinds)] for n in range(count)]
+    texts = [f" {json.dumps(each)}\n" for each in objects]
+    odd = [(-1, None), (None, None), (count, ""), (count, "null"), (count + 1, "{")]
+    records = local_rows(spark, [*enumerate(texts), *odd], RECORD_COLUMNS)
+    path = tmp_path / "assets.json"
+    publish_manifest(records, Tables(spark, empty).documents, path)
+    assert path.read_text() == (json.dumps(objects, indent=2) if count else "[\n]") + "\n"
+    assert len(csv_rows(f"{path}.rejected.csv")) == len(odd)
+    read = read_manifest(spark, path).orderBy("record_pos")
+    assert [json.loads(row.record) for row in read.collect()] == objects
+
+
+@pytest.mark.parametrize("content", ["", " ", "[{}", "[{},]", "[{}]}", "[{}, 1]", "\ufeff[{}]"])
+def test_a_damaged_array_is_refused_alike_alone_and_beside_another(spark, tmp_path, content):
+    (tmp_path / "bad.json").write_bytes(content.encode())
+    (tmp_path / "good.json").write_text("[{}]")
+    complaint = rf"manifest: \S+/bad.json \({'bad_json' if content else 'empty'}\)$"
+    for path in (tmp_path / "bad.json", tmp_path):
+        with pytest.raises(ManifestError, match=complaint):
+            read_manifest(spark, path)
+
+
 def test_all_rejected_documents_stay_listed_after_the_job(spark, tmp_path):
     damaged = [(n, f"s3://m/{n}", None, "[{" if n % 2 else None) for n in range(50)]
     tables = f"--tables={write_tables(tmp_path / 'tables', manifest_files=damaged)}"
