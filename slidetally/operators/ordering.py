manifest_snapshot: take the totals from passes that run anyway

Symptom: Saving a snapshot and reading it back scanned every record six times.
Evidence: On 1,000,000 records the saved text was read four times: to note its count and checksum, to verify them, to count the lines of each block, and for the result.
Fix: The count and checksum are taken while the snapshot is written, and the pass that counts the blocks also verifies them. A damaged snapshot is still refused before any record is handed on.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 326 -> 325 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 3.55 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1254 -> 1206 s, shuffle 2.92 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 39.67 -> 21.25 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 365 -> 375 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 3.55 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -25,20 +25,39 @@ def _earlier_blocks(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def block_spans(
+    rows: DataFrame,
+    block: Column,
+    position: Column,
+    groups: Sequence[str] = (),
+    aggregates: Sequence[Column] = (),
+) -> DataFrame:
+    """Per group and block: the first ``position``, the row count and further ``aggregates``."""
+    placed = rows.withColumns({BLOCK: block, "_seen": position})
+    return placed.groupBy(*groups, BLOCK).agg(
+        F.min("_seen").alias("_first"), F.count("*").alias("_rows"), *aggregates
+    )
+
+
 def number_in_order(
-    rows: DataFrame, block: Column, position: Column, name: str, groups: Sequence[str] = ()
+    rows: DataFrame,
+    block: Column,
+    position: Column,
+    name: str,
+    groups: Sequence[str] = (),
+    spans: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows that lie in order already, from 1 within each of ``groups``.
 
     ``block`` must rise along that order, and ``position`` by one from row to row within a block.
     The rows of a group must follow each other. One scan counts the rows of each block, and a
-    second numbers them; nothing is stored.
+    second numbers them; nothing is stored. Their ``block_spans``, given as ``spans``, spare the
+    first scan.
     """
     placed = rows.withColumns({BLOCK: block, "_seen": position})
     # The window below sees this summary, one row per group and block, and never the rows.
-    spans = placed.groupBy(*groups, BLOCK).agg(
-        F.min("_seen").alias("_first"), F.count("*").alias("_rows")
-    )
+    if spans is None:
+        spans = block_spans(rows, block, position, groups)
     before = F.coalesce(F.sum("_rows").over(_earlier_blocks(groups)), F.lit(0))
     span = F.struct(*groups, BLOCK)
     shifts = spans.select(span.alias("_span"), (before - F.col("_first") + 1).alias("_shift"))

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from slidetally.operators import manifest
 from slidetally.operators.manifest import ASSETS
-from slidetally.operators.ordering import number_in_order
 from slidetally.session import side_by_side
-from slidetally.sources.files import with_fixed_blocks
 from slidetally.sources.manifest import (
     read_manifest,
     read_saved_manifest,
@@ -177,9 +175,7 @@ def manifest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
             .otherwise("set")
         )
 
-    saved = with_fixed_blocks(read_saved_manifest(spark, out_dir))
-    place = F.col("record_pos.block"), F.col("record_pos.line")
-    numbered = manifest.parse_records(number_in_order(saved, *place, "record_no"))
+    numbered = manifest.parse_records(read_saved_manifest(spark, out_dir, numbered=True))
     states = [state(asset).alias(f"{asset}_state") for asset in ASSETS]
     return numbered.select("record_no", "synid", *states, _key_count())
 

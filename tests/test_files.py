@@ -14,7 +14,12 @@ from slidetally.cli import main
 from slidetally.operators.manifest import compact_records, latest_asset_uris
 from slidetally.operators.sheets import check_sheets, sheet_rows
 from slidetally.operators.skew import count_copies
-from slidetally.plans.manifest import ingest_documents, manifest_publish, publish_manifest
+from slidetally.plans.manifest import (
+    ingest_documents,
+    manifest_publish,
+    manifest_snapshot,
+    publish_manifest,
+)
 from slidetally.plans.planning import write_sheet_batches
 from slidetally.sources import scratch, sheets
 from slidetally.sources.files import OwnFolder, local_rows, publish_text, read_documents
@@ -201,6 +206,31 @@ def test_a_snapshot_that_was_cut_off_is_refused(spark, tmp_path, kept_bytes):
     part.with_name(f".{part.name}.crc").unlink()
     with pytest.raises(ManifestError, match="was saved with"):
         read_manifest(spark, tmp_path)
+    with pytest.raises(ManifestError, match="was saved with"):
+        read_saved_manifest(spark, tmp_path, numbered=True)
+
+
+def test_a_snapshot_is_read_once_to_check_it_and_once_for_its_records(spark, tmp_path):
+    count = 1000
+    folder = write_tables(tmp_path, asset_records=[(n, '{"synid": "a"}') for n in range(count)])
+    # The sort's sample and shuffle read the source, which makes four passes.
+    assert rows_scanned(spark, lambda: manifest_snapshot(spark, folder).collect()) <= 4 * count
+
+
+@pytest.mark.parametrize("count", [0, 1, 200])
+def test_odd_records_pass_a_snapshots_check_and_are_numbered_across_blocks(
+    spark, tmp_path, many_blocks, configure, count
+):
+    read_as = {None: "", "": "", " ": " ", '{"é":\r\n1}': '{"é":\t\t1}', "{": "{", "{}": "{}"}
+    texts = [list(read_as)[n % len(read_as)] for n in range(count)]
+    marked = [(None, "\ufeff{}")] if count else []
+    records = local_rows(spark, [*enumerate(texts), *enumerate(texts), *marked], RECORD_COLUMNS)
+    write_manifest_snapshot(records, tmp_path)
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    expected = ["{}"] * len(marked) + [read_as[text] for text in texts for _ in range(2)]
+    numbered = read_saved_manifest(spark, tmp_path, numbered=True)
+    assert sorted(rows(numbered["record_no", "record"])) == list(enumerate(expected, 1))
+    assert read_saved_manifest(spark, tmp_path).count() == len(expected)
 
 
 def test_records_keep_their_source_text_from_a_file_to_a_snapshot(spark, tmp_path):
